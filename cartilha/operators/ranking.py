@@ -10,12 +10,15 @@ import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartilha.functions.literals import array_literal
+from cartilha.operators.lookups import lookup_join
 from cartilha.session import shuffle_partitions
+from cartilha.sources.scratch import materialize
 
 # A slice is a range of values, or one part of a range that holds a single, frequent value.
 RANGE, PART = SLICE = ("_range", "_part")
@@ -26,32 +29,21 @@ ROWS_BEFORE = "_rows_before"
 ROWS_THROUGH_RANGE = "_rows_through_range"
 GROUP_ROWS = "_group_rows"
 
-CUTS_PER_TASK = 2
-MAX_CUTS = 20_000
+CUTS_PER_TASK = 4
+MIN_CUTS, MAX_CUTS = 255, 20_000
+SAMPLES_PER_CUT = 50
 
 
-def cut_count(rows: DataFrame) -> int:
-    """How many cuts keep all shuffle tasks of the session busy."""
-    return min(CUTS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_CUTS)
-
-
-def balanced_cuts(rows: DataFrame, value: str) -> list[float]:
-    """Values that cut the rows into about equal parts; a frequent value occurs several times.
-
-    Cuts affect only the balance of the work, never a result, so any rows that are distributed
-    like the real ones will do.
-    """
-    parts = cut_count(rows) + 1
-    return rows.approxQuantile(value, [cut / parts for cut in range(1, parts)], 0.25 / parts)
-
-
-def slice_by_value(rows: DataFrame, value: str, cuts: Sequence[float]) -> DataFrame:
-    """Add the slice of each row, by a finite and non-null double column.
+def slice_by_value(rows: DataFrame, value: str) -> DataFrame:
+    """Store the rows and add each one's slice, by a finite and non-null double column.
 
     Each distinct cut is a range of its own, as is each gap between two cuts. Rows that equal a cut
-    are dealt by their hash into as many parts as the cut has occurrences.
+    are dealt into as many parts as the cut has occurrences. They are stored, with the number that
+    they are dealt by, because order statistics read them more than once: pass few columns.
     """
-    occurrences = Counter(cut + 0.0 for cut in sorted(cuts) or [0.0])
+    turn = (F.monotonically_increasing_id() % MAX_CUTS).cast("int")
+    stored = materialize(rows.withColumn("_turn", turn))
+    occurrences = Counter(_balanced_cuts(stored, value))
     searches = Bucketizer(
         inputCols=["_value", "_value"],
         outputCols=["_cuts_up_to", "_cuts_below"],
@@ -60,26 +52,26 @@ def slice_by_value(rows: DataFrame, value: str, cuts: Sequence[float]) -> DataFr
             [-math.inf, *(math.nextafter(cut, math.inf) for cut in occurrences), math.inf],
         ],
     )
-    # Adding zero turns -0.0 into 0.0, which a binary search would tell apart.
-    searched = searches.transform(rows.withColumn("_value", F.col(value) + 0.0))
+    searched = searches.transform(stored.withColumn("_value", _without_negative_zero(value)))
     value_range = (F.col("_cuts_up_to") + F.col("_cuts_below")).cast("int")
 
     parts_of_range = [1, *(parts for count in occurrences.values() for parts in (count, 1))]
-    parts = array_literal(parts_of_range, "int")[value_range]
-    part = F.when(parts > 1, F.pmod(F.xxhash64("*"), parts).cast("int")).otherwise(0)
-    sliced = searched.withColumns({RANGE: value_range, PART: part})
-    return sliced.drop("_value", "_cuts_up_to", "_cuts_below")
+    part = F.col("_turn") % array_literal(parts_of_range, "int")[value_range]
+    return searched.select(*rows.columns, value_range.alias(RANGE), part.alias(PART))
 
 
 def slice_by_hash(rows: DataFrame, hashed: str) -> DataFrame:
     """Add the slice of each row by the leading bits of a 64-bit hash, which needs no cuts."""
-    dropped_bits = 64 - cut_count(rows).bit_length()
+    dropped_bits = 64 - _cut_count(rows).bit_length()
     return rows.withColumns({RANGE: F.shiftright(hashed, dropped_bits).cast("int"), PART: F.lit(0)})
 
 
 def within_slice(groups: Sequence[str], *order: Column | str) -> WindowSpec:
-    """The window over one slice of one group."""
-    return Window.partitionBy(*groups, *SLICE).orderBy(*order)
+    """The window over one slice of one group.
+
+    Spark sorts fastest on its first key alone, so a hash of all the keys goes in front.
+    """
+    return Window.partitionBy(F.xxhash64(*groups, *SLICE), *groups, *SLICE).orderBy(*order)
 
 
 def with_offsets(slices: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -103,44 +95,46 @@ def slice_offsets(sliced: DataFrame, groups: Sequence[str]) -> DataFrame:
     return with_offsets(sliced.groupBy(*groups, *SLICE).agg(F.count("*").alias(SLICE_ROWS)), groups)
 
 
+def rows_of_slices(sliced: DataFrame, groups: Sequence[str], is_needed: Column) -> DataFrame:
+    """The rows, with their slice's offsets, of the slices whose offsets meet a condition."""
+    needed = materialize(slice_offsets(sliced, groups).filter(is_needed))
+    return lookup_join(sliced, needed, [*groups, *SLICE], "inner")
+
+
 def with_cumulative_counts(
-    sliced: DataFrame, value: str, groupings: Mapping[str, Sequence[str]]
+    rows: DataFrame, value: str, groupings: Mapping[str, Sequence[str]]
 ) -> DataFrame:
     """For each named grouping, add ``<name>_up_to`` and ``<name>_rows`` to every row.
 
     They count the rows of its group with a value at or below its own, and all rows of the group.
-    Groupings that refine the first one share its shuffle.
+    Each grouping costs one shuffle by slice, which serves both its join and its window.
     """
-    ranked = sliced
+    counted = sliced = slice_by_value(rows, value)
     for name, groups in groupings.items():
         higher_in_slice = F.rank().over(within_slice(groups, F.desc(value))) - 1
-        ranked = ranked.withColumn(f"_{name}_higher", higher_in_slice)
-    for name, groups in groupings.items():
-        keys = [*groups, *SLICE]
-        offsets = slice_offsets(sliced, groups).select(
-            *keys, ROWS_THROUGH_RANGE, F.col(GROUP_ROWS).alias(f"{name}_rows")
+        offsets = slice_offsets(sliced, groups).hint("shuffle_hash")
+        counted = counted.join(offsets, [*groups, *SLICE]).select(
+            *counted.columns,
+            (F.col(ROWS_THROUGH_RANGE) - higher_in_slice).alias(f"{name}_up_to"),
+            F.col(GROUP_ROWS).alias(f"{name}_rows"),
         )
-        up_to = F.col(ROWS_THROUGH_RANGE) - F.col(f"_{name}_higher")
-        ranked = ranked.join(offsets, keys, "left").withColumn(f"{name}_up_to", up_to)
-        ranked = ranked.drop(ROWS_THROUGH_RANGE, f"_{name}_higher")
-    return ranked
+    return counted.drop(*SLICE)
 
 
 def exact_quantiles(
-    sliced: DataFrame, groups: Sequence[str], value: str, fractions: Mapping[str, float]
+    rows: DataFrame, groups: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
     """Per group, its ``GROUP_ROWS`` and one column for each named fraction from 0 to 1.
 
     A quantile is the value at position ``(n - 1) * fraction``, interpolated linearly. Only the
     slices that hold such a position are sorted.
     """
+    sliced = slice_by_value(rows.select(*groups, value), value)
     positions = {name: (F.col(GROUP_ROWS) - 1) * float(share) for name, share in fractions.items()}
     first, end = F.col(ROWS_BEFORE), F.col(ROWS_BEFORE) + F.col(SLICE_ROWS)
     is_needed = F.exists(F.array(*positions.values()), lambda at: (at > first - 1) & (at < end))
-    needed = slice_offsets(sliced, groups).filter(is_needed)
-
     index = first + F.row_number().over(within_slice(groups, value)) - 1
-    indexed = sliced.join(needed, [*groups, *SLICE]).withColumn("_index", index)
+    indexed = rows_of_slices(sliced, groups, is_needed).withColumn("_index", index)
 
     def quantile(at: Column) -> Column:
         lower = F.max(F.when(F.col("_index") == F.floor(at), F.col(value)))
@@ -151,12 +145,13 @@ def exact_quantiles(
     return indexed.groupBy(*groups, GROUP_ROWS).agg(*quantiles)
 
 
-def gini_coefficients(sliced: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+def gini_coefficients(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """Per group, its ``GROUP_ROWS``, ``mean`` and ``gini``; null unless the mean is positive.
 
     The sum of absolute differences over all ordered pairs equals ``2 * sum((2i - n - 1) * x_i)``
     over the sorted values, so no pair is ever formed.
     """
+    sliced = slice_by_value(rows.select(*groups, value), value)
     indexed = sliced.withColumn("_index", F.row_number().over(within_slice(groups, value)))
     slices = indexed.groupBy(*groups, *SLICE).agg(
         F.count("*").alias(SLICE_ROWS),
@@ -165,13 +160,13 @@ def gini_coefficients(sliced: DataFrame, groups: Sequence[str], value: str) -> D
         F.min(value).alias("_lowest"),
         F.max(value).alias("_highest"),
     )
-    rows, total = F.col(GROUP_ROWS), F.sum("_sum")
-    spread = F.sum(2 * F.col("_indexed_sum") + (2 * F.col(ROWS_BEFORE) - rows - 1) * F.col("_sum"))
-    gini = F.when(F.min("_lowest") == F.max("_highest"), 0.0).otherwise(spread / (rows * total))
+    size, total = F.col(GROUP_ROWS), F.sum("_sum")
+    spread = F.sum(2 * F.col("_indexed_sum") + (2 * F.col(ROWS_BEFORE) - size - 1) * F.col("_sum"))
+    gini = F.when(F.min("_lowest") == F.max("_highest"), 0.0).otherwise(spread / (size * total))
     return (
         with_offsets(slices, groups)
         .groupBy(*groups, GROUP_ROWS)
-        .agg((total / rows).alias("mean"), F.when(total > 0, gini).alias("gini"))
+        .agg((total / size).alias("mean"), F.when(total > 0, gini).alias("gini"))
     )
 
 
@@ -184,17 +179,34 @@ def stratified_sample(
     change. Returns the strata, ``draw`` from 1, the stratum's ``GROUP_ROWS`` and the member.
     """
     ticket = F.xxhash64(F.lit(seed), *strata, member)
-    distinct = members.select(*strata, member).distinct()
+    distinct = materialize(members.select(*strata, member).distinct())
     sliced = slice_by_hash(distinct.withColumn("_ticket", ticket), "_ticket")
 
     def is_within_quota(drawn_before: Column) -> Column:
         return drawn_before * one_in < F.col(GROUP_ROWS)
 
-    needed = slice_offsets(sliced, strata).filter(is_within_quota(F.col(ROWS_BEFORE)))
     draw = F.col(ROWS_BEFORE) + F.row_number().over(within_slice(strata, "_ticket", member))
     return (
-        sliced.join(needed, [*strata, *SLICE])
+        rows_of_slices(sliced, strata, is_within_quota(F.col(ROWS_BEFORE)))
         .withColumn("draw", draw)
         .filter(is_within_quota(F.col("draw") - 1))
         .select(*strata, "draw", GROUP_ROWS, member)
     )
+
+
+def _cut_count(rows: DataFrame) -> int:
+    return min(max(CUTS_PER_TASK * shuffle_partitions(rows.sparkSession), MIN_CUTS), MAX_CUTS)
+
+
+def _balanced_cuts(rows: DataFrame, value: str) -> list[float]:
+    """Quantiles of a bounded sample. They affect the balance of the work, never a result."""
+    cuts = _cut_count(rows)
+    share = min(1.0, cuts * SAMPLES_PER_CUT / max(rows.count(), 1))
+    sample = rows.select(_without_negative_zero(value)).sample(share, seed=0).toArrow()[0]
+    shares = np.arange(1, cuts + 1) / (cuts + 1)
+    return np.quantile(sample, shares, method="lower").tolist() if len(sample) else [0.0]
+
+
+def _without_negative_zero(value: str) -> Column:
+    """Spark sorts -0.0 and 0.0 as equal, but a binary search would tell them apart."""
+    return F.col(value) + 0.0

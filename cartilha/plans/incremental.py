@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.domain import (
@@ -65,13 +65,12 @@ def refresh_state_indicators(lake: TableStore, delivery: int, students: DataFram
 def current_records(delivery: int, students: DataFrame) -> DataFrame:
     """A delivery's one record per student and year, chosen by ``PRECEDENCE`` with null lowest.
 
-    Spark keeps only each task's best row for a key before it shuffles, so a key that is repeated
+    Each task keeps only its own best row for a key before the shuffle, so a key that is repeated
     very often costs no more than any other.
     """
-    rows = consolidate({delivery: students}).select(*RECORD_COLUMNS, DELIVERY)
-    best_first = Window.partitionBy(*RECORD_KEY).orderBy(*map(F.desc_nulls_last, PRECEDENCE))
-    ranked = rows.withColumn("_place", F.row_number().over(best_first))
-    return ranked.filter(F.col("_place") == 1).drop("_place")
+    groups = consolidate({delivery: students}).groupBy(*RECORD_KEY, DELIVERY)
+    best = groups.agg(F.max(F.struct(*PRECEDENCE)).alias("best"))
+    return best.select("*", "best.*").select(*RECORD_COLUMNS, DELIVERY)
 
 
 def merge_delivery(lake: TableStore, delivery: int, students: DataFrame) -> None:

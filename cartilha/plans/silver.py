@@ -69,15 +69,17 @@ def store_silver(lake: TableStore, entity: str, bronze: DataFrame) -> CleaningRe
 
     The counts are observed while the table is written, so Bronze is read and shuffled just once.
     """
-    stages, nulls = Observation(), Observation()
+    stages, filled = Observation(), Observation()
     counters = [counter.alias(stage) for stage, counter in stage_counters(entity).items()]
     distinct = count_copies(lowercase_columns(bronze), COPIES).observe(stages, *counters)
     silver = trim_text(distinct.filter(is_accepted(entity)).drop(COPIES))
-    null_counters = [F.count_if(column_named(name).isNull()).alias(name) for name in silver.columns]
+    fill_counters = [F.count(column_named(name)).alias(name) for name in silver.columns]
 
     table = silver_table(entity)
-    lake.overwrite(table, silver.observe(nulls, *null_counters))
-    report = CleaningReport(stages.get, nulls.get)
+    lake.overwrite(table, silver.observe(filled, *fill_counters))
+    stage_counts = stages.get
+    size = min(stage_counts.values())
+    report = CleaningReport(stage_counts, {name: size - rows for name, rows in filled.get.items()})
     log.info("%s rows by stage: %s", table, report.stage_counts)
     log.info("%s nulls by column: %s", table, report.null_counts)
     return report

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from cartilha.domain import DELIVERY, FLAG, MUNICIPALITY, SCORE, STATE, STUDENT, TOTAL, YEAR
 from cartilha.functions.rules import flag_from_score, is_flagged, reaches_cutoff
+from cartilha.operators.lookups import lookup_join
 from cartilha.operators.ranking import GROUP_ROWS, stratified_sample
 from cartilha.plans.layers import Layers
+from cartilha.sources.scratch import materialize
 from cartilha.sources.stores import Location
 
 
@@ -24,9 +26,15 @@ def literacy_flag_audit(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def conflicting_student_records(spark: SparkSession, source: Location) -> DataFrame:
-    """Students whom Gold counts more than once in a year, since only exact copies are dropped."""
-    groups = Layers(spark, source).assessed().groupBy(STUDENT, YEAR)
-    records = groups.agg(
+    """Students whom Gold counts more than once in a year, since only exact copies are dropped.
+
+    Nearly every student has a single row. A count on the key alone finds the few others first, and
+    only their rows go through the costly distinct counts.
+    """
+    layers, key = Layers(spark, source), [STUDENT, YEAR]
+    repeated = layers.assessed_with_copies().groupBy(*key).count().filter(F.col("count") > 1)
+    suspects = lookup_join(layers.assessed(), materialize(repeated.select(*key)), key, "left_semi")
+    records = suspects.groupBy(*key).agg(
         F.count("*").alias("row_count"),
         F.count_distinct(DELIVERY).alias("deliveries"),
         F.count_distinct(SCORE).alias("distinct_scores"),

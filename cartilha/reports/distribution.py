@@ -9,13 +9,7 @@ from cartilha.domain import LITERACY_CUTOFF, MUNICIPALITY, SCORE, STATE, STUDENT
 from cartilha.functions.measures import percent
 from cartilha.functions.reshaping import keyed_rows
 from cartilha.functions.rules import reaches_cutoff
-from cartilha.operators.ranking import (
-    GROUP_ROWS,
-    balanced_cuts,
-    exact_quantiles,
-    slice_by_value,
-    with_cumulative_counts,
-)
+from cartilha.operators.ranking import GROUP_ROWS, exact_quantiles, with_cumulative_counts
 from cartilha.plans.layers import Layers
 from cartilha.sources.stores import Location
 
@@ -27,12 +21,6 @@ DASHBOARD_PERCENTILES = (5, 10, 25, 50, 75, 90, 95)
 SKETCH_ACCURACY = 2_000
 
 
-def sliced_by_score(layers: Layers) -> DataFrame:
-    """The assessed students, ready for exact order statistics on their scores."""
-    cuts = balanced_cuts(layers.assessed_with_copies(), SCORE)
-    return slice_by_value(layers.assessed(), SCORE, cuts)
-
-
 def proficiency_bands(spark: SparkSession, source: Location, width: int = BAND_WIDTH) -> DataFrame:
     """Each state's yearly score distribution, in bands of which one starts at the cut-off."""
     whole_points = F.floor(SCORE)
@@ -62,20 +50,17 @@ def cutoff_sensitivity(
 
 def score_quartiles_by_municipality(spark: SparkSession, source: Location) -> DataFrame:
     """Exact score quartiles and extremes for every municipality and year, however large."""
-    sliced = sliced_by_score(Layers(spark, source))
-    quartiles = exact_quantiles(sliced, [YEAR, MUNICIPALITY], SCORE, QUARTILES)
+    assessed = Layers(spark, source).assessed()
+    quartiles = exact_quantiles(assessed, [YEAR, MUNICIPALITY], SCORE, QUARTILES)
     return quartiles.withColumnRenamed(GROUP_ROWS, TOTAL)
 
 
 def student_percentiles(spark: SparkSession, source: Location) -> DataFrame:
     """Every student's exact standing in the nation and in the municipality, within the year."""
     groupings = {"national": [YEAR], "municipal": [YEAR, MUNICIPALITY]}
-    counted = with_cumulative_counts(sliced_by_score(Layers(spark, source)), SCORE, groupings)
-    return counted.select(
-        STUDENT,
-        YEAR,
-        MUNICIPALITY,
-        SCORE,
+    scores = Layers(spark, source).assessed().select(STUDENT, YEAR, MUNICIPALITY, SCORE)
+    return with_cumulative_counts(scores, SCORE, groupings).select(
+        *scores.columns,
         (F.col("national_rows") - F.col("national_up_to") + 1).alias("national_rank"),
         percent("national_up_to", "national_rows").alias("national_percentile"),
         percent("municipal_up_to", "municipal_rows").alias("municipal_percentile"),

@@ -19,7 +19,6 @@ from cartilha.functions.rules import filled_codes
 from cartilha.operators.indicators import flag_counts
 from cartilha.operators.ranking import GROUP_ROWS, gini_coefficients
 from cartilha.plans.layers import Layers
-from cartilha.reports.distribution import sliced_by_score
 from cartilha.sources.stores import Location
 
 # Each component of the variance, from the inside out, and the groups that it lies within.
@@ -59,7 +58,7 @@ def inequality_variance_split(spark: SparkSession, source: Location) -> DataFram
 
 def inequality_gini_by_state(spark: SparkSession, source: Location) -> DataFrame:
     """The exact Gini coefficient of the students' scores in each state and year."""
-    states = gini_coefficients(sliced_by_score(Layers(spark, source)), [YEAR, STATE], SCORE)
+    states = gini_coefficients(Layers(spark, source).assessed(), [YEAR, STATE], SCORE)
     return states.withColumnsRenamed({GROUP_ROWS: TOTAL, "mean": MEAN_SCORE})
 
 
@@ -70,20 +69,20 @@ def national_change_by_state(spark: SparkSession, source: Location) -> DataFrame
     the change of that share at its average rate. Over a year they add up to the national change.
     """
     counts = flag_counts(Layers(spark, source).assessed(), [YEAR, STATE])
+    # These windows hold one row per state and year.
     in_order = Window.orderBy(YEAR)
-    years = counts.groupBy(YEAR).agg(F.sum(TOTAL).alias("national_total"))
-    calendar = years.withColumns(
-        {"before": F.lag(YEAR).over(in_order), "after": F.lead(YEAR).over(in_order)}
+    states = counts.select(
+        YEAR,
+        STATE,
+        F.max(YEAR).over(in_order.rangeBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.min(YEAR).over(in_order.rangeBetween(1, Window.unboundedFollowing)).alias("after"),
+        (F.col(TOTAL) / F.sum(TOTAL).over(in_order.rangeBetween(0, 0))).alias("share"),
+        percent("literate", TOTAL).alias("rate"),
     )
 
     # A state's year is the end of one step between years and the start of the next.
     steps = {"end": F.array("before", YEAR), "start": F.array(YEAR, "after")}
-    sides = counts.join(calendar, YEAR).select(
-        STATE,
-        as_rows(steps, "side", "step"),
-        (F.col(TOTAL) / F.col("national_total")).alias("share"),
-        percent("literate", TOTAL).alias("rate"),
-    )
+    sides = states.select("*", as_rows(steps, "side", "step"))
     step = F.col("step")
     paired = (
         sides.groupBy(step[1].alias(YEAR), STATE, step[0].alias("previous_year"))

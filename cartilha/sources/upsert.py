@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.operators.bounded import collect_bounded
+from cartilha.operators.cleaning import stack
 from cartilha.sources.stores import TableStore
 
 MAX_TOUCHED_PARTITIONS = 100_000
@@ -43,24 +44,33 @@ def upsert(
         store.overwrite(table, incoming, partition_by)
         return
 
-    stored = store.read(table)
+    stored, is_rewritten = store.read(table), F.lit(True)
     if partition:
-        touched = collect_bounded(
-            changes.select(partition).distinct(), MAX_TOUCHED_PARTITIONS, f"values of {partition}"
-        )
-        stored = stored.filter(F.col(partition).isin([row[0] for row in touched]))
-    unchanged = stored.join(changes, list(keys), "left_anti").select(*stored.columns)
-    store.overwrite(staging, unchanged.unionByName(incoming), partition_by)
-    _publish(store, staging, table, partition_by)
+        stored = stored.filter(_shares_partition(changes, partition))
+        is_rewritten = _shares_partition(stored, partition)
+    unchanged = stored.join(changes.filter(is_rewritten), list(keys), "left_anti")
+    merged = unchanged.select(*stored.columns).unionByName(incoming.filter(is_rewritten))
+    store.overwrite(staging, merged, partition_by)
+    # Rows of partitions that do not exist yet endanger nothing stored, and skip the staging table.
+    _publish(store, staging, table, partition_by, incoming.filter(~is_rewritten))
 
 
-def _publish(store: TableStore, staging: str, table: str, partition_by: Sequence[str]) -> None:
-    staged = store.read(staging)
+def _shares_partition(rows: DataFrame, partition: str) -> Column:
+    """A condition, fit for pruning, that holds in the partitions in which ``rows`` lie."""
+    values = rows.select(partition).distinct()
+    found = collect_bounded(values, MAX_TOUCHED_PARTITIONS, f"values of {partition}")
+    return F.col(partition).isin([row[0] for row in found]) if found else F.lit(False)
+
+
+def _publish(
+    store: TableStore, staging: str, table: str, partition_by: Sequence[str], *further: DataFrame
+) -> None:
+    rows = stack([store.read(staging), *further])
     if partition_by:
-        store.replace_partitions(table, staged, partition_by)
+        store.replace_partitions(table, rows, partition_by)
     else:
-        store.overwrite(table, staged)
-    store.overwrite(staging, empty_like(staged))
+        store.overwrite(table, rows)
+    store.overwrite(staging, empty_like(rows))
 
 
 def empty_like(rows: DataFrame) -> DataFrame:

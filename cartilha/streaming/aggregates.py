@@ -27,7 +27,7 @@ from cartilha.functions.rules import filled_codes, is_assessed, is_known, reache
 from cartilha.functions.times import utc_date
 from cartilha.operators.indicators import indicators
 from cartilha.sources.stores import Location
-from cartilha.streaming.refinement import valid_events
+from cartilha.streaming.repeats import valid_events
 from cartilha.streaming.runner import FeedJob, ReadOptions
 
 EVENT_INDICATORS = "gold_streaming_indicador_municipio"

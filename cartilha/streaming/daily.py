@@ -19,23 +19,26 @@ from cartilha.functions.times import utc_date
 from cartilha.operators.cleaning import stack
 from cartilha.operators.indicators import indicators
 from cartilha.sources.stores import Location, TableStore
+from cartilha.streaming.repeats import fold_repeats
 from cartilha.streaming.runner import FeedJob, ReadOptions
 
 DAILY_INDICATORS = "gold_streaming_indicador_dia"
 LATE_EVENTS = "quarentena_streaming_atrasado"
 CLOSING_LOG = "gold_streaming_fechamento"
 
+COUNTED_COLUMNS = (EVENT_ID, STATE, SCORE, FLAG)
 DAY = "day"
+EVENT = "event"
 BATCH = "batch_id"
 FIRST_OPEN_DAY = "first_open_day"
 
 
 def closed_days(events: DataFrame, lateness_hours: int) -> DataFrame:
     """The indicators per day and state, each row being emitted once, when its day closes."""
-    watermarked = events.withWatermark(EVENT_TIME, f"{lateness_hours} hours")
+    needed = events.withColumns(filled_codes(STATE)).select(EVENT_TIME, *COUNTED_COLUMNS)
+    watermarked = fold_repeats(needed).withWatermark(EVENT_TIME, f"{lateness_hours} hours")
     # The day, not the event's own time, is what expires: any event of an open day still counts.
-    day = F.window(EVENT_TIME, "1 day")
-    by_day = watermarked.withColumns(filled_codes(STATE)).select(day, EVENT_ID, STATE, SCORE, FLAG)
+    by_day = watermarked.select(F.window(EVENT_TIME, "1 day"), *COUNTED_COLUMNS)
     daily = indicators(by_day.dropDuplicates(["window", EVENT_ID]), ["window", STATE])
     return daily.select(utc_date("window.start").alias(DAY), "*").drop("window")
 
@@ -55,7 +58,7 @@ def stream_close_windows_on_time(
     job = FeedJob(spark, source, target, DAILY_INDICATORS, options)
     events = job.events.filter(is_assessed())
     days = closed_days(events, lateness_hours)
-    both = stack([days.select(F.struct("*").alias(DAY)), events.select(F.struct("*").alias("event"))])
+    both = stack([days.select(F.struct("*").alias(DAY)), events.select(F.struct("*").alias(EVENT))])
 
     def store(batch: DataFrame, number: int) -> None:
         _store_batch(job.lake, batch.withColumn(BATCH, F.lit(number)), number, lateness_hours)
@@ -66,7 +69,7 @@ def stream_close_windows_on_time(
 
 def _store_batch(lake: TableStore, batch: DataFrame, number: int, lateness_hours: int) -> None:
     """Write the batch's partition of the three tables, which a replay simply writes again."""
-    event_time = F.col("event")[EVENT_TIME]
+    event_time = F.col(EVENT)[EVENT_TIME]
     is_late = utc_date(event_time) < _first_open_day(lake, number)
     watermark = F.timestamp_seconds(F.unix_seconds(F.max(event_time)) - lateness_hours * 3600)
     closed, late, first_open = batch.agg(
@@ -77,7 +80,8 @@ def _store_batch(lake: TableStore, batch: DataFrame, number: int, lateness_hours
         days = batch.filter(F.isnotnull(DAY)).select(f"{DAY}.*", BATCH)
         lake.replace_partitions(DAILY_INDICATORS, days, [BATCH])
     if late:
-        lake.replace_partitions(LATE_EVENTS, batch.filter(is_late).select("event.*", BATCH), [BATCH])
+        events = batch.filter(is_late).select(f"{EVENT}.*", BATCH)
+        lake.replace_partitions(LATE_EVENTS, events, [BATCH])
     if first_open:
         entry = [F.lit(first_open).alias(FIRST_OPEN_DAY), F.lit(number).alias(BATCH)]
         lake.replace_partitions(CLOSING_LOG, lake.spark.range(0, 1, 1, 1).select(*entry), [BATCH])

@@ -17,11 +17,12 @@ from cartilha.domain import (
     YEAR,
 )
 from cartilha.functions.labels import labels
-from cartilha.functions.rules import filled_codes, flag_from_score, is_assessed
+from cartilha.functions.rules import filled_codes, flag_from_score
 from cartilha.operators.cleaning import trim_text
 from cartilha.operators.places import name_rows
 from cartilha.plans.layers import Layers
 from cartilha.sources.stores import Location
+from cartilha.streaming.repeats import valid_events
 from cartilha.streaming.runner import FeedJob, ReadOptions
 
 CLASSIFIED_EVENTS = "silver_streaming_classificado"
@@ -29,15 +30,6 @@ SILVER_EVENTS = "silver_streaming"
 GOLD_EVENTS = "gold_streaming"
 
 
-def valid_events(events: DataFrame, *columns: str) -> DataFrame:
-    """The id and the given columns of each event of a present, scored student, exactly once.
-
-    A repeat may come at any time, so there is no watermark and the state keeps every id. Columns
-    are chosen here because Spark does not prune them through a streaming deduplication.
-    """
-    return events.filter(is_assessed()).select(EVENT_ID, *columns).dropDuplicates([EVENT_ID])
-
-
 def stream_classify_events(
     spark: SparkSession,
     source: Location,
