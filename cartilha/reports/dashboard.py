@@ -44,7 +44,8 @@ def dashboard_headline(spark: SparkSession, source: Location) -> DataFrame:
     by_municipality = tally(Layers(spark, source).assessed(), [MUNICIPALITY])
     municipalities = F.count_if(is_known(MUNICIPALITY)).alias("total_municipios")
     overall = finish(merge_tallies(by_municipality, [], municipalities))
-    return overall.select(TOTAL, MEAN_SCORE, LITERATE_PERCENT, "total_municipios")
+    students = F.zeroifnull(TOTAL).alias(TOTAL)
+    return overall.select(students, MEAN_SCORE, LITERATE_PERCENT, "total_municipios")
 
 
 def dashboard_literacy_by_state(spark: SparkSession, source: Location) -> DataFrame:
