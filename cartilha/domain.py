@@ -25,6 +25,9 @@ WEIGHT = "vl_peso_aluno_lp"
 BOOKLET = "co_caderno_lp"
 MARKS = "tx_resposta_lp"
 
+# The finest unit that Gold reports on: one school network in one municipality of one state.
+TERRITORY = (STATE, MUNICIPALITY, NETWORK)
+
 # Columns of the lookups.
 STATE_NAME = "sg_uf"
 MUNICIPALITY_NAME = "no_municipio"

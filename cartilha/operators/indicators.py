@@ -95,11 +95,6 @@ def with_changes(yearly: DataFrame, series: Sequence[str]) -> DataFrame:
     return yearly.withColumns(earlier).withColumns(changes)
 
 
-def yearly_indicators(assessed: DataFrame, series: Sequence[str]) -> DataFrame:
-    """The measures per year and series, with their changes since the previous assessment."""
-    return with_changes(indicators(assessed, [YEAR, *series]), series)
-
-
 def flag_counts(assessed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the students whose flag is 0 or 1 as ``TOTAL``, and the ``literate`` of them."""
     groups = assessed.filter(is_flagged()).groupBy(*keys)

@@ -1,8 +1,7 @@
 """Bronze: every delivered row of an entity in one table, untouched, with its lineage."""
 
 import logging
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +17,9 @@ from cartilha.domain import (
     STATES,
     STUDENTS,
 )
-from cartilha.operators.cleaning import column_named, lowercase_columns, stack
-from cartilha.session import run_together
-from cartilha.sources.deliveries import read_deliveries
+from cartilha.operators.cleaning import stack
+from cartilha.session import in_parallel
+from cartilha.sources.deliveries import consolidate, read_deliveries
 from cartilha.sources.stores import Location, TableStore, open_store
 
 log = logging.getLogger(__name__)
@@ -34,22 +33,9 @@ def bronze_table(entity: str) -> str:
     return f"bronze_{entity}"
 
 
-def consolidate(deliveries: Mapping[int, DataFrame], origin: str = DEFAULT_ORIGIN) -> DataFrame:
-    """Stack deliveries by column name, whatever its case, and add the lineage columns.
-
-    Rows are tagged with their delivery because cleaning drops copies within a delivery only.
-    """
-    tagged = [
-        lowercase_columns(rows).withColumn(DELIVERY, F.lit(number))
-        for number, rows in deliveries.items()
-    ]
-    stacked = stack(tagged)
-    tag_last = sorted(stacked.columns, key=lambda name: name == DELIVERY)
-    return stacked.select(
-        *map(column_named, tag_last),
-        F.lit(origin).alias(ORIGIN),
-        F.current_timestamp().alias(LOADED_AT),
-    )
+def with_lineage(rows: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:
+    """Stamp rows with the system that they came from and the time of the load."""
+    return rows.withColumns({ORIGIN: F.lit(origin), LOADED_AT: F.current_timestamp()})
 
 
 def build_bronze(
@@ -70,13 +56,22 @@ def build_bronze(
         delivered = read_deliveries(source, entity, deliveries)
         action = "replacing" if lake.names(table) else "creating"
         log.info("%s %s from deliveries %s", action, table, list(delivered))
-        lake.overwrite(table, consolidate(delivered, origin))
+        lake.overwrite(table, with_lineage(consolidate(delivered), origin))
 
-    run_together(lake.spark, [partial(rebuild, entity) for entity in entities])
+    in_parallel(lake.spark, rebuild, entities)
 
 
-def stored_loads(lake: TableStore, entities: Sequence[str] = ENTITIES) -> DataFrame:
-    """Rows and distinct load times per entity and delivery. Two load times mean a double load."""
+def bronze_refresh(
+    spark: SparkSession,
+    source: Location,
+    target: Location | None = None,
+    entities: Sequence[str] = ENTITIES,
+    deliveries: Sequence[int] | None = None,
+    origin: str = DEFAULT_ORIGIN,
+) -> DataFrame:
+    """Rebuild the Bronze layer, and count its rows and load times per entity and delivery."""
+    lake = open_store(spark, target)
+    build_bronze(open_store(spark, source), lake, entities, deliveries, origin)
     lineage = stack(
         lake.read(bronze_table(entity)).select(F.lit(entity).alias(ENTITY), DELIVERY, LOADED_AT)
         for entity in entities
@@ -86,14 +81,6 @@ def stored_loads(lake: TableStore, entities: Sequence[str] = ENTITIES) -> DataFr
     )
 
 
-def _rebuilt(
-    spark: SparkSession, source: Location, target: Location | None, entity: str
-) -> DataFrame:
-    lake = open_store(spark, target)
-    build_bronze(open_store(spark, source), lake, [entity])
-    return lake.read(bronze_table(entity))
-
-
 def bronze_student(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
@@ -118,3 +105,11 @@ def bronze_state(
 def bronze_item(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Rebuild ``bronze_item`` from all deliveries of test items and return it."""
     return _rebuilt(spark, source, target, ITEMS)
+
+
+def _rebuilt(
+    spark: SparkSession, source: Location, target: Location | None, entity: str
+) -> DataFrame:
+    lake = open_store(spark, target)
+    build_bronze(open_store(spark, source), lake, [entity])
+    return lake.read(bronze_table(entity))

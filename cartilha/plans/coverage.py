@@ -9,20 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.domain import (
-    DELIVERY,
-    LEVEL,
-    LEVEL_CODE,
-    MUNICIPALITY,
-    SCHOOL,
-    STATE,
-    STUDENT,
-    STUDENTS,
-)
+from cartilha.domain import DELIVERY, LEVEL, LEVEL_CODE, MUNICIPALITY, SCHOOL, STATE, STUDENT
 from cartilha.functions.reshaping import at_levels
-from cartilha.plans.bronze import consolidate
-from cartilha.plans.silver import clean
-from cartilha.sources.deliveries import read_deliveries
+from cartilha.plans.layers import Layers
 from cartilha.sources.stores import Location, open_store
 
 COVERAGE_SKETCHES = "gold_cobertura_por_lote"
@@ -57,7 +46,6 @@ def approx_distinct_coverage(
 ) -> DataFrame:
     """Summarise the given deliveries, or all, and estimate coverage from all stored summaries."""
     lake = open_store(spark, target)
-    bronze = consolidate(read_deliveries(open_store(spark, source), STUDENTS, deliveries))
-    sketches = coverage_sketches(clean(bronze, STUDENTS))
+    sketches = coverage_sketches(Layers(spark, source, deliveries).assessed())
     lake.replace_partitions(COVERAGE_SKETCHES, sketches, [DELIVERY])
     return coverage_by_level(lake.read(COVERAGE_SKETCHES))

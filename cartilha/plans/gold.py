@@ -1,17 +1,18 @@
-"""Gold: named and labelled student rows, and yearly indicators for three territorial levels."""
+"""Gold: named and labelled student rows, and yearly indicators for three territorial levels.
+
+Gold is always built from stored Silver tables: the source's own if it is a lakehouse, and otherwise
+ones that are first written to the target.
+"""
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.domain import (
     FLAG,
-    MUNICIPALITY,
-    NETWORK,
     NOT_LITERATE_PERCENT,
     PLACES,
     PRESENCE,
@@ -20,6 +21,7 @@ from cartilha.domain import (
     STATE,
     STUDENT,
     STUDENTS,
+    TERRITORY,
     YEAR,
     Place,
 )
@@ -27,20 +29,17 @@ from cartilha.errors import RowBalanceError
 from cartilha.functions.labels import labels
 from cartilha.functions.rules import filled_codes
 from cartilha.operators.indicators import finish, indicators, merge_tallies, tally, with_changes
-from cartilha.operators.places import PlaceNames, name_groups, name_rows
-from cartilha.plans.bronze import consolidate
-from cartilha.plans.layers import Layers
-from cartilha.plans.silver import clean, silver_table
-from cartilha.session import run_together
-from cartilha.sources.deliveries import read_deliveries
-from cartilha.sources.scratch import materialize
-from cartilha.sources.stores import Location, TableStore, open_store
+from cartilha.operators.places import PlaceNames, name_groups, name_rows, official_names
+from cartilha.plans.layers import GOLD_TALLIES, Layers, with_filled_codes
+from cartilha.plans.silver import silver_table
+from cartilha.session import in_parallel
+from cartilha.sources.stores import Location, TableStore, open_store, table_sizes
 
 log = logging.getLogger(__name__)
 
 GOLD_STUDENTS = "gold_aluno"
 GOLD_RESULTS = "gold_aluno_resultado"
-STUDENT_COLUMNS = (STUDENT, SCHOOL, YEAR, STATE, MUNICIPALITY, NETWORK, SCORE, FLAG, PRESENCE)
+STUDENT_COLUMNS = (STUDENT, SCHOOL, YEAR, *TERRITORY, SCORE, FLAG, PRESENCE)
 
 
 @dataclass(frozen=True)
@@ -56,7 +55,7 @@ class Grain:
         return [place for place in PLACES if place.code in self.codes]
 
 
-MUNICIPALITY_GRAIN = Grain("gold_indicador_municipio", (STATE, MUNICIPALITY, NETWORK))
+MUNICIPALITY_GRAIN = Grain("gold_indicador_municipio", TERRITORY)
 STATE_GRAIN = Grain("gold_indicador_estado", (STATE,))
 NATION_GRAIN = Grain("gold_indicador_brasil", ())
 GRAINS = (MUNICIPALITY_GRAIN, STATE_GRAIN, NATION_GRAIN)
@@ -68,16 +67,6 @@ def enrich_students(assessed: DataFrame, names: PlaceNames) -> DataFrame:
     return name_rows(assessed.select(*STUDENT_COLUMNS), names).withColumns(labels())
 
 
-def indicator_table(tallies: DataFrame, grain: Grain, names: PlaceNames) -> DataFrame:
-    """The rows of a grain's table, from tallies at that grain or a finer one.
-
-    Names are joined after aggregating, so no student row ever carries them through a shuffle.
-    """
-    yearly = finish(merge_tallies(tallies, [YEAR, *grain.codes]))
-    shown = {place: names[place] for place in grain.places}
-    return name_groups(with_changes(yearly, grain.codes), shown)
-
-
 def require_balance(rows_before: int, rows_after: int) -> None:
     """Report the number of students around enrichment, and fail if it has changed."""
     log.info("students before enrichment: %d, after: %d", rows_before, rows_after)
@@ -85,38 +74,39 @@ def require_balance(rows_before: int, rows_after: int) -> None:
         raise RowBalanceError(f"enrichment turned {rows_before} student rows into {rows_after}")
 
 
-def store_students(
-    lake: TableStore, assessed: DataFrame, names: PlaceNames, table: str = GOLD_STUDENTS
-) -> None:
+def store_students(lake: TableStore, assessed: DataFrame, names: PlaceNames) -> None:
     """Write the enriched students by year, and check that all of them arrived exactly once.
 
     Each task writes its own rows into the years' folders. Shuffling by year first would hand a
-    whole year to one task.
+    whole year to one task. The two counts read no column.
     """
-    lake.overwrite(table, enrich_students(assessed, names), [YEAR])
-    require_balance(*run_together(lake.spark, [assessed.count, lake.read(table).count]))
+    lake.overwrite(GOLD_STUDENTS, enrich_students(assessed, names), [YEAR])
+    require_balance(assessed.count(), lake.read(GOLD_STUDENTS).count())
 
 
-def store_indicators(
-    lake: TableStore, assessed: DataFrame, names: PlaceNames, grains: Sequence[Grain] = GRAINS
-) -> None:
-    """Write the indicator tables of nested grains by year, from one pass over the students."""
-    finest = max((grain.codes for grain in grains), key=len)
-    tallies = tally(assessed, [YEAR, *finest])
-    if len(grains) > 1:
-        tallies = materialize(tallies)
+def store_indicators(lake: TableStore, grain: Grain, tallies: DataFrame, names: PlaceNames) -> None:
+    """Write a grain's table by year, from tallies at that grain or a finer one.
+
+    Names are joined after aggregating, so no student row ever carries them through a shuffle.
+    """
+    yearly = with_changes(finish(merge_tallies(tallies, [YEAR, *grain.codes])), grain.codes)
+    named = name_groups(yearly, {place: names[place] for place in grain.places})
+    lake.overwrite(grain.table, named, [YEAR])
 
-    def store(grain: Grain) -> None:
-        lake.overwrite(grain.table, indicator_table(tallies, grain, names), [YEAR])
 
-    run_together(lake.spark, [partial(store, grain) for grain in grains])
+def build_gold(source: Location, lake: TableStore) -> None:
+    """Rebuild all Gold tables. One aggregation of the students serves the three grains."""
+    assessed, names = _silver_inputs(source, lake, PLACES)
+    lake.overwrite(GOLD_TALLIES, tally(assessed, [YEAR, *TERRITORY]))
+    grains = {grain.table: grain for grain in GRAINS}
 
+    def store(table: str) -> None:
+        if table in grains:
+            store_indicators(lake, grains[table], lake.read(GOLD_TALLIES), names)
+        else:
+            store_students(lake, assessed, names)
 
-def build_gold(lake: TableStore) -> None:
-    """Rebuild the four Gold tables from the stored Silver tables."""
-    silver = Layers(lake.spark, lake)
-    inputs = (lake, silver.assessed(), silver.names(*PLACES))
-    run_together(lake.spark, [partial(store_indicators, *inputs), partial(store_students, *inputs)])
+    in_parallel(lake.spark, store, GOLD_TABLES)
 
 
 def latest_year_by_school(lake: TableStore, table: str = GOLD_STUDENTS) -> DataFrame:
@@ -126,57 +116,43 @@ def latest_year_by_school(lake: TableStore, table: str = GOLD_STUDENTS) -> DataF
     return indicators(students, [SCHOOL, YEAR]).drop(NOT_LITERATE_PERCENT)
 
 
-def _fresh_silver(
-    spark: SparkSession, source: Location, target: Location | None, places: Sequence[Place]
-) -> Layers:
-    """Store the Silver tables that a single Gold table needs, straight from the deliveries."""
-    delivered, lake = open_store(spark, source), open_store(spark, target)
-
-    def store(entity: str) -> None:
-        bronze = consolidate(read_deliveries(delivered, entity))
-        lake.overwrite(silver_table(entity), clean(bronze, entity))
-
-    entities = [STUDENTS, *(place.entity for place in places)]
-    run_together(spark, [partial(store, entity) for entity in entities])
-    return Layers(spark, lake)
-
-
-def _rebuilt_indicators(
-    spark: SparkSession, source: Location, target: Location | None, grain: Grain
+def gold_refresh(
+    spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
-    silver = _fresh_silver(spark, source, target, grain.places)
-    store_indicators(silver.store, silver.assessed(), silver.names(*grain.places), [grain])
-    return silver.store.read(grain.table)
+    """Rebuild the Gold layer and return the sizes of its four tables."""
+    lake = open_store(spark, target)
+    build_gold(source, lake)
+    return table_sizes(lake, GOLD_TABLES)
 
 
 def gold_student(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
     """Build ``gold_aluno``: every assessed student with place names and readable labels."""
-    silver = _fresh_silver(spark, source, target, PLACES)
-    store_students(silver.store, silver.assessed(), silver.names(*PLACES))
-    return silver.store.read(GOLD_STUDENTS)
+    lake = open_store(spark, target)
+    store_students(lake, *_silver_inputs(source, lake, PLACES))
+    return lake.read(GOLD_STUDENTS)
 
 
 def gold_indicator_municipality(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
     """Build the yearly indicators and their changes per municipality and school network."""
-    return _rebuilt_indicators(spark, source, target, MUNICIPALITY_GRAIN)
+    return _rebuilt_indicators(source, open_store(spark, target), MUNICIPALITY_GRAIN)
 
 
 def gold_indicator_state(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
     """Build the yearly indicators and their changes per state."""
-    return _rebuilt_indicators(spark, source, target, STATE_GRAIN)
+    return _rebuilt_indicators(source, open_store(spark, target), STATE_GRAIN)
 
 
 def gold_indicator_nation(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
     """Build the national yearly indicators and their changes."""
-    return _rebuilt_indicators(spark, source, target, NATION_GRAIN)
+    return _rebuilt_indicators(source, open_store(spark, target), NATION_GRAIN)
 
 
 def gold_latest_year_read(
@@ -190,3 +166,27 @@ def gold_latest_year_read(
     lake = open_store(spark, target)
     lake.overwrite(GOLD_RESULTS, enrich_students(Layers(spark, source).assessed(), {}), [YEAR])
     return latest_year_by_school(lake, GOLD_RESULTS)
+
+
+def _rebuilt_indicators(source: Location, lake: TableStore, grain: Grain) -> DataFrame:
+    assessed, names = _silver_inputs(source, lake, grain.places)
+    store_indicators(lake, grain, tally(assessed, [YEAR, *grain.codes]), names)
+    return lake.read(grain.table)
+
+
+def _silver_inputs(
+    source: Location, lake: TableStore, places: Sequence[Place]
+) -> tuple[DataFrame, PlaceNames]:
+    """The assessed students and the places' names, each read from a stored Silver table."""
+    layers = Layers(lake.spark, source)
+
+    def stored(entity: str) -> DataFrame:
+        table = silver_table(entity)
+        if layers.store.is_built(table):
+            return layers.store.read(table)
+        lake.overwrite(table, layers.silver(entity))
+        return lake.read(table)
+
+    silver = in_parallel(lake.spark, stored, [STUDENTS, *(place.entity for place in places)])
+    names = {place: official_names(silver[place.entity], place) for place in places}
+    return with_filled_codes(silver[STUDENTS]), names

@@ -30,9 +30,8 @@ from cartilha.operators.indicators import (
     tally,
     with_changes,
 )
-from cartilha.plans.bronze import consolidate
 from cartilha.plans.silver import clean
-from cartilha.sources.deliveries import read_deliveries
+from cartilha.sources.deliveries import consolidate, read_deliveries
 from cartilha.sources.stores import Location, TableStore, open_store
 from cartilha.sources.upsert import upsert
 

@@ -1,62 +1,101 @@
 """Read access to the layers for reports, models and the Gold build."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.domain import LOCATION, MUNICIPALITY, NETWORK, STATE, STUDENTS, YEAR, Place
+from cartilha.domain import (
+    DELIVERY,
+    LOADED_AT,
+    LOCATION,
+    ORIGIN,
+    STUDENTS,
+    TERRITORY,
+    YEAR,
+    Place,
+)
 from cartilha.functions.rules import filled_codes, is_assessed
+from cartilha.operators.indicators import merge_tallies, tally
 from cartilha.operators.places import PlaceNames, official_names
-from cartilha.plans.bronze import bronze_table, consolidate
+from cartilha.plans.bronze import bronze_table, with_lineage
 from cartilha.plans.silver import clean, silver_table
-from cartilha.sources.deliveries import read_deliveries
+from cartilha.sources.deliveries import consolidate, find_deliveries, read_deliveries
 from cartilha.sources.stores import Location, open_store
 
+# The counts and sums behind all Gold indicators, per year and territory.
+GOLD_TALLIES = "gold_totais"
+
 
 class Layers:
     """The assessment's tables at one location, whether or not they have been built there.
 
     A layer is read from its table where one is stored, and otherwise derived from the layer below.
     The same report thus runs on a folder of raw deliveries and on a refreshed lakehouse, where it
-    skips the one expensive step, the shuffle that drops copies.
+    reads only the columns it needs and skips the one expensive step, the shuffle that drops copies.
+    ``deliveries`` narrows every table to the rows of those deliveries.
     """
 
-    def __init__(self, spark: SparkSession, location: Location):
+    def __init__(
+        self, spark: SparkSession, location: Location, deliveries: Sequence[int] | None = None
+    ):
         self.store = open_store(spark, location)
-        self._bronze: dict[str, DataFrame] = {}
-
-    def bronze(self, entity: str) -> DataFrame:
-        """All delivered rows of an entity, with lineage."""
-        if entity not in self._bronze:
-            table = bronze_table(entity)
-            self._bronze[entity] = (
-                self.store.read(table)
-                if self.store.is_built(table)
-                else consolidate(read_deliveries(self.store, entity))
-            )
-        return self._bronze[entity]
+        self.deliveries = deliveries
+        self._consolidated: dict[str, DataFrame] = {}
+
+    def of_delivery(self, delivery: int | None = None) -> "Layers":
+        """The same tables narrowed to one delivery, by default the newest that has students."""
+        if delivery is None and self.store.is_built(bronze_table(STUDENTS)):
+            delivery = self.delivered(STUDENTS).agg(F.max(DELIVERY)).first()[0]
+        elif delivery is None:
+            delivery = max(find_deliveries(self.store, STUDENTS))
+        return Layers(self.store.spark, self.store, [delivery])
+
+    def delivered(self, entity: str) -> DataFrame:
+        """All rows of an entity with their delivery: Bronze without its constant load stamps."""
+        if self.store.is_built(bronze_table(entity)):
+            return self._stored(bronze_table(entity)).drop(ORIGIN, LOADED_AT)
+        if entity not in self._consolidated:
+            tables = read_deliveries(self.store, entity, self.deliveries)
+            self._consolidated[entity] = consolidate(tables)
+        return self._consolidated[entity]
 
     def silver(self, entity: str) -> DataFrame:
         """The cleaned rows of an entity."""
-        table = silver_table(entity)
-        if self.store.is_built(table):
-            return self.store.read(table)
-        return clean(self.bronze(entity), entity)
+        if self.store.is_built(silver_table(entity)):
+            return self._stored(silver_table(entity))
+        # Stamping comes last, which keeps the stamps out of the shuffle.
+        return with_lineage(clean(self.delivered(entity), entity))
 
     def listed(self) -> DataFrame:
         """Students without copies, absent and unscored ones included; missing codes are 0."""
-        return _with_filled_codes(self.bronze(STUDENTS).distinct())
+        return with_filled_codes(self.delivered(STUDENTS).distinct())
 
     def assessed(self) -> DataFrame:
         """The Silver students, who all sat the test and have a score; missing codes are 0."""
-        return _with_filled_codes(self.silver(STUDENTS))
+        return with_filled_codes(self.silver(STUDENTS))
 
     def assessed_with_copies(self) -> DataFrame:
         """Like :meth:`assessed`, but never shuffled: for questions that copies cannot affect."""
         if self.store.is_built(silver_table(STUDENTS)):
             return self.assessed()
-        return _with_filled_codes(self.bronze(STUDENTS).filter(is_assessed()))
+        return with_filled_codes(self.delivered(STUDENTS).filter(is_assessed()))
+
+    def tallies(self, *keys: str) -> DataFrame:
+        """The assessed students' tallies by the year, by codes of the territory, or by both.
+
+        Where Gold is built they come from its stored tallies, and no student row is read.
+        """
+        if not self.deliveries and self.store.is_built(GOLD_TALLIES):
+            return merge_tallies(self.store.read(GOLD_TALLIES), keys)
+        return tally(self.assessed(), keys)
+
+    def territories(self) -> DataFrame:
+        """The year and territory of the assessed students, with repeats."""
+        is_tallied = not self.deliveries and self.store.is_built(GOLD_TALLIES)
+        rows = self.store.read(GOLD_TALLIES) if is_tallied else self.assessed_with_copies()
+        return rows.select(YEAR, *TERRITORY)
 
     @cached_property
     def latest_year(self) -> int | None:
@@ -65,8 +104,19 @@ class Layers:
 
     def names(self, *places: Place) -> PlaceNames:
         """The official names of the given territorial levels, one row per code."""
-        return {place: official_names(self.silver(place.entity), place) for place in places}
+        return {place: official_names(self.lookup(place), place) for place in places}
+
+    def lookup(self, place: Place) -> DataFrame:
+        """A level's lookup, for questions that neither copies nor padding can affect."""
+        if self.store.is_built(silver_table(place.entity)):
+            return self.silver(place.entity)
+        return self.delivered(place.entity)
+
+    def _stored(self, table: str) -> DataFrame:
+        rows = self.store.read(table)
+        return rows.filter(F.col(DELIVERY).isin(*self.deliveries)) if self.deliveries else rows
 
 
-def _with_filled_codes(students: DataFrame) -> DataFrame:
-    return students.withColumns(filled_codes(STATE, MUNICIPALITY, NETWORK, LOCATION))
+def with_filled_codes(students: DataFrame) -> DataFrame:
+    """Student rows with the stand-in code for a missing place, network or location."""
+    return students.withColumns(filled_codes(*TERRITORY, LOCATION))

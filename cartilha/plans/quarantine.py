@@ -14,8 +14,8 @@ QUARANTINE = "quarentena_aluno"
 REASON = "reason"
 
 
-def rejections(bronze: DataFrame) -> DataFrame:
-    """Every Bronze student row that does not reach Silver, whole, with its reason.
+def rejections(delivered: DataFrame) -> DataFrame:
+    """Every delivered student row that does not reach Silver, whole, with its reason.
 
     All copies of a row but one are ``duplicate``; that one is judged by the Silver rules.
     """
@@ -25,7 +25,7 @@ def rejections(bronze: DataFrame) -> DataFrame:
         *(F.lit("duplicate"), F.col(COPIES) - 1),
         *(failed_rule, F.when(is_assessed(), 0).otherwise(1).cast("long")),
     )
-    judged = count_copies(bronze, COPIES).select("*", verdicts.alias(REASON, "_rejected"))
+    judged = count_copies(delivered, COPIES).select("*", verdicts.alias(REASON, "_rejected"))
     return repeat_rows(judged.drop(COPIES), "_rejected")
 
 
@@ -34,7 +34,7 @@ def rejected_students(
 ) -> DataFrame:
     """Store the dropped student rows in ``quarentena_aluno`` and return who was dropped and why."""
     lake = open_store(spark, target)
-    lake.overwrite(QUARANTINE, rejections(Layers(spark, source).bronze(STUDENTS)))
+    lake.overwrite(QUARANTINE, rejections(Layers(spark, source).delivered(STUDENTS)))
     return lake.read(QUARANTINE).select(
         STUDENT, YEAR, SCHOOL, MUNICIPALITY, PRESENCE, SCORE, DELIVERY, REASON
     )

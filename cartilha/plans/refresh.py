@@ -3,26 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartilha.domain import ENTITIES
-from cartilha.operators.cleaning import stack
 from cartilha.plans.bronze import DEFAULT_ORIGIN, bronze_table, build_bronze
 from cartilha.plans.gold import GOLD_TABLES, build_gold
 from cartilha.plans.silver import build_silver, silver_table
-from cartilha.sources.stores import Location, TableStore, open_store
+from cartilha.sources.stores import Location, open_store, table_sizes
 
 BATCH_TABLES = (*map(bronze_table, ENTITIES), *map(silver_table, ENTITIES), *GOLD_TABLES)
 
 
-def table_sizes(lake: TableStore, tables: Sequence[str] = BATCH_TABLES) -> DataFrame:
-    """The number of stored rows of each table. No column is read."""
-    return stack(
-        lake.read(table).agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
-        for table in tables
-    )
-
-
 def batch_full_refresh(
     spark: SparkSession,
     source: Location,
@@ -37,6 +27,6 @@ def batch_full_refresh(
     """
     lake = open_store(spark, target)
     build_bronze(open_store(spark, source), lake, ENTITIES, deliveries, origin)
-    build_silver(lake)
-    build_gold(lake)
-    return table_sizes(lake)
+    build_silver(lake, lake)
+    build_gold(lake, lake)
+    return table_sizes(lake, BATCH_TABLES)

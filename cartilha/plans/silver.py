@@ -1,18 +1,22 @@
-"""Silver: Bronze without copies and without unassessed students, with its text trimmed."""
+"""Silver: Bronze without copies and without unassessed students, with its text trimmed.
+
+Silver is always built from stored Bronze tables: the source's own if it is a lakehouse, and
+otherwise ones that are first loaded into the target.
+"""
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.domain import ENTITIES, ITEMS, MUNICIPALITIES, STATES, STUDENTS
+from cartilha.domain import ENTITIES, ENTITY, ITEMS, MUNICIPALITIES, STATES, STUDENTS
 from cartilha.functions.rules import has_score, is_present
 from cartilha.operators.cleaning import column_named, count_copies, lowercase_columns, trim_text
 from cartilha.plans.bronze import bronze_table, build_bronze
-from cartilha.session import run_together
+from cartilha.session import in_parallel
 from cartilha.sources.stores import Location, TableStore, open_store
 
 log = logging.getLogger(__name__)
@@ -85,21 +89,36 @@ def store_silver(lake: TableStore, entity: str, bronze: DataFrame) -> CleaningRe
     return report
 
 
-def build_silver(lake: TableStore, entities: Sequence[str] = ENTITIES) -> dict[str, CleaningReport]:
-    """Rebuild the entities' Silver tables from their stored Bronze tables."""
-    jobs = [
-        partial(store_silver, lake, entity, lake.read(bronze_table(entity))) for entity in entities
-    ]
-    return dict(zip(entities, run_together(lake.spark, jobs)))
+def build_silver(
+    source: TableStore, lake: TableStore, entities: Sequence[str] = ENTITIES
+) -> dict[str, CleaningReport]:
+    """Rebuild the entities' Silver tables, and return the report on each."""
 
+    def rebuild(entity: str) -> CleaningReport:
+        table = bronze_table(entity)
+        if source.is_built(table):
+            return store_silver(lake, entity, source.read(table))
+        build_bronze(source, lake, [entity])
+        return store_silver(lake, entity, lake.read(table))
 
-def _rebuilt(
-    spark: SparkSession, source: Location, target: Location | None, entity: str
+    return in_parallel(lake.spark, rebuild, entities)
+
+
+def silver_refresh(
+    spark: SparkSession,
+    source: Location,
+    target: Location | None = None,
+    entities: Sequence[str] = ENTITIES,
 ) -> DataFrame:
-    lake = open_store(spark, target)
-    build_bronze(open_store(spark, source), lake, [entity])
-    build_silver(lake, [entity])
-    return lake.read(silver_table(entity))
+    """Rebuild the Silver layer, and return the rows left per stage and the nulls per column."""
+    reports = build_silver(open_store(spark, source), open_store(spark, target), entities)
+    figures = [
+        {ENTITY: entity, "measure": measure, "subject": subject, "row_count": count}
+        for entity, report in reports.items()
+        for measure, counts in (("stage", report.stage_counts), ("nulls", report.null_counts))
+        for subject, count in counts.items()
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(figures))
 
 
 def silver_student(
@@ -126,3 +145,11 @@ def silver_state(
 def silver_item(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Load and clean the test items into ``silver_item``."""
     return _rebuilt(spark, source, target, ITEMS)
+
+
+def _rebuilt(
+    spark: SparkSession, source: Location, target: Location | None, entity: str
+) -> DataFrame:
+    lake = open_store(spark, target)
+    build_silver(open_store(spark, source), lake, [entity])
+    return lake.read(silver_table(entity))

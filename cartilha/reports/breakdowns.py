@@ -20,19 +20,21 @@ from cartilha.domain import (
 from cartilha.functions.measures import percent, weighted_mean
 from cartilha.functions.reshaping import LEVEL_CODES, at_levels
 from cartilha.functions.rules import is_assessed, reaches_cutoff
-from cartilha.operators.indicators import finish, merge_tallies, tally, yearly_indicators
+from cartilha.operators.indicators import finish, indicators, merge_tallies, tally, with_changes
 from cartilha.plans.layers import Layers
 from cartilha.sources.stores import Location
 
 
 def school_indicators_yoy(spark: SparkSession, source: Location) -> DataFrame:
     """Every school's yearly indicators and their changes since its previous assessment."""
-    return yearly_indicators(Layers(spark, source).assessed().filter(F.isnotnull(SCHOOL)), [SCHOOL])
+    in_schools = Layers(spark, source).assessed().filter(F.isnotnull(SCHOOL))
+    return with_changes(indicators(in_schools, [YEAR, SCHOOL]), [SCHOOL])
 
 
 def dependency_indicators_yoy(spark: SparkSession, source: Location) -> DataFrame:
     """The yearly indicators and their changes for each school network of each state."""
-    return yearly_indicators(Layers(spark, source).assessed(), [STATE, NETWORK])
+    series = [STATE, NETWORK]
+    return with_changes(finish(Layers(spark, source).tallies(YEAR, *series)), series)
 
 
 def indicator_rollup(spark: SparkSession, source: Location) -> DataFrame:

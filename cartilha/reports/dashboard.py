@@ -1,7 +1,8 @@
 """The figures on the literacy dashboard.
 
-Every rate is taken over student rows. Averaging the published rates of smaller groups would give
-a village the weight of a capital.
+Every rate is taken from tallies of student rows. Averaging the published rates of smaller groups
+would give a village the weight of a capital. On a refreshed lakehouse the tallies are Gold's stored
+ones, so the dashboard agrees with the Gold tables and its cost does not grow with the students.
 """
 
 from collections.abc import Callable
@@ -14,25 +15,19 @@ from cartilha.domain import (
     MEAN_SCORE,
     MUNICIPALITY,
     MUNICIPALITY_PLACE,
+    NETWORK,
     PLACES,
     STATE,
     STATE_PLACE,
+    TERRITORY,
     TOTAL,
     YEAR,
 )
 from cartilha.functions.labels import NETWORK_LABEL, network_label
 from cartilha.functions.rules import is_known
-from cartilha.operators.indicators import (
-    DIFFERENCES,
-    finish,
-    indicators,
-    merge_tallies,
-    tally,
-    yearly_indicators,
-)
+from cartilha.operators.indicators import DIFFERENCES, finish, merge_tallies, with_changes
 from cartilha.operators.leaders import leaders
 from cartilha.operators.places import name_groups
-from cartilha.plans.gold import MUNICIPALITY_GRAIN
 from cartilha.plans.layers import Layers
 from cartilha.sources.stores import Location
 
@@ -41,7 +36,7 @@ RANKING_SIZE = 10
 
 def dashboard_headline(spark: SparkSession, source: Location) -> DataFrame:
     """Students assessed, mean score, literacy rate and municipalities assessed, over all years."""
-    by_municipality = tally(Layers(spark, source).assessed(), [MUNICIPALITY])
+    by_municipality = Layers(spark, source).tallies(MUNICIPALITY)
     municipalities = F.count_if(is_known(MUNICIPALITY)).alias("total_municipios")
     overall = finish(merge_tallies(by_municipality, [], municipalities))
     students = F.zeroifnull(TOTAL).alias(TOTAL)
@@ -74,28 +69,28 @@ def dashboard_bottom_municipalities(
 
 def dashboard_literacy_by_dependency(spark: SparkSession, source: Location) -> DataFrame:
     """The indicators of federal, state, municipal and private schools, over all years."""
-    labelled = Layers(spark, source).assessed().withColumn(NETWORK_LABEL, network_label())
-    return indicators(labelled, [NETWORK_LABEL])
+    labelled = Layers(spark, source).tallies(NETWORK).withColumn(NETWORK_LABEL, network_label())
+    return finish(merge_tallies(labelled, [NETWORK_LABEL]))
 
 
 def dashboard_municipality_detail(spark: SparkSession, source: Location) -> DataFrame:
     """The latest year's Gold indicators for every known municipality and school network."""
     layers = Layers(spark, source)
-    codes = MUNICIPALITY_GRAIN.codes
-    yearly = yearly_indicators(layers.assessed().filter(is_known(MUNICIPALITY)), codes)
-    latest = yearly.filter(F.col(YEAR) == layers.latest_year).select(
-        YEAR, *codes, TOTAL, MEAN_SCORE, LITERATE_PERCENT, DIFFERENCES[LITERATE_PERCENT]
+    yearly = with_changes(finish(layers.tallies(YEAR, *TERRITORY)), TERRITORY)
+    is_latest = F.col(YEAR) == layers.territories().agg(F.max(YEAR)).scalar()
+    latest = yearly.filter(is_latest & is_known(MUNICIPALITY)).select(
+        YEAR, *TERRITORY, TOTAL, MEAN_SCORE, LITERATE_PERCENT, DIFFERENCES[LITERATE_PERCENT]
     )
     return name_groups(latest, layers.names(*PLACES))
 
 
 def _by_state(layers: Layers, measure: str) -> DataFrame:
-    states = indicators(layers.assessed(), [STATE]).select(STATE, TOTAL, measure)
+    states = finish(layers.tallies(STATE)).select(STATE, TOTAL, measure)
     return name_groups(states, layers.names(STATE_PLACE))
 
 
 def _ranking(layers: Layers, size: int, direction: Callable[[str], Column]) -> DataFrame:
-    rates = indicators(layers.assessed().filter(is_known(MUNICIPALITY)), [MUNICIPALITY])
+    rates = finish(layers.tallies(MUNICIPALITY)).filter(is_known(MUNICIPALITY))
     shown = rates.select(MUNICIPALITY, TOTAL, LITERATE_PERCENT)
     named = name_groups(shown, layers.names(MUNICIPALITY_PLACE))
     return leaders(named, size, direction(LITERATE_PERCENT), MUNICIPALITY)

@@ -20,8 +20,7 @@ from cartilha.errors import MissingDataError
 from cartilha.operators.bounded import collect_bounded
 from cartilha.operators.cleaning import lowercase_columns, stack
 from cartilha.operators.profiling import null_profile
-from cartilha.plans.bronze import consolidate
-from cartilha.sources.deliveries import find_deliveries, read_deliveries
+from cartilha.sources.deliveries import consolidate, find_deliveries, read_deliveries
 from cartilha.sources.stores import Location, TableStore, open_store
 
 MAX_YEARS = 10_000

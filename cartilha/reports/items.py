@@ -17,10 +17,8 @@ from cartilha.domain import (
 from cartilha.functions.measures import percent_where
 from cartilha.functions.rules import filled_codes
 from cartilha.operators.lookups import lookup_join
-from cartilha.plans.bronze import consolidate
-from cartilha.plans.silver import clean
-from cartilha.sources.deliveries import latest_delivery, read_deliveries
-from cartilha.sources.stores import Location, TableStore, open_store
+from cartilha.plans.layers import Layers
+from cartilha.sources.stores import Location
 
 OPTIONS = "ABCD"
 
@@ -60,19 +58,10 @@ def responses(students: DataFrame, items: DataFrame) -> DataFrame:
 
 def item_hit_rates(spark: SparkSession, source: Location, delivery: int | None = None) -> DataFrame:
     """How often each question was answered correctly in each state, in one or the last delivery."""
-    groups = _delivered_responses(open_store(spark, source), delivery).groupBy(YEAR, ITEM, STATE)
+    layers = Layers(spark, source).of_delivery(delivery)
+    groups = responses(layers.assessed(), layers.silver(ITEMS)).groupBy(YEAR, ITEM, STATE)
     return groups.agg(
         F.count("*").alias("responses"),
         F.count_if("is_hit").alias("hits"),
         percent_where(F.col("is_hit")).alias("hit_percent"),
     )
-
-
-def _delivered_responses(source: TableStore, delivery: int | None) -> DataFrame:
-    """Mark a delivery's answers against the items that came with it."""
-    chosen = [latest_delivery(source) if delivery is None else delivery]
-    students, items = (
-        clean(consolidate(read_deliveries(source, entity, chosen)), entity)
-        for entity in (STUDENTS, ITEMS)
-    )
-    return responses(students.withColumns(filled_codes(STATE)), items)

@@ -7,10 +7,8 @@ from cartilha.domain import (
     DELIVERY,
     ENTITIES,
     ENTITY,
-    LOADED_AT,
     MUNICIPALITY,
     MUNICIPALITY_NAME,
-    ORIGIN,
     PLACES,
     PRESENCE,
     SCHOOL,
@@ -41,7 +39,7 @@ def silver_stage_counts(spark: SparkSession, source: Location) -> DataFrame:
 
     def counts(entity: str) -> DataFrame:
         counters = stage_counters(entity)
-        distinct = count_copies(layers.bronze(entity), COPIES)
+        distinct = count_copies(layers.delivered(entity), COPIES)
         totals = distinct.agg(*[counter.alias(stage) for stage, counter in counters.items()])
         stages = as_rows({stage: F.col(stage) for stage in counters}, "stage", "row_count")
         return totals.select(F.lit(entity).alias(ENTITY), stages)
@@ -58,11 +56,11 @@ def silver_null_profile(spark: SparkSession, source: Location) -> DataFrame:
     return profiles.select(ENTITY, "column_name", "null_count", "row_count")
 
 
-def filled_after_cleaning(bronze: DataFrame, entity: str) -> DataFrame:
+def filled_after_cleaning(delivered: DataFrame, entity: str) -> DataFrame:
     """For each delivered column, in how many of the rows that cleaning keeps it is filled."""
-    delivered = clean(bronze, entity).drop(DELIVERY, ORIGIN, LOADED_AT)
+    cleaned = clean(delivered, entity).drop(DELIVERY)
     filled = F.col("row_count") - F.col("null_count")
-    return null_profile(delivered).select("column_name", filled.alias("filled_rows"))
+    return null_profile(cleaned).select("column_name", filled.alias("filled_rows"))
 
 
 def silver_preview(spark: SparkSession, source: Location, size: int = PREVIEW_SIZE) -> DataFrame:

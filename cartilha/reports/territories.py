@@ -7,9 +7,9 @@ from cartilha.domain import (
     DELIVERY,
     LEVEL,
     LEVEL_CODE,
-    MUNICIPALITIES,
     MUNICIPALITY,
     MUNICIPALITY_NAME,
+    MUNICIPALITY_PLACE,
     PLACES,
     STATE,
     TOTAL,
@@ -21,7 +21,6 @@ from cartilha.functions.reshaping import at_levels
 from cartilha.functions.rules import is_known, usable_name
 from cartilha.operators.cleaning import stack
 from cartilha.operators.places import name_groups
-from cartilha.plans.gold import MUNICIPALITY_GRAIN
 from cartilha.plans.layers import Layers
 from cartilha.sources.stores import Location
 
@@ -29,15 +28,15 @@ from cartilha.sources.stores import Location
 def distinct_territories(spark: SparkSession, source: Location) -> DataFrame:
     """The combinations of year, place and school network that new measurements may refer to."""
     layers = Layers(spark, source)
-    students = layers.assessed_with_copies().select(YEAR, *MUNICIPALITY_GRAIN.codes)
-    if students.isEmpty():
+    territories = layers.territories()
+    if territories.isEmpty():
         raise MissingDataError(f"no territory is known: {layers.store} has no assessed student")
-    return name_groups(students.distinct(), layers.names(*PLACES))
+    return name_groups(territories.distinct(), layers.names(*PLACES))
 
 
 def municipality_current_names(spark: SparkSession, source: Location) -> DataFrame:
     """Each municipality's most recently delivered name, and how many different ones it has had."""
-    lookup = Layers(spark, source).silver(MUNICIPALITIES)
+    lookup = Layers(spark, source).lookup(MUNICIPALITY_PLACE)
     names = lookup.select(MUNICIPALITY, DELIVERY, usable_name(MUNICIPALITY_NAME).alias("name"))
     is_named = F.isnotnull("name")
     newest_first = F.when(is_named, F.struct((-F.col(DELIVERY)).alias("age"), "name"))
@@ -84,7 +83,8 @@ def state_code_mismatches(spark: SparkSession, source: Location) -> DataFrame:
     """
     layers = Layers(spark, source)
     is_located = is_known(MUNICIPALITY) & is_known(STATE)
-    listed = layers.silver(MUNICIPALITIES).filter(is_located).select(MUNICIPALITY, STATE).distinct()
+    lookup = layers.lookup(MUNICIPALITY_PLACE)
+    listed = lookup.filter(is_located).select(MUNICIPALITY, STATE).distinct()
     expected = listed.groupBy(MUNICIPALITY).agg(F.min(STATE).alias("listed_co_uf"))
     used = layers.assessed().filter(is_located).groupBy(MUNICIPALITY, STATE).count()
     return (

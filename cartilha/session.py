@@ -8,7 +8,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -50,13 +51,15 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def run_together(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
-    """Submit independent jobs at once, so that small ones do not leave the cluster idle.
+def in_parallel(
+    spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]
+) -> dict[Item, Result]:
+    """Submit the Spark work for all items at once, so that small jobs leave no cluster idle.
 
-    Results come in the order of ``jobs``. If one fails, its error is raised after all have ended.
+    Returns each item's result, in their order. An error is raised after all work has ended.
     """
-    if len(jobs) < 2:
-        return [job() for job in jobs]
-    with ThreadPoolExecutor(len(jobs)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    return [future.result() for future in futures]
+    if len(items) < 2:
+        return {item: work(item) for item in items}
+    with ThreadPoolExecutor(len(items)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return {item: future.result() for item, future in zip(items, futures)}

@@ -1,13 +1,14 @@
 """The source tables: one per entity and delivery, named ``df_<entity>_<delivery>``."""
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cartilha.domain import STUDENTS
+from cartilha.domain import DELIVERY
 from cartilha.errors import MissingDataError
-from cartilha.session import run_together
+from cartilha.operators.cleaning import column_named, lowercase_columns, stack
+from cartilha.session import in_parallel
 from cartilha.sources.stores import TableStore
 
 
@@ -21,11 +22,6 @@ def find_deliveries(source: TableStore, entity: str) -> dict[int, str]:
     return {int(number): prefix + number for number in numbers}
 
 
-def latest_delivery(source: TableStore) -> int:
-    """The number of the newest delivery of students."""
-    return max(find_deliveries(source, STUDENTS))
-
-
 def read_deliveries(
     source: TableStore, entity: str, deliveries: Sequence[int] | None = None
 ) -> dict[int, DataFrame]:
@@ -34,5 +30,17 @@ def read_deliveries(
     wanted = sorted(deliveries or tables)
     if missing := [number for number in wanted if number not in tables]:
         raise MissingDataError(f"{source} lacks the deliveries {missing} of {entity}")
-    reads = [partial(source.read, tables[number]) for number in wanted]
-    return dict(zip(wanted, run_together(source.spark, reads)))
+    return in_parallel(source.spark, lambda number: source.read(tables[number]), wanted)
+
+
+def consolidate(deliveries: Mapping[int, DataFrame]) -> DataFrame:
+    """Stack deliveries by column name, whatever its case, with their number in a last column.
+
+    Rows need that tag because cleaning drops copies within a delivery only.
+    """
+    stacked = stack(
+        lowercase_columns(rows).withColumn(DELIVERY, F.lit(number))
+        for number, rows in deliveries.items()
+    )
+    tag_last = sorted(stacked.columns, key=lambda name: name == DELIVERY)
+    return stacked.select(*map(column_named, tag_last))

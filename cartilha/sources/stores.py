@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cartilha.errors import SchemaError
+from cartilha.operators.cleaning import stack
 from cartilha.sources.filesystem import ClusterPath
 from cartilha.sources.scratch import scratch_folder, shared_folder
 
@@ -227,6 +228,14 @@ def open_store(spark: SparkSession, location: Location | None = None) -> TableSt
     return FolderStore(spark, address)
 
 
+def table_sizes(store: TableStore, tables: Sequence[str]) -> DataFrame:
+    """The number of stored rows of each table. No column is read."""
+    return stack(
+        store.read(table).agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
+        for table in tables
+    )
+
+
 def require_schema(rows: DataFrame, expected: StructType, table: str) -> None:
     """Refuse rows whose column names or types are not the expected ones. Order is free."""
     wanted = {(field.name, field.dataType.simpleString()) for field in expected}

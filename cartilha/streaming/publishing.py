@@ -8,23 +8,18 @@ from cartilha.domain import (
     EVENT_KIND,
     EVENT_TIME,
     FLAG,
-    MUNICIPALITY,
-    NETWORK,
     PLACES,
     PRESENCE,
     SCORE,
-    STATE,
-    STUDENT,
     STUDENTS,
+    TERRITORY,
     WEIGHT,
     YEAR,
 )
 from cartilha.errors import MissingDataError
 from cartilha.functions.rules import filled_codes, flag_from_score, is_present
 from cartilha.operators.places import PlaceNames, name_rows
-from cartilha.plans.bronze import consolidate
 from cartilha.plans.layers import Layers
-from cartilha.sources.deliveries import latest_delivery, read_deliveries
 from cartilha.sources.feed import EVENT_SCHEMA, FEED, append_events
 from cartilha.sources.stores import Location, open_store
 
@@ -34,8 +29,8 @@ MEASUREMENT_KIND = "nova_medicao_desempenho"
 
 def as_events(students: DataFrame, names: PlaceNames) -> DataFrame:
     """One new event per student row, with official place names and the flag its score earns."""
-    measured = students.select(STUDENT, YEAR, STATE, MUNICIPALITY, NETWORK, PRESENCE, SCORE)
-    named = name_rows(measured.withColumns(filled_codes(STATE, MUNICIPALITY, NETWORK)), names)
+    measured = students.select(YEAR, *TERRITORY, PRESENCE, SCORE)
+    named = name_rows(measured.withColumns(filled_codes(*TERRITORY)), names)
     events = named.withColumns(
         {
             EVENT_ID: F.expr("uuid()"),
@@ -55,10 +50,9 @@ def event_publish(
     delivery: int | None = None,
 ) -> DataFrame:
     """Append the present students of one or the last delivery to the target's feed; return it."""
-    delivered, lake = open_store(spark, source), open_store(spark, target)
-    chosen = latest_delivery(delivered) if delivery is None else delivery
-    present = consolidate(read_deliveries(delivered, STUDENTS, [chosen])).filter(is_present())
+    layers, lake = Layers(spark, source), open_store(spark, target)
+    present = layers.of_delivery(delivery).delivered(STUDENTS).filter(is_present())
     if present.isEmpty():
-        raise MissingDataError(f"nothing to publish: delivery {chosen} has no present student")
-    append_events(lake, as_events(present.distinct(), Layers(spark, delivered).names(*PLACES)))
+        raise MissingDataError("nothing to publish: the delivery has no present student")
+    append_events(lake, as_events(present.distinct(), layers.names(*PLACES)))
     return lake.read(FEED)
