@@ -19,3 +19,7 @@ class RowBalanceError(CartilhaError):
 
 class SizeBoundError(CartilhaError):
     """Something that has to fit in one process is larger than its stated bound."""
+
+
+class ConvergenceError(CartilhaError):
+    """An iterative fit ran out of steps before it had found its solution."""

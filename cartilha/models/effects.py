@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cartilha.domain import FLAG, LOCATION, NETWORK, SCHOOL, SCORE, STATE, TOTAL, YEAR
 from cartilha.functions.rules import is_flagged, plain_shift
-from cartilha.operators.regression import adjusted_means, logistic_odds
+from cartilha.operators.adjustment import adjusted_means
+from cartilha.operators.regression import logistic_odds
 from cartilha.plans.layers import Layers
 from cartilha.sources.stores import Location
 

@@ -13,9 +13,11 @@ from cartilha.domain import (
     SHIFT,
     STATE,
     STUDENT,
+    TERRITORY,
     TOTAL,
     YEAR,
 )
+from cartilha.functions.measures import weighted_mean
 from cartilha.functions.rules import has_score, is_flagged, plain_shift
 from cartilha.operators.shrinkage import fit_multilevel
 from cartilha.plans.layers import Layers
@@ -24,6 +26,9 @@ from cartilha.sources.stores import Location
 # The shifts that the model tells apart. Any other text counts as one further shift.
 SHIFTS = ("matutino", "vespertino", "integral")
 
+# All that is known about a student before the test.
+PREDICTORS = (SCHOOL, *TERRITORY, LOCATION, SHIFT)
+
 # A school's surroundings, each with the number of schools at which its effect counts half.
 LEVELS = {(NETWORK, LOCATION, SHIFT): 2.0, (STATE,): 3.0, (MUNICIPALITY,): 2.0}
 
@@ -33,7 +38,8 @@ LEAST_PROBABILITY = 0.01
 
 def literacy_prediction(spark: SparkSession, source: Location) -> DataFrame:
     """The probability that each student of the latest year is literate, from school and place."""
-    students = _latest_year_forecasts(Layers(spark, source), FLAG, is_flagged())
+    layers = Layers(spark, source)
+    students = _with_forecast(_latest_students(layers), layers, FLAG, is_flagged())
     lowest, highest = F.lit(LEAST_PROBABILITY), F.lit(1 - LEAST_PROBABILITY)
     probability = F.greatest(lowest, F.least(highest, F.min("forecast")))
     return students.groupBy(STUDENT, YEAR).agg(probability.alias("probability"))
@@ -42,28 +48,34 @@ def literacy_prediction(spark: SparkSession, source: Location) -> DataFrame:
 def school_score_forecast(spark: SparkSession, source: Location) -> DataFrame:
     """Each school's forecast mean score for the latest year, new schools too, beside the result."""
     layers = Layers(spark, source)
-    students = _latest_year_forecasts(layers, SCORE, has_score())
-    forecasts = students.groupBy(SCHOOL).agg(F.avg("forecast").alias("forecast_mean"))
+    classes = _latest_students(layers).filter(F.isnotnull(SCHOOL)).groupBy(*PREDICTORS).count()
+    forecast = weighted_mean("forecast", F.col("count")).alias("forecast_mean")
+    forecasts = _with_forecast(classes, layers, SCORE, has_score()).groupBy(SCHOOL).agg(forecast)
+
     schools = layers.assessed().filter(F.col(YEAR) == layers.latest_year).groupBy(SCHOOL)
     results = schools.agg(F.count("*").alias(TOTAL), F.avg(SCORE).alias("actual_mean"))
     return results.join(forecasts, SCHOOL)
 
 
-def _latest_year_forecasts(layers: Layers, outcome: str, is_labelled: Column) -> DataFrame:
-    """The latest year's assessed rows with a ``forecast``; none if there is nothing to learn from.
+def _latest_students(layers: Layers) -> DataFrame:
+    """Who was assessed in the latest year, with their predictors and none of their results.
 
     Copies stay in, because which rows are copies depends on the very results being forecast.
     """
-    latest = layers.latest_year
-    shift = F.when(plain_shift().isin(*SHIFTS), plain_shift()).otherwise("")
-    history = layers.assessed().filter(is_labelled & (F.col(YEAR) < latest))
-    history = history.withColumns({SHIFT: shift, "age": (latest - F.col(YEAR)).cast("double")})
-    model = fit_multilevel(history, outcome, "age", SCHOOL, LEVELS)
+    students = layers.assessed_with_copies().filter(F.col(YEAR) == layers.latest_year)
+    return students.withColumn(SHIFT, _shift_class()).select(STUDENT, YEAR, *PREDICTORS)
 
-    students = layers.assessed_with_copies().filter(F.col(YEAR) == latest)
-    known = students.select(
-        STUDENT, YEAR, SCHOOL, STATE, MUNICIPALITY, NETWORK, LOCATION, shift.alias(SHIFT)
-    )
+
+def _with_forecast(rows: DataFrame, layers: Layers, outcome: str, is_labelled: Column) -> DataFrame:
+    """Add the ``forecast`` that earlier years suggest; no rows if there is nothing to learn from."""
+    age = (layers.latest_year - F.col(YEAR)).cast("double")
+    earlier = layers.assessed().filter(is_labelled & (F.col(YEAR) < layers.latest_year))
+    history = earlier.withColumns({SHIFT: _shift_class(), "age": age})
+    model = fit_multilevel(history, outcome, "age", SCHOOL, LEVELS)
     if model is None:
-        return known.withColumn("forecast", F.lit(0.0)).limit(0)
-    return model.predict(known, "forecast")
+        return rows.withColumn("forecast", F.lit(0.0)).limit(0)
+    return model.predict(rows, "forecast")
+
+
+def _shift_class() -> Column:
+    return F.array_position(F.lit(list(SHIFTS)), F.coalesce(plain_shift(), F.lit("")))

@@ -47,14 +47,15 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """Shuffle join that spreads each hot key over many tasks, each with a copy of its lookup rows.
 
     A stream's hot keys cannot be known in advance, so all of its keys are spread, less widely. The
-    salt is a hash of the row: a task that is run again sends every row to the same place.
+    salt is the number of the task that read the row. That divides even identical rows, and a task
+    that is run again sends every row to the same place.
     """
     tasks = min(shuffle_partitions(rows.sparkSession), MAX_SALTS)
     if rows.isStreaming:
         salts = F.lit(min(tasks, STREAM_SALTS))
     else:
         salts = F.when(_is_hot(rows, keys, 1 / tasks), tasks).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), salts).cast("int"))
+    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

@@ -1,20 +1,19 @@
-"""Penalised regressions that Spark reduces to a small system of equations in a fixed few passes."""
+"""Logistic regression on yes/no terms, which takes one pass over the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.errors import ConvergenceError
 from cartilha.operators.bounded import collect_bounded
-from cartilha.sources.scratch import materialize
 
 INTERCEPT = "intercept"
 MAX_PATTERNS = 65_536
-MAX_CONTEXTS = 2_048
 MAX_NEWTON_STEPS = 200
-NEWTON_TOLERANCE = 1e-12
+NEWTON_TOLERANCE = 1e-10
 
 
 def logistic_odds(
@@ -53,72 +52,7 @@ def _newton(
         step = np.linalg.solve(hessian, gradient)
         # Moving no pattern's log odds by more than 1 makes every step a descent.
         coefficients -= step / max(1.0, np.abs(design @ step).max())
-        if np.abs(step).max() < NEWTON_TOLERANCE:
-            break
-    return coefficients
-
-
-def adjusted_means(
-    rows: DataFrame, outcome: str, unit: str, context: Sequence[str], penalty: float
-) -> DataFrame:
-    """Per unit: ``row_count``, ``raw_mean``, and ``adjusted_mean``, the overall mean plus effect.
-
-    Each unit and each context, a combination of the non-null ``context`` columns, has an effect.
-    Together they minimise the squared residuals plus ``penalty`` times their own squares.
-
-    Units may be countless, but given the contexts' effects each unit's has a closed form.
-    Substituting it leaves one equation per context, which is solved exactly and without iterating.
-    """
-    cells = materialize(
-        rows.groupBy(unit, *context).agg(F.count("*").alias("n"), F.sum(outcome).alias("total"))
-    )
-    mean, effects = _context_effects(cells, unit, context, penalty)
-    size, total = F.sum("n"), F.sum("total")
-    explained = F.sum(F.col("n") * (mean + F.col("effect")))
-    # There are at most MAX_CONTEXTS effects.
-    return (
-        cells.join(F.broadcast(effects), list(context))
-        .groupBy(unit)
-        .agg(
-            size.alias("row_count"),
-            (total / size).alias("raw_mean"),
-            (mean + (total - explained) / (size + penalty)).alias("adjusted_mean"),
-        )
-    )
-
-
-def _context_effects(
-    cells: DataFrame, unit: str, context: Sequence[str], penalty: float
-) -> tuple[float, DataFrame]:
-    keyed = cells.select(unit, F.struct(*context).alias("context"), "n", "total")
-    sums = keyed.groupBy("context").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    contexts = sorted(collect_bounded(sums, MAX_CONTEXTS, f"combinations of {', '.join(context)}"))
-    if not contexts:
-        return 0.0, cells.select(*context, F.lit(0.0).alias("effect"))
-    mean = sum(row.total for row in contexts) / sum(row.n for row in contexts)
-
-    # A unit links the contexts that it has rows in: usually two or three, never above the bound.
-    units = keyed.groupBy(unit).agg(
-        F.collect_list(F.struct("context", "n")).alias("cells"),
-        (F.sum("n") + penalty).alias("weight"),
-        (F.sum("total") - mean * F.sum("n")).alias("residual"),
-    )
-    share = F.col("one.n") / F.col("weight")
-    links = (
-        units.withColumn("one", F.explode("cells"))
-        .withColumn("other", F.explode("cells"))
-        .groupBy("one.context", "other.context")
-        .agg(F.sum(share * F.col("other.n")), F.sum(share * F.col("residual")))
-    )
-
-    index = {row.context: at for at, row in enumerate(contexts)}
-    matrix = np.diag([row.n + float(penalty) for row in contexts])
-    residuals = np.array([row.total - mean * row.n for row in contexts])
-    for one, other, overlap, absorbed in collect_bounded(links, len(contexts) ** 2, "links"):
-        matrix[index[one], index[other]] -= overlap
-        if one == other:
-            residuals[index[one]] -= absorbed
-
-    effects = pa.Table.from_pylist([row.context.asDict() for row in contexts])
-    effects = effects.append_column("effect", pa.array(np.linalg.solve(matrix, residuals)))
-    return mean, cells.sparkSession.createDataFrame(effects)
+        # The step's promised gain in log loss, unlike its length, is not drowned by rounding.
+        if gradient @ step < NEWTON_TOLERANCE:
+            return coefficients
+    raise ConvergenceError(f"the coefficients did not settle in {MAX_NEWTON_STEPS} steps")

@@ -1,6 +1,6 @@
 """Read access to the layers for reports, models and the Gold build."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from cartilha.functions.rules import filled_codes, is_assessed
 from cartilha.operators.indicators import merge_tallies, tally
 from cartilha.operators.places import PlaceNames, official_names
 from cartilha.plans.bronze import bronze_table, with_lineage
-from cartilha.plans.silver import clean, silver_table
+from cartilha.plans.silver import clean, is_accepted, silver_table
 from cartilha.sources.deliveries import consolidate, find_deliveries, read_deliveries
 from cartilha.sources.stores import Location, open_store
 
@@ -61,12 +61,15 @@ class Layers:
             self._consolidated[entity] = consolidate(tables)
         return self._consolidated[entity]
 
-    def silver(self, entity: str) -> DataFrame:
-        """The cleaned rows of an entity."""
+    def silver(
+        self, entity: str, pick: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The cleaned rows of an entity. ``pick`` may choose among them ahead of any shuffle."""
         if self.store.is_built(silver_table(entity)):
-            return self._stored(silver_table(entity))
+            return pick(self._stored(silver_table(entity)))
+        accepted = self.delivered(entity).filter(is_accepted(entity))
         # Stamping comes last, which keeps the stamps out of the shuffle.
-        return with_lineage(clean(self.delivered(entity), entity))
+        return with_lineage(clean(pick(accepted), entity))
 
     def listed(self) -> DataFrame:
         """Students without copies, absent and unscored ones included; missing codes are 0."""

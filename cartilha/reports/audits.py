@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.domain import DELIVERY, FLAG, MUNICIPALITY, SCORE, STATE, STUDENT, TOTAL, YEAR
+from cartilha.domain import (
+    DELIVERY,
+    FLAG,
+    MUNICIPALITY,
+    SCORE,
+    STATE,
+    STUDENT,
+    STUDENTS,
+    TOTAL,
+    YEAR,
+)
 from cartilha.functions.rules import flag_from_score, is_flagged, reaches_cutoff
 from cartilha.operators.lookups import lookup_join
 from cartilha.operators.ranking import GROUP_ROWS, stratified_sample
@@ -29,11 +39,12 @@ def conflicting_student_records(spark: SparkSession, source: Location) -> DataFr
     """Students whom Gold counts more than once in a year, since only exact copies are dropped.
 
     Nearly every student has a single row. A count on the key alone finds the few others first, and
-    only their rows go through the costly distinct counts.
+    only their rows go through cleaning and the costly distinct counts.
     """
     layers, key = Layers(spark, source), [STUDENT, YEAR]
-    repeated = layers.assessed_with_copies().groupBy(*key).count().filter(F.col("count") > 1)
-    suspects = lookup_join(layers.assessed(), materialize(repeated.select(*key)), key, "left_semi")
+    counted = layers.assessed_with_copies().groupBy(*key).count()
+    repeated = materialize(counted.filter(F.col("count") > 1).select(*key))
+    suspects = layers.silver(STUDENTS, lambda rows: lookup_join(rows, repeated, key, "left_semi"))
     records = suspects.groupBy(*key).agg(
         F.count("*").alias("row_count"),
         F.count_distinct(DELIVERY).alias("deliveries"),

@@ -31,6 +31,8 @@ from cartilha.sources.scratch import materialize
 from cartilha.sources.stores import Location
 
 PREVIEW_SIZE = 20
+# How many delivered rows are cleaned for each row that a preview is to show.
+PREVIEW_MARGIN = 10
 
 
 def silver_stage_counts(spark: SparkSession, source: Location) -> DataFrame:
@@ -64,8 +66,15 @@ def filled_after_cleaning(delivered: DataFrame, entity: str) -> DataFrame:
 
 
 def silver_preview(spark: SparkSession, source: Location, size: int = PREVIEW_SIZE) -> DataFrame:
-    """Any few cleaned student rows, for a quick look."""
-    students = Layers(spark, source).silver(STUDENTS)
+    """Any few cleaned student rows, for a quick look.
+
+    Cleaning the first rows that turn up nearly always yields enough. Only if they were mostly
+    copies of each other is the whole table cleaned.
+    """
+    layers = Layers(spark, source)
+    students = materialize(layers.silver(STUDENTS, lambda rows: rows.limit(size * PREVIEW_MARGIN)))
+    if students.count() < size:
+        students = layers.silver(STUDENTS)
     return students.select(STUDENT, SCHOOL, YEAR, MUNICIPALITY, SHIFT, PRESENCE, SCORE).limit(size)
 
 

@@ -20,6 +20,7 @@ from cartilha.domain import (
     PRESENCE,
     SCORE,
     STATE,
+    TERRITORY,
     YEAR,
 )
 from cartilha.functions.measures import percent_where
@@ -45,9 +46,9 @@ def stream_gold_indicators(
 ) -> DataFrame:
     """Keep the literacy indicators per year, municipality and network current from the feed."""
     job = FeedJob(spark, source, target, EVENT_INDICATORS, options)
-    codes = (STATE, MUNICIPALITY, NETWORK)
-    events = valid_events(job.events, YEAR, *codes, SCORE, FLAG).withColumns(filled_codes(*codes))
-    return job.upsert(indicators(events, [YEAR, *codes]), [YEAR, *codes], partition=YEAR)
+    keys = [YEAR, *TERRITORY]
+    events = valid_events(job.events, *keys, SCORE, FLAG).withColumns(filled_codes(*TERRITORY))
+    return job.upsert(indicators(events, keys), keys, partition=YEAR)
 
 
 def stream_hourly_activity(

@@ -8,12 +8,10 @@ from cartilha.domain import (
     EVENT_TIME,
     FLAG,
     LITERACY_CUTOFF,
-    MUNICIPALITY,
-    NETWORK,
     PLACES,
     PRESENCE,
     SCORE,
-    STATE,
+    TERRITORY,
     YEAR,
 )
 from cartilha.functions.labels import labels
@@ -70,7 +68,6 @@ def stream_gold_events(
 ) -> DataFrame:
     """Give arriving events the official place names, default codes and labels of Gold."""
     job = FeedJob(spark, source, target, GOLD_EVENTS, options)
-    codes = (STATE, MUNICIPALITY, NETWORK)
-    events = job.events.select(EVENT_ID, EVENT_TIME, YEAR, *codes, SCORE, FLAG, PRESENCE)
-    labelled = events.withColumns(filled_codes(*codes) | labels()).drop(FLAG, PRESENCE)
+    events = job.events.select(EVENT_ID, EVENT_TIME, YEAR, *TERRITORY, SCORE, FLAG, PRESENCE)
+    labelled = events.withColumns(filled_codes(*TERRITORY) | labels()).drop(FLAG, PRESENCE)
     return job.append(name_rows(labelled, Layers(spark, source).names(*PLACES)), [YEAR])
