@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one of them."""
+"""The command line: list the jobs, run one of them, or look into a stored table."""
 
 import argparse
 import inspect
@@ -10,8 +10,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from cartilha import models, plans, reports, streaming
-from cartilha.errors import CartilhaError
+from cartilha.errors import CartilhaError, MissingDataError
 from cartilha.session import build_session
+from cartilha.sources.stores import open_store
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name)
@@ -19,48 +20,65 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for name in package.__all__
 }
 
+CELL_WIDTH = 40
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments, by default those of the process, ask for."""
     parser = _parser()
     command = parser.parse_args(arguments)
-    if command.action == "list":
-        for name, job in JOBS.items():
-            print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
-        return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("cartilha").setLevel(logging.INFO)
+    try:
+        command.action(command)
+    except CartilhaError as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
+
+
+def _list_jobs(_: argparse.Namespace) -> None:
+    for name, job in JOBS.items():
+        print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
 
+
+def _run_job(command: argparse.Namespace) -> None:
     if command.job not in JOBS:
-        parser.error(f"there is no job named {command.job}; 'list' shows them all")
+        raise CartilhaError(f"there is no job named {command.job}; 'list' shows them all")
     job, parameters = JOBS[command.job], dict(command.set)
     if command.target:
         parameters["target"] = command.target
     accepted = list(inspect.signature(job).parameters)[2:]
     if unknown := sorted(set(parameters) - set(accepted)):
-        parser.error(f"{command.job} has no {', '.join(unknown)}; its parameters are {accepted}")
+        raise CartilhaError(f"{command.job} has no {', '.join(unknown)}; it takes {accepted}")
 
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("cartilha").setLevel(logging.INFO)
-    try:
-        result = job(build_session(command.master), command.source, **parameters)
-    except CartilhaError as error:
-        parser.exit(1, f"{parser.prog}: {error}\n")
+    result = job(build_session(command.master), command.source, **parameters)
     if command.output:
         result.write.parquet(command.output)
     else:
-        result.show(command.rows, truncate=40)
+        result.show(command.rows, truncate=CELL_WIDTH)
+
+
+def _show_table(command: argparse.Namespace) -> None:
+    store = open_store(build_session(command.master), command.source)
+    if not store.names(command.table):
+        raise MissingDataError(f"{store} has no table {command.table}; it has {store.names()}")
+    store.read(command.table).show(command.rows, truncate=CELL_WIDTH)
 
 
 def _parser() -> argparse.ArgumentParser:
+    reading = argparse.ArgumentParser(add_help=False)
+    reading.add_argument("--source", required=True, help="input folder, or catalog:<namespace>")
+    reading.add_argument("--rows", type=int, default=30, help="how many rows to print")
+    reading.add_argument("--master", help="Spark master, unless spark-submit sets it")
+
     parser = argparse.ArgumentParser(prog="cartilha", description="Literacy assessment jobs.")
-    actions = parser.add_subparsers(dest="action", required=True)
-    actions.add_parser("list", help="show all jobs")
-    run = actions.add_parser("run", help="run one job")
+    actions = parser.add_subparsers(required=True)
+    actions.add_parser("list", help="name all jobs").set_defaults(action=_list_jobs)
+
+    run = actions.add_parser("run", parents=[reading], help="run one job")
+    run.set_defaults(action=_run_job)
     run.add_argument("job", help="the job's name")
-    run.add_argument("--source", required=True, help="input folder, or catalog:<namespace>")
     run.add_argument("--target", help="where a job that stores tables keeps them")
-    run.add_argument("--output", help="write the result to this new Parquet folder")
-    run.add_argument("--rows", type=int, default=30, help="rows to print without --output")
-    run.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    run.add_argument("--output", help="write the result to this new Parquet folder, unprinted")
     run.add_argument(
         "--set",
         action="append",
@@ -69,6 +87,10 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=VALUE",
         help="a parameter of the job; the value is JSON or plain text",
     )
+
+    show = actions.add_parser("show", parents=[reading], help="print the first rows of a table")
+    show.set_defaults(action=_show_table)
+    show.add_argument("table", help="the table's name")
     return parser
 
 

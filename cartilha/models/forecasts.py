@@ -67,7 +67,7 @@ def _latest_students(layers: Layers) -> DataFrame:
 
 
 def _with_forecast(rows: DataFrame, layers: Layers, outcome: str, is_labelled: Column) -> DataFrame:
-    """Add the ``forecast`` that earlier years suggest; no rows if there is nothing to learn from."""
+    """Add the ``forecast`` that earlier years suggest; no rows without any to learn from."""
     age = (layers.latest_year - F.col(YEAR)).cast("double")
     earlier = layers.assessed().filter(is_labelled & (F.col(YEAR) < layers.latest_year))
     history = earlier.withColumns({SHIFT: _shift_class(), "age": age})

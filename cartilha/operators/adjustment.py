@@ -7,7 +7,7 @@ has a closed form, and substituting it leaves one linear equation per context.
 The rows are read once, into *cells*: the count ``n`` and the ``total`` of each unit and context.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartilha.errors import ConvergenceError
+from cartilha.functions.literals import array_literal
 from cartilha.operators.bounded import collect_bounded
-from cartilha.operators.lookups import lookup_join
+from cartilha.operators.lookups import Lookup
 from cartilha.sources.scratch import materialize
 
 MAX_DIRECT_CONTEXTS = 512
@@ -45,10 +46,10 @@ def adjusted_means(
     contexts = sums.take(max_direct_contexts + 1)
     if 0 < len(contexts) <= max_direct_contexts:
         mean = sum(row.total for row in contexts) / sum(row.n for row in contexts)
-        placed = cells.join(F.broadcast(_solve_directly(cells, contexts, mean, penalty)), "context")
+        placed = _solve_directly(cells, contexts, mean, penalty)
     else:
         mean = cells.agg(F.zeroifnull(total / size)).first()[0]
-        placed = lookup_join(cells, _solve_by_gradients(cells, mean, penalty), ["context"])
+        placed = _solve_by_gradients(cells, mean, penalty)
 
     explained = F.sum(F.col("n") * (mean + F.col("effect")))
     return placed.groupBy(F.col("unit").alias(unit)).agg(
@@ -61,38 +62,48 @@ def adjusted_means(
 def _solve_directly(
     cells: DataFrame, contexts: Sequence[Row], mean: float, penalty: float
 ) -> DataFrame:
-    """The ``effect`` of each context, from the matrix of the equations, summed in one pass."""
-    # A unit adds to the entries of the contexts it has rows in, usually two or three of them.
+    """The cells with their context's ``effect``, from equations that are summed in one pass."""
+    numbers = {"context": [row.context.asDict() for row in contexts], "at": range(len(contexts))}
+    numbering = F.broadcast(cells.sparkSession.createDataFrame(pa.table(numbers)))
+    numbered = cells.join(numbering, "context")
+
+    # One equation per row, with its right-hand side in the last column.
+    diagonal = np.diag([row.n + float(penalty) for row in contexts])
+    equations = np.column_stack([diagonal, [row.total - mean * row.n for row in contexts]])
+    taken = _taken_by_units(numbered, len(contexts), mean, penalty)
+    for entry, amount in collect_bounded(taken, equations.size, "entries of the equations"):
+        equations.flat[entry] -= amount
+
+    effects = np.linalg.solve(equations[:, :-1], equations[:, -1])
+    return numbered.withColumn("effect", array_literal(effects, "double")[F.col("at")])
+
+
+def _taken_by_units(cells: DataFrame, contexts: int, mean: float, penalty: float) -> DataFrame:
+    """What substituting the units' effects takes off each entry of the equations.
+
+    Every task folds its units into one small matrix product, and only those are added up.
+    """
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        product = np.zeros((contexts, contexts + 1))
+        for batch in batches:
+            unit, own = batch["cells"].value_parent_indices(), batch["cells"].flatten()
+            counts = np.zeros((batch.num_rows, contexts))
+            counts[unit.to_numpy(), own.field("at").to_numpy()] = own.field("n").to_numpy()
+            shares = counts.T / (counts.sum(axis=1) + penalty)
+            product += shares @ np.column_stack([counts, batch["residual"].to_numpy()])
+        entries = np.flatnonzero(product)
+        yield pa.record_batch({"entry": entries, "amount": product.flat[entries]})
+
     units = cells.groupBy("unit").agg(
-        F.collect_list(F.struct("context", "n")).alias("cells"),
-        (F.sum("n") + penalty).alias("weight"),
+        F.collect_list(F.struct("at", "n")).alias("cells"),
         (F.sum("total") - mean * F.sum("n")).alias("residual"),
     )
-    share = F.col("one.n") / F.col("weight")
-    entries = (
-        units.withColumn("one", F.explode("cells"))
-        .withColumn("other", F.explode("cells"))
-        .groupBy("one.context", "other.context")
-        .agg(F.sum(share * F.col("other.n")), F.sum(share * F.col("residual")))
-    )
-
-    index = {row.context: at for at, row in enumerate(contexts)}
-    matrix = np.diag([row.n + float(penalty) for row in contexts])
-    residuals = np.array([row.total - mean * row.n for row in contexts])
-    for one, other, overlap, absorbed in collect_bounded(entries, matrix.size, "matrix entries"):
-        matrix[index[one], index[other]] -= overlap
-        if one == other:
-            residuals[index[one]] -= absorbed
-
-    effects = {
-        "context": [context.asDict() for context in index],
-        "effect": np.linalg.solve(matrix, residuals),
-    }
-    return cells.sparkSession.createDataFrame(pa.table(effects))
+    return units.mapInArrow(multiply, "entry long, amount double").groupBy("entry").sum("amount")
 
 
 def _solve_by_gradients(cells: DataFrame, mean: float, penalty: float) -> DataFrame:
-    """The ``effect`` of each context, by conjugate gradients whose vectors are columns."""
+    """The cells with their context's ``effect``, by conjugate gradients with columns as vectors."""
     residual, direction = F.col("residual"), F.col("direction")
     scaled_residual = residual / (F.col("size") + penalty)
     image = F.col("unexplained") + penalty * direction
@@ -100,6 +111,9 @@ def _solve_by_gradients(cells: DataFrame, mean: float, penalty: float) -> DataFr
     def summed(vectors: DataFrame, product: Column) -> float:
         return vectors.agg(F.zeroifnull(F.sum(product))).first()[0]
 
+    def spread(vectors: DataFrame, vector: str) -> DataFrame:
+        return Lookup.measured(vectors.select("context", vector)).join_to(cells, ["context"])
+
     start = _unexplained_by_units(cells, F.col("total") - mean * F.col("n"), penalty)
     state = materialize(start.withColumnRenamed("unexplained", "residual"))
     state = state.withColumns({"effect": F.lit(0.0), "direction": scaled_residual})
@@ -107,8 +121,8 @@ def _solve_by_gradients(cells: DataFrame, mean: float, penalty: float) -> DataFr
 
     for _ in range(MAX_GRADIENT_STEPS):
         if error <= first_error * RESIDUAL_TOLERANCE**2:
-            return state.select("context", "effect")
-        directed = lookup_join(cells, state.select("context", "direction"), ["context"])
+            return spread(state, "effect")
+        directed = spread(state, "direction")
         response = _unexplained_by_units(directed, F.col("n") * direction, penalty)
         probed = materialize(state.join(response.drop("size"), "context"))
         step = error / summed(probed, direction * image)

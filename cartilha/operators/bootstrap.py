@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.measures import percent
-from cartilha.operators.lookups import lookup_join
+from cartilha.operators.lookups import Lookup
 from cartilha.session import shuffle_partitions
 from cartilha.sources.scratch import materialize
 
@@ -34,12 +34,12 @@ def resampled_percent(
     shuffled. Draws are hashes of the seed, so neither row order nor a retry changes them.
     """
     units = materialize(units)
-    totals = units.groupBy(*groups).agg(
-        F.count("*").alias("units"), F.sum(part).alias(part), F.sum(whole).alias(whole)
-    )
+    sums = (F.count("*").alias("units"), F.sum(part).alias(part), F.sum(whole).alias(whole))
+    totals = Lookup.stored(units.groupBy(*groups).agg(*sums))
+    group_sizes = Lookup(totals.rows.select(*groups, "units"), totals.size)
     block = F.pmod(F.xxhash64(F.lit(seed), unit), F.ceil(F.col("units") / block_size))
     blocks = (
-        lookup_join(units, totals.select(*groups, "units"), groups)
+        group_sizes.join_to(units, groups)
         .withColumn("block", block)
         # Few bytes become many draws, so the tasks must not be merged on account of their size.
         .repartition(shuffle_partitions(units.sparkSession), *groups, "block")
@@ -59,7 +59,7 @@ def resampled_percent(
         .agg(_ordered_deviation(F.collect_list("percent")).alias("standard_error"))
     )
     shown = F.when(F.col("units") > 1, F.col("standard_error"))
-    return totals.join(errors, list(groups)).withColumn("standard_error", shown)
+    return totals.rows.join(errors, list(groups)).withColumn("standard_error", shown)
 
 
 def _ordered_deviation(values: Column) -> Column:

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.operators.bounded import collect_bounded
 from cartilha.sources.scratch import materialize
 
 CLUSTER = "cluster_id"
@@ -36,16 +37,12 @@ def kmeans(
         return points.withColumn(CLUSTER, F.lit(1))
 
     centres = _seed_centres(seeds, clusters, np.random.default_rng(seed))
-    means = F.array(*[F.avg(F.col("_point")[axis]) for axis in range(len(features))])
     for _ in range(MAX_STEPS):
-        assigned = scaled.withColumn(CLUSTER, _nearest(centres))
-        moved = centres.copy()
-        for cluster, mean in assigned.groupBy(CLUSTER).agg(means).collect():
-            moved[cluster - 1] = mean
-        if np.abs(moved - centres).max() < TOLERANCE:
+        assigned = _assign(scaled, centres)
+        last, centres = centres, _moved_centres(assigned, len(features), clusters)
+        if last.shape == centres.shape and np.abs(centres - last).max() < TOLERANCE:
             break
-        centres = _in_order(moved)
-    return assigned.drop("_point")
+    return assigned.drop("_point", "_cost")
 
 
 def _standardised(points: DataFrame, features: Sequence[str]) -> Column:
@@ -58,12 +55,24 @@ def _standardised(points: DataFrame, features: Sequence[str]) -> Column:
     )
 
 
-def _nearest(centres: np.ndarray) -> Column:
+def _assign(scaled: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add each point's nearest centre, and as ``_cost`` its squared distance from it."""
     axes = [F.col("_point")[axis] for axis in range(centres.shape[1])]
-    distances = F.array(
+    costs = F.array(
         *[sum((axis - at) ** 2 for axis, at in zip(axes, centre)) for centre in centres.tolist()]
     )
-    return F.array_position(distances, F.array_min(distances)).cast("int")
+    nearest = F.array_position(costs, F.array_min(costs)).cast("int")
+    return scaled.withColumns({CLUSTER: nearest, "_cost": F.array_min(costs)})
+
+
+def _moved_centres(assigned: DataFrame, dimensions: int, clusters: int) -> np.ndarray:
+    """The clusters' means. While there are too few, the worst-served point founds another."""
+    mean = F.array(*[F.avg(F.col("_point")[axis]) for axis in range(dimensions)])
+    summaries = assigned.groupBy(CLUSTER).agg(mean, F.max(F.struct("_cost", "_point")))
+    _, means, worst_served = zip(*collect_bounded(summaries, clusters, "clusters"))
+    cost, point = max(worst_served)
+    is_needed = len(means) < clusters and cost > TOLERANCE**2
+    return _in_order(np.array([*means, point] if is_needed else means))
 
 
 def _seed_centres(sample: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:

@@ -1,13 +1,15 @@
 """Joining a large, skewed table to a lookup."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from cartilha.operators.cleaning import column_named
 from cartilha.session import shuffle_partitions
+from cartilha.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.cartilha.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -19,28 +21,36 @@ _FIELD_BYTES = 16
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """An upper estimate of the memory that the rows take in a hash table. Runs a job."""
-    width = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns)).cast("long")
-    for field in rows.schema:
-        if isinstance(field.dataType, _VARIABLE_WIDTH):
-            width += F.zeroifnull(F.octet_length(column_named(field.name).cast("string")))
-    return rows.agg(F.sum(width)).first()[0] or 0
+@dataclass(frozen=True)
+class Lookup:
+    """A table that many rows refer to, and an upper bound on its bytes in a hash table."""
 
+    rows: DataFrame
+    size: int
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join ``rows``, a batch or a stream, to a lookup without sending a hot key to one task.
+    @classmethod
+    def measured(cls, rows: DataFrame) -> "Lookup":
+        """A lookup that is cheap to compute twice. Measuring it runs a job."""
+        return cls(rows, rows.agg(_total_bytes(rows)).first()[0])
 
-    The lookup is measured first. If it fits under ``spark.cartilha.broadcastLimitBytes`` it is
-    broadcast and ``rows`` are not shuffled at all; otherwise the join is salted. ``how`` is any
-    join type that keeps no unmatched lookup rows.
-    """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if measured_bytes(lookup) <= limit:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    @classmethod
+    def stored(cls, rows: DataFrame) -> "Lookup":
+        """A costly lookup, computed once into scratch space and measured as it is written."""
+        written = Observation()
+        stored = materialize(rows.observe(written, _total_bytes(rows).alias("size")))
+        return cls(stored, written.get["size"])
+
+    def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+        """Join ``rows``, a batch or a stream, to the lookup without sending a hot key to one task.
+
+        A lookup that fits under ``spark.cartilha.broadcastLimitBytes`` is broadcast, and ``rows``
+        are not shuffled at all; otherwise the join is salted. ``how`` is any join type that keeps
+        no unmatched lookup rows.
+        """
+        limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+        if self.size <= int(limit):
+            return rows.join(F.broadcast(self.rows), list(keys), how)
+        return salted_join(rows, self.rows, keys, how)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -60,6 +70,15 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _total_bytes(rows: DataFrame) -> Column:
+    """Aggregate: an upper estimate of the memory that the rows take in a hash table."""
+    width = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns)).cast("long")
+    for field in rows.schema:
+        if isinstance(field.dataType, _VARIABLE_WIDTH):
+            width += F.coalesce(F.octet_length(column_named(field.name).cast("string")), F.lit(0))
+    return F.coalesce(F.sum(width), F.lit(0))
+
+
 def _is_hot(rows: DataFrame, keys: Sequence[str], share: float) -> Column:
     """True for every key with more than ``share`` of the rows, and for at most ``1 / share``."""
     # Hashing the text gives the same result on both sides, even if their integer widths differ.

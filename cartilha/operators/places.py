@@ -1,13 +1,14 @@
 """Official names for state and municipality codes."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.domain import UNKNOWN_NAME, Place
 from cartilha.functions.rules import is_known, usable_name
-from cartilha.operators.lookups import lookup_join
+from cartilha.operators.lookups import Lookup
+from cartilha.session import in_parallel
 
 PlaceNames = Mapping[Place, DataFrame]
 
@@ -24,19 +25,20 @@ def official_names(lookup: DataFrame, place: Place) -> DataFrame:
 
 def name_rows(rows: DataFrame, names: PlaceNames) -> DataFrame:
     """Put each place's name after its code in student or event rows, where codes are skewed."""
-    return _with_names(rows, names, lookup_join)
+    lookups = in_parallel(rows.sparkSession, lambda place: Lookup.measured(names[place]), names)
+    return _with_names(rows, names, lambda left, place: lookups[place].join_to(left, [place.code]))
 
 
 def name_groups(groups: DataFrame, names: PlaceNames) -> DataFrame:
     """Put each place's name after its code in aggregated rows, where no code is hot any more."""
-    return _with_names(groups, names, lambda left, right, keys: left.join(right, keys, "left"))
+    return _with_names(groups, names, lambda rows, at: rows.join(names[at], at.code, "left"))
 
 
 def _with_names(
-    rows: DataFrame, names: PlaceNames, join: Callable[[DataFrame, DataFrame, list[str]], DataFrame]
+    rows: DataFrame, places: Iterable[Place], join: Callable[[DataFrame, Place], DataFrame]
 ) -> DataFrame:
     columns = list(rows.columns)
-    for place, lookup in names.items():
-        rows = join(rows, lookup, [place.code]).fillna(UNKNOWN_NAME, [place.name])
+    for place in places:
+        rows = join(rows, place).fillna(UNKNOWN_NAME, [place.name])
         columns.insert(columns.index(place.code) + 1, place.name)
     return rows.select(*columns)

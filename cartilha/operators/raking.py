@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.operators.lookups import lookup_join
+from cartilha.operators.lookups import Lookup
 from cartilha.sources.scratch import materialize
 
 FACTOR = "factor"
@@ -59,7 +59,6 @@ def _rake_by_joins(
     scaled = (F.col(FACTOR) * F.col("_scale")).alias(FACTOR)
     raked = cells.withColumn(FACTOR, F.lit(1.0))
     for margin in list(margins) * sweeps:
-        scales = raked.groupBy(group, margin).agg(scale.alias("_scale"))
-        adjusted = lookup_join(raked, scales, [group, margin]).select(*cells.columns, scaled)
-        raked = materialize(adjusted)
+        scales = Lookup.stored(raked.groupBy(group, margin).agg(scale.alias("_scale")))
+        raked = materialize(scales.join_to(raked, [group, margin]).select(*cells.columns, scaled))
     return raked

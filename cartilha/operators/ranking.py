@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartilha.functions.literals import array_literal
-from cartilha.operators.lookups import lookup_join
+from cartilha.operators.lookups import Lookup
 from cartilha.session import shuffle_partitions
 from cartilha.sources.scratch import materialize
 
@@ -97,8 +97,8 @@ def slice_offsets(sliced: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def rows_of_slices(sliced: DataFrame, groups: Sequence[str], is_needed: Column) -> DataFrame:
     """The rows, with their slice's offsets, of the slices whose offsets meet a condition."""
-    needed = materialize(slice_offsets(sliced, groups).filter(is_needed))
-    return lookup_join(sliced, needed, [*groups, *SLICE], "inner")
+    needed = Lookup.stored(slice_offsets(sliced, groups).filter(is_needed))
+    return needed.join_to(sliced, [*groups, *SLICE], "inner")
 
 
 def with_cumulative_counts(

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartilha.operators.lookups import lookup_join
+from cartilha.operators.lookups import Lookup
 from cartilha.sources.scratch import materialize
 
 Level = tuple[str, ...]
@@ -27,14 +27,14 @@ class MultilevelModel:
     """An expected outcome, and for each level a table of how far its members differ from it."""
 
     baseline: float
-    effects: Mapping[Level, DataFrame]
+    effects: Mapping[Level, Lookup]
 
     def predict(self, rows: DataFrame, prediction: str) -> DataFrame:
         """Add the expected outcome of each row. A member that was never seen has no effect."""
         rows = rows.withColumn(prediction, F.lit(self.baseline))
         for level, effects in self.effects.items():
             moved = F.col(prediction) + F.zeroifnull("_effect")
-            rows = lookup_join(rows, effects, level).withColumn(prediction, moved).drop("_effect")
+            rows = effects.join_to(rows, level).withColumn(prediction, moved).drop("_effect")
         return rows
 
 
@@ -59,16 +59,17 @@ def fit_multilevel(
 
     residual = F.col("total") - F.col("n") * (baseline - trend * F.col(age))
     cells = cells.withColumn("residual", residual)
-    contexts = materialize(_context_effects(cells, unit, context, levels))
-    effects = {
-        level: contexts.groupBy(*level).agg(F.max(f"effect_{at}").alias("_effect"))
-        for at, level in enumerate(levels)
-    }
-
-    explained = lookup_join(cells, contexts.select(*context, "explained"), context)
+    contexts = Lookup.stored(_context_effects(cells, unit, context, levels))
+    effects = {}
+    for at, level in enumerate(levels):
+        members = contexts.rows.groupBy(*level).agg(F.max(f"effect_{at}").alias("_effect"))
+        # A level has no more members than there are contexts, so their size bounds its own.
+        effects[level] = Lookup(members, contexts.size)
+
+    explained = contexts.join_to(cells, context)
     left_over = F.sum(F.col("residual") - F.col("n") * F.col("explained"))
     own = (left_over / (F.sum("n") + UNIT_STRENGTH)).alias("_effect")
-    effects[(unit,)] = materialize(explained.filter(F.isnotnull(unit)).groupBy(unit).agg(own))
+    effects[(unit,)] = Lookup.stored(explained.filter(F.isnotnull(unit)).groupBy(unit).agg(own))
     return MultilevelModel(baseline, effects)
 
 
@@ -108,4 +109,4 @@ def _context_effects(
         shrunk = left_over.over(member) / (F.sum("n").over(member) + strength)
         contexts = contexts.withColumn(effect, shrunk)
         contexts = contexts.withColumn("explained", F.col("explained") + F.col(effect))
-    return contexts
+    return contexts.drop("n", "residual")

@@ -5,6 +5,7 @@ ones that are first written to the target.
 """
 
 import logging
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -81,7 +82,8 @@ def store_students(lake: TableStore, assessed: DataFrame, names: PlaceNames) ->
     whole year to one task. The two counts read no column.
     """
     lake.overwrite(GOLD_STUDENTS, enrich_students(assessed, names), [YEAR])
-    require_balance(assessed.count(), lake.read(GOLD_STUDENTS).count())
+    before_and_after = [assessed, lake.read(GOLD_STUDENTS)]
+    require_balance(*in_parallel(lake.spark, lambda rows: rows.count(), before_and_after).values())
 
 
 def store_indicators(lake: TableStore, grain: Grain, tallies: DataFrame, names: PlaceNames) -> None:
@@ -94,19 +96,24 @@ def store_indicators(lake: TableStore, grain: Grain, tallies: DataFrame, names:
     lake.overwrite(grain.table, named, [YEAR])
 
 
+def store_tallies(lake: TableStore, assessed: DataFrame) -> DataFrame:
+    """Write and return the tallies that serve every grain and the dashboard."""
+    lake.overwrite(GOLD_TALLIES, tally(assessed, [YEAR, *TERRITORY]))
+    return lake.read(GOLD_TALLIES)
+
+
 def build_gold(source: Location, lake: TableStore) -> None:
     """Rebuild all Gold tables. One aggregation of the students serves the three grains."""
     assessed, names = _silver_inputs(source, lake, PLACES)
-    lake.overwrite(GOLD_TALLIES, tally(assessed, [YEAR, *TERRITORY]))
-    grains = {grain.table: grain for grain in GRAINS}
 
-    def store(table: str) -> None:
-        if table in grains:
-            store_indicators(lake, grains[table], lake.read(GOLD_TALLIES), names)
-        else:
-            store_students(lake, assessed, names)
+    def student_table() -> None:
+        store_students(lake, assessed, names)
+
+    def indicator_tables() -> None:
+        tallies = store_tallies(lake, assessed)
+        in_parallel(lake.spark, lambda grain: store_indicators(lake, grain, tallies, names), GRAINS)
 
-    in_parallel(lake.spark, store, GOLD_TABLES)
+    in_parallel(lake.spark, operator.call, [student_table, indicator_tables])
 
 
 def latest_year_by_school(lake: TableStore, table: str = GOLD_STUDENTS) -> DataFrame:
@@ -170,7 +177,12 @@ def gold_latest_year_read(
 
 def _rebuilt_indicators(source: Location, lake: TableStore, grain: Grain) -> DataFrame:
     assessed, names = _silver_inputs(source, lake, grain.places)
-    store_indicators(lake, grain, tally(assessed, [YEAR, *grain.codes]), names)
+    if lake.is_built(GOLD_TALLIES):
+        # The dashboard reads the stored tallies, and must not fall behind the table being rebuilt.
+        tallies = store_tallies(lake, assessed)
+    else:
+        tallies = tally(assessed, [YEAR, *grain.codes])
+    store_indicators(lake, grain, tallies, names)
     return lake.read(grain.table)
 
 

@@ -21,6 +21,7 @@ from cartilha.operators.indicators import merge_tallies, tally
 from cartilha.operators.places import PlaceNames, official_names
 from cartilha.plans.bronze import bronze_table, with_lineage
 from cartilha.plans.silver import clean, is_accepted, silver_table
+from cartilha.session import in_parallel
 from cartilha.sources.deliveries import consolidate, find_deliveries, read_deliveries
 from cartilha.sources.stores import Location, open_store
 
@@ -107,7 +108,8 @@ class Layers:
 
     def names(self, *places: Place) -> PlaceNames:
         """The official names of the given territorial levels, one row per code."""
-        return {place: official_names(self.lookup(place), place) for place in places}
+        lookups = in_parallel(self.store.spark, self.lookup, places)
+        return {place: official_names(lookup, place) for place, lookup in lookups.items()}
 
     def lookup(self, place: Place) -> DataFrame:
         """A level's lookup, for questions that neither copies nor padding can affect."""

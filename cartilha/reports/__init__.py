@@ -12,6 +12,7 @@ from cartilha.reports.breakdowns import (
     school_indicators_yoy,
     weighted_indicators,
 )
+from cartilha.reports.consistency import gold_consistency_check
 from cartilha.reports.dashboard import (
     dashboard_bottom_municipalities,
     dashboard_headline,
@@ -38,6 +39,7 @@ from cartilha.reports.items import item_hit_rates
 from cartilha.reports.measurements import (
     batch_and_event_indicators,
     batch_stream_reconciliation,
+    feed_unknown_territories,
     latest_events,
 )
 from cartilha.reports.monitoring import (
@@ -71,6 +73,7 @@ __all__ = [
     "silver_null_profile",
     "silver_preview",
     "gold_enrichment_balance",
+    "gold_consistency_check",
     "label_counts_unfiltered",
     "literacy_flag_audit",
     "conflicting_student_records",
@@ -99,6 +102,7 @@ __all__ = [
     "national_change_by_state",
     "item_hit_rates",
     "latest_events",
+    "feed_unknown_territories",
     "batch_stream_reconciliation",
     "batch_and_event_indicators",
 ]

@@ -15,10 +15,9 @@ from cartilha.domain import (
     YEAR,
 )
 from cartilha.functions.rules import flag_from_score, is_flagged, reaches_cutoff
-from cartilha.operators.lookups import lookup_join
+from cartilha.operators.lookups import Lookup
 from cartilha.operators.ranking import GROUP_ROWS, stratified_sample
 from cartilha.plans.layers import Layers
-from cartilha.sources.scratch import materialize
 from cartilha.sources.stores import Location
 
 
@@ -43,8 +42,8 @@ def conflicting_student_records(spark: SparkSession, source: Location) -> DataFr
     """
     layers, key = Layers(spark, source), [STUDENT, YEAR]
     counted = layers.assessed_with_copies().groupBy(*key).count()
-    repeated = materialize(counted.filter(F.col("count") > 1).select(*key))
-    suspects = layers.silver(STUDENTS, lambda rows: lookup_join(rows, repeated, key, "left_semi"))
+    repeated = Lookup.stored(counted.filter(F.col("count") > 1).select(*key))
+    suspects = layers.silver(STUDENTS, lambda rows: repeated.join_to(rows, key, "left_semi"))
     records = suspects.groupBy(*key).agg(
         F.count("*").alias("row_count"),
         F.count_distinct(DELIVERY).alias("deliveries"),

@@ -16,7 +16,7 @@ from cartilha.domain import (
 )
 from cartilha.functions.measures import percent_where
 from cartilha.functions.rules import filled_codes
-from cartilha.operators.lookups import lookup_join
+from cartilha.operators.lookups import Lookup
 from cartilha.plans.layers import Layers
 from cartilha.sources.stores import Location
 
@@ -50,7 +50,8 @@ def responses(students: DataFrame, items: DataFrame) -> DataFrame:
             "lower_mark": F.lit(OPTIONS.lower()).substr(option, F.lit(1)),
         }
     )
-    slots = lookup_join(students.filter(F.col(MARKS) != ""), key, [YEAR, BOOKLET], "inner")
+    answered = students.filter(F.col(MARKS) != "")
+    slots = Lookup.measured(key).join_to(answered, [YEAR, BOOKLET], "inner")
     marked = slots.withColumn("mark", F.col(MARKS).substr(F.col(ITEM_POSITION), F.lit(1)))
     is_hit = F.col("mark").isin(F.col("upper_mark"), F.col("lower_mark"))
     return marked.filter(F.col("mark") != "").withColumn("is_hit", is_hit)

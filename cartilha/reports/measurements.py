@@ -13,6 +13,7 @@ from cartilha.domain import (
     MUNICIPALITY,
     SCORE,
     STATE,
+    TERRITORY,
     TOTAL,
     YEAR,
 )
@@ -30,6 +31,23 @@ def latest_events(spark: SparkSession, source: Location, size: int = 30) -> Data
     return leaders(open_store(spark, source).read(FEED), size, F.desc(EVENT_TIME), EVENT_ID)
 
 
+def feed_unknown_territories(spark: SparkSession, source: Location) -> DataFrame:
+    """The years and territories that events refer to although no student was assessed there.
+
+    Such events have no Gold row to be compared with, which usually points to a sender's bad codes.
+    """
+    layers, keys = Layers(spark, source), [YEAR, *TERRITORY]
+    events = layers.store.read(FEED).withColumns(filled_codes(*TERRITORY))
+    reported = events.groupBy(*keys).agg(
+        F.count("*").alias(EVENT_TOTAL),
+        F.min(EVENT_TIME).alias("first_event"),
+        F.max(EVENT_TIME).alias("last_event"),
+    )
+    # Spark would move an anti join below the aggregation, where the codes are still skewed.
+    known = layers.territories().distinct().withColumn("is_known", F.lit(True))
+    return reported.join(known, keys, "left").filter(F.isnull("is_known")).drop("is_known")
+
+
 def batch_stream_reconciliation(spark: SparkSession, source: Location) -> DataFrame:
     """Each municipality's batch results beside what the feed reports for the same year.
 

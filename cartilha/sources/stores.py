@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from cartilha.errors import SchemaError
 from cartilha.operators.cleaning import stack
+from cartilha.session import forced_settings
 from cartilha.sources.filesystem import ClusterPath
 from cartilha.sources.scratch import scratch_folder, shared_folder
 
@@ -194,8 +195,10 @@ class CatalogStore(TableStore):
             self.overwrite(name, rows, partition_by)
             return
         in_table_order = rows.select(*self.read(name).columns)
-        writer = in_table_order.write.option("partitionOverwriteMode", "dynamic")
-        writer.insertInto(self._table(name), overwrite=True)
+        # An insert ignores the writer option of this name, and would then empty the whole table.
+        by_partition = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+        with forced_settings(rows.sparkSession, by_partition):
+            in_table_order.write.insertInto(self._table(name), overwrite=True)
 
     def start_appending(
         self, name: str, writer: DataStreamWriter, schema: StructType

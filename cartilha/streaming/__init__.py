@@ -12,7 +12,11 @@ from cartilha.streaming.aggregates import (
     stream_upload_sessions,
 )
 from cartilha.streaming.daily import stream_close_windows_on_time
-from cartilha.streaming.landing import stream_land_events, stream_progress_report
+from cartilha.streaming.landing import (
+    stream_land_events,
+    stream_landing_balance,
+    stream_progress_report,
+)
 from cartilha.streaming.publishing import event_publish
 from cartilha.streaming.refinement import (
     stream_classify_events,
@@ -23,6 +27,7 @@ from cartilha.streaming.refinement import (
 __all__ = [
     "event_publish",
     "stream_land_events",
+    "stream_landing_balance",
     "stream_progress_report",
     "stream_classify_events",
     "stream_silver_events",

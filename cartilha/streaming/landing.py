@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartilha.domain import EVENT_ID, EVENT_TIME, LOADED_AT, ORIGIN
+from cartilha.functions.times import utc_date
+from cartilha.operators.cleaning import stack
 from cartilha.session import default_settings
-from cartilha.sources.stores import Location
+from cartilha.sources.feed import EVENT_SCHEMA, FEED
+from cartilha.sources.stores import Location, open_store
 from cartilha.streaming.runner import FeedJob, ReadOptions
 
 log = logging.getLogger(__name__)
@@ -64,6 +67,40 @@ def landed_copies(landed: DataFrame) -> DataFrame:
     return landed.groupBy(EVENT_ID, EVENT_TIME).agg(F.count("*").alias("copies"))
 
 
+def landing_balance(feed: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per UTC day of event time, the rows on each side and whether their content is the same.
+
+    Content is compared by a sum of row hashes, which ignores order, so no event is shuffled.
+    """
+    # The hash skips nulls, so it is also told which columns are null.
+    cells = [cell for name in EVENT_SCHEMA.names for cell in (F.col(name), F.isnull(name))]
+    checksum = F.xxhash64(*cells).cast("decimal(28, 0)").alias("checksum")
+    both = stack(
+        events.select(utc_date(EVENT_TIME).alias("day"), checksum, F.lit(sign).alias("sign"))
+        for sign, events in ((1, feed), (-1, landed))
+    )
+    sign = F.col("sign")
+    return both.groupBy("day").agg(
+        F.count_if(sign > 0).alias("feed_rows"),
+        F.count_if(sign < 0).alias("landed_rows"),
+        (F.sum(sign * F.col("checksum")) == 0).alias("same_content"),
+    )
+
+
+def stream_landing_balance(
+    spark: SparkSession,
+    source: Location,
+    target: Location | None = None,
+    options: ReadOptions | None = None,
+) -> DataFrame:
+    """Land the feed, then check day by day that Bronze holds exactly the feed's events.
+
+    A stream takes each file of the feed once, so it does not notice one that is changed later.
+    """
+    landed = stream_land_events(spark, source, target, options)
+    return landing_balance(open_store(spark, source).read(FEED), landed)
+
+
 def stream_progress_report(
     spark: SparkSession,
     source: Location,

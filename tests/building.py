@@ -151,10 +151,13 @@ def write_awkward_sources(folder: Path, seed: int = 7) -> Path:
         return [row(list(years)) for _ in range(count)]
 
     earlier = rows(500, 2020, 2023, 2023)
-    padded = [sent | {"ds_turno": "Matutino "} for sent in earlier if sent["ds_turno"] == "Matutino"]
+    mornings = [sent for sent in earlier if sent["ds_turno"] == "Matutino"]
+    padded = [sent | {"ds_turno": "Matutino "} for sent in mornings]
     corrected = [sent | {"vl_proficiencia_lp": 800.0} for sent in earlier[60:90]]
     times = [MIDNIGHT + timedelta(minutes=30 * step) for step in range(48 * 9)]
-    events = [row([2023, 2025], id_evento=f"e{n}", dt_evento=pick.choice(times)) for n in range(900)]
+    events = [
+        row([2023, 2025], id_evento=f"e{n}", dt_evento=pick.choice(times)) for n in range(900)
+    ]
     tables = {
         "df_aluno_24": earlier + padded,
         "df_aluno_25": rows(500, 2023, 2025, 2025, 2025) + earlier[:60] + corrected,

@@ -1,6 +1,8 @@
 """Comparing Spark results with SQL that DuckDB runs over the same tables."""
 
+import io
 from collections.abc import Callable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -46,15 +48,29 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         )
 
 
-def assert_as_defined(result: DataFrame, job: Callable, folder: Path | str) -> None:
-    """The result is what the job's SQL definition gives on the folder's tables."""
+def assert_as_defined(
+    result: DataFrame, job: Callable, folder: Path | str, in_column_order: bool = True
+) -> None:
+    """The result is what the job's SQL definition gives on the folder's tables.
+
+    A catalog moves partition columns to the end, so its tables are not ``in_column_order``.
+    """
     actual, expected = result.toArrow(), run_sql(folder, definition(job))
+    if not in_column_order:
+        actual, expected = (rows.select(sorted(rows.column_names)) for rows in (actual, expected))
     assert actual.column_names == expected.column_names
     fresh = {"dt_ingestao", *FRESH_COLUMNS.get(job.__name__, [])} & set(actual.column_names)
     assert not any(actual[name].null_count for name in fresh)
     assert_same_rows(actual.drop_columns(list(fresh)), expected.drop_columns(list(fresh)))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     rows = map(tuple, result.select(*columns or "*").collect())

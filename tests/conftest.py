@@ -1,11 +1,12 @@
 """Fixtures shared by all tests."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from cartilha.session import build_session
+from cartilha.session import build_session, forced_settings
 from cartilha.sources.stores import CatalogStore, FolderStore
 from tests.building import write_awkward_sources, write_sources
 
@@ -15,6 +16,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        # Tiny tables gain nothing from large memory pages or from an optimising compiler.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -27,18 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    before = {}
-
-    def change(key, value):
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(forced_settings(spark, {key: value}))
 
 
 @pytest.fixture(scope="session")

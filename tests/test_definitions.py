@@ -11,7 +11,7 @@ from cartilha.errors import MissingDataError
 from tests.comparing import assert_as_defined
 
 DEFINED = [name for name, job in JOBS.items() if definition(job)]
-NEED_ROWS = ["distinct_territories", "event_publish"]
+NEED_ROWS = ["distinct_territories", "event_publish", "gold_consistency_check"]
 ROWS_WITHOUT_INPUT = {"delivery_column_drift": 32, "stream_progress_report": 1}
 
 
