@@ -41,7 +41,9 @@ def literacy_prediction(spark: SparkSession, source: Location) -> DataFrame:
     layers = Layers(spark, source)
     students = _with_forecast(_latest_students(layers), layers, FLAG, is_flagged())
     lowest, highest = F.lit(LEAST_PROBABILITY), F.lit(1 - LEAST_PROBABILITY)
-    probability = F.greatest(lowest, F.least(highest, F.min("forecast")))
+    # Of a student's several rows, the one with the most cautious forecast is taken.
+    forecast = F.min_by("forecast", F.abs(F.col("forecast") - 0.5))
+    probability = F.greatest(lowest, F.least(highest, forecast))
     return students.groupBy(STUDENT, YEAR).agg(probability.alias("probability"))
 
 

@@ -68,9 +68,14 @@ class Layers:
         """The cleaned rows of an entity. ``pick`` may choose among them ahead of any shuffle."""
         if self.store.is_built(silver_table(entity)):
             return pick(self._stored(silver_table(entity)))
-        accepted = self.delivered(entity).filter(is_accepted(entity))
+
+        def cleaned(rows: DataFrame) -> DataFrame:
+            return clean(pick(rows.filter(is_accepted(entity))), entity)
+
+        if self.store.is_built(bronze_table(entity)):
+            return cleaned(self._stored(bronze_table(entity)))
         # Stamping comes last, which keeps the stamps out of the shuffle.
-        return with_lineage(clean(pick(accepted), entity))
+        return with_lineage(cleaned(self.delivered(entity)))
 
     def listed(self) -> DataFrame:
         """Students without copies, absent and unscored ones included; missing codes are 0."""

@@ -12,7 +12,7 @@ from cartilha.reports.breakdowns import (
     school_indicators_yoy,
     weighted_indicators,
 )
-from cartilha.reports.consistency import gold_consistency_check
+from cartilha.reports.consistency import gold_consistency_check, gold_restatements
 from cartilha.reports.dashboard import (
     dashboard_bottom_municipalities,
     dashboard_headline,
@@ -52,6 +52,7 @@ from cartilha.reports.monitoring import (
 from cartilha.reports.standings import (
     low_performing_municipalities,
     municipality_biggest_movers,
+    municipality_goal_tracking,
     municipality_rank_in_state,
 )
 from cartilha.reports.territories import (
@@ -74,6 +75,7 @@ __all__ = [
     "silver_preview",
     "gold_enrichment_balance",
     "gold_consistency_check",
+    "gold_restatements",
     "label_counts_unfiltered",
     "literacy_flag_audit",
     "conflicting_student_records",
@@ -97,6 +99,7 @@ __all__ = [
     "municipality_rank_in_state",
     "municipality_biggest_movers",
     "low_performing_municipalities",
+    "municipality_goal_tracking",
     "inequality_variance_split",
     "inequality_gini_by_state",
     "national_change_by_state",

@@ -1,12 +1,14 @@
-"""Whether the stored tables of a lakehouse belong to the same refresh."""
+"""Whether Gold agrees with itself, and with what it said after earlier deliveries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartilha.domain import STUDENTS, TOTAL, YEAR
+from cartilha.domain import DELIVERY, LITERATE_PERCENT, MEAN_SCORE, STATE, STUDENTS, TOTAL, YEAR
 from cartilha.errors import MissingDataError
 from cartilha.operators.cleaning import stack
+from cartilha.operators.indicators import TALLIES, finish, tally
 from cartilha.plans.gold import GOLD_TABLES
+from cartilha.plans.layers import Layers
 from cartilha.plans.silver import silver_table
 from cartilha.sources.stores import Location, open_store
 
@@ -30,3 +32,17 @@ def gold_consistency_check(spark: SparkSession, source: Location) -> DataFrame:
     totals = [F.coalesce(F.sum(table), F.lit(0)).alias(table) for table in COMPARED_TABLES]
     years = stack(map(students, COMPARED_TABLES)).groupBy(YEAR).agg(*totals)
     return years.withColumn("consistent", F.least(*COMPARED_TABLES) == F.greatest(*COMPARED_TABLES))
+
+
+def gold_restatements(spark: SparkSession, source: Location) -> DataFrame:
+    """The state indicators that a later delivery revised, as published before and after it.
+
+    A refresh overwrites past years without notice. This is the notice for whoever quoted them.
+    """
+    so_far = Window.partitionBy(YEAR, STATE).orderBy(DELIVERY)
+    tallies = tally(Layers(spark, source).assessed(), [YEAR, STATE, DELIVERY])
+    editions = finish(tallies.withColumns({name: F.sum(name).over(so_far) for name in TALLIES}))
+    measures = (TOTAL, MEAN_SCORE, LITERATE_PERCENT)
+    before = [F.lag(measure).over(so_far).alias(f"{measure}_before") for measure in measures]
+    compared = editions.select(YEAR, STATE, DELIVERY, *before, *measures)
+    return compared.filter(F.isnotnull(f"{TOTAL}_before"))

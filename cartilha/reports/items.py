@@ -3,19 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.domain import (
-    BOOKLET,
-    ITEM,
-    ITEM_ANSWER,
-    ITEM_POSITION,
-    ITEMS,
-    MARKS,
-    STATE,
-    STUDENTS,
-    YEAR,
-)
+from cartilha.domain import BOOKLET, ITEM, ITEM_ANSWER, ITEM_POSITION, ITEMS, MARKS, STATE, YEAR
 from cartilha.functions.measures import percent_where
-from cartilha.functions.rules import filled_codes
 from cartilha.operators.lookups import Lookup
 from cartilha.plans.layers import Layers
 from cartilha.sources.stores import Location
@@ -24,37 +13,23 @@ OPTIONS = "ABCD"
 
 
 def answer_key(items: DataFrame) -> DataFrame:
-    """The question and right option at each booklet position for which the items name just one.
-
-    ``option`` counts from 1 within ``OPTIONS``.
-    """
-    spellings = F.array_position(F.lit(list(OPTIONS + OPTIONS.lower())), F.col(ITEM_ANSWER))
-    option = F.when(spellings > 0, (spellings - 1) % len(OPTIONS) + 1).cast("int")
-    usable = items.withColumn("option", option).filter(
-        F.isnotnull("option") & (F.col(ITEM_POSITION) >= 1)
-    )
-    slots = usable.groupBy(YEAR, BOOKLET, ITEM_POSITION).agg(
-        F.min(ITEM).alias(ITEM),
-        F.min("option").alias("option"),
-        ((F.min(ITEM) == F.max(ITEM)) & (F.min("option") == F.max("option"))).alias("is_clear"),
-    )
-    return slots.filter("is_clear").drop("is_clear")
+    """The question and its ``answer`` at each booklet position where the items name just one."""
+    spelt = items.withColumn("answer", F.translate(ITEM_ANSWER, OPTIONS.lower(), OPTIONS))
+    usable = spelt.filter(F.col("answer").isin(*OPTIONS) & (F.col(ITEM_POSITION) >= 1))
+    slot, content = (YEAR, BOOKLET, ITEM_POSITION), F.struct(ITEM, "answer")
+    slots = usable.groupBy(*slot).agg(F.min(content).alias("least"), F.max(content).alias("most"))
+    return slots.filter(F.col("least") == F.col("most")).select(*slot, "least.*")
 
 
 def responses(students: DataFrame, items: DataFrame) -> DataFrame:
     """One row per student and question met, with ``is_hit``. Answers cut short meet fewer."""
-    option = F.col("option")
-    key = answer_key(items).withColumns(
-        {
-            "upper_mark": F.lit(OPTIONS).substr(option, F.lit(1)),
-            "lower_mark": F.lit(OPTIONS.lower()).substr(option, F.lit(1)),
-        }
-    )
-    answered = students.filter(F.col(MARKS) != "")
+    # The key carries both cases of an answer, which spares converting each of the many marks.
+    key = answer_key(items).withColumn("lower", F.translate("answer", OPTIONS, OPTIONS.lower()))
+    answered = students.withColumn("reached", F.length(MARKS))
     slots = Lookup.measured(key).join_to(answered, [YEAR, BOOKLET], "inner")
-    marked = slots.withColumn("mark", F.col(MARKS).substr(F.col(ITEM_POSITION), F.lit(1)))
-    is_hit = F.col("mark").isin(F.col("upper_mark"), F.col("lower_mark"))
-    return marked.filter(F.col("mark") != "").withColumn("is_hit", is_hit)
+    mark = F.col(MARKS).substr(F.col(ITEM_POSITION), F.lit(1))
+    met = slots.filter(F.col(ITEM_POSITION) <= F.col("reached"))
+    return met.withColumn("is_hit", mark.isin(F.col("answer"), F.col("lower")))
 
 
 def item_hit_rates(spark: SparkSession, source: Location, delivery: int | None = None) -> DataFrame:

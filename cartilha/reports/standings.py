@@ -1,4 +1,4 @@
-"""Municipalities compared with each other and with their state.
+"""Municipalities compared with each other, with their state and with a goal.
 
 Students are always aggregated first. Windows and joins here hold one row per place and year, so
 their size depends on the map and not on the number of students.
@@ -83,6 +83,32 @@ def low_performing_municipalities(spark: SparkSession, source: Location) -> Data
     return histories.filter(F.col("always_below") & (F.col("year_count") >= 2)).drop("always_below")
 
 
+def municipality_goal_tracking(
+    spark: SparkSession, source: Location, goal_percent: float = 80, goal_year: int = 2030
+) -> DataFrame:
+    """Each municipality's literacy rate beside the yearly target on its way to a common goal.
+
+    Targets rise in equal steps from the rate of its first assessed year to the goal. A municipality
+    that started above the goal is to hold its rate. A negative ``gap`` is a shortfall in points.
+    """
+    located = Layers(spark, source).assessed().filter(is_known(MUNICIPALITY))
+    by_year, rate = Window.partitionBy(MUNICIPALITY).orderBy(YEAR), percent("literate", TOTAL)
+    yearly = flag_counts(located, [YEAR, MUNICIPALITY]).select(
+        YEAR,
+        MUNICIPALITY,
+        F.first(YEAR).over(by_year).alias("first_year"),
+        F.first(rate).over(by_year).alias("first_percent"),
+        TOTAL,
+        rate.alias(LITERATE_PERCENT),
+    )
+    first_year, start = F.col("first_year"), F.col("first_percent")
+    progress = (F.col(YEAR) - first_year) / (F.greatest(YEAR, F.lit(goal_year)) - first_year)
+    target = start + F.greatest(goal_percent - start, F.lit(0)) * progress
+    return yearly.filter(F.col(YEAR) > first_year).withColumns(
+        {"target_percent": target, "gap": F.col(LITERATE_PERCENT) - target}
+    )
+
+
 def _municipal_counts(layers: Layers) -> DataFrame:
     located = layers.assessed().filter(is_known(STATE) & is_known(MUNICIPALITY))
     return flag_counts(located, [YEAR, STATE, MUNICIPALITY])

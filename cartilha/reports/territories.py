@@ -14,7 +14,6 @@ from cartilha.domain import (
     STATE,
     TOTAL,
     UNKNOWN_NAME,
-    YEAR,
 )
 from cartilha.errors import MissingDataError
 from cartilha.functions.reshaping import at_levels

@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.errors import CartilhaError
+from cartilha.session import is_single_machine
 from cartilha.sources.filesystem import ClusterPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -16,11 +17,10 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    context = spark.sparkContext
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise CartilhaError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cartilha-"))
-    return context.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cartilha-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:

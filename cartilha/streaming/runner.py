@@ -1,11 +1,12 @@
 """Running a named streaming job over the feed until everything available is stored."""
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cartilha.session import default_settings
+from cartilha.session import default_settings, is_single_machine
 from cartilha.sources.feed import FEED
 from cartilha.sources.stores import Location, open_store
 from cartilha.sources.upsert import empty_like, upsert
@@ -27,6 +28,16 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# State keeps its first number of partitions for ever, so a cluster that starts small gets these.
+LEAST_CLUSTER_PARTITIONS = 200
+
+
+def stream_settings(spark: SparkSession) -> AbstractContextManager:
+    """The block in which to start a stream, which keeps the settings that it was started with."""
+    cores = spark.sparkContext.defaultParallelism
+    tasks = cores if is_single_machine(spark) else max(cores, LEAST_CLUSTER_PARTITIONS)
+    return default_settings(spark, {**STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(tasks)})
+
 
 class FeedJob:
     """A stream from the source's feed into one table of the target, which also names the job.
@@ -50,7 +61,7 @@ class FeedJob:
     def start_appending(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Start appending the stream's rows to the table, each exactly once."""
         writer = self._writer(rows, "append").partitionBy(*partition_by)
-        with default_settings(self.lake.spark, STREAM_SETTINGS):
+        with stream_settings(self.lake.spark):
             return self.lake.start_appending(self.table, writer, rows.schema)
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -98,7 +109,7 @@ class FeedJob:
             finally:
                 batch.unpersist()
 
-        with default_settings(self.lake.spark, STREAM_SETTINGS):
+        with stream_settings(self.lake.spark):
             query = self._writer(rows, mode).foreachBatch(store_cached).start()
         query.awaitTermination()
 

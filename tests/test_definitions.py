@@ -8,16 +8,20 @@ import cartilha
 from cartilha.cli import JOBS
 from cartilha.definitions import LAYERS_FILE, definition
 from cartilha.errors import MissingDataError
-from tests.comparing import assert_as_defined
+from tests.comparing import assert_as_defined, plan_of
 
 DEFINED = [name for name, job in JOBS.items() if definition(job)]
 NEED_ROWS = ["distinct_territories", "event_publish", "gold_consistency_check"]
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 ROWS_WITHOUT_INPUT = {"delivery_column_drift": 32, "stream_progress_report": 1}
 
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_job_matches_its_definition(spark, source, name):
-    assert_as_defined(JOBS[name](spark, source), JOBS[name], source)
+    result = JOBS[name](spark, source)
+    assert_as_defined(result, JOBS[name], source)
+    plan = plan_of(result)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_ROWS])

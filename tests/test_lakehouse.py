@@ -65,6 +65,17 @@ def test_the_dashboard_reads_no_student_row_of_a_refreshed_lakehouse(spark, refr
         assert not [name for name in report(spark, refreshed).inputFiles() if "aluno" in name]
 
 
+def test_a_report_on_stored_silver_reads_only_its_columns_and_shuffles_once(spark, refreshed):
+    plan = plan_of(reports.cutoff_sensitivity(spark, refreshed))
+    assert "ReadSchema: struct<nu_ano_avaliacao:int,co_uf:bigint,vl_proficiencia_lp:double>" in plan
+    assert plan.count(") Exchange") == 1
+
+
+def test_a_report_on_deliveries_filters_students_as_it_scans_them(spark, awkward):
+    plan = plan_of(reports.dashboard_headline(spark, awkward))
+    assert plan.count("EqualTo(in_presenca_lp,1), IsNotNull(vl_proficiencia_lp)") == 2
+
+
 def test_gold_tables_are_partitioned_by_year(refreshed):
     for table in (name for name in JOB_OF_TABLE if name.startswith("gold")):
         folders = {name.split("/")[-2] for name in refreshed.read(table).inputFiles()}
@@ -81,6 +92,7 @@ def test_the_latest_year_is_read_from_its_partition_alone(refreshed, awkward):
 def test_the_layers_can_be_built_one_by_one_in_a_catalog(spark, awkward, catalog, caplog):
     caplog.set_level(logging.INFO, "cartilha")
     plans.bronze_refresh(spark, awkward, catalog, origin="archive")
+    assert Layers(spark, catalog).silver("estado").first().origem == "archive"
     assert_as_defined(plans.silver_refresh(spark, catalog, catalog), plans.silver_refresh, awkward)
     assert_as_defined(plans.gold_refresh(spark, catalog, catalog), plans.gold_refresh, awkward)
 
