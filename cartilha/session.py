@@ -11,16 +11,20 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SESSION_SETTINGS = {
+STARTUP_SETTINGS = {
+    # Recording a Python call site for every column expression slows down planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+# Applied unless the caller or the cluster says otherwise.
+SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when that costs a further shuffle downstream.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task writes its few years side by side instead of sorting all of its rows by year first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording a Python call site for every column expression slows down planning.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
@@ -31,7 +35,10 @@ def build_session(
     builder = SparkSession.builder.appName("cartilha")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in _unset(spark, SQL_SETTINGS).items():
+        spark.conf.set(key, value)
+    return spark
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -63,8 +70,7 @@ def forced_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
 
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
     """Apply, for the duration of the block, those settings that the user has left unset."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    return forced_settings(spark, unset)
+    return forced_settings(spark, _unset(spark, settings))
 
 
 def in_parallel(
@@ -79,3 +85,7 @@ def in_parallel(
     with ThreadPoolExecutor(len(items)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return {item: future.result() for item, future in zip(items, futures)}
+
+
+def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

@@ -10,15 +10,20 @@ from cartilha.session import build_session, forced_settings
 from cartilha.sources.stores import CatalogStore, FolderStore
 from tests.building import write_awkward_sources, write_sources
 
+# Thousands of tiny tasks run fastest when they keep reusing a little memory.
+JVM_OPTIONS = (
+    "-XX:+UseParallelGC -Xmn1g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m "
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        # Thousands of tiny tasks run fastest when they keep reusing a little memory.
         "spark.buffer.pageSize": "1m",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:MetaspaceSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
