@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames, which know nothing of where tables lie."""
+"""Transformations from DataFrames to DataFrames, which know nothing of where tables lie.
+
+Those that read their input more than once first store it in scratch space, and so run jobs at once.
+"""

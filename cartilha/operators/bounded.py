@@ -1,4 +1,4 @@
-"""The one way in which rows leave the cluster: behind a bound that is enforced."""
+"""Bringing a summary into the calling process, behind a bound that is enforced."""
 
 from pyspark.sql import DataFrame, Row
 

@@ -1,7 +1,7 @@
 """Schema-driven cleaning that suits any table."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -54,7 +54,8 @@ def repeat_rows(rows: DataFrame, copies: str, run_length: int = REPEATS_PER_RUN)
     return repeated.drop(copies, "_first", "_copy")
 
 
-def trim_text(rows: DataFrame) -> DataFrame:
-    """Strip leading and trailing spaces, and no other whitespace, from every text column."""
+def trim_text(rows: DataFrame, untouched: Collection[str] = ()) -> DataFrame:
+    """Strip outer spaces, and no other whitespace, from all text columns but the ``untouched``."""
     text = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    return rows.withColumns({name: F.trim(column_named(name)) for name in text})
+    trimmed = {name: F.trim(column_named(name)) for name in text if name not in untouched}
+    return rows.withColumns(trimmed)

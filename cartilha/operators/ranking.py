@@ -1,105 +1,28 @@
-"""Exact order statistics for groups that are too large to be sorted by one task.
+"""Exact ranks, quantiles, Gini coefficients and samples for groups of any size.
 
-A window over a group sorts the group in a single task. Here the value axis is first cut into
-slices of about equal weight. Each task sorts one slice of one group, and a running total over the
-slices' sizes turns a position within a slice into a position within the group. A value that alone
-outweighs a slice is spread over several.
+All of them sort slices of a group instead of the group; see :mod:`cartilha.operators.slices`.
 """
 
-import math
-from collections import Counter
 from collections.abc import Mapping, Sequence
 
-import numpy as np
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.functions.literals import array_literal
-from cartilha.operators.lookups import Lookup
-from cartilha.session import shuffle_partitions
+from cartilha.operators.slices import (
+    GROUP_ROWS,
+    ROWS_BEFORE,
+    ROWS_THROUGH_RANGE,
+    SLICE,
+    SLICE_ROWS,
+    rows_of_slices,
+    slice_by_hash,
+    slice_by_value,
+    slice_offsets,
+    with_offsets,
+    within_slice,
+)
 from cartilha.sources.scratch import materialize
 
-# A slice is a range of values, or one part of a range that holds a single, frequent value.
-RANGE, PART = SLICE = ("_range", "_part")
-
-# What :func:`with_offsets` knows about a slice, counted in rows of its group.
-SLICE_ROWS = "_slice_rows"
-ROWS_BEFORE = "_rows_before"
-ROWS_THROUGH_RANGE = "_rows_through_range"
-GROUP_ROWS = "_group_rows"
-
-CUTS_PER_TASK = 4
-MIN_CUTS, MAX_CUTS = 255, 20_000
-SAMPLES_PER_CUT = 50
-
-
-def slice_by_value(rows: DataFrame, value: str) -> DataFrame:
-    """Store the rows and add each one's slice, by a finite and non-null double column.
-
-    Each distinct cut is a range of its own, as is each gap between two cuts. Rows that equal a cut
-    are dealt into as many parts as the cut has occurrences. They are stored, with the number that
-    they are dealt by, because order statistics read them more than once: pass few columns.
-    """
-    turn = (F.monotonically_increasing_id() % MAX_CUTS).cast("int")
-    stored = materialize(rows.withColumn("_turn", turn))
-    occurrences = Counter(_balanced_cuts(stored, value))
-    searches = Bucketizer(
-        inputCols=["_value", "_value"],
-        outputCols=["_cuts_up_to", "_cuts_below"],
-        splitsArray=[
-            [-math.inf, *occurrences, math.inf],
-            [-math.inf, *(math.nextafter(cut, math.inf) for cut in occurrences), math.inf],
-        ],
-    )
-    searched = searches.transform(stored.withColumn("_value", _without_negative_zero(value)))
-    value_range = (F.col("_cuts_up_to") + F.col("_cuts_below")).cast("int")
-
-    parts_of_range = [1, *(parts for count in occurrences.values() for parts in (count, 1))]
-    part = F.col("_turn") % array_literal(parts_of_range, "int")[value_range]
-    return searched.select(*rows.columns, value_range.alias(RANGE), part.alias(PART))
-
-
-def slice_by_hash(rows: DataFrame, hashed: str) -> DataFrame:
-    """Add the slice of each row by the leading bits of a 64-bit hash, which needs no cuts."""
-    dropped_bits = 64 - _cut_count(rows).bit_length()
-    return rows.withColumns({RANGE: F.shiftright(hashed, dropped_bits).cast("int"), PART: F.lit(0)})
-
-
-def within_slice(groups: Sequence[str], *order: Column | str) -> WindowSpec:
-    """The window over one slice of one group.
-
-    Spark sorts fastest on its first key alone, so a hash of all the keys goes in front.
-    """
-    return Window.partitionBy(F.xxhash64(*groups, *SLICE), *groups, *SLICE).orderBy(*order)
-
-
-def with_offsets(slices: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Place slices, given as one row each with their ``SLICE_ROWS``, within their groups.
-
-    These windows hold one row per slice, at most ``2 * MAX_CUTS + 1``.
-    """
-    group = Window.partitionBy(*groups)
-    size = F.sum(SLICE_ROWS)
-    return slices.withColumns(
-        {
-            ROWS_BEFORE: size.over(group.orderBy(*SLICE)) - F.col(SLICE_ROWS),
-            ROWS_THROUGH_RANGE: size.over(group.orderBy(RANGE)),
-            GROUP_ROWS: size.over(group),
-        }
-    )
-
-
-def slice_offsets(sliced: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """One row per group and slice, with its size and its place in the group."""
-    return with_offsets(sliced.groupBy(*groups, *SLICE).agg(F.count("*").alias(SLICE_ROWS)), groups)
-
-
-def rows_of_slices(sliced: DataFrame, groups: Sequence[str], is_needed: Column) -> DataFrame:
-    """The rows, with their slice's offsets, of the slices whose offsets meet a condition."""
-    needed = Lookup.stored(slice_offsets(sliced, groups).filter(is_needed))
-    return needed.join_to(sliced, [*groups, *SLICE], "inner")
-
 
 def with_cumulative_counts(
     rows: DataFrame, value: str, groupings: Mapping[str, Sequence[str]]
@@ -192,21 +115,3 @@ def stratified_sample(
         .filter(is_within_quota(F.col("draw") - 1))
         .select(*strata, "draw", GROUP_ROWS, member)
     )
-
-
-def _cut_count(rows: DataFrame) -> int:
-    return min(max(CUTS_PER_TASK * shuffle_partitions(rows.sparkSession), MIN_CUTS), MAX_CUTS)
-
-
-def _balanced_cuts(rows: DataFrame, value: str) -> list[float]:
-    """Quantiles of a bounded sample. They affect the balance of the work, never a result."""
-    cuts = _cut_count(rows)
-    share = min(1.0, cuts * SAMPLES_PER_CUT / max(rows.count(), 1))
-    sample = rows.select(_without_negative_zero(value)).sample(share, seed=0).toArrow()[0]
-    shares = np.arange(1, cuts + 1) / (cuts + 1)
-    return np.quantile(sample, shares, method="lower").tolist() if len(sample) else [0.0]
-
-
-def _without_negative_zero(value: str) -> Column:
-    """Spark sorts -0.0 and 0.0 as equal, but a binary search would tell them apart."""
-    return F.col(value) + 0.0

@@ -82,34 +82,48 @@ def bronze_refresh(
 
 
 def bronze_student(
-    spark: SparkSession, source: Location, target: Location | None = None
+    spark: SparkSession,
+    source: Location,
+    target: Location | None = None,
+    origin: str = DEFAULT_ORIGIN,
 ) -> DataFrame:
     """Rebuild ``bronze_aluno`` from all student deliveries and return it."""
-    return _rebuilt(spark, source, target, STUDENTS)
+    return _rebuilt(spark, source, target, STUDENTS, origin)
 
 
 def bronze_municipality(
-    spark: SparkSession, source: Location, target: Location | None = None
+    spark: SparkSession,
+    source: Location,
+    target: Location | None = None,
+    origin: str = DEFAULT_ORIGIN,
 ) -> DataFrame:
     """Rebuild ``bronze_municipio`` from all deliveries of the municipality lookup and return it."""
-    return _rebuilt(spark, source, target, MUNICIPALITIES)
+    return _rebuilt(spark, source, target, MUNICIPALITIES, origin)
 
 
 def bronze_state(
-    spark: SparkSession, source: Location, target: Location | None = None
+    spark: SparkSession,
+    source: Location,
+    target: Location | None = None,
+    origin: str = DEFAULT_ORIGIN,
 ) -> DataFrame:
     """Rebuild ``bronze_estado`` from all deliveries of the state lookup and return it."""
-    return _rebuilt(spark, source, target, STATES)
+    return _rebuilt(spark, source, target, STATES, origin)
 
 
-def bronze_item(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
+def bronze_item(
+    spark: SparkSession,
+    source: Location,
+    target: Location | None = None,
+    origin: str = DEFAULT_ORIGIN,
+) -> DataFrame:
     """Rebuild ``bronze_item`` from all deliveries of test items and return it."""
-    return _rebuilt(spark, source, target, ITEMS)
+    return _rebuilt(spark, source, target, ITEMS, origin)
 
 
 def _rebuilt(
-    spark: SparkSession, source: Location, target: Location | None, entity: str
+    spark: SparkSession, source: Location, target: Location | None, entity: str, origin: str
 ) -> DataFrame:
     lake = open_store(spark, target)
-    build_bronze(open_store(spark, source), lake, [entity])
+    build_bronze(open_store(spark, source), lake, [entity], origin=origin)
     return lake.read(bronze_table(entity))

@@ -82,7 +82,7 @@ def store_silver(lake: TableStore, entity: str, bronze: DataFrame) -> CleaningRe
     table = silver_table(entity)
     lake.overwrite(table, silver.observe(filled, *fill_counters))
     stage_counts = stages.get
-    size = min(stage_counts.values())
+    *_, size = stage_counts.values()
     report = CleaningReport(stage_counts, {name: size - rows for name, rows in filled.get.items()})
     log.info("%s rows by stage: %s", table, report.stage_counts)
     log.info("%s nulls by column: %s", table, report.null_counts)

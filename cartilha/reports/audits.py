@@ -16,7 +16,8 @@ from cartilha.domain import (
 )
 from cartilha.functions.rules import flag_from_score, is_flagged, reaches_cutoff
 from cartilha.operators.lookups import Lookup
-from cartilha.operators.ranking import GROUP_ROWS, stratified_sample
+from cartilha.operators.ranking import stratified_sample
+from cartilha.operators.slices import GROUP_ROWS
 from cartilha.plans.layers import Layers
 from cartilha.sources.stores import Location
 

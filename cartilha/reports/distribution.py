@@ -9,7 +9,8 @@ from cartilha.domain import LITERACY_CUTOFF, MUNICIPALITY, SCORE, STATE, STUDENT
 from cartilha.functions.measures import percent
 from cartilha.functions.reshaping import keyed_rows
 from cartilha.functions.rules import reaches_cutoff
-from cartilha.operators.ranking import GROUP_ROWS, exact_quantiles, with_cumulative_counts
+from cartilha.operators.ranking import exact_quantiles, with_cumulative_counts
+from cartilha.operators.slices import GROUP_ROWS
 from cartilha.plans.layers import Layers
 from cartilha.sources.stores import Location
 

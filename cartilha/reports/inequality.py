@@ -17,7 +17,8 @@ from cartilha.functions.measures import percent
 from cartilha.functions.reshaping import as_rows
 from cartilha.functions.rules import filled_codes
 from cartilha.operators.indicators import flag_counts
-from cartilha.operators.ranking import GROUP_ROWS, gini_coefficients
+from cartilha.operators.ranking import gini_coefficients
+from cartilha.operators.slices import GROUP_ROWS
 from cartilha.plans.layers import Layers
 from cartilha.sources.stores import Location
 

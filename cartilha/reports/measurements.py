@@ -26,9 +26,11 @@ from cartilha.sources.feed import FEED
 from cartilha.sources.stores import Location, open_store
 
 
-def latest_events(spark: SparkSession, source: Location, size: int = 30) -> DataFrame:
-    """The most recent measurement events; those of one upload are ordered by their id."""
-    return leaders(open_store(spark, source).read(FEED), size, F.desc(EVENT_TIME), EVENT_ID)
+def latest_events(
+    spark: SparkSession, source: Location, size: int = 30, table: str = FEED
+) -> DataFrame:
+    """The most recent events of the feed or of a table made from it; ties go to the smaller id."""
+    return leaders(open_store(spark, source).read(table), size, F.desc(EVENT_TIME), EVENT_ID)
 
 
 def feed_unknown_territories(spark: SparkSession, source: Location) -> DataFrame:

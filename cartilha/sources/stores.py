@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from cartilha.errors import SchemaError
+from cartilha.errors import CartilhaError, SchemaError
 from cartilha.operators.cleaning import stack
 from cartilha.session import forced_settings
 from cartilha.sources.filesystem import ClusterPath
-from cartilha.sources.scratch import scratch_folder, shared_folder
+from cartilha.sources.scratch import SHARED_FOLDER_SETTING, scratch_folder
 
 CATALOG_PREFIX = "catalog:"
 
@@ -206,7 +206,11 @@ class CatalogStore(TableStore):
         return writer.format(self.table_format).toTable(self._table(name))
 
     def checkpoint_location(self, job: str) -> str:
-        return f"{shared_folder(self.spark)}/cartilha-streams/{self.namespace}/{job}"
+        # A temporary folder will not do: the progress has to last as long as the table.
+        folder = self.spark.conf.get(SHARED_FOLDER_SETTING, None)
+        if not folder:
+            raise CartilhaError(f"set {SHARED_FOLDER_SETTING} to stream into {self}")
+        return f"{folder.rstrip('/')}/cartilha-streams/{self.namespace}/{job}"
 
     def _append(self, name: str, rows: DataFrame) -> None:
         self._writer(rows).saveAsTable(self._table(name), mode="append")

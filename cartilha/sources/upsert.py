@@ -44,15 +44,15 @@ def upsert(
         store.overwrite(table, incoming, partition_by)
         return
 
-    stored, is_rewritten = store.read(table), F.lit(True)
+    stored, in_stored_partition = store.read(table), F.lit(True)
     if partition:
         stored = stored.filter(_shares_partition(changes, partition))
-        is_rewritten = _shares_partition(stored, partition)
-    unchanged = stored.join(changes.filter(is_rewritten), list(keys), "left_anti")
-    merged = unchanged.select(*stored.columns).unionByName(incoming.filter(is_rewritten))
+        in_stored_partition = _shares_partition(stored, partition)
+    unchanged = stored.join(changes.filter(in_stored_partition), list(keys), "left_anti")
+    merged = unchanged.select(*stored.columns).unionByName(incoming.filter(in_stored_partition))
     store.overwrite(staging, merged, partition_by)
     # Rows of partitions that do not exist yet endanger nothing stored, and skip the staging table.
-    _publish(store, staging, table, partition_by, incoming.filter(~is_rewritten))
+    _publish(store, staging, table, partition_by, incoming.filter(~in_stored_partition))
 
 
 def _shares_partition(rows: DataFrame, partition: str) -> Column:
@@ -65,6 +65,7 @@ def _shares_partition(rows: DataFrame, partition: str) -> Column:
 def _publish(
     store: TableStore, staging: str, table: str, partition_by: Sequence[str], *further: DataFrame
 ) -> None:
+    """Copy the staged rows and any ``further`` ones into the table, then clear the staging."""
     rows = stack([store.read(staging), *further])
     if partition_by:
         store.replace_partitions(table, rows, partition_by)

@@ -57,7 +57,8 @@ def stream_silver_events(
 ) -> DataFrame:
     """Store each event of a present, scored student once, trimmed, however late it arrives."""
     job = FeedJob(spark, source, target, SILVER_EVENTS, options)
-    return job.append(trim_text(valid_events(job.events, *job.events.drop(EVENT_ID).columns)))
+    events = valid_events(job.events, *job.events.drop(EVENT_ID).columns)
+    return job.append(trim_text(events, untouched=[EVENT_ID]))
 
 
 def stream_gold_events(

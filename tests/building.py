@@ -156,7 +156,7 @@ def write_awkward_sources(folder: Path, seed: int = 7) -> Path:
     corrected = [sent | {"vl_proficiencia_lp": 800.0} for sent in earlier[60:90]]
     times = [MIDNIGHT + timedelta(minutes=30 * step) for step in range(48 * 9)]
     events = [
-        row([2023, 2025], id_evento=f"e{n}", dt_evento=pick.choice(times)) for n in range(900)
+        row([2023, 2025], id_evento=f"{n:3}", dt_evento=pick.choice(times)) for n in range(900)
     ]
     tables = {
         "df_aluno_24": earlier + padded,

@@ -5,13 +5,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cartilha.operators.ranking import (
-    SLICE,
-    exact_quantiles,
-    gini_coefficients,
-    slice_by_value,
-    with_cumulative_counts,
-)
+from cartilha.operators.ranking import exact_quantiles, gini_coefficients, with_cumulative_counts
+from cartilha.operators.slices import SLICE, slice_by_value
 from cartilha.plans import approx_distinct_coverage
 from cartilha.reports import approx_score_quantiles, stratified_audit_sample
 from tests.building import student, write_sources

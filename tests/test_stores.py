@@ -135,6 +135,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(CartilhaError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+    with pytest.raises(CartilhaError, match="spark.checkpoint.dir"):
+        CatalogStore(cluster, "lake", "parquet").checkpoint_location("job")
 
 
 def test_a_summary_beyond_its_bound_fails_instead_of_being_cut(spark):

@@ -57,6 +57,13 @@ def test_windows_follow_utc_whatever_the_time_zone(spark, generated, configure,
     assert_as_defined(stored, job, generated)
 
 
+def test_an_upserting_stream_keeps_its_other_months_in_a_catalog(spark, tmp_path, catalog):
+    job = streaming.stream_hourly_activity
+    job(spark, deliver_events(tmp_path, [event("october"), event("november", 200)]), catalog)
+    hours = job(spark, deliver_events(tmp_path, [event("late", 0.5)]), catalog)
+    assert rows_of(hours.select(F.month("hour_start"), "total_eventos")) == [(10, 2), (11, 1)]
+
+
 def test_landing_leaves_stored_rows_untouched_and_adds_only_new_ones(spark, awkward, store):
     events = open_store(spark, awkward).read(FEED)
     append_events(store, events)
