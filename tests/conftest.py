@@ -6,15 +6,21 @@ from pathlib import Path
 
 import pytest
 
-from cartilha.session import build_session, forced_settings
+from cartilha.session import SQL_SETTINGS, build_session, forced_settings
 from cartilha.sources.stores import CatalogStore, FolderStore
 from tests.building import write_awkward_sources, write_sources
 
-# Thousands of tiny tasks run fastest when they keep reusing a little memory.
-JVM_OPTIONS = (
-    "-XX:+UseParallelGC -Xmn1g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m "
-    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
-)
+# Tiny jobs spend their time on fresh memory, on compiling code and on checksum files.
+QUICK_TINY_JOBS = {
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xmn1g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m "
+        "-XX:TieredStopAtLevel=1 -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+    ),
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "10000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -22,13 +28,11 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        "spark.buffer.pageSize": "1m",
-        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", settings | SQL_SETTINGS | QUICK_TINY_JOBS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

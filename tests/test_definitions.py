@@ -1,5 +1,6 @@
 """Every job against its SQL definition, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,25 +13,44 @@ from tests.comparing import assert_as_defined, plan_of
 
 DEFINED = [name for name, job in JOBS.items() if definition(job)]
 NEED_ROWS = ["distinct_territories", "event_publish", "gold_consistency_check"]
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 ROWS_WITHOUT_INPUT = {"delivery_column_drift": 32, "stream_progress_report": 1}
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+COMPARED = [
+    (tables, name)
+    for tables in ("generated", "awkward", "empty")
+    for name in DEFINED
+    if tables != "empty" or name not in NEED_ROWS
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The outcome of each selected comparison. Tiny jobs mostly wait, so several run at once."""
+
+    def compare(source: Path, name: str):
+        result = JOBS[name](spark.newSession(), source)
+        assert_as_defined(result, JOBS[name], source)
+        return result
+
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    cases = [(test.callspec.params["tables"], test.callspec.params["name"]) for test in selected]
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            (tables, name): pool.submit(compare, request.getfixturevalue(tables), name)
+            for tables, name in cases
+        }
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, source, name):
-    result = JOBS[name](spark, source)
-    assert_as_defined(result, JOBS[name], source)
-    plan = plan_of(result)
+@pytest.mark.parametrize(("tables", "name"), COMPARED)
+def test_job_matches_its_definition(comparisons, tables, name):
+    plan = plan_of(comparisons[tables, name].result())
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_ROWS])
-def test_job_copes_with_empty_tables(spark, empty, name):
-    result = JOBS[name](spark, empty)
-    if name in DEFINED:
-        assert_as_defined(result, JOBS[name], empty)
-    else:
-        assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINED + NEED_ROWS])
+def test_job_without_a_definition_copes_with_empty_tables(spark, empty, name):
+    assert len(JOBS[name](spark, empty).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 @pytest.mark.parametrize("name", NEED_ROWS)
