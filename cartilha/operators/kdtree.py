@@ -1,95 +1,120 @@
-"""A balanced k-d tree, used to deal points out to tasks and again to search inside each task."""
+"""A k-d tree, used to deal points out to tasks and again to search inside each task."""
 
 import numpy as np
 
-LEAF_SIZE = 16
+LEAF_SIZE = 128
+# How many points are compared with a leaf at once.
+BLOCK_SIZE = 4_096
 
 
 class KdTree:
-    """Cuts space into ``2 ** depth`` boxes that hold equally many of the points it is built on.
+    """Cuts space into boxes of at most ``leaf_size`` points, or of identical points.
 
-    Equal coordinates are told apart by the points' ids, so even identical points are divided.
+    A box is cut in the gap at the middle of its widest side. A cut at the median would run right
+    through a frequent value, such as 100%, and all points with it would have to visit both halves.
     """
 
-    def __init__(self, ids: np.ndarray, points: np.ndarray, depth: int):
-        self.levels = []
-        size = len(ids)
-        for level in range(depth):
-            edges = (np.arange(2 ** (level + 1) + 1) * size) >> (level + 1)
-            starts, middles = edges[:-1:2], edges[1::2]
-            box = np.repeat(np.arange(2**level), np.diff(edges[::2]))
-            extent = np.maximum.reduceat(points, starts) - np.minimum.reduceat(points, starts)
-            axis = extent.argmax(axis=1)
-            order = np.lexsort((ids, points[np.arange(size), axis[box]], box))
-            ids, points = ids[order], points[order]
-            self.levels.append((axis, points[middles, axis], ids[middles]))
-
-    def home(self, ids: np.ndarray, points: np.ndarray) -> np.ndarray:
-        """The box of each point."""
-        box = np.zeros(len(ids), dtype=np.int64)
-        for axis, cut, cut_id in self.levels:
-            gap = points[np.arange(len(ids)), axis[box]] - cut[box]
-            box = 2 * box + ((gap > 0) | ((gap == 0) & (ids >= cut_id[box])))
-        return box
-
-    def visits(
-        self, ids: np.ndarray, points: np.ndarray, reach: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's index and a box: its own, and any other nearer than its ``reach``."""
-        everyone, home = np.arange(len(ids)), self.home(ids, points)
-        who, box, outside = everyone, np.zeros_like(home), np.zeros_like(points)
-        for axis, cut, _ in self.levels:
-            who, box, outside = (np.repeat(item, 2, axis=0) for item in (who, box, outside))
-            pair = np.arange(len(who))
-            is_upper, along = pair % 2, axis[box]
-            beyond_cut = (points[who, along] - cut[box]) * (1 - 2 * is_upper)
-            outside[pair, along] = np.maximum(outside[pair, along], beyond_cut)
-            near = np.linalg.norm(outside, axis=1) < reach[who]
-            who, box, outside = who[near], (2 * box + is_upper)[near], outside[near]
-        abroad = box != home[who]
-        return np.concatenate([everyone, who[abroad]]), np.concatenate([home, box[abroad]])
-
-
-class PointIndex:
-    """Exact search among the points of one task for the ``k`` nearest that have another id."""
-
-    def __init__(self, ids: np.ndarray, points: np.ndarray, k: int):
-        depth = depth_for(len(ids) // max(LEAF_SIZE, k + 1))
-        self.k = k
-        self.tree = KdTree(ids, points, depth)
-        leaf = self.tree.home(ids, points)
-        order = np.argsort(leaf, kind="stable")
-        slot = _places_in_runs(leaf[order])
-        # Leaves are padded to one width with points at infinity.
-        self.ids = np.zeros((2**depth, max(slot.max() + 1, k)), dtype=ids.dtype)
-        self.points = np.full((*self.ids.shape, points.shape[1]), np.inf)
-        self.ids[leaf[order], slot], self.points[leaf[order], slot] = ids[order], points[order]
-
-    def reach(self, ids: np.ndarray, points: np.ndarray) -> np.ndarray:
-        """For each point, a distance within which ``k`` others lie; infinite if there are fewer."""
-        distances = self._distances(ids, points, self.tree.home(ids, points))
-        return np.partition(distances, self.k - 1, axis=1)[:, self.k - 1]
-
-    def nearest(self, ids: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Ids, neighbours' ids and distances, with up to ``k`` entries for each given point."""
-        reach = self.reach(ids, points)
-        who, leaf = self.tree.visits(ids, points, reach)
-        distances = self._distances(ids[who], points[who], leaf)
-        visit, slot = np.nonzero((distances <= reach[who, None]) & np.isfinite(distances))
-        who, other, distance = who[visit], self.ids[leaf[visit], slot], distances[visit, slot]
-        order = np.lexsort((other, distance, who))
-        best = order[_places_in_runs(who[order]) < self.k]
-        return ids[who[best]], other[best], distance[best]
-
-    def _distances(self, ids: np.ndarray, points: np.ndarray, leaf: np.ndarray) -> np.ndarray:
-        distances = np.linalg.norm(self.points[leaf] - points[:, None], axis=2)
-        return np.where(self.ids[leaf] == ids[:, None], np.inf, distances)
-
-
-def depth_for(boxes: int) -> int:
-    """The depth of the largest tree that has at most this many boxes, and at least one."""
-    return max(boxes, 1).bit_length() - 1
-
-
-def _places_in_runs(ascending: np.ndarray) -> np.ndarray:
-    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
+    def __init__(self, points: np.ndarray, leaf_size: int):
+        self.members = {0: np.arange(len(points))}
+        nodes, boxes = [], 1
+        while len(nodes) < boxes:
+            box = len(nodes)
+            held = points[self.members[box]]
+            if len(held) <= leaf_size or not (sides := np.ptp(held, axis=0)).any():
+                nodes.append((0, 0.0, 0))
+                continue
+            members, values = self.members.pop(box), held[:, sides.argmax()]
+            is_upper = values > _between(values.min(), values.max())
+            cut = _between(values[~is_upper].max(), values[is_upper].min())
+            nodes.append((sides.argmax(), cut, boxes))
+            self.members |= {boxes: members[~is_upper], boxes + 1: members[is_upper]}
+            boxes += 2
+        # A box's upper half follows its lower half. A leaf has 0 in place of a lower half.
+        self.axis, self.cut, self.lower_half = map(np.array, zip(*nodes))
+
+    def home(self, points: np.ndarray) -> np.ndarray:
+        """The leaf in which each point lies."""
+        who, leaf = self.visits(points, np.zeros(len(points)))
+        return leaf[np.argsort(who)]
+
+    def visits(self, points: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        """Points' indexes and leaves: each one's own, and any that may be nearer than its reach."""
+        who, box = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
+        arrived = []
+        while not arrived or len(who):
+            is_leaf = self.lower_half[box] == 0
+            arrived.append([who[is_leaf], box[is_leaf]])
+            who, box = who[~is_leaf], box[~is_leaf]
+            gap, lower = points[who, self.axis[box]] - self.cut[box], self.lower_half[box]
+            is_near = np.abs(gap) < reach[who]
+            down, up = is_near | (gap <= 0), is_near | (gap > 0)
+            who, box = np.append(who[down], who[up]), np.append(lower[down], lower[up] + 1)
+        return np.hstack(arrived)
+
+
+class NeighbourSearch:
+    """For each seeker, the ``k`` nearest residents with another id. Both are ids and points.
+
+    Each seeker's own leaf is searched first, which bounds the distance at which to look further.
+    """
+
+    def __init__(self, residents: tuple[np.ndarray, ...], seekers: tuple[np.ndarray, ...], k: int):
+        self._resident_ids, self._resident_points = residents
+        self._ids, self._points = seekers
+        self._leaf_size = max(LEAF_SIZE, 4 * k)
+        self._tree = KdTree(self._resident_points, self._leaf_size)
+        self._home = self._tree.home(self._points)
+        self._squares = np.full((len(self._ids), k), np.inf)
+        self._peers = np.zeros((len(self._ids), k), dtype=np.int64)
+        self._is_open = np.ones(len(self._ids), dtype=bool)
+        self._search(np.arange(len(self._ids)), self._home)
+
+    def reach(self) -> np.ndarray:
+        """For each seeker, a distance within which ``k`` residents lie, or else infinity.
+
+        A leaf with few points gives a loose bound, so the loosest tenth are made exact.
+        """
+        bounds = self._squares.max(axis=1)
+        self._widen(bounds >= np.quantile(bounds, 0.9, method="lower"))
+        return np.sqrt(self._squares.max(axis=1))
+
+    def finish(self) -> list[np.ndarray]:
+        """The exact answers, as the seekers' ids, their neighbours' ids and the distances."""
+        self._widen(self._is_open)
+        found = np.nonzero(np.isfinite(self._squares))
+        return [self._ids[found[0]], self._peers[found], np.sqrt(self._squares[found])]
+
+    def _widen(self, is_chosen: np.ndarray) -> None:
+        """Let the chosen seekers search all other leaves that could hold a nearer resident."""
+        chosen = np.flatnonzero(is_chosen & self._is_open)
+        self._is_open[chosen] = False
+        bounds = np.sqrt(self._squares[chosen].max(axis=1))
+        visitor, leaf = self._tree.visits(self._points[chosen], bounds)
+        is_abroad = leaf != self._home[chosen[visitor]]
+        self._search(chosen[visitor[is_abroad]], leaf[is_abroad])
+
+    def _search(self, who: np.ndarray, leaf: np.ndarray) -> None:
+        order = np.argsort(leaf)
+        leaves, starts = np.unique(leaf[order], return_index=True)
+        for visited, visitors in zip(leaves, np.split(who[order], starts[1:])):
+            # The points of a larger leaf are identical, so none of the rest could be nearer.
+            members = self._tree.members[visited][: self._leaf_size]
+            for first in range(0, len(visitors), BLOCK_SIZE):
+                self._keep_nearest(visitors[first : first + BLOCK_SIZE], members)
+
+    def _keep_nearest(self, who: np.ndarray, members: np.ndarray) -> None:
+        axes = zip(self._points[who].T, self._resident_points[members].T)
+        squares = sum(np.subtract.outer(own, other) ** 2 for own, other in axes)
+        peers = np.broadcast_to(self._resident_ids[members], squares.shape)
+        squares[peers == self._ids[who, None]] = np.inf
+
+        k = self._squares.shape[1]
+        squares = np.hstack([self._squares[who], squares])
+        nearest = np.argpartition(squares, k - 1, axis=1)[:, :k]
+        self._squares[who] = np.take_along_axis(squares, nearest, axis=1)
+        self._peers[who] = np.take_along_axis(np.hstack([self._peers[who], peers]), nearest, axis=1)
+
+
+def _between(lower: float, upper: float) -> float:
+    """The middle of two values, which stays below the upper one even if they are adjacent."""
+    return np.nextafter((lower + upper) / 2, lower)

@@ -1,6 +1,6 @@
 """Exact nearest neighbours in a few dimensions, without comparing all pairs.
 
-Space is cut into regions of about equally many points. Inside its region, each point learns a
+Space is cut into regions of a bounded number of points. Inside its region, each point learns a
 distance within which it certainly has enough neighbours. It is then sent to every region that is
 nearer than that, which for most points is their own alone, and the best answers are kept.
 """
@@ -10,12 +10,12 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cartilha.domain import POSITION
 from cartilha.operators import kdtree
-from cartilha.operators.kdtree import KdTree, PointIndex, depth_for
+from cartilha.operators.kdtree import KdTree, NeighbourSearch
 from cartilha.session import shuffle_partitions
 from cartilha.sources.scratch import materialize
 
@@ -23,9 +23,12 @@ from cartilha.sources.scratch import materialize
 cloudpickle.register_pickle_by_value(kdtree)
 
 REGION_SIZE = 100_000
+REGIONS_PER_TASK = 4
 MAX_REGIONS = 65_536
 SAMPLES_PER_REGION = 32
-SEARCH_BATCH = 4_096
+
+# Regions take the id as a further axis, so narrow that it is only cut among identical points.
+ID_AXIS_SCALE = 1e-300
 
 
 def nearest_neighbours(
@@ -33,7 +36,8 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For each point, named by a unique bigint ``key``, the ``k`` others nearest in Euclid's sense.
 
-    Returns ``key``, ``posicao`` from 1, ``peer_<key>`` and ``distance``.
+    Returns ``key``, ``posicao`` from 1, ``peer_<key>`` and ``distance``. Of several points at the
+    same distance, any may be chosen.
     """
     points = materialize(points.select(key, *coordinates))
     peer = f"peer_{key}"
@@ -42,43 +46,45 @@ def nearest_neighbours(
     def arrays(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         return rows[key].to_numpy(), np.column_stack([rows[x].to_numpy() for x in coordinates])
 
-    sample, depth = _region_sample(points, region_size)
-    regions = KdTree(*arrays(sample), depth)
+    def with_id_axis(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        ids, axes = arrays(rows)
+        return np.column_stack([axes, ids * ID_AXIS_SCALE])
+
+    regions = KdTree(with_id_axis(_region_sample(points, region_size)), SAMPLES_PER_REGION)
+    # Tasks need the cuts only, and not the sample behind them.
+    regions.members.clear()
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("region", pa.array(regions.home(*arrays(batch))))
+            yield batch.append_column("region", pa.array(regions.home(with_id_axis(batch))))
 
     def dispatch(residents: pa.Table) -> pa.Table:
-        own = arrays(residents)
-        who, region = regions.visits(*own, PointIndex(*own, k).reach(*own))
+        reach = NeighbourSearch(arrays(residents), arrays(residents), k).reach()
+        who, region = regions.visits(with_id_axis(residents), reach)
         return residents.take(who).append_column("visited", pa.array(region))
 
     def search(present: pa.Table) -> pa.Table:
-        is_resident = present["region"].to_numpy() == present["visited"].to_numpy()
-        index = PointIndex(*arrays(present.filter(is_resident)), k)
-        found = [index.nearest(*arrays(batch)) for batch in present.to_batches(SEARCH_BATCH)]
-        return pa.table([np.concatenate(parts) for parts in zip(*found)], [key, peer, "distance"])
-
-    nearest_first = Window.partitionBy(key).orderBy("distance", peer)
-    return (
-        points.mapInArrow(place, placed_schema)
-        .groupBy("region")
-        .applyInArrow(dispatch, f"{placed_schema}, visited long")
-        .groupBy("visited")
-        .applyInArrow(search, f"{key} long, {peer} long, distance double")
-        .select(key, F.row_number().over(nearest_first).alias(POSITION), peer, "distance")
-        .filter(F.col(POSITION) <= k)
+        residents = present.filter(present["region"].to_numpy() == present["visited"].to_numpy())
+        found = NeighbourSearch(arrays(residents), arrays(present), k).finish()
+        return pa.table(found, [key, peer, "distance"])
+
+    placed = points.mapInArrow(place, placed_schema)
+    sent = _by_region(placed, "region").applyInArrow(dispatch, f"{placed_schema}, visited long")
+    answers = _by_region(sent, "visited").applyInArrow(
+        search, f"{key} long, {peer} long, distance double"
     )
+    position = F.row_number().over(Window.partitionBy(key).orderBy("distance", peer))
+    ranked = answers.select(key, position.alias(POSITION), peer, "distance")
+    return ranked.filter(F.col(POSITION) <= k)
 
 
-def _region_sample(points: DataFrame, region_size: int) -> tuple[pa.Table, int]:
-    """A bounded sample to draw the regions from, and the depth of their tree.
+def _by_region(rows: DataFrame, region: str) -> GroupedData:
+    """Few bytes mean much searching, so the tasks must not be merged on account of their size."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), region).groupBy(region)
 
-    The sample decides only how evenly the work is spread. No region is empty, as each holds some
-    of the sampled points.
-    """
-    size = points.count()
-    regions = min(max(size // region_size, shuffle_partitions(points.sparkSession)), MAX_REGIONS)
-    sample = points.sample(min(1.0, regions * SAMPLES_PER_REGION / max(size, 1)), seed=0).toArrow()
-    return sample, depth_for(min(regions, 2 * sample.num_rows // SAMPLES_PER_REGION))
+
+def _region_sample(points: DataFrame, region_size: int) -> pa.Table:
+    """A bounded sample to draw the regions from. It decides only how evenly the work is spread."""
+    size, tasks = max(points.count(), 1), shuffle_partitions(points.sparkSession)
+    regions = min(max(size // region_size, REGIONS_PER_TASK * tasks), MAX_REGIONS)
+    return points.sample(min(1.0, regions * SAMPLES_PER_REGION / size), seed=0).toArrow()

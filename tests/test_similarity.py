@@ -6,6 +6,7 @@ import pytest
 
 from cartilha.models import municipality_clusters, similar_school_peers
 from cartilha.operators.clustering import kmeans
+from cartilha.operators.kdtree import KdTree, NeighbourSearch
 from cartilha.operators.neighbours import nearest_neighbours
 from tests.comparing import ask, rows_of
 
@@ -15,6 +16,7 @@ POINT_SETS = {
     "spread": RANDOM.normal(size=(600, 3)),
     "a third in one spot": np.vstack([RANDOM.normal(size=(400, 3)), np.zeros((200, 3))]),
     "a coarse grid and an outlier": np.vstack([RANDOM.integers(4, size=(300, 3)), [[1e6, 0, 0]]]),
+    "on a few lines": np.column_stack([RANDOM.normal(size=900), RANDOM.poisson(0.3, (900, 2))]),
     "fewer than the peers asked for": np.eye(3),
     "alone": np.ones((1, 3)),
 }
@@ -65,6 +67,24 @@ def test_neighbours_are_exact_across_regions(spark, name):
     assert_true_neighbours(found.toPandas(), points, 5)
 
 
+@pytest.mark.parametrize("name", POINT_SETS)
+def test_neighbours_are_exact_within_a_region(name):
+    points = pd.DataFrame(POINT_SETS[name])
+    everyone = (points.index.to_numpy(), points.to_numpy())
+    own, peer, distance = NeighbourSearch(everyone, everyone, k=5).finish()
+    position = pd.Series(distance).groupby(own).rank(method="first").astype(int)
+    found = pd.DataFrame({"id": own, "position": position, "peer": peer, "distance": distance})
+    assert_true_neighbours(found, points, 5)
+
+
+def test_frequent_coordinates_do_not_multiply_the_visits():
+    random = np.random.default_rng(5)
+    points = np.column_stack([random.normal(size=50_000), random.poisson(0.3, (50_000, 2))])
+    everyone = (np.arange(len(points)), points)
+    who, _ = KdTree(points, 500).visits(points, NeighbourSearch(everyone, everyone, k=5).reach())
+    assert len(who) < 1.5 * len(points)
+
+
 def test_school_peers_are_the_nearest_of_the_latest_year(spark, source):
     in_latest_year = "nu_ano_avaliacao = (SELECT max(nu_ano_avaliacao) FROM assessed)"
     schools = profiles(source, "id_escola", f"id_escola IS NOT NULL AND {in_latest_year}")
