@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.measures import percent
+from cartilha.operators.bounded import spread_groups
 from cartilha.operators.lookups import Lookup
-from cartilha.session import shuffle_partitions
 from cartilha.sources.scratch import materialize
 
 BLOCK_SIZE = 4_096
@@ -25,36 +27,26 @@ def resampled_percent(
 ) -> DataFrame:
     """Per group: its ``units``, the sums of ``part`` and ``whole``, and a ``standard_error``.
 
-    The error is that of ``part`` as a percentage of ``whole`` when the group's units, given as one
-    row each, are drawn with replacement. It is null for a single unit.
+    The error is that of ``part`` as a percentage of ``whole``, both bigints, when the group's
+    units, given as one row each, are drawn with replacement. It is null for a single unit.
 
     A large group is first dealt at random into blocks of about ``block_size`` units, and each block
     draws as many units as it has. Random blocks do not differ systematically, so the variance
     changes by about one part in ``block_size``, while no task holds a whole group and no draw is
-    shuffled. Draws are hashes of the seed, so neither row order nor a retry changes them.
+    shuffled. Each block has its own seed, so neither row order nor a retry changes the draws.
     """
     units = materialize(units)
     sums = (F.count("*").alias("units"), F.sum(part).alias(part), F.sum(whole).alias(whole))
     totals = Lookup.stored(units.groupBy(*groups).agg(*sums))
     group_sizes = Lookup(totals.rows.select(*groups, "units"), totals.size)
     block = F.pmod(F.xxhash64(F.lit(seed), unit), F.ceil(F.col("units") / block_size))
-    blocks = (
-        group_sizes.join_to(units, groups)
-        .withColumn("block", block)
-        # Few bytes become many draws, so the tasks must not be merged on account of their size.
-        .repartition(shuffle_partitions(units.sparkSession), *groups, "block")
-        .groupBy(*groups, "block")
-        .agg(F.sort_array(F.collect_list(F.struct(part, whole))).alias("members"))
+    blocks = group_sizes.join_to(units, groups).select(
+        *groups, part, whole, F.xxhash64(F.lit(seed), *groups, block).alias("seed")
     )
-
-    size = F.size("members")
-    drawn = F.col("members")[F.pmod(F.xxhash64("stream", "draw"), size).cast("int")]
     errors = (
-        blocks.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("stream", F.xxhash64(F.lit(seed), *groups, "block", "resample"))
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), size)))
+        _resampled_sums(blocks, groups, [part, whole], resamples)
         .groupBy(*groups, "resample")
-        .agg(percent(F.sum(drawn[part]), F.sum(drawn[whole])).alias("percent"))
+        .agg(percent(F.sum(part), F.sum(whole)).alias("percent"))
         .groupBy(*groups)
         .agg(_ordered_deviation(F.collect_list("percent")).alias("standard_error"))
     )
@@ -62,6 +54,23 @@ def resampled_percent(
     return totals.rows.join(errors, list(groups)).withColumn("standard_error", shown)
 
 
+def _resampled_sums(
+    blocks: DataFrame, groups: Sequence[str], counts: Sequence[str], resamples: int
+) -> DataFrame:
+    """Per block, known by its group and ``seed``, and per ``resample``: the drawn units' sums."""
+
+    def resample(block: pa.Table) -> pa.Table:
+        units = block.sort_by([(name, "ascending") for name in counts])
+        random = np.random.default_rng(block["seed"][0].as_py() % 2**64)
+        drawn = random.integers(len(units), size=(resamples, len(units)))
+        keys = {name: pa.repeat(block[name][0], resamples) for name in groups}
+        sums = {name: units[name].to_numpy()[drawn].sum(axis=1) for name in counts}
+        return pa.table(keys | sums | {"resample": np.arange(resamples)})
+
+    schema = f"{blocks.select(*groups, *counts).schema.toDDL()}, resample long"
+    return spread_groups(blocks, *groups, "seed").applyInArrow(resample, schema)
+
+
 def _ordered_deviation(values: Column) -> Column:
     """The standard deviation of an array, summed in sorted order so that reruns agree bitwise."""
     offsets = F.transform(F.sort_array(values), lambda value: value - F.array_min(values))

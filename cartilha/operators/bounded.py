@@ -1,8 +1,9 @@
-"""Bringing a summary into the calling process, behind a bound that is enforced."""
+"""Handing rows to Python: a small summary to the caller, or groups of bounded size to tasks."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, GroupedData, Row
 
 from cartilha.errors import SizeBoundError
+from cartilha.session import shuffle_partitions
 
 
 def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
@@ -11,3 +12,8 @@ def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
     if len(collected) > bound:
         raise SizeBoundError(f"expected at most {bound} {what}")
     return collected
+
+
+def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group rows whose few bytes mean much work, so that Spark does not merge their tasks."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)

@@ -58,9 +58,8 @@ def _standardised(points: DataFrame, features: Sequence[str]) -> Column:
 def _assign(scaled: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add each point's nearest centre, and as ``_cost`` its squared distance from it."""
     axes = [F.col("_point")[axis] for axis in range(centres.shape[1])]
-    costs = F.array(
-        *[sum((axis - at) ** 2 for axis, at in zip(axes, centre)) for centre in centres.tolist()]
-    )
+    offsets = [[axis - at for axis, at in zip(axes, centre)] for centre in centres.tolist()]
+    costs = F.array(*[sum(part * part for part in offset) for offset in offsets])
     nearest = F.array_position(costs, F.array_min(costs)).cast("int")
     return scaled.withColumns({CLUSTER: nearest, "_cost": F.array_min(costs)})
 

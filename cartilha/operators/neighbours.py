@@ -10,11 +10,12 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.domain import POSITION
 from cartilha.operators import kdtree
+from cartilha.operators.bounded import spread_groups
 from cartilha.operators.kdtree import KdTree, NeighbourSearch
 from cartilha.session import shuffle_partitions
 from cartilha.sources.scratch import materialize
@@ -69,8 +70,8 @@ def nearest_neighbours(
         return pa.table(found, [key, peer, "distance"])
 
     placed = points.mapInArrow(place, placed_schema)
-    sent = _by_region(placed, "region").applyInArrow(dispatch, f"{placed_schema}, visited long")
-    answers = _by_region(sent, "visited").applyInArrow(
+    sent = spread_groups(placed, "region").applyInArrow(dispatch, f"{placed_schema}, visited long")
+    answers = spread_groups(sent, "visited").applyInArrow(
         search, f"{key} long, {peer} long, distance double"
     )
     position = F.row_number().over(Window.partitionBy(key).orderBy("distance", peer))
@@ -78,11 +79,6 @@ def nearest_neighbours(
     return ranked.filter(F.col(POSITION) <= k)
 
 
-def _by_region(rows: DataFrame, region: str) -> GroupedData:
-    """Few bytes mean much searching, so the tasks must not be merged on account of their size."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), region).groupBy(region)
-
-
 def _region_sample(points: DataFrame, region_size: int) -> pa.Table:
     """A bounded sample to draw the regions from. It decides only how evenly the work is spread."""
     size, tasks = max(points.count(), 1), shuffle_partitions(points.sparkSession)
