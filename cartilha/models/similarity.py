@@ -33,9 +33,7 @@ def similar_school_peers(spark: SparkSession, source: Location, peers: int = 5)
     return nearest_neighbours(result_profiles(latest, SCHOOL), SCHOOL, PROFILE, peers)
 
 
-def municipality_clusters(
-    spark: SparkSession, source: Location, clusters: int = 5, seed: int = 1
-) -> DataFrame:
+def municipality_clusters(spark: SparkSession, source: Location, clusters: int = 5) -> DataFrame:
     """Group the municipalities by their results over all years; cluster 1 scores lowest."""
     located = Layers(spark, source).listed().filter(is_known(MUNICIPALITY))
-    return kmeans(result_profiles(located, MUNICIPALITY), PROFILE, clusters, seed)
+    return kmeans(result_profiles(located, MUNICIPALITY), PROFILE, clusters)

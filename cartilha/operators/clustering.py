@@ -1,48 +1,63 @@
-"""K-means with a known upper bound on its cost and labels that have an order."""
+"""K-means that starts from equal groups and gives labels that have an order."""
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from cartilha.errors import ConvergenceError
+from cartilha.functions.literals import array_literal
 from cartilha.operators.bounded import collect_bounded
 from cartilha.sources.scratch import materialize
 
 CLUSTER = "cluster_id"
-SEEDING_POINTS = 10_000
-RANDOM_STARTS = 8
 MAX_STEPS = 200
-TOLERANCE = 1e-6
+# The clusters are at rest when no more than this share of the points is nearer to another one.
+RESTING_SHARE = 0.005
+# Points closer than this squared distance, in standard deviations, count as one.
+SAME_POINT = 1e-20
+QUANTILE_ERROR = 1e-5
 
+Centres = Sequence[Sequence[float]]
 
-def kmeans(
-    points: DataFrame,
-    features: Sequence[str],
-    clusters: int,
-    seed: int,
-    seeding_points: int = SEEDING_POINTS,
-) -> DataFrame:
+
+def kmeans(points: DataFrame, features: Sequence[str], clusters: int) -> DataFrame:
     """Add ``cluster_id`` on the standardised features, from 1 by rising mean of the first feature.
 
-    Centres are seeded on a bounded sample and then moved by Lloyd steps over all points, each one
-    an aggregation, until they rest. One start is the split into equal groups by the first feature,
-    so the clusters are never looser than that; MLlib's k-means takes no such start.
+    The points start in equal groups by the first feature. Each Lloyd step is one aggregation and
+    only tightens the clusters, so they are never looser than that split; MLlib's k-means takes no
+    such start. There are fewer clusters than asked for only if there are fewer distinct points.
     """
     points = materialize(points)
-    scaled = points.withColumn("_point", _standardised(points, features))
-    sample = scaled.orderBy(F.xxhash64(F.lit(seed), *points.columns)).select("_point")
-    seeds = np.array([row[0] for row in sample.take(seeding_points)])
-    if not len(seeds):
+    shares = [group / clusters for group in range(1, clusters + 1)]
+    group_ends = points.approxQuantile(features[0], shares, QUANTILE_ERROR)
+    if not group_ends:
         return points.withColumn(CLUSTER, F.lit(1))
 
-    centres = _seed_centres(seeds, clusters, np.random.default_rng(seed))
+    scaled = points.withColumn("_point", _standardised(points, features))
+    mean = F.array(*[F.avg(F.col("_point")[axis]) for axis in range(len(features))]).alias("mean")
+    group = sum((F.col(features[0]) > end).cast("int") for end in group_ends)
+    means = dict(sorted(collect_bounded(scaled.groupBy(group).agg(mean), clusters, "groups")))
+    member_of, founders = F.lit(0), []
+
     for _ in range(MAX_STEPS):
-        assigned = _assign(scaled, centres)
-        last, centres = centres, _moved_centres(assigned, len(features), clusters)
-        if last.shape == centres.shape and np.abs(centres - last).max() < TOLERANCE:
-            break
-    return assigned.drop("_point", "_cost")
+        costs = _squared_distances([*means.values(), *founders])
+        nearest = F.array_position(costs, F.array_min(costs))
+        summaries = scaled.groupBy(nearest.alias("number")).agg(
+            mean,
+            F.count("*").alias("size"),
+            F.count_if(nearest != member_of).alias("moved"),
+            F.max(F.struct(F.array_min(costs), "_point")).alias("worst_served"),
+        )
+        found = sorted(collect_bounded(summaries, clusters, "clusters"))
+        moved, size = sum(row.moved for row in found), sum(row.size for row in found)
+        if not founders and moved <= RESTING_SHARE * size:
+            by_mean = array_literal(sorted(means, key=means.get), "bigint")
+            label = F.array_position(by_mean, member_of).cast("int")
+            return scaled.select(*points.columns, label.alias(CLUSTER))
+        means = {row.number: row.mean for row in found}
+        member_of, founders = nearest, _founders(found, clusters)
+    raise ConvergenceError(f"the clusters did not come to rest in {MAX_STEPS} steps")
 
 
 def _standardised(points: DataFrame, features: Sequence[str]) -> Column:
@@ -55,47 +70,17 @@ def _standardised(points: DataFrame, features: Sequence[str]) -> Column:
     )
 
 
-def _assign(scaled: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add each point's nearest centre, and as ``_cost`` its squared distance from it."""
-    axes = [F.col("_point")[axis] for axis in range(centres.shape[1])]
-    offsets = [[axis - at for axis, at in zip(axes, centre)] for centre in centres.tolist()]
-    costs = F.array(*[sum(part * part for part in offset) for offset in offsets])
-    nearest = F.array_position(costs, F.array_min(costs)).cast("int")
-    return scaled.withColumns({CLUSTER: nearest, "_cost": F.array_min(costs)})
+def _squared_distances(centres: Centres) -> Column:
+    """An array with the point's squared distance from each centre."""
 
+    def from_centre(centre: Column) -> Column:
+        offsets = F.zip_with("_point", centre, lambda own, other: own - other)
+        return F.aggregate(offsets, F.lit(0.0), lambda so_far, offset: so_far + offset * offset)
 
-def _moved_centres(assigned: DataFrame, dimensions: int, clusters: int) -> np.ndarray:
-    """The clusters' means. While there are too few, the worst-served point founds another."""
-    mean = F.array(*[F.avg(F.col("_point")[axis]) for axis in range(dimensions)])
-    summaries = assigned.groupBy(CLUSTER).agg(mean, F.max(F.struct("_cost", "_point")))
-    _, means, worst_served = zip(*collect_bounded(summaries, clusters, "clusters"))
-    cost, point = max(worst_served)
-    is_needed = len(means) < clusters and cost > TOLERANCE**2
-    return _in_order(np.array([*means, point] if is_needed else means))
+    return F.transform(array_literal(centres, "array<double>"), from_centre)
 
 
-def _seed_centres(sample: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    distinct = np.unique(sample, axis=0)
-    if len(distinct) <= clusters:
-        return distinct
-    starts = [[group.mean(axis=0) for group in np.array_split(_in_order(sample), clusters)]]
-    starts += [random.choice(distinct, clusters, replace=False) for _ in range(RANDOM_STARTS)]
-    _, centres = min((_settle(sample, np.array(start)) for start in starts), key=lambda fit: fit[0])
-    return _in_order(centres)
-
-
-def _settle(sample: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    """Lloyd steps on the sample. A centre without points moves to the worst-served point."""
-    for _ in range(MAX_STEPS):
-        distances = ((sample[:, None] - centres) ** 2).sum(axis=2)
-        nearest, costs = distances.argmin(axis=1), distances.min(axis=1)
-        groups = [sample[nearest == cluster] for cluster in range(len(centres))]
-        moved = np.array([g.mean(axis=0) if len(g) else sample[costs.argmax()] for g in groups])
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return costs.sum(), centres
-
-
-def _in_order(vectors: np.ndarray) -> np.ndarray:
-    return vectors[np.lexsort(vectors.T[::-1])]
+def _founders(found: Sequence[Row], clusters: int) -> Centres:
+    """While there are too few clusters, the point farthest from its centre founds another."""
+    cost, point = max(row.worst_served for row in found)
+    return [point] if len(found) < clusters and cost > SAME_POINT else []

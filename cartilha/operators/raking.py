@@ -4,14 +4,16 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from cartilha.functions.literals import array_literal
+from cartilha.operators.bounded import collect_bounded
 from cartilha.operators.lookups import Lookup
 from cartilha.sources.scratch import materialize
 
 FACTOR = "factor"
-MAX_CELLS_PER_TASK = 1_000_000
+MAX_CLASSES = 10_000
 
 
 def rake(
@@ -21,7 +23,7 @@ def rake(
     target: str,
     observed: str,
     sweeps: int,
-    max_cells_per_task: int = MAX_CELLS_PER_TASK,
+    max_classes: int = MAX_CLASSES,
 ) -> DataFrame:
     """Add the ``factor`` that brings ``observed`` towards ``target`` on each margin of each group.
 
@@ -29,27 +31,63 @@ def rake(
     factors so that the weighted observed count equals the target. ``observed`` must be positive,
     and neither the group nor a margin null.
 
-    If the largest group is measured to be small, each group is swept within one task. Otherwise
-    every adjustment is an aggregation and a join of its own, with the same result.
+    The first margin may have any number of values. If the groups and the other margins combine
+    into few *classes*, a whole sweep is one aggregation. Otherwise every adjustment is an
+    aggregation and a join of its own, with the same result.
     """
     cells = materialize(cells)
-    largest = cells.groupBy(group).count().agg(F.max("count")).first()[0] or 0
-    method = _rake_in_tasks if largest <= max_cells_per_task else _rake_by_joins
-    return method(cells, group, margins, target, observed, sweeps)
+    classes = cells.groupBy(group, *margins[1:]).agg(F.sum(target)).take(max_classes + 1)
+    if sweeps and 0 < len(classes) <= max_classes:
+        return _rake_by_classes(cells, classes, group, margins, target, observed, sweeps)
+    return _rake_by_joins(cells, group, margins, target, observed, sweeps)
 
 
-def _rake_in_tasks(
-    cells: DataFrame, group: str, margins: Sequence[str], target: str, observed: str, sweeps: int
+def _rake_by_classes(
+    cells: DataFrame,
+    classes: Sequence[Row],
+    group: str,
+    margins: Sequence[str],
+    target: str,
+    observed: str,
+    sweeps: int,
 ) -> DataFrame:
-    def sweep(table: pa.Table) -> pa.Table:
-        wanted, seen = table[target].to_numpy(), table[observed].to_numpy()
-        classes = [np.unique(table[name].to_numpy(), return_inverse=True)[1] for name in margins]
-        factor = np.ones(table.num_rows)
-        for member in classes * sweeps:
-            factor *= (np.bincount(member, wanted) / np.bincount(member, seen * factor))[member]
-        return table.append_column(FACTOR, pa.array(factor))
-
-    return cells.groupBy(group).applyInArrow(sweep, f"{cells.schema.toDDL()}, {FACTOR} double")
+    """A factor is its class's weight times a scale for its value of the first margin.
+
+    The scales follow from the weights, so only the weights are carried from sweep to sweep.
+    """
+    *codes, wanted = zip(*classes)
+    keys = [group, *margins[1:]]
+    numbering = pa.table([*codes, range(len(classes))], [*keys, "_class"])
+    numbered = cells.join(F.broadcast(cells.sparkSession.createDataFrame(numbering)), keys)
+    # A value of the first margin has at most one cell per class.
+    nested = materialize(
+        numbered.groupBy(group, margins[0]).agg(
+            F.sum(target).alias("_target"), F.collect_list(F.struct("*")).alias("_cells")
+        )
+    )
+    memberships = [
+        np.unique(np.column_stack([codes[0], values]), axis=0, return_inverse=True)[1]
+        for values in codes[1:]
+    ]
+
+    weights = np.ones(len(classes))
+    for _ in range(sweeps):
+        scaled = _with_scales(nested, weights, observed)
+        sums = scaled.groupBy("_class").agg(F.sum(F.col(observed) * F.col("_scale")))
+        _, seen = zip(*sorted(collect_bounded(sums, len(classes), "classes")))
+        for member in memberships:
+            weights *= (np.bincount(member, wanted) / np.bincount(member, seen * weights))[member]
+    factor = F.col("_scale") * array_literal(weights, "double")[F.col("_class")]
+    return scaled.select(*cells.columns, factor.alias(FACTOR))
+
+
+def _with_scales(nested: DataFrame, weights: np.ndarray, observed: str) -> DataFrame:
+    """The cells, with the ``_scale`` that meets the first margin under the classes' weights."""
+    weight = array_literal(weights, "double")
+    seen = F.aggregate(
+        "_cells", F.lit(0.0), lambda so_far, cell: so_far + cell[observed] * weight[cell["_class"]]
+    )
+    return nested.withColumn("_scale", F.col("_target") / seen).select("_scale", F.inline("_cells"))
 
 
 def _rake_by_joins(

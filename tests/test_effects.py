@@ -109,12 +109,12 @@ def test_raking_matches_twenty_plain_sweeps(spark, source):
     pd.testing.assert_frame_equal(found, cells, rtol=1e-10)
 
 
-def test_groups_too_large_for_a_task_are_raked_alike(spark):
+def test_too_many_classes_for_one_process_are_raked_alike(spark):
     counts = [(1, 1, 1, 9, 3), (1, 1, 2, 4, 4), (1, 2, 1, 7, 6), (1, 3, 2, 5, 1), (2, 1, 1, 3, 2)]
     cells = pd.DataFrame(counts, columns=["year", "town", "kind", "listed", "assessed"])
     margins = ["town", "kind"]
     found = rake(
-        spark.createDataFrame(cells), "year", margins, "listed", "assessed", 2, max_cells_per_task=3
+        spark.createDataFrame(cells), "year", margins, "listed", "assessed", 2, max_classes=2
     )
     factors = found.orderBy("year", *margins).toPandas()["factor"]
     np.testing.assert_allclose(factors, raked_factors(cells, "year", margins, 2), rtol=1e-12)

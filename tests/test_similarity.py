@@ -98,20 +98,20 @@ def test_municipalities_fall_into_five_ordered_and_tight_clusters(spark, source)
     assert_sound_clusters(found, PROFILE)
 
 
-def test_clusters_settle_on_all_points_when_the_seeds_saw_few(spark):
+def test_clusters_are_sound_with_a_crowded_spot_and_a_constant_feature(spark):
     points = pd.DataFrame(POINT_SETS["a third in one spot"], columns=["x", "y", "z"]).assign(z=0.1)
     rows = spark.createDataFrame(points.reset_index())
-    found = kmeans(rows, ["x", "y", "z"], clusters=5, seed=1, seeding_points=60)
+    found = kmeans(rows, ["x", "y", "z"], clusters=5)
     assert_sound_clusters(found.toPandas(), ["x", "y"])
 
 
-def test_rare_points_that_the_seeds_missed_still_fill_every_cluster(spark):
+def test_rare_points_fill_the_clusters_that_ties_leave_empty(spark):
     rows = spark.createDataFrame(enumerate([0.0] * 300 + [1.0, 2.0, 4.0, 8.0]), "id int, x double")
-    found = kmeans(rows, ["x"], clusters=5, seed=1, seeding_points=6).select("x", "cluster_id")
+    found = kmeans(rows, ["x"], clusters=5).select("x", "cluster_id")
     assert rows_of(found.distinct()) == [(0.0, 1), (1.0, 2), (2.0, 3), (4.0, 4), (8.0, 5)]
 
 
 def test_there_are_no_more_clusters_than_distinct_points(spark):
     rows = spark.createDataFrame([(1, 0.3, 9.0), (2, 0.1, 9.0), (3, 0.3, 9.0)], ["id", "x", "y"])
-    found = kmeans(rows, ["x", "y"], clusters=5, seed=1)
+    found = kmeans(rows, ["x", "y"], clusters=5)
     assert rows_of(found, "id", "cluster_id") == [(1, 2), (2, 1), (3, 2)]
