@@ -37,7 +37,9 @@ def rake(
     """
     cells = materialize(cells)
     classes = cells.groupBy(group, *margins[1:]).agg(F.sum(target)).take(max_classes + 1)
-    if sweeps and 0 < len(classes) <= max_classes:
+    if not classes or not sweeps:
+        return cells.withColumn(FACTOR, F.lit(1.0))
+    if len(classes) <= max_classes:
         return _rake_by_classes(cells, classes, group, margins, target, observed, sweeps)
     return _rake_by_joins(cells, group, margins, target, observed, sweeps)
 
