@@ -44,3 +44,7 @@ class ClusterPath:
             raise FileExistsError(self._path.toString())
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def delete(self) -> None:
+        """Remove a file or folder that this run made itself."""
+        self._files.delete(self._path, True)

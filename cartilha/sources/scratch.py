@@ -3,14 +3,17 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cartilha.errors import CartilhaError
-from cartilha.session import is_single_machine
+from cartilha.session import default_settings, is_single_machine
 from cartilha.sources.filesystem import ClusterPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a step's table is stored, nothing reads the shuffle files that led to it.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may go without one."""
@@ -38,3 +41,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Steps:
+    """The tables of a job that runs in steps, each freed as soon as no later step reads it.
+
+    A lost executor costs the job no more than its share of the current step.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = scratch_folder(spark)
+        self._paths: dict[DataFrame, str] = {}
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and return them as a table without lineage."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        with default_settings(self._spark, _FREE_SHUFFLE_FILES):
+            rows.write.parquet(path)
+        table = self._spark.read.schema(rows.schema).parquet(path)
+        self._paths[table] = path
+        return table
+
+    def store_observing(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """Store ``rows``, and return aggregates of them that were taken during the write."""
+        written = Observation()
+        named = [measure.alias(name) for name, measure in measures.items()]
+        return self.store(rows.observe(written, *named)), written.get
+
+    def free(self, *tables: DataFrame) -> None:
+        """Delete tables that :meth:`store` returned. They cannot be read afterwards."""
+        for table in tables:
+            ClusterPath(self._spark, self._paths.pop(table)).delete()
