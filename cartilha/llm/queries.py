@@ -5,14 +5,27 @@ The tables are ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text)
 that two runs can be compared row by row; the operators return the outputs themselves.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.llm.decontamination import find_contamination
 from cartilha.llm.language import identify_languages, learn_dictionaries
+from cartilha.llm.licenses import scan_licenses
+from cartilha.llm.nearest import build_index, search_index
+from cartilha.llm.personal_data import KINDS, find_personal_data, train_tagger
+from cartilha.llm.urls import ALLOW, BLOCK, Rule, apply_rules, judge_urls, train_url_model
 from cartilha.sources.stores import Location, open_store
 
 FOLDS = 5
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
 
 
 def is_held_out() -> Column:
@@ -40,3 +53,49 @@ def document_languages(spark: SparkSession, source: Location) -> DataFrame:
     return identified.select(
         "doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "accepted"
     )
+
+
+def nearest_embeddings(
+    spark: SparkSession, source: Location, k: int = 20, query_step: int = 20
+) -> DataFrame:
+    """The ``k`` nearest of all embeddings, for each one whose id is divisible by ``query_step``."""
+    embeddings = open_store(spark, source).read("embeddings")
+    queries = embeddings.filter(F.col("vec_id") % query_step == 0)
+    return search_index(build_index(embeddings), queries, k)
+
+
+def url_verdicts(
+    spark: SparkSession, source: Location, rules: Sequence[Rule] = URL_RULES
+) -> DataFrame:
+    """Allow or block each page. The URLs that the rules decide teach the model for the others."""
+    pages = open_store(spark, source).read("pages")
+    judged = judge_urls(pages, train_url_model(apply_rules(pages, rules)), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def document_licenses(spark: SparkSession, source: Location) -> DataFrame:
+    """The licences that each document states, their terms, and the sentences that show them."""
+    scanned = scan_licenses(open_store(spark, source).read("documents"))
+    return scanned.select("doc_id", "licenses", "license_terms", "license_sentences")
+
+
+def personal_data_report(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Per document, the counts and a digest of what the patterns find, and all spans as text.
+
+    ``labelled`` holds the examples that the tagger learns from.
+    """
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("long")
+
+    matched = F.filter("spans", lambda span: ~span.learned)
+    return find_personal_data(docs, train_tagger(labelled)).select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
