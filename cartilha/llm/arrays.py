@@ -51,12 +51,17 @@ def records(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def size_slices(sizes: np.ndarray, piece_bytes: int = PIECE_BYTES) -> Iterator[slice]:
+    """Cut rows of these sizes into even runs, which exceed ``piece_bytes`` by one row at most."""
+    bounds = bounds_of(sizes + 1)
+    piece = bounds[:-1] * (1 + bounds[-1] // piece_bytes) // bounds[-1]
+    cuts = [*np.flatnonzero(np.diff(piece, prepend=-1)).tolist(), len(sizes)]
+    return map(slice, cuts, cuts[1:])
+
+
 def piece_slices(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts that hold about ``piece_bytes`` each."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + 1
-    piece = bounds_of(sizes)[:-1] // piece_bytes
-    cuts = [*np.flatnonzero(np.diff(piece, prepend=-1)).tolist(), len(texts)]
-    return map(slice, cuts, cuts[1:])
+    return size_slices(pc.binary_length(texts).fill_null(0).to_numpy(), piece_bytes)
 
 
 def pieces(batches: Iterator[pa.Array], piece_bytes: int = PIECE_BYTES) -> Iterator[pa.Array]:

@@ -6,6 +6,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Rows are the same document if they agree in their id and in the hash of their text.
+DOCUMENT = ["doc_id", "text_hash"]
+
+
+def document_key() -> list[Column]:
+    """The columns named in ``DOCUMENT``, from a table of documents."""
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
+
 
 def spare_name(rows: DataFrame) -> str:
     """A column name that ``rows`` does not use."""
@@ -24,6 +32,16 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return widened.drop(*fields).select("*", f"{name}.*").drop(name)
 
 
+def join_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
+    """Give each document its finding, or null, in a new column. Returns that column's name too.
+
+    ``findings`` has at most one row per document: the ``DOCUMENT`` columns, and then the finding.
+    """
+    *keys, finding = [spare_name(docs) + name for name in (*DOCUMENT, "finding")]
+    matches = [own == F.col(key) for own, key in zip(document_key(), keys)]
+    return docs.join(findings.toDF(*keys, finding), matches, "left").drop(*keys), finding
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once even if a lambda in the body refers to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -177,9 +177,6 @@ def _findings(words: Words, index: SimpleNamespace, share: Fraction) -> pa.Struc
 
 def _spans(words: Words, hit: np.ndarray) -> pa.ListArray:
     """For each text, where its runs of hit words begin and end."""
-    continues = np.zeros(len(words) + 1, bool)
-    continues[1:-1] = hit[1:] & hit[:-1]
-    continues[words.bounds] = False
-    first, last = np.flatnonzero(hit & ~continues[:-1]), np.flatnonzero(hit & ~continues[1:])
+    first, last = words.runs(hit)
     start, end = words.code_points(first, last)
     return lists(records(start=start, end=end), np.diff(np.searchsorted(first, words.bounds)))

@@ -5,20 +5,28 @@ The tables are ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text)
 that two runs can be compared row by row; the operators return the outputs themselves.
 """
 
+import hashlib
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartilha.llm.bpe import decode, encode
 from cartilha.llm.decontamination import find_contamination
 from cartilha.llm.language import identify_languages, learn_dictionaries
 from cartilha.llm.licenses import scan_licenses
+from cartilha.llm.line_dedup import remove_similar_lines
+from cartilha.llm.near_duplicates import near_duplicate_classes
 from cartilha.llm.nearest import build_index, search_index
 from cartilha.llm.personal_data import KINDS, find_personal_data, train_tagger
+from cartilha.llm.substrings import remove_repeated_substrings
 from cartilha.llm.urls import ALLOW, BLOCK, Rule, apply_rules, judge_urls, train_url_model
+from cartilha.llm.vocabulary import Vocabulary
 from cartilha.sources.stores import Location, open_store
 
 FOLDS = 5
+RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
     Rule(BLOCK, "example.org", "/es/"),
@@ -99,3 +107,42 @@ def personal_data_report(docs: DataFrame, labelled: DataFrame) -> DataFrame:
         F.sha2(listed(matched), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicates(spark: SparkSession, source: Location) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one to keep."""
+    classes = near_duplicate_classes(open_store(spark, source).read("documents"))
+    return classes.withColumn("keep", F.col("doc_id") == F.col("class_id"))
+
+
+def similar_lines_removed(spark: SparkSession, source: Location) -> DataFrame:
+    """Each document without the lines that are similar to earlier ones, and which those were."""
+    cleaned = remove_similar_lines(open_store(spark, source).read("documents"))
+    n_removed = F.size("removed_lines").alias("n_removed")
+    return cleaned.select("doc_id", "n_lines", n_removed, "removed_lines", "kept_text")
+
+
+def repeated_substrings_removed(spark: SparkSession, source: Location) -> DataFrame:
+    """How many words of each document repeat earlier documents, and a digest of the others."""
+    cleaned = remove_repeated_substrings(open_store(spark, source).read("documents"))
+    single_spaced = F.trim(F.regexp_replace("kept_text", r"\s{2,}|[\t-\r]", " "))
+    digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def token_round_trip(
+    spark: SparkSession, source: Location, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the bytes they decode to."""
+
+    @F.arrow_udf("string")
+    def sha256_of_integers(lists: pa.Array) -> pa.Array:
+        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
+        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+
+    vocabulary = Vocabulary.read(RANKS_FILE, tokenizer_folder)
+    encoded = encode(open_store(spark, source).read("documents"), vocabulary).withColumns(
+        {"n_tokens": F.size("ids").cast("long"), "ids_sha256": sha256_of_integers("ids")}
+    )
+    digest = F.sha2("decoded", 256).alias("decoded_sha256")
+    return decode(encoded, vocabulary).select("doc_id", "n_tokens", "ids_sha256", digest)

@@ -33,12 +33,8 @@ class Words:
         origins = offsets - offsets[0]
 
         is_word_byte = bytes(byte not in separators for byte in range(256))
-        inside = np.frombuffer(data.translate(is_word_byte), bool)
-        continues = np.zeros(len(data) + 1, bool)
-        continues[1:-1] = inside[1:] & inside[:-1]
-        continues[origins] = False
-        starts = np.flatnonzero(inside & ~continues[:-1])
-        return cls(data, origins, starts, np.flatnonzero(inside & ~continues[1:]) + 1)
+        first, last = _runs(np.frombuffer(data.translate(is_word_byte), bool), origins)
+        return cls(data, origins, first, last + 1)
 
     def __len__(self) -> int:
         return len(self.starts)
@@ -85,6 +81,19 @@ class Words:
         np.add.at(hashes, word, mix(parts + skipped.astype(np.uint64) * _ODD))
         return hashes + sizes.astype(np.uint64) * _ODD
 
+    def runs(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and the last word of each longest run of marked words within one text."""
+        return _runs(marked, self.bounds)
+
+    def texts_without(self, first: np.ndarray, last: np.ndarray) -> pa.Array:
+        """The texts less separate runs of words, each with the separators that follow it."""
+        next_word = np.append(self.starts, len(self.data))[last + 1]
+        start, end = self.starts[first], np.minimum(next_word, self.origins[self.text_of(last) + 1])
+        kept = map(slice, [0, *end.tolist()], [*start.tolist(), len(self.data)])
+        origins = self.origins - bounds_of(end - start)[np.searchsorted(start, self.origins)]
+        buffers = [None, pa.py_buffer(origins), pa.py_buffer(b"".join(self.data[x] for x in kept))]
+        return pa.Array.from_buffers(pa.large_string(), len(origins) - 1, buffers).cast(pa.string())
+
     def window_starts(self, length: int) -> np.ndarray:
         """The first word of every run of ``length`` consecutive words of one text."""
         return ranges(self.bounds[:-1], np.maximum(self.counts - length + 1, 0))
@@ -102,3 +111,11 @@ class RunHasher:
         """A 64-bit hash of each run, which does not depend on where the run stands."""
         shifted = self._sums[starts + lengths] - self._sums[starts]
         return mix(shifted * self._inverse_powers[starts])
+
+
+def _runs(marked: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last place of each longest run of marks that crosses none of the cuts."""
+    continues = np.zeros(len(marked) + 1, bool)
+    continues[1:-1] = marked[1:] & marked[:-1]
+    continues[cuts] = False
+    return np.flatnonzero(marked & ~continues[:-1]), np.flatnonzero(marked & ~continues[1:])
