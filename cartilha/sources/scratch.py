@@ -11,8 +11,11 @@ from cartilha.sources.filesystem import ClusterPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Once a step's table is stored, nothing reads the shuffle files that led to it.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Once a step's table is stored, nothing reads the shuffle files that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,7 +60,7 @@ class Steps:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as a table without lineage."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        with default_settings(self._spark, _FREE_SHUFFLE_FILES):
+        with default_settings(self._spark, _STEP_SETTINGS):
             rows.write.parquet(path)
         table = self._spark.read.schema(rows.schema).parquet(path)
         self._paths[table] = path
