@@ -1,23 +1,24 @@
 """Grouping near-duplicate documents: ProbMinHash signatures, banding, and exact verification.
 
 Documents whose signatures agree in a whole band share a bucket. Copies of a text enter the buckets
-once. Each bucket's members are first verified against one central member, which settles a group of
-near copies with one link each. Only members of a bucket that are then still in different classes
-are compared with each other, so the classes are the same as if all pairs had been tried.
+once. Each member is first verified against its *hub*, the most central text of its buckets, which
+settles a group of near copies with one link each. Members that then still share a bucket with
+another class meet it tile by tile, and a task returns only links that join classes. No row is ever
+made for a pair, yet no pair that shares a bucket is left out.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.llm.arrays import mix, piece_slices, pieces, records, row_lists
+from cartilha.llm.arrays import mix, piece_slices, pieces, row_lists
 from cartilha.llm.columns import spare_name
 from cartilha.llm.components import components, link
 from cartilha.llm.probminhash import Shingles, probability_jaccard
+from cartilha.operators.bounded import spread_groups
 from cartilha.operators.lookups import salted_join
 from cartilha.sources.scratch import Steps
 
@@ -26,12 +27,10 @@ SHINGLE_WORDS = 5
 # A pair exactly at the default threshold shares no band with a probability of 6e-5.
 BANDS = 32
 BAND_REGISTERS = 6
+TILE_BYTES = 2 << 20
 
-# A sketch keeps this many bits of each register. A pair is not verified if its sketches agree in
-# fewer registers than a pair at the threshold would, by this many standard deviations.
-_SKETCH_BITS = 4
-_SKETCH_DEVIATIONS = 4.5
-_TILE_ROWS = 512
+# However short its texts are, a tile has about this many at most.
+_TILE_ROWS = 768
 _ROUNDING = 1e-9
 
 
@@ -41,6 +40,7 @@ def near_duplicate_classes(
     shingle_words: int = SHINGLE_WORDS,
     bands: int = BANDS,
     band_registers: int = BAND_REGISTERS,
+    tile_bytes: int = TILE_BYTES,
 ) -> DataFrame:
     """One row per ``doc_id`` with its ``class_id``: the smallest id that links lead to from it.
 
@@ -50,31 +50,27 @@ def near_duplicate_classes(
 
     A text that is null or has no words is in a class of its own. Rows that share an id count as one
     document, with the smallest class that any of them has. Rows without an id give one row with a
-    null class. Other columns are ignored, and an empty table gives no rows.
+    null class. Other columns are ignored, and an empty table gives no rows. A task holds two tiles
+    of about ``tile_bytes`` of text.
     """
-    steps = Steps(docs.sparkSession)
+    steps, threshold = Steps(docs.sparkSession), threshold - _ROUNDING
     texts = docs.select("doc_id", "text").filter(F.isnotnull("doc_id") & F.col("text").rlike(r"\S"))
-    signature = _signer(shingle_words, bands, band_registers)("text").alias("signature")
-    signed = steps.store(texts.select("doc_id", F.sha2("text", 256).alias("digest"), signature))
-    first_copy = [F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")]
+    buckets = _signer(shingle_words, bands, band_registers)("text").alias("buckets")
+    signed = steps.store(texts.select("doc_id", F.sha2("text", 256).alias("digest"), buckets))
+    first_copy = [F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")]
     originals = steps.store(signed.groupBy("digest").agg(*first_copy))
-    colliding = steps.store(_colliding(originals.select("doc_id", "signature.*")))
-    needed = steps.store(texts.join(colliding, "doc_id", "left_semi").distinct())
-
-    entries = colliding.select("doc_id", "reach", "sketch", F.inline("buckets"))
-    promising = _sketches_agree(threshold, bands * band_registers)
-    is_similar = _similarity(shingle_words)("high_text", "low_text") >= threshold - _ROUNDING
-    spokes = steps.store(_spokes(entries, promising))
-    classes = components(steps.store(_verified(spokes, needed, is_similar)))
-
-    classed = steps.store(_with_class(colliding, classes))
-    untried = _pairs_across_classes(classed, promising).join(spokes, ["high", "low"], "left_anti")
-    further, seen = steps.store_observing(_verified(untried, needed, is_similar), n=F.count("*"))
-    if seen["n"]:
-        classes = components(classes.unionByName(further))
-    steps.free(colliding, needed, spokes, classed, further)
-
-    by_digest = _with_class(originals, classes).select("digest", "class_id")
+    colliding = steps.store(_colliding(originals))
+    members = steps.store(texts.join(_with_hub(colliding), "doc_id").distinct())
+
+    grouped = steps.store(_grouped_by_hub(members, shingle_words, threshold))
+    meetings = spread_groups(_attendances(grouped, members, tile_bytes, steps), "meeting")
+    spokes = grouped.filter(F.col("class_id") != F.col("doc_id")).select(link("doc_id", "class_id"))
+    met = meetings.applyInArrow(lambda rows: _joins(rows, shingle_words, threshold), spokes.schema)
+    classes = components(steps.store(spokes.union(met))).toDF("doc_id", "class_id")
+    steps.free(colliding, members, grouped)
+
+    by_digest = originals.join(classes, "doc_id", "left")
+    by_digest = by_digest.select("digest", F.coalesce("class_id", "doc_id").alias("class_id"))
     found = salted_join(signed.select("doc_id", "digest"), by_digest, ["digest"], "inner")
     alone = docs.select("doc_id", F.col("doc_id").alias("class_id"))
     candidates = alone.unionByName(found.drop("digest"))
@@ -93,37 +89,21 @@ def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
 
 
 def _signer(shingle_words: int, bands: int, band_registers: int):
-    """A column function from a text to its bucket in each band and its sketch."""
+    """A column function from a text to its bucket in each band."""
     registers = bands * band_registers
 
-    def sign_piece(texts: pa.Array) -> pa.StructArray:
+    def sign_piece(texts: pa.Array) -> pa.ListArray:
         winners = Shingles.of(texts, shingle_words).signatures(registers)
         placed = mix(winners + np.arange(registers, dtype=np.uint64))
-        buckets = placed.reshape(len(texts), bands, band_registers).sum(axis=2)
-        planes = np.stack([placed.astype(np.uint8) >> bit & 1 for bit in range(_SKETCH_BITS)], 1)
-        packed = np.packbits(np.pad(planes, ((0, 0), (0, 0), (0, -registers % 64))), axis=2)
-        sketches = packed.reshape(len(texts), -1).view(np.int64)
-        return records(buckets=row_lists(buckets.view(np.int64)), sketch=row_lists(sketches))
+        return row_lists(placed.reshape(-1, bands, band_registers).sum(axis=2).view(np.int64))
 
-    @F.arrow_udf("buckets array<long>, sketch array<long>")
+    @F.arrow_udf("array<long>")
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(sign_piece, pieces(batches))
 
     return sign
 
 
-def _sketches_agree(threshold: float, registers: int) -> Column:
-    """Whether ``sketch`` and ``other_sketch`` can belong to a pair that reaches the threshold."""
-    words, differing = math.ceil(registers / 64), F.lit(0)
-    for word in range(words):
-        differs = F.lit(0)
-        for at in range(word, _SKETCH_BITS * words, words):
-            differs = differs.bitwiseOR(F.col("sketch")[at].bitwiseXOR(F.col("other_sketch")[at]))
-        differing += F.bit_count(differs)
-    deviation = math.sqrt(registers * threshold * (1 - threshold))
-    return differing <= registers * (1 - threshold) + _SKETCH_DEVIATIONS * deviation
-
-
 def _similarity(shingle_words: int):
     """A column function from two texts to their exact similarity."""
 
@@ -140,58 +120,73 @@ def _similarity(shingle_words: int):
 
 def _colliding(originals: DataFrame) -> DataFrame:
     """The texts that share a bucket, with those buckets and the sum of their sizes as ``reach``."""
-    members = originals.select("doc_id", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).filter(F.col("size") > 1)
-    buckets = F.collect_list(F.struct("bucket", "size"))
-    return (
-        salted_join(members, shared, ["bucket"], "inner")
-        .groupBy("doc_id")
-        .agg(buckets.alias("buckets"), F.sum("size").alias("reach"))
-        .join(originals.select("doc_id", "sketch"), "doc_id")
-    )
+    entries = originals.select("doc_id", F.explode("buckets").alias("bucket"))
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).filter(F.col("size") > 1)
+    sized = salted_join(entries, shared, ["bucket"], "inner").groupBy("doc_id")
+    return sized.agg(F.collect_list("bucket").alias("buckets"), F.sum("size").alias("reach"))
 
 
-def _spokes(entries: DataFrame, promising: Column) -> DataFrame:
-    """Pair each member of a bucket with the one of greatest reach, most likely their original."""
-    centre = F.max(F.struct("reach", "doc_id", "sketch"))
-    other = [centre["doc_id"].alias("other"), centre["sketch"].alias("other_sketch")]
-    paired = salted_join(entries, entries.groupBy("bucket").agg(*other), ["bucket"], "inner")
-    apart = paired.filter((F.col("doc_id") != F.col("other")) & promising)
-    return apart.select(link("doc_id", "other")).distinct()
+def _with_hub(colliding: DataFrame) -> DataFrame:
+    """Add the ``hub``: the text of greatest reach in any of the buckets, likely their original."""
+    entries = colliding.select("doc_id", "reach", F.explode("buckets").alias("bucket"))
+    centres = entries.groupBy("bucket").agg(F.max(F.struct("reach", "doc_id")).alias("centre"))
+    hub = F.max("centre")["doc_id"].alias("hub")
+    centred = salted_join(entries, centres, ["bucket"], "inner")
+    return centred.groupBy("doc_id").agg(F.collect_list("bucket").alias("buckets"), hub)
 
 
-def _pairs_across_classes(classed: DataFrame, promising: Column) -> DataFrame:
-    """The promising pairs that share a bucket but not a class.
+def _grouped_by_hub(members: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Put each member into the class of its hub if they are similar, and else into its own.
 
-    One of the two is outside the class of the bucket's centre, so only such members look for
-    partners, and the work for a bucket is spread over tiles of its members.
+    A hub has two groups: one that is ``settled`` in its class, and one of all the others.
     """
-    entries = classed.select("doc_id", "class_id", "reach", "sketch", F.inline("buckets"))
-    tiles = F.ceil(F.col("size") / _TILE_ROWS)
-    central = F.max(F.struct("reach", "class_id"))["class_id"].alias("central_class")
-    outsiders = (
-        salted_join(entries, entries.groupBy("bucket").agg(central), ["bucket"], "inner")
-        .filter(F.col("class_id") != F.col("central_class"))
-        .withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    )
-    members = entries.select(
-        "bucket",
-        F.pmod(F.xxhash64("doc_id"), tiles).alias("tile"),
-        F.col("doc_id").alias("other"),
-        F.col("class_id").alias("other_class"),
-        F.col("sketch").alias("other_sketch"),
+    hubs = members.select(F.col("doc_id").alias("hub"), F.col("text").alias("hub_text"))
+    is_similar = _similarity(shingle_words)("text", "hub_text") >= threshold
+    return (
+        salted_join(members, hubs, ["hub"], "inner")
+        .withColumns({"similar": is_similar, "bytes": F.octet_length("text")})
+        .groupBy("doc_id", "hub", "buckets")
+        .agg(F.bool_or("similar").alias("settled"), F.sum("bytes").alias("bytes"))
+        .withColumn("class_id", F.when(F.col("settled"), F.col("hub")).otherwise(F.col("doc_id")))
+        .withColumn("group", F.struct("hub", "settled"))
     )
-    paired = outsiders.join(members, ["bucket", "tile"])
-    apart = paired.filter((F.col("class_id") != F.col("other_class")) & promising)
-    return apart.select(link("doc_id", "other")).distinct()
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, is_similar: Column) -> DataFrame:
-    for end in ("high", "low"):
-        pairs = pairs.join(texts.toDF(end, f"{end}_text"), end)
-    return pairs.filter(is_similar).select("high", "low")
+def _attendances(grouped: DataFrame, members: DataFrame, tile_bytes: int, steps: Steps) -> DataFrame:
+    """A member's text, once for each tile of each group of its buckets that is not its class."""
+    load = F.sum(F.greatest(F.col("bytes") / tile_bytes, F.lit(1 / _TILE_ROWS)))
+    sizes = grouped.groupBy("group").agg(F.ceil(load).alias("tiles"))
+    tiled = steps.store(salted_join(grouped, sizes, ["group"], "inner"))
+
+    entries = tiled.withColumn("bucket", F.explode("buckets"))
+    others = [F.col(name).alias(f"other_{name}") for name in ("group", "tiles")]
+    paired = salted_join(entries, entries.select("bucket", *others).distinct(), ["bucket"], "inner")
+    own = F.xxhash64("group", F.pmod(F.xxhash64("doc_id"), F.col("tiles")))
+    other = F.xxhash64("other_group", "other_tile")
+    return (
+        paired.filter((F.col("group") != F.col("other_group")) | ~F.col("settled"))
+        .select("doc_id", "class_id", "group", "tiles", "other_group", "other_tiles")
+        .distinct()
+        .join(members.select("doc_id", "text"), "doc_id")
+        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("other_tiles") - 1)))
+        .withColumn("meeting", F.xxhash64(F.least(own, other), F.greatest(own, other)))
+        .select("meeting", "class_id", "text")
+    )
 
 
-def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    joined = rows.join(classes.toDF("doc_id", "class_id"), "doc_id", "left")
-    return joined.withColumn("class_id", F.coalesce("class_id", "doc_id"))
+def _joins(meeting: pa.Table, shingle_words: int, threshold: float) -> pa.Table:
+    """Link each class that the texts of one meeting join to the smallest that it is joined to."""
+    shingles = Shingles.of(meeting["text"].combine_chunks(), shingle_words)
+    possible = np.triu(shingles.similarity_bounds() >= threshold, 1)
+    ids, before = np.unique(meeting["class_id"].to_numpy(), return_inverse=True)
+    after = before.copy()
+    for one in np.flatnonzero(possible.any(axis=1)):
+        others = np.flatnonzero(possible[one])
+        while len(others := others[after[others] != after[one]]):
+            other, others = others[0], others[1:]
+            if probability_jaccard(shingles[one], shingles[other]) >= threshold:
+                low, high = sorted(after[[one, other]])
+                after[after == high] = low
+    high, low = np.unique([before[before != after], after[before != after]], axis=1)
+    id_type = meeting["class_id"].type
+    return pa.table({"high": pa.array(ids[high], id_type), "low": pa.array(ids[low], id_type)})

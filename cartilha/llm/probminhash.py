@@ -14,6 +14,7 @@ from cartilha.llm.arrays import bounds_of, group_of, mix, ranges
 from cartilha.llm.words import RunHasher, Words
 
 _REGISTER_BITS = 20
+_PRODUCT_COLUMNS = 512
 
 
 @dataclass(frozen=True)
@@ -72,6 +73,36 @@ class Shingles:
             drawn += len(draws)
         return winners
 
+    def similarity_bounds(self) -> np.ndarray:
+        """For each two texts, a value that their similarity cannot exceed.
+
+        It is the similarity that they would have if all their shared shingles were one, and so it
+        is exact where no shingle repeats.
+        """
+        shared = self._shared_weights()
+        totals = np.diff(bounds_of(self.weights)[self.bounds])
+        with np.errstate(divide="ignore"):
+            times_shared = np.maximum(totals, 1)[:, None] / shared
+        return 1 / (times_shared + times_shared.T - 1)
+
+    def _shared_weights(self) -> np.ndarray:
+        """The weight that each text gives to the shingles which each other text has too.
+
+        Shingles are taken in the order of their first text, so that a block of them has few texts.
+        """
+        text = group_of(np.diff(self.bounds))
+        _, first, which, holders = np.unique_all(self.hashes)
+        cells = np.flatnonzero(holders[which] > 1)
+        cells = cells[np.argsort(first[which[cells]])]
+        block, column = np.divmod(np.unique_inverse(first[which[cells]])[1], _PRODUCT_COLUMNS)
+        shared, cuts = np.zeros((len(self.bounds) - 1,) * 2), bounds_of(np.bincount(block))
+        for part in map(slice, cuts, cuts[1:]):
+            texts, row = np.unique_inverse(text[cells[part]])
+            weights = np.zeros((len(texts), _PRODUCT_COLUMNS))
+            weights[row, column[part]] = self.weights[cells[part]]
+            shared[np.ix_(texts, texts)] += weights @ np.sign(weights).T
+        return shared
+
 
 def probability_jaccard(
     one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]

@@ -46,6 +46,7 @@ def test_similarity_follows_its_definition(one, other):
     shingles = Shingles.of(pa.array([one, None, other]), 2)
     expected = similarity(shingles_of(one, 2), shingles_of(other, 2))
     assert probability_jaccard(shingles[0], shingles[2]) == pytest.approx(expected)
+    assert shingles.similarity_bounds()[0, 2] >= expected - 1e-12
 
 
 @pytest.mark.parametrize("other", ["a b c d", "a a a a a a a a b c d", "a b x", "a a b b b e f g"])
@@ -72,7 +73,8 @@ def test_components_of_a_chain_a_star_and_a_random_graph(spark):
     assert sorted(found.collect()) == [(node, low) for node, low in expected.items() if node != low]
 
 
-def test_classes_are_those_of_comparing_all_pairs(spark):
+@pytest.mark.parametrize("tile_bytes", [2 << 20, 8000])
+def test_classes_are_those_of_comparing_all_pairs(spark, tile_bytes):
     chance = random.Random(4)
     original, common, drifting = (some_words(chance, length) for length in (200, 80, 150))
     texts = [edited(chance, original, chance.randint(0, 7)) for _ in range(60)]
@@ -86,7 +88,7 @@ def test_classes_are_those_of_comparing_all_pairs(spark):
     links = [
         (i, j) for i, j in combinations(ids, 2) if similarity(shingles[i], shingles[j]) > 0.8 - 1e-9
     ]
-    found = near_duplicate_classes(documents(spark, texts))
+    found = near_duplicate_classes(documents(spark, texts), tile_bytes=tile_bytes)
     assert sorted(found.collect()) == list(smallest_reachable(ids, links).items())
 
 
