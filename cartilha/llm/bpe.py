@@ -34,6 +34,8 @@ BLOCK_BYTES = 16 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
+_UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row of ``doc_id`` and token ``ids`` for each row of ``docs``, without special tokens.
@@ -69,25 +71,22 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace the column ``ids`` by the bytes that they stand for, as ``decoded``.
 
-    The ids are joined to the token table, which is bounded and broadcast, so that each row's tokens
-    stay together and in order without a shuffle. A null or empty list gives no bytes. An id that is
-    null or not in the vocabulary gives the replacement character U+FFFD.
+    Each row's distinct ids are joined to the token table, which is bounded and broadcast, so that
+    the row and its tokens stay together without a shuffle. A null or empty list gives no bytes. An
+    id that is null or not in the vocabulary gives the replacement character U+FFFD.
     """
     columns = {"token_id": list(vocabulary.ranks.values()), "token": list(vocabulary.ranks)}
     tokens = encoded.sparkSession.createDataFrame(pa.table(columns), "token_id int, token binary")
-    row = F.struct("*").withField("ids", F.coalesce(F.array_size("ids"), F.lit(0)))
+    row = F.struct("*").withField("decoded", F.lit(b"")).dropFields("ids")
+    whole = encoded.select(row.alias("row"), F.col("ids").cast("array<int>"))
+    distinct = F.posexplode_outer(F.array_distinct("ids")).alias("position", "token_id")
     opens_row = F.coalesce(F.col("position") == 0, F.lit(True))
-    unknown = F.lit("\N{REPLACEMENT CHARACTER}".encode())
-    joined = (
-        encoded.select(row.alias("row"), "ids")
-        .select("row", F.posexplode_outer("ids").alias("position", "token_id"))
-        .join(F.broadcast(tokens), "token_id", "left")
-        .select(F.when(opens_row, F.col("row")).alias("row"), F.coalesce("token", unknown))
-        .toDF("row", "decoded")
+    carried = [F.when(opens_row, F.col(name)).alias(name) for name in whole.columns]
+    joined = whole.select("*", distinct).join(F.broadcast(tokens), "token_id", "left")
+    rows = joined.select(*carried, "token_id", "token").mapInArrow(
+        _glued, whole.select("row", "row.decoded").schema.toNullable()
     )
-    rows = joined.mapInArrow(_glued, joined.schema)
-    fields = F.col("row").withField("decoded", F.col("decoded")).dropFields("ids")
-    return rows.select(fields.alias("row")).select("row.*")
+    return rows.withColumn("row", F.col("row").withField("decoded", rows.decoded)).select("row.*")
 
 
 def _blocks(batches: Batches, pattern: str, buckets: int, block_bytes: int) -> Batches:
@@ -155,24 +154,26 @@ def _reassembled(batches: Batches) -> Batches:
 
 
 def _glued(batches: Batches) -> Batches:
-    """Join each row's tokens. The row comes with its first token, and says how many it has."""
+    """Put each row's tokens in the order of its ids. The row comes with its first token."""
     unfinished = []
     for batch in batches:
         if len(openings := pc.indices_nonzero(batch["row"].is_valid())):
             last = openings[-1].as_py()
-            yield _whole_rows(pa.concat_batches([*unfinished, batch[:last]]))
+            yield from _whole_rows(pa.concat_batches([*unfinished, batch[:last]]))
             unfinished, batch = [], batch[last:]
         unfinished.append(batch)
     if unfinished:
-        yield _whole_rows(pa.concat_batches(unfinished))
-
-
-def _whole_rows(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    openings = pc.indices_nonzero(tokens["row"].is_valid())
-    rows = tokens["row"].take(openings)
-    expected = rows.field("ids").to_numpy()
-    sizes = np.diff(openings.to_numpy().astype(np.int64), append=len(tokens))
-    if not np.array_equal(sizes, np.maximum(expected, 1)) or sizes.sum() != len(tokens):
-        raise RuntimeError("the join with the token table did not keep the tokens in order")
-    decoded = pc.if_else(expected > 0, pc.binary_join(lists(tokens["decoded"], sizes), b""), b"")
-    return pa.record_batch({"row": rows, "decoded": decoded})
+        yield from _whole_rows(pa.concat_batches(unfinished))
+
+
+def _whole_rows(tokens: pa.RecordBatch) -> Batches:
+    rows = tokens.filter(tokens["row"].is_valid())
+    known = pc.unique(tokens["token_id"])
+    spellings = tokens["token"].take(pc.index_in(known, tokens["token_id"])).fill_null(_UNKNOWN)
+    sizes = rows["ids"].value_lengths().fill_null(0).to_numpy()
+    for part in size_slices(4 * sizes):
+        places = pc.index_in(rows["ids"][part].flatten(), known)
+        if places.null_count:
+            raise RuntimeError("the join with the token table parted a row from its tokens")
+        decoded = pc.binary_join(lists(spellings.take(places), sizes[part]), b"")
+        yield pa.record_batch({"row": rows["row"][part], "decoded": decoded})
