@@ -6,6 +6,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tests.comparing import plan_of
+
+SYLLABLES = {"aa": "ka lo mi tu ne sa ri po".split(), "bb": "sch ung ür eit ver zu ich en".split()}
 ODD_TEXTS = [None, "", " \t\n ", "?!", "one", "ñandú 東京 🙂 x\r\n\x00y", "x" * 50_000]
 
 
@@ -42,3 +45,14 @@ def edited(chance: random.Random, words: list[str], edits: int) -> list[str]:
     for place in chance.sample(range(len(words)), edits):
         changed[place] = f"new{chance.randrange(10**9)}"
     return changed
+
+
+def prose(chance: random.Random, lang: str, count: int) -> str:
+    """Random words in one of the invented languages of ``SYLLABLES``."""
+    words = ("".join(chance.choices(SYLLABLES[lang], k=chance.randint(2, 4))) for _ in range(count))
+    return " ".join(words)
+
+
+def assert_native(result: DataFrame) -> None:
+    """No step of the plan runs Python."""
+    assert not [step for step in ("Python", "Pandas", "Arrow") if step in plan_of(result)]
