@@ -12,7 +12,7 @@ DOCUMENT = ["doc_id", "text_hash"]
 
 def document_key() -> list[Column]:
     """The columns named in ``DOCUMENT``, from a table of documents."""
-    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_hash")]
 
 
 def spare_name(rows: DataFrame) -> str:

@@ -1,41 +1,34 @@
 """Removing lines that are similar to an earlier line, by an exact set-similarity join.
 
-The join is that of Xiao, Wang, Lin and Yu (2008), in built-in column functions. A line's tokens are
-put in one global order, the rarest first. Two similar lines must then share one of their first few
-tokens (prefix filter), be about equally long (length filter), and have enough tokens left after the
-shared one (positional filter). A bitmap of each line rules out most other pairs inside the join,
-and the rest are verified on the tokens themselves. No filter can lose a similar pair.
-
-Copies of a line enter the join once. Where many lines may share a prefix token, they are first
-tried against the earliest of them, and lines that this removes are not compared with each other.
-"""
+Lines meet under the tokens of their prefixes. The filters of :mod:`cartilha.llm.line_signatures`
+run inside that join, and the pairs that pass are verified on the tokens themselves. All of it is
+built-in column functions.
 
-from dataclasses import dataclass
-from fractions import Fraction
+Lines with the same tokens enter the join once. Where many lines may share a prefix token, they are
+first tried against the earliest of them, and lines that this removes never meet each other.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.llm.columns import (
-    DOCUMENT,
-    document_key,
-    join_findings,
-    let,
-    number_array,
-    with_fields,
+from cartilha.llm.columns import DOCUMENT, document_key, join_findings, let, with_fields
+from cartilha.llm.line_signatures import (
+    SIGNATURE,
+    Threshold,
+    is_common,
+    rarity_levels,
+    token_set,
+    with_signatures,
 )
-from cartilha.operators.lookups import salted_join
+from cartilha.operators.cleaning import stack
+from cartilha.operators.lookups import Lookup, salted_join
 from cartilha.sources.scratch import Steps
 
 THRESHOLD = 0.8
 
-# Tokens are counted in this many slots of their hash, so the table of rarities has a fixed size.
-_SLOTS = 1 << 18
-# A token's key is the level of its slot's count, two levels per doubling, and then its hash.
-_HASH_BITS = 40
-# Tokens below this level occur fewer than 256 times, so their lines are compared at once.
-_COMMON_LEVEL = 16
-_ENTRY = ("line", "size", "bitmap", "position")
+_PLACE = [*DOCUMENT, "number"]
+# Tokens are joined in this many passes, which divides the shuffle files that exist at one time.
+_PASSES = 2
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -51,8 +44,8 @@ def remove_similar_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataF
     without an id take no part and stay whole. Lines of any length are compared whole, and an empty
     table stays empty.
     """
-    joined, numbers = join_findings(docs, _later_lines(docs, threshold))
-    return with_fields(joined, _without_lines(F.col(numbers))).drop(numbers)
+    joined, kept = join_findings(docs, _kept_lines(docs, Threshold.of(threshold)))
+    return with_fields(joined, _keeping(F.col(kept))).drop(kept)
 
 
 def drop_similar_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -60,208 +53,155 @@ def drop_similar_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
     A document that had words and is left with none is dropped.
     """
-    joined, numbers = join_findings(docs, _later_lines(docs, threshold))
-    kept_text = F.explode(F.array(_without_lines(F.col(numbers))["kept_text"]))
-    shortened = joined.withColumn("text", kept_text)
-    return shortened.filter(F.isnull(numbers) | F.col("text").rlike(r"\S")).drop(numbers)
+    joined, kept = join_findings(docs, _kept_lines(docs, Threshold.of(threshold)))
+    took_part = F.isnotnull("doc_id") & F.isnotnull("text") & _has_tokens(F.col("text"))
+    kept_text = _keeping(F.col(kept))["kept_text"]
+    return joined.filter(F.isnotnull(kept) | ~took_part).withColumn("text", kept_text).drop(kept)
 
 
-def _later_lines(docs: DataFrame, threshold: float) -> DataFrame:
-    """For each document that has any, the numbers of its lines that are similar to earlier ones."""
-    steps, bounds = Steps(docs.sparkSession), _Bounds(*Fraction(str(threshold)).as_integer_ratio())
+def _kept_lines(docs: DataFrame, threshold: Threshold) -> DataFrame:
+    """For each document that has any, the numbers of its lines that are unlike all earlier ones."""
+    steps = Steps(docs.sparkSession)
     texts = docs.filter(F.isnotnull("doc_id")).select(*document_key(), "text")
-    occurrences = steps.store(_signed_lines(texts, _rarity_levels(texts), bounds))
-    lines = steps.store(_numbered_originals(occurrences))
-
-    tried = steps.store(_pairs_with_earliest(lines, bounds))
-    settled = steps.store(_later_of_similar(tried, lines, texts, bounds, steps))
-    remaining = steps.store(_open_pairs(lines, settled, bounds))
-    similar = settled.union(_later_of_similar(remaining, lines, texts, bounds, steps))
-
-    kept = lines.join(similar, "line", "left_anti").select("place.*")
-    removed = occurrences.select("place.*").join(kept, [*DOCUMENT, "number"], "left_anti")
-    numbers = F.sort_array(F.collect_set("number")).alias("numbers")
-    by_document = steps.store(removed.groupBy(*DOCUMENT).agg(numbers))
-    steps.free(occurrences, lines, tried, settled, remaining)
+    lines = steps.store(_first_occurrences(texts, threshold))
+
+    tried = steps.store(_pairs_with_earliest(lines, threshold))
+    settled = _later_of_similar(tried, texts, threshold, steps)
+    marked = Lookup.measured(settled.withColumn("settled", F.lit(True))).join_to(lines, _PLACE)
+    marked = marked.fillna({"settled": False})
+    passes = [steps.store(_open_pairs(marked, threshold, number)) for number in range(_PASSES)]
+    further = _later_of_similar(stack(passes), texts, threshold, steps)
+
+    kept = lines.select(_PLACE).join(settled.union(further), _PLACE, "left_anti")
+    by_document = steps.store(kept.groupBy(DOCUMENT).agg(F.collect_list("number").alias("kept")))
+    steps.free(lines, tried, settled, further, *passes)
     return by_document
 
 
-@dataclass(frozen=True)
-class _Bounds:
-    """What a threshold of ``part / whole`` implies, in exact integer arithmetic."""
-
-    part: int
-    whole: int
-
-    def overlap_with_smaller(self, size: Column) -> Column:
-        """The fewest tokens that a line shares with a similar one, which may be smaller."""
-        return _divide_up(size * self.part, self.whole)
-
-    def overlap(self, size: Column, other_size: Column) -> Column:
-        """The fewest tokens that two similar lines of these sizes share."""
-        return _divide_up((size + other_size) * self.part, self.part + self.whole)
-
-    def may_be_similar(self) -> Column:
-        """The length, positional and bitmap filters on two entries of one token."""
-        size, other = F.col("size"), F.col("other_size")
-        lengths_fit = F.least(size, other) * self.whole >= F.greatest(size, other) * self.part
-        tokens_left = F.least(size - F.col("position"), other - F.col("other_position"))
-        enough_left = tokens_left * (self.part + self.whole) >= (size + other) * self.part
-        # Every bit that differs stands for at least one token that only one of the lines has.
-        unshared = F.bit_count(F.col("bitmap").bitwiseXOR(F.col("other_bitmap")))
-        bits_fit = unshared * (self.part + self.whole) <= (size + other) * (self.whole - self.part)
-        return lengths_fit & enough_left & bits_fit
-
-
-def _divide_up(dividend: Column, divisor: int) -> Column:
-    return F.call_function("div", dividend + divisor - 1, F.lit(divisor))
-
-
-def _tokens(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0)
-
-
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _slot(token_hash: Column) -> Column:
-    return token_hash.bitwiseAND(_SLOTS - 1).cast("int")
-
-
-def _rarity_levels(texts: DataFrame) -> Column:
-    """A constant array with the level of each slot, from the counts of all tokens of all texts."""
-    tokens = texts.select(F.explode(_tokens(F.col("text"))).alias("token"))
-    counted = tokens.groupBy(_slot(F.xxhash64("token"))).agg(F.floor(2 * F.log2(F.count("*"))))
-    levels = dict(zip(*counted.toArrow().to_pydict().values()))
-    return number_array([levels.get(slot, 0) for slot in range(_SLOTS)], "long")
-
+def _has_tokens(text: Column) -> Column:
+    return text.rlike(r"\S")
 
-def _signed_lines(texts: DataFrame, levels: Column, bounds: _Bounds) -> DataFrame:
-    """Each line with tokens: its place, a digest, and the size, bitmap and prefix of its tokens."""
 
-    def key(token_hash: Column) -> Column:
-        level = F.shiftleft(levels[_slot(token_hash)], _HASH_BITS)
-        return level.bitwiseOR(F.shiftrightunsigned(token_hash, 64 - _HASH_BITS))
-
-    def flip(bitmap: Column, token_hash: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), _slot(token_hash))
-        return bitmap.bitwiseXOR(bit)
-
-    def signature(hashes: Column) -> Column:
-        size = F.size(hashes).cast("long")
-        length = (size - bounds.overlap_with_smaller(size) + 1).cast("int")
-        return F.struct(
-            size.alias("size"),
-            F.aggregate(hashes, F.lit(0).cast("long"), flip).alias("bitmap"),
-            F.slice(F.sort_array(F.transform(hashes, key)), 1, length).alias("prefix"),
-        )
-
-    hashes = F.array_distinct(F.transform(_tokens(F.col("text")), lambda token: F.xxhash64(token)))
+def _first_occurrences(texts: DataFrame, threshold: Threshold) -> DataFrame:
+    """The place and the signature of the earliest line with each set of tokens."""
     lines = texts.select(*DOCUMENT, F.posexplode(_lines(F.col("text"))).alias("number", "text"))
-    return lines.filter(F.col("text").rlike(r"\S")).select(
-        F.struct(*DOCUMENT, "number").alias("place"),
-        F.unhex(F.sha2("text", 256)).substr(1, 16).alias("digest"),
-        let(hashes, signature).alias("signature"),
-    )
+    worded = lines.filter(_has_tokens(F.col("text")))
+    signed = with_signatures(worded, rarity_levels(texts), threshold)
+    firsts = signed.groupBy("digest", *SIGNATURE, "prefix").agg(F.min(F.struct(_PLACE)).alias("at"))
+    return firsts.select("at.*", *SIGNATURE, "prefix")
 
 
-def _numbered_originals(occurrences: DataFrame) -> DataFrame:
-    """The first occurrence of each distinct line, numbered as ``line`` in the order of places."""
-    firsts = occurrences.groupBy("digest").agg(F.min(F.struct("place", "signature")).alias("first"))
-    ordered = firsts.select("first.place", "first.signature.*").orderBy("place")
-    return ordered.withColumn("line", F.monotonically_increasing_id())
+def _entries(lines: DataFrame, length: Column) -> DataFrame:
+    """One row per line and ``key`` among the first of its prefix."""
+    return lines.select("*", F.posexplode(F.slice("prefix", 1, length)).alias("position", "key"))
 
 
-def _entries(lines: DataFrame, prefix: Column | str = "prefix") -> DataFrame:
-    """One row per line and token of its prefix."""
-    entries = lines.select("*", F.posexplode(prefix).alias("position", "token"))
-    return entries.drop("prefix", "place")
-
-
-def _is_common() -> Column:
-    return F.col("token") >= _COMMON_LEVEL << _HASH_BITS
+def _pairs(paired: DataFrame) -> DataFrame:
+    one = F.struct(_PLACE)
+    other = F.struct([F.col(f"other_{name}").alias(name) for name in _PLACE])
+    ends = [F.greatest(one, other).alias("later"), F.least(one, other).alias("earlier")]
+    return paired.select(ends).distinct()
 
 
-def _pairs_with_earliest(lines: DataFrame, bounds: _Bounds) -> DataFrame:
-    """Pair each line with the earliest line of each common token of its prefix."""
-    entries = _entries(lines, _short_prefix(bounds)).filter(_is_common())
-    earliest = [F.min_by(name, "line").alias(f"other_{name}") for name in _ENTRY]
-    paired = salted_join(entries, entries.groupBy("token").agg(*earliest), ["token"], "inner")
-    return _pairs(paired.filter((F.col("other_line") < F.col("line")) & bounds.may_be_similar()))
+def _is_later() -> Column:
+    """Whether a line comes after the other, without building a struct for every pair."""
+    is_later = F.lit(False)
+    for name in reversed(_PLACE):
+        own, other = F.col(name), F.col(f"other_{name}")
+        is_later = (own > other) | ((own == other) & is_later)
+    return is_later
 
 
-def _pairs(paired: DataFrame) -> DataFrame:
-    both = ("line", "other_line")
-    return paired.select(F.greatest(*both), F.least(*both)).toDF("later", "earlier").distinct()
+def _pairs_with_earliest(lines: DataFrame, threshold: Threshold) -> DataFrame:
+    """Pair each line with the earliest that has the same common token and the same one after it.
 
-
-def _short_prefix(bounds: _Bounds) -> Column:
-    """The part of its prefix in which a line must share a token with a similar, larger line."""
-    size = F.col("size")
-    return F.slice("prefix", 1, (size - bounds.overlap(size, size) + 1).cast("int"))
+    One token alone would mostly lead to an unrelated line.
+    """
+    entries = _entries(lines, threshold.short_prefix_length(F.col("size")))
+    tokens = F.xxhash64("key", F.get("prefix", F.col("position") + 1)).alias("tokens")
+    entries = entries.filter(is_common(F.col("key"))).select(tokens, *_PLACE, *SIGNATURE)
+    other = F.struct(*[F.col(name).alias(f"other_{name}") for name in (*_PLACE, *SIGNATURE)])
+    holders = entries.groupBy("tokens").agg(F.min(other).alias("first"), F.count("*").alias("n"))
+    earliest = holders.filter(F.col("n") > 1).select("tokens", "first.*")
+    paired = salted_join(entries, earliest, ["tokens"], "inner")
+    return _pairs(paired.filter(_is_later() & threshold.may_be_reached()))
 
 
-def _open_pairs(lines: DataFrame, settled: DataFrame, bounds: _Bounds) -> DataFrame:
-    """All pairs that pass the filters and whose later line is not removed yet.
+def _open_pairs(lines: DataFrame, threshold: Threshold, pass_number: int) -> DataFrame:
+    """The pairs that pass the filters under this pass's tokens, unless the later line is settled.
 
     The larger line of a pair looks for the smaller. Under a common token, settled lines look in a
-    lane of their own, which holds only the open lines.
+    lane of their own, which holds only the open lines. Lines that also agree in the token before
+    have already met under that one.
     """
-    marked = lines.join(settled.withColumn("settled", F.lit(True)), "line", "left")
-    marked, is_settled = marked.fillna({"settled": False}), F.col("settled")
-    larger = _entries(marked).withColumn("lane", is_settled & _is_common())
-    lanes = F.when(~is_settled & _is_common(), F.lit([False, True])).otherwise(F.lit([False]))
-    smaller = _entries(marked, _short_prefix(bounds)).withColumn("lane", F.explode(lanes))
-    smaller = smaller.withColumnsRenamed({name: f"other_{name}" for name in (*_ENTRY, "settled")})
+    size, other_size, is_settled = F.col("size"), F.col("other_size"), F.col("settled")
+    token, before = F.hash("key"), F.hash(F.get("prefix", F.col("position") - 1))
+
+    def entries(length: Column, is_aside: Column) -> DataFrame:
+        own = _entries(lines, length).filter(F.pmod(token, F.lit(_PASSES)) == pass_number)
+        return own.withColumn("aside", is_aside).select(
+            (2 * token.cast("long") + F.col("aside").cast("long")).alias("lane"),
+            F.when(F.col("position") > 0, before).alias("before"),
+            *("position", "settled", *_PLACE, *SIGNATURE),
+        )
+
+    common = is_common(F.col("key"))
+    lanes = F.when(~is_settled & common, F.lit([False, True])).otherwise(F.lit([False]))
+    larger = entries(threshold.prefix_length(size), is_settled & common)
+    smaller = entries(threshold.short_prefix_length(size), F.explode(lanes))
+    smaller = smaller.toDF("lane", *[f"other_{name}" for name in smaller.columns[1:]])
 
-    size, other_size = F.col("size"), F.col("other_size")
-    is_later = F.col("line") > F.col("other_line")
-    is_larger = (size > other_size) | ((size == other_size) & is_later)
-    is_open = ~F.when(is_later, is_settled).otherwise(F.col("other_settled"))
-    paired = larger.join(smaller, ["token", "lane"])
-    return _pairs(paired.filter(is_larger & bounds.may_be_similar() & is_open))
+    is_larger = (size > other_size) | ((size == other_size) & _is_later())
+    is_open = ~F.when(_is_later(), is_settled).otherwise(F.col("other_settled"))
+    is_new = F.coalesce(F.col("before") != F.col("other_before"), F.lit(True))
+    fits = is_larger & threshold.has_enough_left() & threshold.may_be_reached()
+    return _pairs(larger.join(smaller, "lane").filter(fits & is_open & is_new))
 
 
 def _later_of_similar(
-    pairs: DataFrame, lines: DataFrame, texts: DataFrame, bounds: _Bounds, steps: Steps
+    pairs: DataFrame, texts: DataFrame, threshold: Threshold, steps: Steps
 ) -> DataFrame:
-    """Verify pairs on their tokens, and return the ``line`` of each later one that is similar."""
-    ends = pairs.select(F.explode(F.array("later", "earlier")).alias("line")).distinct()
-    wanted = (
-        lines.join(ends, "line", "left_semi")
-        .select("line", "place.*")
-        .groupBy(*DOCUMENT)
-        .agg(F.collect_list(F.struct("line", "number")).alias("wanted"))
-    )
-
-    def token_sets(all_lines: Column) -> Column:
-        def token_set(line: Column) -> Column:
-            return line.withField("tokens", F.array_distinct(_tokens(all_lines[line["number"]])))
-
-        return F.transform("wanted", token_set)
-
-    fetched = texts.join(wanted, DOCUMENT).select(F.inline(let(_lines(F.col("text")), token_sets)))
-    tokens = steps.store(fetched.select("line", "tokens").dropDuplicates(["line"]))
+    """Verify pairs on their tokens, and store the place of each later line that is similar."""
+    ends = pairs.select(F.inline(F.array("later", "earlier")))
+    wanted = ends.groupBy(DOCUMENT).agg(F.collect_set("number").alias("numbers"))
+
+    def token_sets(lines: Column) -> Column:
+        return F.transform("numbers", lambda number: F.struct(number, token_set(lines[number])))
+
+    line = F.inline(let(_lines(F.col("text")), token_sets)).alias("number", "tokens")
+    found = texts.join(wanted, DOCUMENT).dropDuplicates(DOCUMENT).select(*DOCUMENT, line)
+    fetched = steps.store(found.select(F.struct(_PLACE).alias("place"), "tokens"))
     for end in ("later", "earlier"):
-        pairs = pairs.join(tokens.toDF(end, f"{end}_tokens"), end)
+        pairs = pairs.join(fetched.toDF(end, f"{end}_tokens"), end)
     shared = F.size(F.array_intersect("later_tokens", "earlier_tokens"))
-    needed = bounds.overlap(F.size("later_tokens").cast("long"), F.size("earlier_tokens"))
-    return pairs.filter(shared >= needed).select(F.col("later").alias("line")).distinct()
+    needed = threshold.overlap(F.size("later_tokens").cast("long"), F.size("earlier_tokens"))
+    later = steps.store(pairs.filter(shared >= needed).select("later.*").distinct())
+    steps.free(fetched)
+    return later
 
 
-def _without_lines(numbers: Column) -> Column:
-    """The added columns of a document that loses the lines with these sorted numbers."""
-    removed = F.coalesce(numbers, F.array().cast("array<int>"))
+def _keeping(kept: Column) -> Column:
+    """The added columns of a document that keeps these lines and those without tokens."""
+    no_numbers = F.array().cast("array<int>")
 
     def fields(lines: Column) -> Column:
         n_lines = F.coalesce(F.array_size(lines), F.lit(0))
-        between = F.zip_with(
-            F.array_prepend(removed, -1),
-            F.array_append(removed, n_lines),
-            lambda before, after: F.slice(lines, before + 2, after - before - 1),
-        )
-        kept_text = F.array_join(F.flatten(between), "\n").alias("kept_text")
-        return F.struct(n_lines.alias("n_lines"), removed.alias("removed_lines"), kept_text)
+        worded = F.array_compact(F.transform(lines, lambda line, at: F.when(_has_tokens(line), at)))
+        lost = F.when(F.isnotnull("doc_id"), F.array_except(worded, F.coalesce(kept, no_numbers)))
+
+        def without(removed: Column) -> Column:
+            between = F.zip_with(
+                F.array_prepend(removed, -1),
+                F.array_append(removed, n_lines),
+                lambda before, after: F.slice(lines, before + 2, after - before - 1),
+            )
+            kept_text = F.array_join(F.flatten(between), "\n").alias("kept_text")
+            return F.struct(n_lines.alias("n_lines"), removed.alias("removed_lines"), kept_text)
+
+        return let(F.coalesce(lost, no_numbers), without)
 
     return let(_lines(F.col("text")), fields)
