@@ -5,51 +5,40 @@ penalty times their own squares. Units may be countless, but given the contexts'
 has a closed form, and substituting it leaves one linear equation per context.
 
 The rows are read once, into *cells*: the count ``n`` and the ``total`` of each unit and context.
+The cells are summed into the equations once, and solving those touches no cell again.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.errors import ConvergenceError
-from cartilha.functions.literals import array_literal
-from cartilha.operators.bounded import collect_bounded
+from cartilha.operators.cleaning import stack
 from cartilha.operators.lookups import Lookup
-from cartilha.sources.scratch import materialize
+from cartilha.sources.scratch import Steps
 
-MAX_DIRECT_CONTEXTS = 512
-MAX_GRADIENT_STEPS = 1_000
 RESIDUAL_TOLERANCE = 1e-11
+# Without rounding, one step per equation would always be enough.
+STEPS_PER_EQUATION = 20
 
 
 def adjusted_means(
-    rows: DataFrame,
-    outcome: str,
-    unit: str,
-    context: Sequence[str],
-    penalty: float,
-    max_direct_contexts: int = MAX_DIRECT_CONTEXTS,
+    rows: DataFrame, outcome: str, unit: str, context: Sequence[str], penalty: float
 ) -> DataFrame:
     """Per unit: ``row_count``, ``raw_mean``, and ``adjusted_mean``, the overall mean plus effect.
 
     A context is a combination of the ``context`` columns, none of which may be null. The equations
-    of a few contexts are solved at once; those of many stay on the cluster and are iterated.
+    stay on the cluster, however many there are.
     """
+    steps, size, total = Steps(rows.sparkSession), F.sum("n"), F.sum("total")
     groups = rows.groupBy(F.col(unit).alias("unit"), F.struct(*context).alias("context"))
-    cells = materialize(groups.agg(F.count("*").alias("n"), F.sum(outcome).alias("total")))
-    size, total = F.sum("n"), F.sum("total")
-    sums = cells.groupBy("context").agg(size.alias("n"), total.alias("total"))
-
-    contexts = sums.take(max_direct_contexts + 1)
-    if 0 < len(contexts) <= max_direct_contexts:
-        mean = sum(row.total for row in contexts) / sum(row.n for row in contexts)
-        placed = _solve_directly(cells, contexts, mean, penalty)
-    else:
-        mean = cells.agg(F.zeroifnull(total / size)).first()[0]
-        placed = _solve_by_gradients(cells, mean, penalty)
+    cells, overall = steps.store_observing(
+        groups.agg(F.count("*").alias("n"), F.sum(outcome).alias("total")), mean=total / size
+    )
+    mean = overall["mean"] or 0.0
+    effects = _solve(_equations(cells, mean, penalty), steps)
+    placed = Lookup.measured(effects).join_to(cells, ["context"])
 
     explained = F.sum(F.col("n") * (mean + F.col("effect")))
     return placed.groupBy(F.col("unit").alias(unit)).agg(
@@ -59,85 +48,76 @@ def adjusted_means(
     )
 
 
-def _solve_directly(
-    cells: DataFrame, contexts: Sequence[Row], mean: float, penalty: float
-) -> DataFrame:
-    """The cells with their context's ``effect``, from equations that are summed in one pass."""
-    numbers = {"context": [row.context.asDict() for row in contexts], "at": range(len(contexts))}
-    numbering = F.broadcast(cells.sparkSession.createDataFrame(pa.table(numbers)))
-    numbered = cells.join(numbering, "context")
-
-    # One equation per row, with its right-hand side in the last column.
-    diagonal = np.diag([row.n + float(penalty) for row in contexts])
-    equations = np.column_stack([diagonal, [row.total - mean * row.n for row in contexts]])
-    taken = _taken_by_units(numbered, len(contexts), mean, penalty)
-    for entry, amount in collect_bounded(taken, equations.size, "entries of the equations"):
-        equations.flat[entry] -= amount
+def _equations(cells: DataFrame, mean: float, penalty: float) -> DataFrame:
+    """Per context: the ``terms`` of its equation, its ``diagonal``, and its side as ``residual``.
 
-    effects = np.linalg.solve(equations[:, :-1], equations[:, -1])
-    return numbered.withColumn("effect", array_literal(effects, "double")[F.col("at")])
+    Two contexts have a term in each other's equation if some unit was measured in both.
+    """
+    n, residual = F.col("n"), F.col("total") - mean * F.col("n")
+    units = cells.groupBy("unit").agg(
+        F.collect_list(F.struct(F.col("context").alias("other"), n.alias("m"))).alias("measured"),
+        (F.sum(n) + penalty).alias("unit_size"),
+        F.sum(residual).alias("unit_residual"),
+    )
+    share, is_own = n / F.col("unit_size"), F.col("context") == F.col("other")
+    left = F.when(is_own, residual - share * F.col("unit_residual"))
+    weight = F.when(is_own, F.sum(n) + penalty).otherwise(0) - F.sum(share * F.col("m"))
+    return (
+        cells.join(units, "unit")
+        .select("*", F.inline("measured"))
+        .groupBy("context", "other")
+        .agg(weight.alias("weight"), F.sum(left).alias("residual"))
+        .groupBy("context")
+        .agg(
+            F.collect_list(F.struct("other", "weight")).alias("terms"),
+            F.sum(F.when(is_own, F.col("weight"))).alias("diagonal"),
+            F.sum("residual").alias("residual"),
+        )
+    )
 
 
-def _taken_by_units(cells: DataFrame, contexts: int, mean: float, penalty: float) -> DataFrame:
-    """What substituting the units' effects takes off each entry of the equations.
+def _solve(equations: DataFrame, steps: Steps) -> DataFrame:
+    """Each context's ``effect``, by conjugate gradients with columns as vectors.
 
-    Every task folds its units into one small matrix product, and only those are added up.
+    In the form of Chronopoulos and Gear (1989), a step is one shuffle and one write, during which
+    both of its dot products are observed.
     """
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros((contexts, contexts + 1))
-        for batch in batches:
-            unit, own = batch["cells"].value_parent_indices(), batch["cells"].flatten()
-            counts = np.zeros((batch.num_rows, contexts))
-            counts[unit.to_numpy(), own.field("at").to_numpy()] = own.field("n").to_numpy()
-            shares = counts.T / (counts.sum(axis=1) + penalty)
-            product += shares @ np.column_stack([counts, batch["residual"].to_numpy()])
-        entries = np.flatnonzero(product)
-        yield pa.record_batch({"entry": entries, "amount": product.flat[entries]})
-
-    units = cells.groupBy("unit").agg(
-        F.collect_list(F.struct("at", "n")).alias("cells"),
-        (F.sum("total") - mean * F.sum("n")).alias("residual"),
-    )
-    return units.mapInArrow(multiply, "entry long, amount double").groupBy("entry").sum("amount")
-
-
-def _solve_by_gradients(cells: DataFrame, mean: float, penalty: float) -> DataFrame:
-    """The cells with their context's ``effect``, by conjugate gradients with columns as vectors."""
-    residual, direction = F.col("residual"), F.col("direction")
-    scaled_residual = residual / (F.col("size") + penalty)
-    image = F.col("unexplained") + penalty * direction
-
-    def summed(vectors: DataFrame, product: Column) -> float:
-        return vectors.agg(F.zeroifnull(F.sum(product))).first()[0]
-
-    def spread(vectors: DataFrame, vector: str) -> DataFrame:
-        return Lookup.measured(vectors.select("context", vector)).join_to(cells, ["context"])
-
-    start = _unexplained_by_units(cells, F.col("total") - mean * F.col("n"), penalty)
-    state = materialize(start.withColumnRenamed("unexplained", "residual"))
-    state = state.withColumns({"effect": F.lit(0.0), "direction": scaled_residual})
-    error = first_error = summed(state, residual * scaled_residual)
-
-    for _ in range(MAX_GRADIENT_STEPS):
-        if error <= first_error * RESIDUAL_TOLERANCE**2:
-            return spread(state, "effect")
-        directed = spread(state, "direction")
-        response = _unexplained_by_units(directed, F.col("n") * direction, penalty)
-        probed = materialize(state.join(response.drop("size"), "context"))
-        step = error / summed(probed, direction * image)
-        moved = probed.withColumns(
-            {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
+    residual, scaled = F.col("residual"), F.col("residual") / F.col("diagonal")
+    state = equations.withColumns(dict.fromkeys(["effect", "direction", "image"], F.lit(0.0)))
+    stored, errors, length = [], [], 1.0
+    while True:
+        state, seen = steps.store_observing(
+            _with_response(state),
+            error=F.sum(residual * scaled),
+            curvature=F.sum(F.col("response") * scaled),
+            equations=F.count("*"),
         )
-        last_error, error = error, summed(moved, residual * scaled_residual)
-        turned = scaled_residual + error / last_error * direction
-        state = moved.withColumn("direction", turned).drop("unexplained")
-    raise ConvergenceError(f"the effects did not settle in {MAX_GRADIENT_STEPS} steps")
-
-
-def _unexplained_by_units(cells: DataFrame, amount: Column, penalty: float) -> DataFrame:
-    """Per context, its ``size`` and what is left of an amount after the units took their share."""
-    taken = cells.groupBy("unit").agg((F.sum(amount) / (F.sum("n") + penalty)).alias("taken"))
-    left = F.sum(amount - F.col("n") * F.col("taken"))
-    groups = cells.join(taken, "unit").groupBy("context")
-    return groups.agg(F.sum("n").alias("size"), left.alias("unexplained"))
+        steps.free(*stored)
+        stored, error = [state], seen["error"] or 0.0
+        turn = error / errors[-1] if errors else 0.0
+        errors.append(error)
+        if error <= errors[0] * RESIDUAL_TOLERANCE**2:
+            return state.select("context", "effect")
+        if len(errors) > STEPS_PER_EQUATION * seen["equations"]:
+            raise ConvergenceError(f"the effects did not settle in {len(errors)} steps")
+
+        length = error / (seen["curvature"] - turn * error / length)
+        direction = scaled + turn * F.col("direction")
+        image = F.col("response") + turn * F.col("image")
+        moved = {
+            "effect": F.col("effect") + length * direction,
+            "residual": residual - length * image,
+            "direction": direction,
+            "image": image,
+        }
+        state = state.withColumns(moved).drop("response")
+
+
+def _with_response(state: DataFrame) -> DataFrame:
+    """Add the product of the equations with the scaled residuals. Symmetry saves a join."""
+    sent = state.select("residual", "diagonal", F.inline("terms")).select(
+        F.col("other").alias("context"),
+        (F.col("weight") * F.col("residual") / F.col("diagonal")).alias("response"),
+    )
+    own = [F.first(name, ignorenulls=True).alias(name) for name in state.drop("context").columns]
+    return stack([state, sent]).groupBy("context").agg(*own, F.sum("response").alias("response"))

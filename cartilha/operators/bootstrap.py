@@ -1,6 +1,6 @@
 """Standard errors from resampling whole units, such as schools."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,18 +30,25 @@ def resampled_percent(
     The error is that of ``part`` as a percentage of ``whole``, both bigints, when the group's
     units, given as one row each, are drawn with replacement. It is null for a single unit.
 
-    A large group is first dealt at random into blocks of about ``block_size`` units, and each block
-    draws as many units as it has. Random blocks do not differ systematically, so the variance
-    changes by about one part in ``block_size``, while no task holds a whole group and no draw is
-    shuffled. Each block has its own seed, so neither row order nor a retry changes the draws.
+    A group is dealt into blocks of about ``block_size`` units. Each resample first splits the
+    group's draws over its blocks by one multinomial, and then draws within each block. That is the
+    plain bootstrap at every size, while no task holds a whole group and no draw is shuffled. Seeds
+    follow from the group and the block, so neither row order nor a retry changes the draws.
     """
     units = materialize(units)
     sums = (F.count("*").alias("units"), F.sum(part).alias(part), F.sum(whole).alias(whole))
     totals = Lookup.stored(units.groupBy(*groups).agg(*sums))
     group_sizes = Lookup(totals.rows.select(*groups, "units"), totals.size)
     block = F.pmod(F.xxhash64(F.lit(seed), unit), F.ceil(F.col("units") / block_size))
-    blocks = group_sizes.join_to(units, groups).select(
-        *groups, part, whole, F.xxhash64(F.lit(seed), *groups, block).alias("seed")
+    dealt = group_sizes.join_to(units, groups).withColumn("block", block)
+
+    sizes = dealt.groupBy(*groups, "block").agg(F.count("*").alias("size")).groupBy(*groups)
+    layouts = sizes.agg(F.sort_array(F.collect_list(F.struct("block", "size"))).alias("layout"))
+    members = F.sort_array(F.collect_list(F.struct(part, whole))).alias("members")
+    blocks = (
+        Lookup.stored(layouts)
+        .join_to(spread_groups(dealt, *groups, "block").agg(members), groups)
+        .withColumn("seed", F.xxhash64(F.lit(seed), *groups))
     )
     errors = (
         _resampled_sums(blocks, groups, [part, whole], resamples)
@@ -57,18 +64,28 @@ def resampled_percent(
 def _resampled_sums(
     blocks: DataFrame, groups: Sequence[str], counts: Sequence[str], resamples: int
 ) -> DataFrame:
-    """Per block, known by its group and ``seed``, and per ``resample``: the drawn units' sums."""
-
-    def resample(block: pa.Table) -> pa.Table:
-        units = block.sort_by([(name, "ascending") for name in counts])
-        random = np.random.default_rng(block["seed"][0].as_py() % 2**64)
-        drawn = random.integers(len(units), size=(resamples, len(units)))
-        keys = {name: pa.repeat(block[name][0], resamples) for name in groups}
-        sums = {name: units[name].to_numpy()[drawn].sum(axis=1) for name in counts}
-        return pa.table(keys | sums | {"resample": np.arange(resamples)})
-
-    schema = f"{blocks.select(*groups, *counts).schema.toDDL()}, resample long"
-    return spread_groups(blocks, *groups, "seed").applyInArrow(resample, schema)
+    """Per block and ``resample``: its group, and the sums of the units drawn from it."""
+
+    def resample(block: pa.StructScalar) -> pa.RecordBatch:
+        numbers, sizes = (field.to_numpy() for field in block["layout"].values.flatten())
+        own, seed = numbers.searchsorted(block["block"].as_py()), block["seed"].as_py() % 2**64
+        split = np.random.default_rng(seed).multinomial(sizes.sum(), sizes / sizes.sum(), resamples)
+        cuts = np.cumulative_sum(split[:, own], include_initial=True)
+        drawn = np.random.default_rng([seed, own + 1]).integers(sizes[own], size=cuts[-1])
+
+        def sums(name: str) -> np.ndarray:
+            values = block["members"].values.field(name).to_numpy()[drawn]
+            return np.diff(np.cumulative_sum(values, include_initial=True)[cuts])
+
+        keys = {name: pa.repeat(block[name], resamples) for name in groups}
+        numbered = {"resample": np.arange(resamples)}
+        return pa.record_batch(keys | {name: sums(name) for name in counts} | numbered)
+
+    def resample_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (resample(block) for batch in batches for block in batch.to_struct_array())
+
+    columns = ", ".join(f"{name} long" for name in (*counts, "resample"))
+    return blocks.mapInArrow(resample_all, f"{blocks.select(*groups).schema.toDDL()}, {columns}")
 
 
 def _ordered_deviation(values: Column) -> Column:

@@ -2,28 +2,17 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartilha.functions.literals import array_literal
-from cartilha.operators.bounded import collect_bounded
 from cartilha.operators.lookups import Lookup
-from cartilha.sources.scratch import materialize
+from cartilha.sources.scratch import Steps
 
 FACTOR = "factor"
-MAX_CLASSES = 10_000
 
 
 def rake(
-    cells: DataFrame,
-    group: str,
-    margins: Sequence[str],
-    target: str,
-    observed: str,
-    sweeps: int,
-    max_classes: int = MAX_CLASSES,
+    cells: DataFrame, group: str, margins: Sequence[str], target: str, observed: str, sweeps: int
 ) -> DataFrame:
     """Add the ``factor`` that brings ``observed`` towards ``target`` on each margin of each group.
 
@@ -31,74 +20,52 @@ def rake(
     factors so that the weighted observed count equals the target. ``observed`` must be positive,
     and neither the group nor a margin null.
 
-    The first margin may have any number of values. If the groups and the other margins combine
-    into few *classes*, a whole sweep is one aggregation. Otherwise every adjustment is an
-    aggregation and a join of its own, with the same result.
+    The margins after the first combine into *classes*. A factor is its class's weight times a scale
+    for its value of the first margin, and the scales follow from the weights. So the cells are
+    shuffled once, and a sweep only writes a new table of weights in place of the last.
     """
-    cells = materialize(cells)
-    classes = cells.groupBy(group, *margins[1:]).agg(F.sum(target)).take(max_classes + 1)
-    if not classes or not sweeps:
-        return cells.withColumn(FACTOR, F.lit(1.0))
-    if len(classes) <= max_classes:
-        return _rake_by_classes(cells, classes, group, margins, target, observed, sweeps)
-    return _rake_by_joins(cells, group, margins, target, observed, sweeps)
-
-
-def _rake_by_classes(
-    cells: DataFrame,
-    classes: Sequence[Row],
-    group: str,
-    margins: Sequence[str],
-    target: str,
-    observed: str,
-    sweeps: int,
-) -> DataFrame:
-    """A factor is its class's weight times a scale for its value of the first margin.
-
-    The scales follow from the weights, so only the weights are carried from sweep to sweep.
-    """
-    *codes, wanted = zip(*classes)
-    keys = [group, *margins[1:]]
-    numbering = pa.table([*codes, range(len(classes))], [*keys, "_class"])
-    numbered = cells.join(F.broadcast(cells.sparkSession.createDataFrame(numbering)), keys)
+    steps, (first, *others) = Steps(cells.sparkSession), margins
+    flat = steps.store(cells)
+    if not sweeps or flat.isEmpty():
+        return flat.withColumn(FACTOR, F.lit(1.0))
+    number = F.row_number().over(Window.partitionBy(group).orderBy(group, *others)) - 1
+    classes = steps.store(flat.select(group, *others).distinct().withColumn("_class", number))
     # A value of the first margin has at most one cell per class.
-    nested = materialize(
-        numbered.groupBy(group, margins[0]).agg(
-            F.sum(target).alias("_target"), F.collect_list(F.struct("*")).alias("_cells")
-        )
-    )
-    memberships = [
-        np.unique(np.column_stack([codes[0], values]), axis=0, return_inverse=True)[1]
-        for values in codes[1:]
-    ]
-
-    weights = np.ones(len(classes))
+    by_value = Lookup.measured(classes).join_to(flat, [group, *others]).groupBy(group, first)
+    own_cells = F.collect_list(F.struct("*")).alias("_cells")
+    nested = steps.store(by_value.agg(F.sum(target).alias("_target"), own_cells))
+
+    ones = F.collect_list(F.lit(1.0))
+    weights = steps.store(classes.groupBy(group).agg(ones.alias("_before"), ones.alias("_weights")))
+    # Sweeps change the weights but not their number. As text, a 1.0 is half as long as a double.
+    size = 2 * Lookup.measured(weights).size
+    steps.free(flat, classes)
+
+    def scaled_cells(under: str) -> DataFrame:
+        """The cells, with the ``_scale`` that meets the first margin under these weights."""
+        counts = F.transform("_cells", lambda cell: cell[observed] * F.get(under, cell["_class"]))
+        seen = F.aggregate(counts, F.lit(0.0), lambda so_far, count: so_far + count)
+        weighted = Lookup(weights, size).join_to(nested, [group])
+        scaled = weighted.withColumn("_scale", F.col("_target") / seen)
+        return scaled.select("_scale", "_weights", F.inline("_cells"))
+
+    weight = F.get("_weights", "_class")
     for _ in range(sweeps):
-        scaled = _with_scales(nested, weights, observed)
-        sums = scaled.groupBy("_class").agg(F.sum(F.col(observed) * F.col("_scale")))
-        _, seen = zip(*sorted(collect_bounded(sums, len(classes), "classes")))
-        for member in memberships:
-            weights *= (np.bincount(member, wanted) / np.bincount(member, seen * weights))[member]
-    factor = F.col("_scale") * array_literal(weights, "double")[F.col("_class")]
-    return scaled.select(*cells.columns, factor.alias(FACTOR))
-
-
-def _with_scales(nested: DataFrame, weights: np.ndarray, observed: str) -> DataFrame:
-    """The cells, with the ``_scale`` that meets the first margin under the classes' weights."""
-    weight = array_literal(weights, "double")
-    seen = F.aggregate(
-        "_cells", F.lit(0.0), lambda so_far, cell: so_far + cell[observed] * weight[cell["_class"]]
-    )
-    return nested.withColumn("_scale", F.col("_target") / seen).select("_scale", F.inline("_cells"))
-
-
-def _rake_by_joins(
-    cells: DataFrame, group: str, margins: Sequence[str], target: str, observed: str, sweeps: int
-) -> DataFrame:
-    scale = F.sum(target) / F.sum(F.col(observed) * F.col(FACTOR))
-    scaled = (F.col(FACTOR) * F.col("_scale")).alias(FACTOR)
-    raked = cells.withColumn(FACTOR, F.lit(1.0))
-    for margin in list(margins) * sweeps:
-        scales = Lookup.stored(raked.groupBy(group, margin).agg(scale.alias("_scale")))
-        raked = materialize(scales.join_to(raked, [group, margin]).select(*cells.columns, scaled))
-    return raked
+        by_class = scaled_cells("_weights").groupBy(group, *others, "_class", weight.alias("_was"))
+        seen = F.sum(F.col(observed) * F.col("_scale")).alias("_seen")
+        sums = by_class.agg(seen, F.sum(target).alias("_target"))
+        last, weights = weights, steps.store(_adjusted_weights(sums, group, others))
+        steps.free(last)
+    return scaled_cells("_before").select(*cells.columns, (F.col("_scale") * weight).alias(FACTOR))
+
+
+def _adjusted_weights(classes: DataFrame, group: str, margins: Sequence[str]) -> DataFrame:
+    """Per group, its classes' weights ``_before`` and after each margin is met in turn."""
+    classes = classes.repartition(group).withColumn("_weight", F.col("_was"))
+    for margin in margins:
+        alike = Window.partitionBy(group, margin)
+        scale = F.sum("_target").over(alike) / F.sum(F.col("_seen") * F.col("_weight")).over(alike)
+        classes = classes.withColumn("_weight", F.col("_weight") * scale)
+    ordered = F.sort_array(F.collect_list(F.struct("_class", "_was", "_weight")))
+    lists = [ordered["_was"].alias("_before"), ordered["_weight"].alias("_weights")]
+    return classes.groupBy(group).agg(*lists)

@@ -50,13 +50,11 @@ def test_adjusted_means_solve_the_penalised_least_squares(spark, source):
     pd.testing.assert_frame_equal(found, expected, rtol=1e-10)
 
 
-def test_too_many_contexts_for_one_process_give_the_same_means(spark):
+def test_units_that_span_all_contexts_get_their_means(spark):
     random = np.random.default_rng(1)
     rows = pd.DataFrame({"unit": random.integers(12, size=90), "at": random.integers(3, size=90)})
     rows["score"] = random.normal(700 + 5 * rows["unit"] + 20 * rows["at"], 30)
-    found = adjusted_means(
-        spark.createDataFrame(rows), "score", "unit", ["at"], 2, max_direct_contexts=2
-    )
+    found = adjusted_means(spark.createDataFrame(rows), "score", "unit", ["at"], 2)
     means = found.orderBy("unit").toPandas()["adjusted_mean"]
     np.testing.assert_allclose(means, ridge_means(rows, "unit", ["at"], 2), rtol=1e-10)
 
@@ -109,13 +107,11 @@ def test_raking_matches_twenty_plain_sweeps(spark, source):
     pd.testing.assert_frame_equal(found, cells, rtol=1e-10)
 
 
-def test_too_many_classes_for_one_process_are_raked_alike(spark):
+def test_two_margins_are_raked_in_each_group_apart(spark):
     counts = [(1, 1, 1, 9, 3), (1, 1, 2, 4, 4), (1, 2, 1, 7, 6), (1, 3, 2, 5, 1), (2, 1, 1, 3, 2)]
     cells = pd.DataFrame(counts, columns=["year", "town", "kind", "listed", "assessed"])
     margins = ["town", "kind"]
-    found = rake(
-        spark.createDataFrame(cells), "year", margins, "listed", "assessed", 2, max_classes=2
-    )
+    found = rake(spark.createDataFrame(cells), "year", margins, "listed", "assessed", 2)
     factors = found.orderBy("year", *margins).toPandas()["factor"]
     np.testing.assert_allclose(factors, raked_factors(cells, "year", margins, 2), rtol=1e-12)
 
@@ -145,11 +141,13 @@ def test_a_group_resampled_in_blocks_has_the_same_error_in_any_row_order(spark):
     schools = pd.DataFrame({"state": 1, "school": range(600), "size": random.integers(5, 60, 600)})
     schools["literate"] = random.binomial(schools["size"], random.uniform(0.2, 0.9, 600))
 
-    def error(rows: pd.DataFrame, seed: int) -> float:
+    def error(rows: pd.DataFrame, seed: int, block: int = 100) -> float:
         units = spark.createDataFrame(rows)
-        found = resampled_percent(units, ["state"], "school", "literate", "size", 300, seed, 100)
+        found = resampled_percent(units, ["state"], "school", "literate", "size", 300, seed, block)
         return found.first().standard_error
 
     first = error(schools, seed=1)
     assert first == pytest.approx(linearised_error(schools), rel=0.15)
+    # Blocks that each drew their own size would hardly vary with one school in them.
+    assert error(schools, seed=1, block=1) == pytest.approx(linearised_error(schools), rel=0.15)
     assert first == error(schools[::-1], seed=1) != error(schools, seed=2)
