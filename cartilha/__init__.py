@@ -3,6 +3,7 @@
 Jobs live in four packages and all take a session and the location of the input tables:
 ``plans`` builds the Bronze, Silver and Gold layers, ``reports`` answers questions over them,
 ``models`` fits statistical models, and ``streaming`` follows the feed of new measurements.
+``schedule`` runs the batch, the landing and the dashboard as one job.
 """
 
 __version__ = "0.1.0"

@@ -9,14 +9,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from cartilha import models, plans, reports, streaming
+from cartilha import models, plans, reports, schedule, streaming
 from cartilha.errors import CartilhaError, MissingDataError
 from cartilha.session import build_session
 from cartilha.sources.stores import open_store
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name)
-    for package in (plans, reports, models, streaming)
+    for package in (plans, reports, models, streaming, schedule)
     for name in package.__all__
 }
 
@@ -49,6 +49,8 @@ def _run_job(command: argparse.Namespace) -> None:
     accepted = list(inspect.signature(job).parameters)[2:]
     if unknown := sorted(set(parameters) - set(accepted)):
         raise CartilhaError(f"{command.job} has no {', '.join(unknown)}; it takes {accepted}")
+    if "target" in accepted and not parameters.get("target"):
+        raise CartilhaError(f"{command.job} stores tables; say where with --target")
 
     result = job(build_session(command.master), command.source, **parameters)
     if command.output:

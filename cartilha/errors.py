@@ -13,6 +13,10 @@ class MissingDataError(CartilhaError):
     """A job needs a table or rows that are not there."""
 
 
+class StaleLayerError(CartilhaError):
+    """A stored layer is behind its input, and the job may neither use nor replace it."""
+
+
 class RowBalanceError(CartilhaError):
     """A step that must keep every row exactly once did not."""
 

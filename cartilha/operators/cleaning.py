@@ -32,6 +32,12 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def empty_like(rows: DataFrame) -> DataFrame:
+    """No rows, with the columns of ``rows`` but no tie to the table or stream they come from."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema]
+    return rows.sparkSession.range(0).select(*columns)
+
+
 def count_copies(rows: DataFrame, copies: str) -> DataFrame:
     """The distinct rows, with how often each one occurs in a further column named ``copies``.
 

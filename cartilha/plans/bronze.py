@@ -18,20 +18,13 @@ from cartilha.domain import (
     STUDENTS,
 )
 from cartilha.operators.cleaning import stack
+from cartilha.plans.lineage import DEFAULT_ORIGIN, Lineage, Stamp, bronze_table, stamp_table
 from cartilha.session import in_parallel
 from cartilha.sources.deliveries import consolidate, read_deliveries
 from cartilha.sources.stores import Location, TableStore, open_store
 
 log = logging.getLogger(__name__)
 
-# The system that deliveries are exported from, unless a load names another.
-DEFAULT_ORIGIN = "BigQuery"
-
-
-def bronze_table(entity: str) -> str:
-    """The name of an entity's Bronze table."""
-    return f"bronze_{entity}"
-
 
 def with_lineage(rows: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:
     """Stamp rows with the system that they came from and the time of the load."""
@@ -53,10 +46,12 @@ def build_bronze(
 
     def rebuild(entity: str) -> None:
         table = bronze_table(entity)
+        stamp = Stamp(Lineage(source, entity, deliveries).delivered, origin)
         delivered = read_deliveries(source, entity, deliveries)
         action = "replacing" if lake.names(table) else "creating"
         log.info("%s %s from deliveries %s", action, table, list(delivered))
         lake.overwrite(table, with_lineage(consolidate(delivered), origin))
+        stamp_table(lake, table, {entity: stamp})
 
     in_parallel(lake.spark, rebuild, entities)
 

@@ -9,7 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.domain import DELIVERY, LEVEL, LEVEL_CODE, MUNICIPALITY, SCHOOL, STATE, STUDENT
+from cartilha.domain import (
+    DELIVERY,
+    LEVEL,
+    LEVEL_CODE,
+    MUNICIPALITY,
+    SCHOOL,
+    STATE,
+    STUDENT,
+    STUDENTS,
+)
 from cartilha.functions.reshaping import at_levels
 from cartilha.plans.layers import Layers
 from cartilha.sources.stores import Location, open_store
@@ -45,7 +54,8 @@ def approx_distinct_coverage(
     deliveries: Sequence[int] | None = None,
 ) -> DataFrame:
     """Summarise the given deliveries, or all, and estimate coverage from all stored summaries."""
-    lake = open_store(spark, target)
-    sketches = coverage_sketches(Layers(spark, source, deliveries).assessed())
-    lake.replace_partitions(COVERAGE_SKETCHES, sketches, [DELIVERY])
+    layers, lake = Layers(spark, source, deliveries), open_store(spark, target)
+    summarised = deliveries or layers.lineage(STUDENTS).deliveries()
+    sketches = coverage_sketches(layers.assessed())
+    lake.replace_partitions(COVERAGE_SKETCHES, sketches, [DELIVERY], covering=summarised)
     return coverage_by_level(lake.read(COVERAGE_SKETCHES))

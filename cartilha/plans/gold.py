@@ -1,13 +1,14 @@
 """Gold: named and labelled student rows, and yearly indicators for three territorial levels.
 
-Gold is always built from stored Silver tables: the source's own if it is a lakehouse, and otherwise
-ones that are first written to the target.
+Gold is always built from stored Silver tables: the source's if they are current, and otherwise the
+target's. One that the target lacks is written first, but no Gold job ever replaces one.
 """
 
 import logging
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,20 +27,25 @@ from cartilha.domain import (
     YEAR,
     Place,
 )
-from cartilha.errors import RowBalanceError
+from cartilha.errors import RowBalanceError, StaleLayerError
 from cartilha.functions.labels import labels
 from cartilha.functions.rules import filled_codes
 from cartilha.operators.indicators import finish, indicators, merge_tallies, tally, with_changes
 from cartilha.operators.places import PlaceNames, name_groups, name_rows, official_names
-from cartilha.plans.layers import GOLD_TALLIES, Layers, with_filled_codes
-from cartilha.plans.silver import silver_table
+from cartilha.plans.layers import Layers, with_filled_codes
+from cartilha.plans.lineage import (
+    GOLD_STUDENTS,
+    GOLD_TALLIES,
+    Stamp,
+    silver_table,
+    stamp_table,
+    stamps_of,
+)
 from cartilha.session import in_parallel
 from cartilha.sources.stores import Location, TableStore, open_store, table_sizes
 
 log = logging.getLogger(__name__)
 
-GOLD_STUDENTS = "gold_aluno"
-GOLD_RESULTS = "gold_aluno_resultado"
 STUDENT_COLUMNS = (STUDENT, SCHOOL, YEAR, *TERRITORY, SCORE, FLAG, PRESENCE)
 
 
@@ -96,30 +102,68 @@ def store_indicators(lake: TableStore, grain: Grain, tallies: DataFrame, names:
     lake.overwrite(grain.table, named, [YEAR])
 
 
-def store_tallies(lake: TableStore, assessed: DataFrame) -> DataFrame:
-    """Write and return the tallies that serve every grain and the dashboard."""
-    lake.overwrite(GOLD_TALLIES, tally(assessed, [YEAR, *TERRITORY]))
-    return lake.read(GOLD_TALLIES)
-
-
-def build_gold(source: Location, lake: TableStore) -> None:
-    """Rebuild all Gold tables. One aggregation of the students serves the three grains."""
-    assessed, names = _silver_inputs(source, lake, PLACES)
-
-    def student_table() -> None:
-        store_students(lake, assessed, names)
-
-    def indicator_tables() -> None:
-        tallies = store_tallies(lake, assessed)
-        in_parallel(lake.spark, lambda grain: store_indicators(lake, grain, tallies, names), GRAINS)
-
-    in_parallel(lake.spark, operator.call, [student_table, indicator_tables])
+class GoldBuilder:
+    """Writes Gold tables from stored Silver, and notes in each the loads that it comes from.
 
+    ``silver`` gives the store of the students' table and of any lookup that is needed.
+    """
 
-def latest_year_by_school(lake: TableStore, table: str = GOLD_STUDENTS) -> DataFrame:
-    """Each school's results in the latest year of a stored table, reading only that partition."""
-    latest = F.lit(lake.last_partition(table, YEAR))
-    students = lake.read(table).filter(F.col(YEAR) == latest).withColumns(filled_codes(SCHOOL))
+    def __init__(self, silver: Mapping[str, TableStore], lake: TableStore):
+        self._lake, self._stamps = lake, {}
+        rows = {entity: store.read(silver_table(entity)) for entity, store in silver.items()}
+        for entity, store in silver.items():
+            self._stamps |= stamps_of(store, silver_table(entity))
+        self._assessed = with_filled_codes(rows[STUDENTS])
+        places = [place for place in PLACES if place.entity in rows]
+        self._names = {place: official_names(rows[place.entity], place) for place in places}
+
+    @classmethod
+    def within(cls, lake: TableStore) -> "GoldBuilder":
+        """Build from the lakehouse's own Silver tables, as they are."""
+        return cls(dict.fromkeys([STUDENTS, *(place.entity for place in PLACES)], lake), lake)
+
+    @classmethod
+    def of(
+        cls, source: Location, lake: TableStore, places: Sequence[Place] = PLACES
+    ) -> "GoldBuilder":
+        """Build from Silver tables that show what the source holds, or raise ``StaleLayerError``."""
+        layers, entities = Layers(lake.spark, source), [STUDENTS, *(at.entity for at in places)]
+        return cls(in_parallel(lake.spark, partial(_current_silver, layers, lake), entities), lake)
+
+    def students(self) -> None:
+        """Write ``gold_aluno``."""
+        store_students(self._lake, self._assessed, self._names)
+        stamp_table(self._lake, GOLD_STUDENTS, self._stamps)
+
+    def tallies(self) -> None:
+        """Write the tallies that serve every grain and the dashboard."""
+        self._lake.overwrite(GOLD_TALLIES, tally(self._assessed, [YEAR, *TERRITORY]))
+        stamp_table(self._lake, GOLD_TALLIES, self._stamps)
+
+    def indicators(self, grain: Grain) -> None:
+        """Write a grain's table, without reading a student if the stored tallies are current."""
+        tallied = stamps_of(self._lake, GOLD_TALLIES).get(STUDENTS)
+        if tallied and tallied == self._stamps.get(STUDENTS):
+            tallies = self._lake.read(GOLD_TALLIES)
+        else:
+            tallies = tally(self._assessed, [YEAR, *grain.codes])
+        store_indicators(self._lake, grain, tallies, self._names)
+        stamp_table(self._lake, grain.table, self._stamps)
+
+    def everything(self) -> None:
+        """Write all Gold tables. One aggregation of the students serves the three grains."""
+
+        def indicator_tables() -> None:
+            self.tallies()
+            in_parallel(self._lake.spark, self.indicators, GRAINS)
+
+        in_parallel(self._lake.spark, operator.call, [self.students, indicator_tables])
+
+
+def latest_year_by_school(lake: TableStore) -> DataFrame:
+    """Each school's results in the latest year of ``gold_aluno``, reading only that partition."""
+    is_latest = F.col(YEAR) == F.lit(lake.last_partition(GOLD_STUDENTS, YEAR))
+    students = lake.read(GOLD_STUDENTS).filter(is_latest).withColumns(filled_codes(SCHOOL))
     return indicators(students, [SCHOOL, YEAR]).drop(NOT_LITERATE_PERCENT)
 
 
@@ -128,7 +172,7 @@ def gold_refresh(
 ) -> DataFrame:
     """Rebuild the Gold layer and return the sizes of its four tables."""
     lake = open_store(spark, target)
-    build_gold(source, lake)
+    GoldBuilder.of(source, lake).everything()
     return table_sizes(lake, GOLD_TABLES)
 
 
@@ -137,7 +181,10 @@ def gold_student(
 ) -> DataFrame:
     """Build ``gold_aluno``: every assessed student with place names and readable labels."""
     lake = open_store(spark, target)
-    store_students(lake, *_silver_inputs(source, lake, PLACES))
+    builder = GoldBuilder.of(source, lake)
+    builder.students()
+    if lake.is_built(GOLD_TALLIES):
+        builder.tallies()
     return lake.read(GOLD_STUDENTS)
 
 
@@ -165,40 +212,25 @@ def gold_indicator_nation(
 def gold_latest_year_read(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
-    """Store the labelled students by year, then summarise the latest year per school.
-
-    The summary shows no place names, so the table is built without the lookups and under a name
-    of its own. :func:`latest_year_by_school` gives the same answer from ``gold_aluno``.
-    """
+    """Build ``gold_aluno``, then summarise its latest year per school."""
     lake = open_store(spark, target)
-    lake.overwrite(GOLD_RESULTS, enrich_students(Layers(spark, source).assessed(), {}), [YEAR])
-    return latest_year_by_school(lake, GOLD_RESULTS)
+    gold_student(spark, source, lake)
+    return latest_year_by_school(lake)
 
 
 def _rebuilt_indicators(source: Location, lake: TableStore, grain: Grain) -> DataFrame:
-    assessed, names = _silver_inputs(source, lake, grain.places)
-    if lake.is_built(GOLD_TALLIES):
-        # The dashboard reads the stored tallies, and must not fall behind the table being rebuilt.
-        tallies = store_tallies(lake, assessed)
-    else:
-        tallies = tally(assessed, [YEAR, *grain.codes])
-    store_indicators(lake, grain, tallies, names)
+    GoldBuilder.of(source, lake, grain.places).indicators(grain)
     return lake.read(grain.table)
 
 
-def _silver_inputs(
-    source: Location, lake: TableStore, places: Sequence[Place]
-) -> tuple[DataFrame, PlaceNames]:
-    """The assessed students and the places' names, each read from a stored Silver table."""
-    layers = Layers(lake.spark, source)
-
-    def stored(entity: str) -> DataFrame:
-        table = silver_table(entity)
-        if layers.store.is_built(table):
-            return layers.store.read(table)
+def _current_silver(layers: Layers, lake: TableStore, entity: str) -> TableStore:
+    """The store with a current Silver table of the entity, which is written if there is none."""
+    table, lineage = silver_table(entity), layers.lineage(entity)
+    if lineage.is_current(table):
+        return layers.store
+    if not lake.is_built(table):
         lake.overwrite(table, layers.silver(entity))
-        return lake.read(table)
-
-    silver = in_parallel(lake.spark, stored, [STUDENTS, *(place.entity for place in places)])
-    names = {place: official_names(silver[place.entity], place) for place in places}
-    return with_filled_codes(silver[STUDENTS]), names
+        stamp_table(lake, table, {entity: lineage.stamp or Stamp(lineage.delivered)})
+    elif not lineage.admits(stamps_of(lake, table).get(entity)):
+        raise StaleLayerError(f"{table} in {lake} is behind {layers.store}; refresh Silver first")
+    return lake

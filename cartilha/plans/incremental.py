@@ -53,7 +53,8 @@ def refresh_state_indicators(lake: TableStore, delivery: int, students: DataFram
     rows revise their own year and the changes of the years after it.
     """
     assessed = clean(consolidate({delivery: students}), STUDENTS).withColumns(filled_codes(STATE))
-    lake.replace_partitions(STATE_TALLIES, tally(assessed, [DELIVERY, YEAR, STATE]), [DELIVERY])
+    tallies = tally(assessed, [DELIVERY, YEAR, STATE])
+    lake.replace_partitions(STATE_TALLIES, tallies, [DELIVERY], covering=[delivery])
 
     yearly = finish(merge_tallies(lake.read(STATE_TALLIES), [YEAR, STATE]))
     literacy = (LITERATE_PERCENT, previous(LITERATE_PERCENT), DIFFERENCES[LITERATE_PERCENT])
@@ -73,8 +74,12 @@ def current_records(delivery: int, students: DataFrame) -> DataFrame:
 
 
 def merge_delivery(lake: TableStore, delivery: int, students: DataFrame) -> None:
-    """Merge a delivery into the current records, rewriting only the years that it touches."""
-    upsert(lake, CURRENT_STUDENTS, current_records(delivery, students), RECORD_KEY, partition=YEAR)
+    """Merge a delivery into the current records, rewriting only the years that it touches.
+
+    A record from a later delivery stays, so deliveries may be merged again in any order.
+    """
+    records = current_records(delivery, students)
+    upsert(lake, CURRENT_STUDENTS, records, RECORD_KEY, partition=YEAR, version=DELIVERY)
 
 
 def gold_incremental_refresh(

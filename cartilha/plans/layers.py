@@ -1,5 +1,6 @@
 """Read access to the layers for reports, models and the Gold build."""
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
@@ -19,20 +20,29 @@ from cartilha.domain import (
 from cartilha.functions.rules import filled_codes, is_assessed
 from cartilha.operators.indicators import merge_tallies, tally
 from cartilha.operators.places import PlaceNames, official_names
-from cartilha.plans.bronze import bronze_table, with_lineage
-from cartilha.plans.silver import clean, is_accepted, silver_table
+from cartilha.plans.bronze import with_lineage
+from cartilha.plans.lineage import (
+    GOLD_STUDENTS,
+    GOLD_TALLIES,
+    Lineage,
+    bronze_table,
+    silver_table,
+    stamps_of,
+)
+from cartilha.plans.silver import CleaningReport, clean, is_accepted
 from cartilha.session import in_parallel
-from cartilha.sources.deliveries import consolidate, find_deliveries, read_deliveries
+from cartilha.sources.deliveries import consolidate, read_deliveries
 from cartilha.sources.stores import Location, open_store
 
-# The counts and sums behind all Gold indicators, per year and territory.
-GOLD_TALLIES = "gold_totais"
+log = logging.getLogger(__name__)
 
 
 class Layers:
     """The assessment's tables at one location, whether or not they have been built there.
 
-    A layer is read from its table where one is stored, and otherwise derived from the layer below.
+    A layer is read from its table if that matches everything below it, and is otherwise derived,
+    so a stored table never hides a newer delivery.
+
     The same report thus runs on a folder of raw deliveries and on a refreshed lakehouse, where it
     reads only the columns it needs and skips the one expensive step, the shuffle that drops copies.
     ``deliveries`` narrows every table to the rows of those deliveries.
@@ -44,20 +54,37 @@ class Layers:
         self.store = open_store(spark, location)
         self.deliveries = deliveries
         self._consolidated: dict[str, DataFrame] = {}
+        self._lineages: dict[str, Lineage] = {}
+
+    def lineage(self, entity: str) -> Lineage:
+        """What the location holds of an entity, as of the first time that this is asked."""
+        if entity not in self._lineages:
+            self._lineages[entity] = Lineage(self.store, entity, self.deliveries)
+        return self._lineages[entity]
 
     def of_delivery(self, delivery: int | None = None) -> "Layers":
-        """The same tables narrowed to one delivery, by default the newest that has students."""
-        if delivery is None and self.store.is_built(bronze_table(STUDENTS)):
-            delivery = self.delivered(STUDENTS).agg(F.max(DELIVERY)).first()[0]
-        elif delivery is None:
-            delivery = max(find_deliveries(self.store, STUDENTS))
+        """The same tables narrowed to one delivery, by default the newest of the students."""
+        if delivery is None:
+            delivery = self.lineage(STUDENTS).deliveries()[-1]
         return Layers(self.store.spark, self.store, [delivery])
 
+    def has_silver(self, entity: str) -> bool:
+        """Whether an entity's Silver table is stored and current."""
+        return self.lineage(entity).is_current(silver_table(entity))
+
+    def cleaning_report(self, entity: str) -> CleaningReport | None:
+        """The counts that were observed when the current Silver table was written, if any were."""
+        if self.deliveries or not self.has_silver(entity):
+            return None
+        noted = self.store.notes(silver_table(entity)).get("report")
+        return noted and CleaningReport(**noted)
+
     def delivered(self, entity: str) -> DataFrame:
         """All rows of an entity with their delivery: Bronze without its constant load stamps."""
-        if self.store.is_built(bronze_table(entity)):
+        if self.lineage(entity).is_current(bronze_table(entity)):
             return self._stored(bronze_table(entity)).drop(ORIGIN, LOADED_AT)
         if entity not in self._consolidated:
+            self.lineage(entity).require_sources()
             tables = read_deliveries(self.store, entity, self.deliveries)
             self._consolidated[entity] = consolidate(tables)
         return self._consolidated[entity]
@@ -66,13 +93,13 @@ class Layers:
         self, entity: str, pick: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
         """The cleaned rows of an entity. ``pick`` may choose among them ahead of any shuffle."""
-        if self.store.is_built(silver_table(entity)):
+        if self.has_silver(entity):
             return pick(self._stored(silver_table(entity)))
 
         def cleaned(rows: DataFrame) -> DataFrame:
             return clean(pick(rows.filter(is_accepted(entity))), entity)
 
-        if self.store.is_built(bronze_table(entity)):
+        if self.lineage(entity).is_current(bronze_table(entity)):
             return cleaned(self._stored(bronze_table(entity)))
         # Stamping comes last, which keeps the stamps out of the shuffle.
         return with_lineage(cleaned(self.delivered(entity)))
@@ -87,24 +114,22 @@ class Layers:
 
     def assessed_with_copies(self) -> DataFrame:
         """Like :meth:`assessed`, but never shuffled: for questions that copies cannot affect."""
-        if self.store.is_built(silver_table(STUDENTS)):
+        if self.has_silver(STUDENTS):
             return self.assessed()
         return with_filled_codes(self.delivered(STUDENTS).filter(is_assessed()))
 
     def tallies(self, *keys: str) -> DataFrame:
         """The assessed students' tallies by the year, by codes of the territory, or by both.
 
-        Where Gold is built they come from its stored tallies, and no student row is read.
+        Where Gold is current they come from its stored tallies, and no student row is read.
         """
-        if not self.deliveries and self.store.is_built(GOLD_TALLIES):
-            return merge_tallies(self.store.read(GOLD_TALLIES), keys)
-        return tally(self.assessed(), keys)
+        stored = self._gold_tallies
+        return tally(self.assessed(), keys) if stored is None else merge_tallies(stored, keys)
 
     def territories(self) -> DataFrame:
         """The year and territory of the assessed students, with repeats."""
-        is_tallied = not self.deliveries and self.store.is_built(GOLD_TALLIES)
-        rows = self.store.read(GOLD_TALLIES) if is_tallied else self.assessed_with_copies()
-        return rows.select(YEAR, *TERRITORY)
+        stored = self._gold_tallies
+        return (self.assessed_with_copies() if stored is None else stored).select(YEAR, *TERRITORY)
 
     @cached_property
     def latest_year(self) -> int | None:
@@ -118,15 +143,38 @@ class Layers:
 
     def lookup(self, place: Place) -> DataFrame:
         """A level's lookup, for questions that neither copies nor padding can affect."""
-        if self.store.is_built(silver_table(place.entity)):
+        if self.has_silver(place.entity):
             return self.silver(place.entity)
         return self.delivered(place.entity)
 
+    @cached_property
+    def _gold_tallies(self) -> DataFrame | None:
+        is_tallied = not self.deliveries and self.lineage(STUDENTS).is_current(GOLD_TALLIES)
+        return self.store.read(GOLD_TALLIES) if is_tallied else None
+
     def _stored(self, table: str) -> DataFrame:
         rows = self.store.read(table)
         return rows.filter(F.col(DELIVERY).isin(*self.deliveries)) if self.deliveries else rows
 
 
+class Published(Layers):
+    """The layers as the dashboard sees them: where ``gold_aluno`` is stored, it is what counts.
+
+    The figures then change when Gold does and not before. A warning says if Gold is behind.
+    """
+
+    @cached_property
+    def _gold_tallies(self) -> DataFrame | None:
+        if not self.store.is_built(GOLD_STUDENTS):
+            return None
+        stamp = stamps_of(self.store, GOLD_STUDENTS).get(STUDENTS)
+        if not self.lineage(STUDENTS).admits(stamp):
+            log.warning("%s in %s is behind its input; refresh Gold", GOLD_STUDENTS, self.store)
+        if stamp and stamp == stamps_of(self.store, GOLD_TALLIES).get(STUDENTS):
+            return self.store.read(GOLD_TALLIES)
+        return tally(self.store.read(GOLD_STUDENTS), [YEAR, *TERRITORY])
+
+
 def with_filled_codes(students: DataFrame) -> DataFrame:
     """Student rows with the stand-in code for a missing place, network or location."""
     return students.withColumns(filled_codes(*TERRITORY, LOCATION))

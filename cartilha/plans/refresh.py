@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.domain import ENTITIES
-from cartilha.plans.bronze import DEFAULT_ORIGIN, bronze_table, build_bronze
-from cartilha.plans.gold import GOLD_TABLES, build_gold
-from cartilha.plans.silver import build_silver, silver_table
+from cartilha.plans.bronze import build_bronze
+from cartilha.plans.gold import GOLD_TABLES, GoldBuilder
+from cartilha.plans.lineage import DEFAULT_ORIGIN, bronze_table, silver_table
+from cartilha.plans.silver import store_silver
+from cartilha.session import in_parallel
 from cartilha.sources.stores import Location, open_store, table_sizes
 
 BATCH_TABLES = (*map(bronze_table, ENTITIES), *map(silver_table, ENTITIES), *GOLD_TABLES)
@@ -27,6 +29,6 @@ def batch_full_refresh(
     """
     lake = open_store(spark, target)
     build_bronze(open_store(spark, source), lake, ENTITIES, deliveries, origin)
-    build_silver(lake, lake)
-    build_gold(lake, lake)
+    in_parallel(spark, lambda entity: store_silver(lake, lake, entity), ENTITIES)
+    GoldBuilder.within(lake).everything()
     return table_sizes(lake, BATCH_TABLES)

@@ -1,12 +1,12 @@
 """Silver: Bronze without copies and without unassessed students, with its text trimmed.
 
-Silver is always built from stored Bronze tables: the source's own if it is a lakehouse, and
-otherwise ones that are first loaded into the target.
+Silver is always built from stored Bronze tables: the source's own if they are current, and
+otherwise the target's, which are first loaded if they lack a delivery.
 """
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 from cartilha.domain import ENTITIES, ENTITY, ITEMS, MUNICIPALITIES, STATES, STUDENTS
 from cartilha.functions.rules import has_score, is_present
 from cartilha.operators.cleaning import column_named, count_copies, lowercase_columns, trim_text
-from cartilha.plans.bronze import bronze_table, build_bronze
+from cartilha.plans.bronze import build_bronze
+from cartilha.plans.lineage import (
+    DEFAULT_ORIGIN,
+    Lineage,
+    bronze_table,
+    silver_table,
+    stamp_table,
+    stamps_of,
+)
 from cartilha.session import in_parallel
 from cartilha.sources.stores import Location, TableStore, open_store
 
@@ -35,11 +43,6 @@ class CleaningReport:
     null_counts: dict[str, int]
 
 
-def silver_table(entity: str) -> str:
-    """The name of an entity's Silver table."""
-    return f"silver_{entity}"
-
-
 def stage_conditions(entity: str) -> dict[str, Column]:
     """For each stage from deduplication on, the condition under which a row is still there."""
     passed = F.lit(True)
@@ -68,11 +71,12 @@ def clean(bronze: DataFrame, entity: str) -> DataFrame:
     return trim_text(lowercase_columns(bronze).filter(is_accepted(entity)).distinct())
 
 
-def store_silver(lake: TableStore, entity: str, bronze: DataFrame) -> CleaningReport:
-    """Write the rows of :func:`clean` as the entity's Silver table, and report on them.
+def store_silver(source: TableStore, lake: TableStore, entity: str) -> CleaningReport:
+    """Clean the source's Bronze table into Silver, and report on it. The report stays with it.
 
     The counts are observed while the table is written, so Bronze is read and shuffled just once.
     """
+    bronze, stamps = source.read(bronze_table(entity)), stamps_of(source, bronze_table(entity))
     stages, filled = Observation(), Observation()
     counters = [counter.alias(stage) for stage, counter in stage_counters(entity).items()]
     distinct = count_copies(lowercase_columns(bronze), COPIES).observe(stages, *counters)
@@ -84,6 +88,7 @@ def store_silver(lake: TableStore, entity: str, bronze: DataFrame) -> CleaningRe
     stage_counts = stages.get
     *_, size = stage_counts.values()
     report = CleaningReport(stage_counts, {name: size - rows for name, rows in filled.get.items()})
+    stamp_table(lake, table, stamps, report=asdict(report))
     log.info("%s rows by stage: %s", table, report.stage_counts)
     log.info("%s nulls by column: %s", table, report.null_counts)
     return report
@@ -95,11 +100,14 @@ def build_silver(
     """Rebuild the entities' Silver tables, and return the report on each."""
 
     def rebuild(entity: str) -> CleaningReport:
-        table = bronze_table(entity)
-        if source.is_built(table):
-            return store_silver(lake, entity, source.read(table))
-        build_bronze(source, lake, [entity])
-        return store_silver(lake, entity, lake.read(table))
+        table, lineage = bronze_table(entity), Lineage(source, entity)
+        if lineage.is_current(table):
+            return store_silver(source, lake, entity)
+        loaded = stamps_of(lake, table).get(entity)
+        if not lineage.admits(loaded):
+            lineage.require_sources()
+            build_bronze(source, lake, [entity], origin=loaded.origin if loaded else DEFAULT_ORIGIN)
+        return store_silver(lake, lake, entity)
 
     return in_parallel(lake.spark, rebuild, entities)
 

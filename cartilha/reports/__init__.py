@@ -49,6 +49,7 @@ from cartilha.reports.monitoring import (
     silver_preview,
     silver_stage_counts,
 )
+from cartilha.reports.priorities import priority_schools
 from cartilha.reports.standings import (
     low_performing_municipalities,
     municipality_biggest_movers,
@@ -100,6 +101,7 @@ __all__ = [
     "municipality_biggest_movers",
     "low_performing_municipalities",
     "municipality_goal_tracking",
+    "priority_schools",
     "inequality_variance_split",
     "inequality_gini_by_state",
     "national_change_by_state",

@@ -1,37 +1,71 @@
 """Whether Gold agrees with itself, and with what it said after earlier deliveries."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartilha.domain import DELIVERY, LITERATE_PERCENT, MEAN_SCORE, STATE, STUDENTS, TOTAL, YEAR
+from cartilha.domain import (
+    DELIVERY,
+    ENTITIES,
+    LITERATE_PERCENT,
+    MEAN_SCORE,
+    STATE,
+    STUDENTS,
+    TERRITORY,
+    TOTAL,
+    YEAR,
+)
 from cartilha.errors import MissingDataError
 from cartilha.operators.cleaning import stack
-from cartilha.operators.indicators import TALLIES, finish, tally
-from cartilha.plans.gold import GOLD_TABLES
-from cartilha.plans.layers import Layers
-from cartilha.plans.silver import silver_table
-from cartilha.sources.stores import Location, open_store
+from cartilha.operators.indicators import (
+    MEASURES,
+    TALLIES,
+    finish,
+    indicators,
+    merge_tallies,
+    tally,
+)
+from cartilha.plans.gold import GOLD_TABLES, GRAINS
+from cartilha.plans.layers import Layers, with_filled_codes
+from cartilha.plans.lineage import GOLD_STUDENTS, GOLD_TALLIES, silver_table, stamps_of
+from cartilha.sources.scratch import materialize
+from cartilha.sources.stores import Location, TableStore, open_store
 
-COMPARED_TABLES = (silver_table(STUDENTS), *GOLD_TABLES)
+SILVER_STUDENTS = silver_table(STUDENTS)
+CHECKED_TABLES = (*GOLD_TABLES, GOLD_TALLIES)
+# Sums in another order can move a published figure by one step of its last decimal.
+TOLERANCE = 0.015
 
 
 def gold_consistency_check(spark: SparkSession, source: Location) -> DataFrame:
     """Per year, the students that stored Silver and each Gold table count, and if all agree.
 
+    ``same_figures`` says that every row of every Gold table has the measures that Silver gives, and
+    ``same_refresh`` that all were built from the loads now in Silver. ``consistent`` needs both.
+
     Tables are replaced one by one, so a refresh that stopped, or a table rebuilt on its own, can
     leave them describing different deliveries. Run this on a lakehouse before publishing from it.
     """
     lake = open_store(spark, source)
-    if unbuilt := [table for table in COMPARED_TABLES if not lake.is_built(table)]:
+    if unbuilt := [name for name in (SILVER_STUDENTS, *CHECKED_TABLES) if not lake.is_built(name)]:
         raise MissingDataError(f"{lake} has no finished {', '.join(unbuilt)}")
 
-    def students(table: str) -> DataFrame:
-        rows = lake.read(table)
-        return rows.select(YEAR, (F.col(TOTAL) if TOTAL in rows.columns else F.lit(1)).alias(table))
+    def students(table: str, side: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("table") == table, F.col(side))))
+
+    years = _compared_groups(lake).groupBy(YEAR)
+    checked = years.agg(
+        students(GOLD_STUDENTS, "expected").alias(SILVER_STUDENTS),
+        *[students(table, "stored").alias(table) for table in CHECKED_TABLES],
+        F.bool_and("agrees").alias("same_figures"),
+        F.lit(_is_one_refresh(lake)).alias("same_refresh"),
+    )
+    return checked.withColumn("consistent", F.col("same_figures") & F.col("same_refresh"))
 
-    totals = [F.coalesce(F.sum(table), F.lit(0)).alias(table) for table in COMPARED_TABLES]
-    years = stack(map(students, COMPARED_TABLES)).groupBy(YEAR).agg(*totals)
-    return years.withColumn("consistent", F.least(*COMPARED_TABLES) == F.greatest(*COMPARED_TABLES))
+
+def yearly_contents(rows: DataFrame) -> DataFrame:
+    """Per year, the rows of a table of students or indicators, and the students they stand for."""
+    students = F.sum(TOTAL) if TOTAL in rows.columns else F.count("*")
+    return rows.groupBy(YEAR).agg(F.count("*").alias("row_count"), students.alias(TOTAL))
 
 
 def gold_restatements(spark: SparkSession, source: Location) -> DataFrame:
@@ -46,3 +80,31 @@ def gold_restatements(spark: SparkSession, source: Location) -> DataFrame:
     before = [F.lag(measure).over(so_far).alias(f"{measure}_before") for measure in measures]
     compared = editions.select(YEAR, STATE, DELIVERY, *before, *measures)
     return compared.filter(F.isnotnull(f"{TOTAL}_before"))
+
+
+def _is_one_refresh(lake: TableStore) -> bool:
+    loads = {entity: stamps_of(lake, silver_table(entity)).get(entity) for entity in ENTITIES}
+    used = [stamps_of(lake, table) for table in CHECKED_TABLES]
+    return all(own and own == {entity: loads[entity] for entity in own} for own in used)
+
+
+def _compared_groups(lake: TableStore) -> DataFrame:
+    """Each group of each Gold table: its students there and in Silver, and whether all agrees."""
+    finest = [YEAR, *TERRITORY]
+    tallies = materialize(tally(with_filled_codes(lake.read(SILVER_STUDENTS)), finest))
+    published = {
+        GOLD_STUDENTS: (indicators(lake.read(GOLD_STUDENTS), finest), finest),
+        GOLD_TALLIES: (finish(lake.read(GOLD_TALLIES)), finest),
+        **{grain.table: (lake.read(grain.table), [YEAR, *grain.codes]) for grain in GRAINS},
+    }
+    sides = stack(
+        rows.select(F.lit(table).alias("table"), *keys, F.struct(*MEASURES).alias(side))
+        for table, (stored, keys) in published.items()
+        for side, rows in (("stored", stored), ("expected", finish(merge_tallies(tallies, keys))))
+    )
+    agrees = (F.count("stored") == 1) & (F.count("expected") == 1)
+    for measure in MEASURES:
+        stored, expected = F.max(f"stored.{measure}"), F.max(f"expected.{measure}")
+        agrees &= F.coalesce(F.abs(stored - expected) < TOLERANCE, stored.eqNullSafe(expected))
+    totals = [F.sum(f"{side}.{TOTAL}").alias(side) for side in ("stored", "expected")]
+    return sides.groupBy("table", *finest).agg(agrees.alias("agrees"), *totals)

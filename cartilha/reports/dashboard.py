@@ -1,8 +1,8 @@
 """The figures on the literacy dashboard.
 
 Every rate is taken from tallies of student rows. Averaging the published rates of smaller groups
-would give a village the weight of a capital. On a refreshed lakehouse the tallies are Gold's stored
-ones, so the dashboard agrees with the Gold tables and its cost does not grow with the students.
+would give a village the weight of a capital. On a lakehouse the dashboard shows what ``gold_aluno``
+holds, from the tallies stored with it, so its cost does not grow with the students.
 """
 
 from collections.abc import Callable
@@ -28,7 +28,7 @@ from cartilha.functions.rules import is_known
 from cartilha.operators.indicators import DIFFERENCES, finish, merge_tallies, with_changes
 from cartilha.operators.leaders import leaders
 from cartilha.operators.places import name_groups
-from cartilha.plans.layers import Layers
+from cartilha.plans.layers import Layers, Published
 from cartilha.sources.stores import Location
 
 RANKING_SIZE = 10
@@ -36,7 +36,7 @@ RANKING_SIZE = 10
 
 def dashboard_headline(spark: SparkSession, source: Location) -> DataFrame:
     """Students assessed, mean score, literacy rate and municipalities assessed, over all years."""
-    by_municipality = Layers(spark, source).tallies(MUNICIPALITY)
+    by_municipality = Published(spark, source).tallies(MUNICIPALITY)
     municipalities = F.count_if(is_known(MUNICIPALITY)).alias("total_municipios")
     overall = finish(merge_tallies(by_municipality, [], municipalities))
     students = F.zeroifnull(TOTAL).alias(TOTAL)
@@ -45,37 +45,37 @@ def dashboard_headline(spark: SparkSession, source: Location) -> DataFrame:
 
 def dashboard_literacy_by_state(spark: SparkSession, source: Location) -> DataFrame:
     """The share of literate students in each state, over all years."""
-    return _by_state(Layers(spark, source), LITERATE_PERCENT)
+    return _by_state(Published(spark, source), LITERATE_PERCENT)
 
 
 def dashboard_proficiency_by_state(spark: SparkSession, source: Location) -> DataFrame:
     """The mean reading score in each state, over all years."""
-    return _by_state(Layers(spark, source), MEAN_SCORE)
+    return _by_state(Published(spark, source), MEAN_SCORE)
 
 
 def dashboard_top_municipalities(
     spark: SparkSession, source: Location, size: int = RANKING_SIZE
 ) -> DataFrame:
     """The municipalities with the highest literacy rate; ties go to the smaller code."""
-    return _ranking(Layers(spark, source), size, F.desc_nulls_last)
+    return _ranking(Published(spark, source), size, F.desc_nulls_last)
 
 
 def dashboard_bottom_municipalities(
     spark: SparkSession, source: Location, size: int = RANKING_SIZE
 ) -> DataFrame:
     """The municipalities with the lowest literacy rate; those without a rate come last."""
-    return _ranking(Layers(spark, source), size, F.asc_nulls_last)
+    return _ranking(Published(spark, source), size, F.asc_nulls_last)
 
 
 def dashboard_literacy_by_dependency(spark: SparkSession, source: Location) -> DataFrame:
     """The indicators of federal, state, municipal and private schools, over all years."""
-    labelled = Layers(spark, source).tallies(NETWORK).withColumn(NETWORK_LABEL, network_label())
+    labelled = Published(spark, source).tallies(NETWORK).withColumn(NETWORK_LABEL, network_label())
     return finish(merge_tallies(labelled, [NETWORK_LABEL]))
 
 
 def dashboard_municipality_detail(spark: SparkSession, source: Location) -> DataFrame:
     """The latest year's Gold indicators for every known municipality and school network."""
-    layers = Layers(spark, source)
+    layers = Published(spark, source)
     yearly = with_changes(finish(layers.tallies(YEAR, *TERRITORY)), TERRITORY)
     is_latest = F.col(YEAR) == layers.territories().agg(F.max(YEAR)).scalar()
     latest = yearly.filter(is_latest & is_known(MUNICIPALITY)).select(

@@ -18,11 +18,13 @@ from cartilha.domain import (
     STATE_NAME,
     STUDENT,
     STUDENTS,
+    UNKNOWN_NAME,
     YEAR,
 )
 from cartilha.functions.labels import LITERACY_LABEL, NETWORK_LABEL, PRESENCE_LABEL, labels
 from cartilha.functions.reshaping import as_rows
 from cartilha.operators.cleaning import count_copies, stack
+from cartilha.operators.places import name_rows
 from cartilha.operators.profiling import null_profile
 from cartilha.plans.gold import require_balance
 from cartilha.plans.layers import Layers
@@ -36,10 +38,15 @@ PREVIEW_MARGIN = 10
 
 
 def silver_stage_counts(spark: SparkSession, source: Location) -> DataFrame:
-    """How many rows of each entity are left after each stage of cleaning, from one pass each."""
+    """How many rows of each entity are left after each stage of cleaning.
+
+    A current Silver table has these counts with it. Otherwise they take one pass per entity.
+    """
     layers = Layers(spark, source)
 
     def counts(entity: str) -> DataFrame:
+        if report := layers.cleaning_report(entity):
+            return _listed(spark, entity, report.stage_counts, "stage", "row_count")
         counters = stage_counters(entity)
         distinct = count_copies(layers.delivered(entity), COPIES)
         totals = distinct.agg(*[counter.alias(stage) for stage, counter in counters.items()])
@@ -52,10 +59,15 @@ def silver_stage_counts(spark: SparkSession, source: Location) -> DataFrame:
 def silver_null_profile(spark: SparkSession, source: Location) -> DataFrame:
     """The number of nulls in every column of every Silver table. Blank text is not null."""
     layers = Layers(spark, source)
-    profiles = stack(
-        null_profile(layers.silver(entity)).withColumn(ENTITY, F.lit(entity)) for entity in ENTITIES
-    )
-    return profiles.select(ENTITY, "column_name", "null_count", "row_count")
+
+    def profile(entity: str) -> DataFrame:
+        if report := layers.cleaning_report(entity):
+            *_, size = report.stage_counts.values()
+            nulls = _listed(spark, entity, report.null_counts, "column_name", "null_count")
+            return nulls.withColumn("row_count", F.lit(size).cast("long"))
+        return null_profile(layers.silver(entity)).withColumn(ENTITY, F.lit(entity))
+
+    return stack(map(profile, ENTITIES)).select(ENTITY, "column_name", "null_count", "row_count")
 
 
 def filled_after_cleaning(delivered: DataFrame, entity: str) -> DataFrame:
@@ -81,21 +93,25 @@ def silver_preview(spark: SparkSession, source: Location, size: int = PREVIEW_SI
 def gold_enrichment_balance(spark: SparkSession, source: Location) -> DataFrame:
     """Check that naming places keeps every student once, and count those left without a name.
 
-    What a lookup does to a student depends on the two codes alone, so the joins run on the number
-    of students per pair of codes. Raises ``RowBalanceError`` if students were gained or lost.
+    What a lookup does to a student depends on the two codes alone, so Gold's own enrichment runs on
+    the students per pair of codes. Raises ``RowBalanceError`` if students were gained or lost.
     """
     layers = Layers(spark, source)
-    before = layers.assessed().groupBy(STATE, MUNICIPALITY).agg(F.count("*").alias("students"))
-    after = before
-    for place, names in layers.names(*PLACES).items():
-        after = after.join(names, place.code, "left")
+    places = layers.assessed().groupBy(STATE, MUNICIPALITY)
+    before = materialize(places.agg(F.count("*").alias("students")))
+    # Names get a mark, since a place could really be called what stands in for a missing name.
+    marked = {
+        place: names.withColumn(place.name, F.concat(F.lit("named "), place.name))
+        for place, names in layers.names(*PLACES).items()
+    }
+    after = name_rows(before, marked)
 
     is_after = F.col("is_after")
     counted = {
         "rows_before": is_after.isNull(),
         "rows_after": is_after,
-        "unnamed_municipality": is_after & F.isnull(MUNICIPALITY_NAME),
-        "unnamed_state": is_after & F.isnull(STATE_NAME),
+        "unnamed_municipality": is_after & (F.col(MUNICIPALITY_NAME) == UNKNOWN_NAME),
+        "unnamed_state": is_after & (F.col(STATE_NAME) == UNKNOWN_NAME),
     }
     totals = [
         F.zeroifnull(F.sum(F.when(condition, F.col("students")))).alias(name)
@@ -111,3 +127,9 @@ def label_counts_unfiltered(spark: SparkSession, source: Location) -> DataFrame:
     labelled = Layers(spark, source).listed().withColumns(labels())
     groups = labelled.groupBy(YEAR, PRESENCE_LABEL, LITERACY_LABEL, NETWORK_LABEL)
     return groups.agg(F.count("*").alias("row_count"))
+
+
+def _listed(spark: SparkSession, entity: str, counts: dict, key: str, value: str) -> DataFrame:
+    """An entity's stored counts, one per row."""
+    figures = {name: F.lit(count).cast("long") for name, count in counts.items()}
+    return spark.range(0, 1, 1, 1).select(F.lit(entity).alias(ENTITY), as_rows(figures, key, value))

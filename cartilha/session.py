@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+DEFAULT_SHUFFLE_PARTITIONS = 200
+
 STARTUP_SETTINGS = {
     # Recording a Python call site for every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -43,13 +45,13 @@ def build_session(
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run inside the process that holds the session."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return (spark.conf.get("spark.master", None) or "").partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     configured = spark.conf.get("spark.sql.shuffle.partitions")
-    return int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
+    return int(configured) if configured.isdigit() else DEFAULT_SHUFFLE_PARTITIONS
 
 
 @contextmanager

@@ -12,16 +12,21 @@ from cartilha.session import in_parallel
 from cartilha.sources.stores import TableStore
 
 
-def find_deliveries(source: TableStore, entity: str) -> dict[int, str]:
+def delivery_tables(source: TableStore, entity: str) -> dict[int, str]:
     """The table of each delivery that the source holds for an entity, oldest delivery first."""
     prefix = f"df_{entity}_"
     suffixes = [name.removeprefix(prefix) for name in source.names(f"{prefix}*")]
     numbers = sorted(filter(str.isdecimal, suffixes), key=int)
-    if not numbers:
-        raise MissingDataError(f"no table named {prefix}<delivery> in {source}")
     return {int(number): prefix + number for number in numbers}
 
 
+def find_deliveries(source: TableStore, entity: str) -> dict[int, str]:
+    """Like :func:`delivery_tables`, for callers that cannot do without any."""
+    if not (tables := delivery_tables(source, entity)):
+        raise MissingDataError(f"no table named df_{entity}_<delivery> in {source}")
+    return tables
+
+
 def read_deliveries(
     source: TableStore, entity: str, deliveries: Sequence[int] | None = None
 ) -> dict[int, DataFrame]:

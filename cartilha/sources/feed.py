@@ -29,6 +29,11 @@ from cartilha.sources.stores import TableStore, require_schema
 
 FEED = "eventos_streaming_origem"
 
+# A second feed, as its receiver logs it: events with their receipt and the instalment they came in.
+RECEIPTS = "eventos_recebidos"
+RECEIPT_ID = "id_recebimento"
+INSTALMENT = "nu_remessa"
+
 # The columns of an event, in the order in which the feed stores them.
 EVENT_SCHEMA = (
     StructType()

@@ -11,6 +11,10 @@ class ClusterPath:
         self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether there is a file or a folder at the path."""
+        return self._files.exists(self._path)
+
     def is_file(self) -> bool:
         """Whether the path exists and is not a folder."""
         return self._files.isFile(self._path)
@@ -20,6 +24,22 @@ class ClusterPath:
         matches = self._files.globStatus(self._path.suffix(f"/{pattern}")) or []
         return sorted(match.getPath().getName() for match in matches)
 
+    def file_sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each file in this folder whose name matches a glob pattern."""
+        matches = self._files.globStatus(self._path.suffix(f"/{pattern}")) or []
+        return {match.getPath().getName(): match.getLen() for match in matches if match.isFile()}
+
+    def fingerprint(self) -> str:
+        """The total size and the time of the last change, as text."""
+        size = self._files.getContentSummary(self._path).getLength()
+        return f"{size}@{self._files.getFileStatus(self._path).getModificationTime()}"
+
+    def move_to(self, target: "ClusterPath") -> None:
+        """Give a file or folder a path that is still free."""
+        self._files.mkdirs(target._path.getParent())
+        if not self._files.rename(self._path, target._path) and not target.exists():
+            raise OSError(f"{self._path.toString()} could not be renamed")
+
     def read_text(self) -> str:
         """The content of a small text file; empty if there is no such file."""
         if not self.is_file():

@@ -1,20 +1,22 @@
 """Named tables, kept either as Parquet folders or in a Spark catalog."""
 
+import hashlib
 import json
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cartilha.errors import CartilhaError, SchemaError
-from cartilha.operators.cleaning import stack
+from cartilha.operators.cleaning import empty_like, stack
 from cartilha.session import forced_settings
 from cartilha.sources.filesystem import ClusterPath
 from cartilha.sources.scratch import SHARED_FOLDER_SETTING, scratch_folder
+from cartilha.sources.switching import Switch
 
 CATALOG_PREFIX = "catalog:"
 
@@ -31,7 +33,7 @@ class TableStore(ABC):
 
     @abstractmethod
     def is_built(self, name: str) -> bool:
-        """Whether a job has written the table, and no overwrite of it was cut short."""
+        """Whether a job has finished writing the table at least once."""
 
     @abstractmethod
     def read(self, name: str) -> DataFrame:
@@ -42,16 +44,30 @@ class TableStore(ABC):
         """An append-only table as a stream."""
 
     @abstractmethod
-    def last_partition(self, name: str, column: str) -> int | None:
-        """The greatest value of the table's integer partition column, without reading rows."""
+    def fingerprint(self, name: str) -> str:
+        """A short text that changes when the table's files do. No row is read."""
+
+    @abstractmethod
+    def notes(self, name: str) -> dict:
+        """What was noted about the table since it was last overwritten; empty if nothing was."""
+
+    @abstractmethod
+    def annotate(self, name: str, notes: Mapping) -> None:
+        """Keep a small JSON document with the table."""
 
     @abstractmethod
     def overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Replace the whole table, schema included."""
+        """Replace the whole table, schema included. The old one stays until the new is written."""
 
     @abstractmethod
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        """Replace the partitions that ``rows`` has rows for, and leave the others alone."""
+    def replace_partitions(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], covering: Collection = ()
+    ) -> None:
+        """Replace the partitions that ``rows`` has rows for, and leave the others alone.
+
+        The table has one partition column. Its values in ``covering``, integers or dates, are
+        replaced even if ``rows`` leaves them empty. ``rows`` may be derived from the table itself.
+        """
 
     @abstractmethod
     def start_appending(
@@ -64,14 +80,23 @@ class TableStore(ABC):
         """Where the named streaming job keeps its progress between runs."""
 
     @abstractmethod
-    def _append(self, name: str, rows: DataFrame) -> None:
+    def _partitions(self, name: str) -> list[str]:
+        """The table's partitions, each as ``column=value``."""
+
+    @abstractmethod
+    def _append(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Add rows whose schema has been checked."""
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows to the table, creating it if need be. Other columns or types are refused."""
         if self.names(name):
             require_schema(rows, self.read(name).schema, name)
-        self._append(name, rows)
+        self._append(name, rows, partition_by)
+
+    def last_partition(self, name: str, column: str) -> int | None:
+        """The greatest value of the table's integer partition column, without reading rows."""
+        values = [partition.removeprefix(f"{column}=") for partition in self._partitions(name)]
+        return max((int(value) for value in values if value.lstrip("-").isdecimal()), default=None)
 
 
 class FolderStore(TableStore):
@@ -79,10 +104,12 @@ class FolderStore(TableStore):
 
     A written table carries its schema in a small file that Parquet readers ignore. It keeps the
     order of partition columns, makes an empty table readable, and marks the write as finished.
+    Whatever replaces stored rows is written under ``<root>/_spare`` first.
     """
 
     SUFFIX = ".parquet"
     SCHEMA_FILE = "_schema.json"
+    NOTES_FILE = "_notes.json"
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark)
@@ -95,15 +122,19 @@ class FolderStore(TableStore):
         """Where the table's files lie."""
         return f"{self.root}/{name}{self.SUFFIX}"
 
+    def switch(self, name: str) -> Switch:
+        """The means to change the table's files without ever leaving it half written."""
+        return Switch(self.spark, self.path(name), f"{self.root}/_spare/{name}")
+
     def names(self, pattern: str = "*") -> list[str]:
         entries = ClusterPath(self.spark, self.root).entries(pattern + self.SUFFIX)
         return [entry.removesuffix(self.SUFFIX) for entry in entries]
 
     def is_built(self, name: str) -> bool:
-        return bool(self._schema_file(name).read_text())
+        return bool(self._read_file(name, self.SCHEMA_FILE))
 
     def read(self, name: str) -> DataFrame:
-        declared = self._schema_file(name).read_text()
+        declared = self._read_file(name, self.SCHEMA_FILE)
         if not declared:
             return self.spark.read.parquet(self.path(name))
         schema = StructType.fromJson(json.loads(declared)).toNullable()
@@ -116,21 +147,33 @@ class FolderStore(TableStore):
             path = f"{self.root}/{{{name}}}{self.SUFFIX}"
         return self.spark.readStream.schema(self.read(name).schema).options(**options).parquet(path)
 
-    def last_partition(self, name: str, column: str) -> int | None:
-        folders = ClusterPath(self.spark, self.path(name)).entries(f"{column}=*[0-9]")
-        return max((int(folder.partition("=")[2]) for folder in folders), default=None)
+    def fingerprint(self, name: str) -> str:
+        return ClusterPath(self.spark, self.path(name)).fingerprint()
 
-    def overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        if self.is_built(name):
-            self._schema_file(name).write_text("")
-        writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), mode="overwrite")
-        self._declare(name, rows.schema)
+    def notes(self, name: str) -> dict:
+        return json.loads(self._read_file(name, self.NOTES_FILE) or "{}")
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name), mode="overwrite")
-        self._declare(name, rows.schema)
+    def annotate(self, name: str, notes: Mapping) -> None:
+        self._write_file(self.path(name), self.NOTES_FILE, json.dumps(notes))
+
+    def overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        is_replaced = self.is_built(name) or self.names(name)
+        folder = self.switch(name).spare() if is_replaced else self.path(name)
+        self._write(folder, rows, partition_by)
+        self._write_file(folder, self.SCHEMA_FILE, rows.schema.json())
+        if is_replaced:
+            self.switch(name).whole()
+
+    def replace_partitions(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], covering: Collection = ()
+    ) -> None:
+        if not self.is_built(name):
+            self.overwrite(name, rows, partition_by)
+            return
+        (column,), switch = partition_by, self.switch(name)
+        self._write(spare := switch.spare(), rows, partition_by)
+        written = ClusterPath(self.spark, spare).entries(f"{column}=*")
+        switch.entries(sorted({*written, *(f"{column}={value}" for value in covering)}), written)
 
     def start_appending(
         self, name: str, writer: DataStreamWriter, schema: StructType
@@ -141,41 +184,68 @@ class FolderStore(TableStore):
     def checkpoint_location(self, job: str) -> str:
         return f"{self.root}/_checkpoints/{job}"
 
-    def _append(self, name: str, rows: DataFrame) -> None:
+    def _partitions(self, name: str) -> list[str]:
+        self.switch(name).finish()
+        return ClusterPath(self.spark, self.path(name)).entries("*=*")
+
+    def _append(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         self._declare(name, rows.schema)
-        rows.write.parquet(self.path(name), mode="append")
+        rows.write.partitionBy(*partition_by).parquet(self.path(name), mode="append")
+
+    def _write(self, folder: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+        writer.parquet(folder, mode="overwrite")
+
+    def _read_file(self, name: str, file: str) -> str:
+        self.switch(name).finish()
+        return ClusterPath(self.spark, f"{self.path(name)}/{file}").read_text()
 
-    def _schema_file(self, name: str) -> ClusterPath:
-        return ClusterPath(self.spark, f"{self.path(name)}/{self.SCHEMA_FILE}")
+    def _write_file(self, folder: str, file: str, text: str) -> None:
+        ClusterPath(self.spark, f"{folder}/{file}").write_text(text)
 
     def _declare(self, name: str, schema: StructType) -> None:
         if not self.is_built(name):
-            self._schema_file(name).write_text(schema.json())
+            self._write_file(self.path(name), self.SCHEMA_FILE, schema.json())
 
 
 class CatalogStore(TableStore):
-    """Tables in an existing namespace of the session's catalog.
+    """Tables in an existing namespace of the session's catalog. Only the session is needed.
 
-    ``table_format`` defaults to the session's ``spark.sql.sources.default``. With a transactional
-    format, readers never see a table while it is being replaced.
+    ``table_format`` defaults to the session's ``spark.sql.sources.default``. Unless it has
+    transactions, a table is replaced by writing ``<name>__spare`` and exchanging the two names.
+    Streams keep their progress under ``progress_folder``, by default ``spark.checkpoint.dir``.
     """
 
-    def __init__(self, spark: SparkSession, namespace: str, table_format: str | None = None):
+    TRANSACTIONAL_FORMATS = ("delta", "iceberg")
+    NOTES_PROPERTY = "cartilha.notes"
+    SPARE, ASIDE = "__spare", "__aside"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        namespace: str,
+        table_format: str | None = None,
+        progress_folder: str | None = None,
+    ):
         super().__init__(spark)
         self.namespace = namespace
         self.table_format = table_format or spark.conf.get("spark.sql.sources.default")
+        self.progress_folder = progress_folder
 
     def __str__(self) -> str:
         return CATALOG_PREFIX + self.namespace
 
     def names(self, pattern: str = "*") -> list[str]:
         tables = self.spark.catalog.listTables(self.namespace, pattern)
-        return sorted(table.name for table in tables if not table.isTemporary)
+        names = (table.name for table in tables if not table.isTemporary)
+        return sorted(name for name in names if not name.endswith((self.SPARE, self.ASIDE)))
 
     def is_built(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self._table(name))
+        self._finish_exchange(name)
+        return self._exists(name)
 
     def read(self, name: str) -> DataFrame:
+        self._finish_exchange(name)
         # Streams write through sessions of their own, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(self._table(name))
         return self.spark.table(self._table(name))
@@ -183,22 +253,48 @@ class CatalogStore(TableStore):
     def read_stream(self, name: str, options: Mapping[str, str]) -> DataFrame:
         return self.spark.readStream.options(**options).table(self._table(name))
 
-    def last_partition(self, name: str, column: str) -> int | None:
-        return self.read(name).agg(F.max(column)).first()[0]
+    def fingerprint(self, name: str) -> str:
+        return hashlib.sha256("\n".join(sorted(self.read(name).inputFiles())).encode()).hexdigest()
+
+    def notes(self, name: str) -> dict:
+        if not self.is_built(name):
+            return {}
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._table(name)}").collect())
+        return json.loads(properties.get(self.NOTES_PROPERTY, "{}"))
+
+    def annotate(self, name: str, notes: Mapping) -> None:
+        text = json.dumps(notes).replace("'", r"\u0027")
+        assignment = f"'{self.NOTES_PROPERTY}' = r'{text}'"
+        self.spark.sql(f"ALTER TABLE {self._table(name)} SET TBLPROPERTIES ({assignment})")
 
     def overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         writer = self._writer(rows).partitionBy(*partition_by).option("overwriteSchema", "true")
-        writer.saveAsTable(self._table(name), mode="overwrite")
-
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        if not self.is_built(name) or self.table_format in self.TRANSACTIONAL_FORMATS:
+            writer.saveAsTable(self._table(name), mode="overwrite")
+            return
+        # A creation that fails can leave files that block the next, so the spare starts empty.
+        empty = self._writer(empty_like(rows)).partitionBy(*partition_by)
+        empty.saveAsTable(self._table(name + self.SPARE), mode="overwrite")
+        self._append(name + self.SPARE, rows, partition_by)
+        self._rename(name, name + self.ASIDE)
+        self._finish_exchange(name)
+
+    def replace_partitions(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], covering: Collection = ()
+    ) -> None:
         if not self.is_built(name):
             self.overwrite(name, rows, partition_by)
             return
-        in_table_order = rows.select(*self.read(name).columns)
+        (column,), written = partition_by, Observation()
+        observed = rows.observe(written, F.to_json(F.collect_set(column)).alias("values"))
+        in_table_order = observed.select(*self.read(name).columns)
         # An insert ignores the writer option of this name, and would then empty the whole table.
         by_partition = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
         with forced_settings(rows.sparkSession, by_partition):
             in_table_order.write.insertInto(self._table(name), overwrite=True)
+        for value in set(map(str, covering)) - set(map(str, json.loads(written.get["values"]))):
+            partition = f"PARTITION ({column} = '{value}')"
+            self.spark.sql(f"ALTER TABLE {self._table(name)} DROP IF EXISTS {partition}")
 
     def start_appending(
         self, name: str, writer: DataStreamWriter, schema: StructType
@@ -207,13 +303,30 @@ class CatalogStore(TableStore):
 
     def checkpoint_location(self, job: str) -> str:
         # A temporary folder will not do: the progress has to last as long as the table.
-        folder = self.spark.conf.get(SHARED_FOLDER_SETTING, None)
+        folder = self.progress_folder or self.spark.conf.get(SHARED_FOLDER_SETTING, None)
         if not folder:
             raise CartilhaError(f"set {SHARED_FOLDER_SETTING} to stream into {self}")
         return f"{folder.rstrip('/')}/cartilha-streams/{self.namespace}/{job}"
 
-    def _append(self, name: str, rows: DataFrame) -> None:
-        self._writer(rows).saveAsTable(self._table(name), mode="append")
+    def _partitions(self, name: str) -> list[str]:
+        self._finish_exchange(name)
+        return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self._table(name)}").collect()]
+
+    def _append(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        self._writer(rows).partitionBy(*partition_by).saveAsTable(self._table(name), mode="append")
+
+    def _finish_exchange(self, name: str) -> None:
+        """A table is put aside only once its successor is whole, so the exchange can go on."""
+        if self._exists(name + self.ASIDE):
+            if not self._exists(name):
+                self._rename(name + self.SPARE, name)
+            self._rename(name + self.ASIDE, name + self.SPARE)
+
+    def _exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self._table(name))
+
+    def _rename(self, name: str, new_name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self._table(name)} RENAME TO {self._table(new_name)}")
 
     def _table(self, name: str) -> str:
         return f"{self.namespace}.{name}"

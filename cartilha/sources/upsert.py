@@ -1,17 +1,15 @@
 """Keyed updates for tables whose format has no MERGE of its own.
 
-The new content of the touched partitions is first written to a staging table and only then
-copied over them. A stop before the staging table is complete leaves the table as it was; a stop
-after that is repaired by the next upsert, which repeats the copy. One writer per table is assumed.
+The touched partitions are written once, beside the stored ones, and then take their place. One
+writer per table is assumed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.operators.bounded import collect_bounded
-from cartilha.operators.cleaning import stack
 from cartilha.sources.stores import TableStore
 
 MAX_TOUCHED_PARTITIONS = 100_000
@@ -24,57 +22,43 @@ def upsert(
     keys: Sequence[str],
     partition: str | None = None,
     keep: Column | None = None,
+    version: str | None = None,
 ) -> None:
     """Insert the rows of ``changes`` whose keys are new and replace the stored rows of the others.
 
     ``changes`` has one row per key and no null in a key. ``partition`` names a column that follows
-    from the key; only the partitions with changes are then read and rewritten. In a table without
-    partitions, a changed row that fails ``keep`` removes its key instead. Applying the same
-    changes again has no further effect.
+    from the key; only the partitions with changes are then read and rewritten. A changed row that
+    fails ``keep`` removes its key instead. A stored row stays if its column ``version`` is greater
+    than that of its change. Applying the same changes again has no further effect.
     """
-    if partition and keep is not None:
-        raise ValueError("keys can only be removed from a table without partitions")
-    partition_by = [partition] if partition else []
-    incoming = changes if keep is None else changes.filter(keep)
-    staging = f"{table}_staging"
-
-    if store.is_built(staging) and not store.read(staging).isEmpty():
-        _publish(store, staging, table, partition_by)
+    keep = F.lit(True) if keep is None else keep
     if not store.is_built(table):
-        store.overwrite(table, incoming, partition_by)
-        return
-
-    stored, in_stored_partition = store.read(table), F.lit(True)
-    if partition:
-        stored = stored.filter(_shares_partition(changes, partition))
-        in_stored_partition = _shares_partition(stored, partition)
-    unchanged = stored.join(changes.filter(in_stored_partition), list(keys), "left_anti")
-    merged = unchanged.select(*stored.columns).unionByName(incoming.filter(in_stored_partition))
-    store.overwrite(staging, merged, partition_by)
-    # Rows of partitions that do not exist yet endanger nothing stored, and skip the staging table.
-    _publish(store, staging, table, partition_by, incoming.filter(~in_stored_partition))
+        store.overwrite(table, changes.filter(keep), [partition] if partition else [])
+    elif partition:
+        touched = partition_values(changes, partition)
+        stored = store.read(table).filter(is_among(partition, touched))
+        merged = _merged(stored, changes, keys, version).filter(keep)
+        store.replace_partitions(table, merged, [partition], touched)
+    else:
+        store.overwrite(table, _merged(store.read(table), changes, keys, version).filter(keep))
 
 
-def _shares_partition(rows: DataFrame, partition: str) -> Column:
-    """A condition, fit for pruning, that holds in the partitions in which ``rows`` lie."""
+def partition_values(rows: DataFrame, partition: str) -> list:
+    """The partitions in which ``rows`` lie."""
     values = rows.select(partition).distinct()
-    found = collect_bounded(values, MAX_TOUCHED_PARTITIONS, f"values of {partition}")
-    return F.col(partition).isin([row[0] for row in found]) if found else F.lit(False)
+    return [row[0] for row in collect_bounded(values, MAX_TOUCHED_PARTITIONS, "partitions")]
 
 
-def _publish(
-    store: TableStore, staging: str, table: str, partition_by: Sequence[str], *further: DataFrame
-) -> None:
-    """Copy the staged rows and any ``further`` ones into the table, then clear the staging."""
-    rows = stack([store.read(staging), *further])
-    if partition_by:
-        store.replace_partitions(table, rows, partition_by)
-    else:
-        store.overwrite(table, rows)
-    store.overwrite(staging, empty_like(rows))
+def is_among(partition: str, values: Collection) -> Column:
+    """A condition, fit for pruning, that holds in the given partitions."""
+    return F.col(partition).isin(list(values)) if values else F.lit(False)
 
 
-def empty_like(rows: DataFrame) -> DataFrame:
-    """No rows, with the columns of ``rows`` but no tie to the table that they come from."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema]
-    return rows.sparkSession.range(0).select(*columns)
+def _merged(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], version: str | None
+) -> DataFrame:
+    row, old, new = F.struct(*stored.columns), F.col("_old"), F.col("_new")
+    before = stored.select(*keys, row.alias("_old"))
+    both = before.join(changes.select(*keys, row.alias("_new")), list(keys), "full")
+    stays = new.isNull() | (old[version] > new[version] if version else F.lit(False))
+    return both.select(F.when(stays, old).otherwise(new).alias("row")).select("row.*")

@@ -1,9 +1,9 @@
 """Summary tables that are kept current as measurements arrive.
 
 None of these jobs has a watermark: an event revises its group however late it comes. Groups are
-places and periods, so their state does not grow with the number of events, and each task combines
-its own events before the shuffle, so a busy place costs no more than a quiet one. Tables that grow
-with time are partitioned by month, and a batch rewrites only the months that it touches.
+places and periods, and each task combines its own events before the shuffle, so a busy place costs
+no more than a quiet one. Tables that grow with time are partitioned, and a batch rewrites only the
+periods that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,22 +20,22 @@ from cartilha.domain import (
     PRESENCE,
     SCORE,
     STATE,
-    TERRITORY,
     YEAR,
 )
-from cartilha.functions.measures import percent_where
-from cartilha.functions.rules import filled_codes, is_assessed, is_known, reaches_cutoff
+from cartilha.functions.rules import filled_codes, is_assessed
 from cartilha.functions.times import utc_date
-from cartilha.operators.indicators import indicators
+from cartilha.operators.indicators import finish
 from cartilha.sources.stores import Location
-from cartilha.streaming.repeats import valid_events
-from cartilha.streaming.runner import FeedJob, ReadOptions
+from cartilha.sources.upsert import upsert
+from cartilha.streaming.repeats import EVENT_KEY, EventLedger
+from cartilha.streaming.runner import BATCH, FeedJob, ReadOptions
+from cartilha.streaming.totals import GROUP, add_to_totals
 
 EVENT_INDICATORS = "gold_streaming_indicador_municipio"
+COUNTED_EVENTS = "gold_streaming_indicador_evento"
+EVENT_TALLIES = "gold_streaming_indicador_totais"
 HOURLY_ACTIVITY = "gold_streaming_atividade_hora"
-LITERACY_ALERTS = "gold_streaming_alerta"
 LATEST_MEASUREMENTS = "gold_streaming_ultima_medicao"
-UPLOAD_SESSIONS = "gold_streaming_sessao"
 
 
 def stream_gold_indicators(
@@ -46,9 +46,17 @@ def stream_gold_indicators(
 ) -> DataFrame:
     """Keep the literacy indicators per year, municipality and network current from the feed."""
     job = FeedJob(spark, source, target, EVENT_INDICATORS, options)
-    keys = [YEAR, *TERRITORY]
-    events = valid_events(job.events, *keys, SCORE, FLAG).withColumns(filled_codes(*TERRITORY))
-    return job.upsert(indicators(events, keys), keys, partition=YEAR)
+    ledger = EventLedger(job.lake, COUNTED_EVENTS)
+
+    def store(batch: DataFrame, number: int) -> None:
+        days = ledger.add(batch.withColumn(BATCH, F.lit(number)))
+        first_seen = ledger.read(days).filter(F.col(BATCH) == number)
+        changed = add_to_totals(job.lake, EVENT_TALLIES, first_seen, number)
+        upsert(job.lake, EVENT_INDICATORS, finish(changed), GROUP, partition=YEAR)
+
+    valid = job.events.filter(is_assessed()).select(*EVENT_KEY, *GROUP, SCORE, FLAG)
+    job.for_each_batch(valid, store)
+    return job.lake.read(EVENT_INDICATORS)
 
 
 def stream_hourly_activity(
@@ -71,36 +79,6 @@ def stream_hourly_activity(
     return job.upsert(hours, ["hour_start", STATE], partition="month").drop("month")
 
 
-def stream_low_literacy_alerts(
-    spark: SparkSession,
-    source: Location,
-    target: Location | None = None,
-    options: ReadOptions | None = None,
-    least_events: int = 30,
-    below_percent: float = 40,
-) -> DataFrame:
-    """Keep the alerts for municipalities with low literacy over seven days from any UTC midnight.
-
-    An alert is withdrawn when later arrivals lift its week to the threshold.
-    """
-    job = FeedJob(spark, source, target, LITERACY_ALERTS, options)
-    located = job.events.filter(is_known(MUNICIPALITY))
-    week = F.window(EVENT_TIME, "7 days", "1 day").alias("week")
-    rates = (
-        valid_events(located, EVENT_TIME, MUNICIPALITY, SCORE)
-        .groupBy(week, MUNICIPALITY)
-        .agg(
-            F.count("*").alias(EVENT_TOTAL),
-            percent_where(reaches_cutoff()).alias("literate_percent"),
-        )
-    )
-    weeks = rates.select(F.col("week.start").alias("window_start"), "*").drop("week")
-    # The threshold goes through the same arithmetic as the rates, so an equal share is not below.
-    is_low = F.col("literate_percent") < below_percent / 100 * 100
-    is_alert = is_low & (F.col(EVENT_TOTAL) >= least_events)
-    return job.upsert(weeks, ["window_start", MUNICIPALITY], keep=is_alert)
-
-
 def stream_latest_per_territory(
     spark: SparkSession,
     source: Location,
@@ -114,25 +92,3 @@ def stream_latest_per_territory(
     newest = F.min(F.struct(age, EVENT_ID, EVENT_TIME, YEAR, PRESENCE, SCORE)).alias("newest")
     latest = job.events.withColumns(filled_codes(*territory)).groupBy(*territory).agg(newest)
     return job.upsert(latest.select(*territory, "newest.*").drop("age"), territory)
-
-
-def stream_upload_sessions(
-    spark: SparkSession,
-    source: Location,
-    target: Location | None = None,
-    options: ReadOptions | None = None,
-    gap: str = "30 minutes",
-) -> DataFrame:
-    """Keep each municipality's testing sessions: uploads with no pause longer than ``gap``.
-
-    A late event can join two sessions into one, so the table is replaced rather than upserted.
-    """
-    job = FeedJob(spark, source, target, UPLOAD_SESSIONS, options)
-    events = job.events.withColumns(filled_codes(MUNICIPALITY))
-    sessions = events.groupBy(MUNICIPALITY, F.session_window(EVENT_TIME, gap)).agg(
-        F.min(EVENT_TIME).alias("session_start"),
-        F.max(EVENT_TIME).alias("session_end"),
-        F.count("*").alias(EVENT_TOTAL),
-        F.count_if(is_assessed()).alias("scored"),
-    )
-    return job.replace(sessions.drop("session_window"))

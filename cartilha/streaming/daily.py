@@ -1,46 +1,37 @@
 """Final daily indicators from an endless feed, in bounded memory.
 
-A watermark closes each UTC day once the feed has moved on by the allowed lateness. The day's
-indicators are then published, never to be revised, and its ids and tallies leave the state.
-
-Spark would silently drop events that arrive for a closed day. To keep them, the same stream also
-passes every valid event on to the sink, which knows from a small log how far the feed had got and
-stores the late ones in a table of their own.
+The feed has a clock: the latest believable time of its events. A UTC day closes once the clock has
+moved past it by the allowed lateness. Its indicators are then published, never to be revised, and
+its events are never read again. Each batch is split once, against the clock stored before it.
 """
 
-from datetime import date
+import time
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.domain import EVENT_ID, EVENT_TIME, FLAG, SCORE, STATE
+from cartilha.domain import EVENT_TIME, FLAG, SCORE, STATE, TOTAL
+from cartilha.functions.reshaping import as_rows
 from cartilha.functions.rules import filled_codes, is_assessed
-from cartilha.functions.times import utc_date
+from cartilha.functions.times import SECONDS_PER_DAY, utc_date
 from cartilha.operators.cleaning import stack
 from cartilha.operators.indicators import indicators
 from cartilha.sources.stores import Location, TableStore
-from cartilha.streaming.repeats import fold_repeats
-from cartilha.streaming.runner import FeedJob, ReadOptions
+from cartilha.streaming.repeats import EVENT_KEY, EventLedger
+from cartilha.streaming.runner import BATCH, DAY, FeedJob, ReadOptions
 
 DAILY_INDICATORS = "gold_streaming_indicador_dia"
-LATE_EVENTS = "quarentena_streaming_atrasado"
+TIMELY_EVENTS = "gold_streaming_indicador_dia_evento"
+EVENTS_SET_ASIDE = "quarentena_streaming_atrasado"
 CLOSING_LOG = "gold_streaming_fechamento"
 
-COUNTED_COLUMNS = (EVENT_ID, STATE, SCORE, FLAG)
-DAY = "day"
-EVENT = "event"
-BATCH = "batch_id"
-FIRST_OPEN_DAY = "first_open_day"
-
+REASON = "reason"
+CLOCK = "clock"
 
-def closed_days(events: DataFrame, lateness_hours: int) -> DataFrame:
-    """The indicators per day and state, each row being emitted once, when its day closes."""
-    needed = events.withColumns(filled_codes(STATE)).select(EVENT_TIME, *COUNTED_COLUMNS)
-    watermarked = fold_repeats(needed).withWatermark(EVENT_TIME, f"{lateness_hours} hours")
-    # The day, not the event's own time, is what expires: any event of an open day still counts.
-    by_day = watermarked.select(F.window(EVENT_TIME, "1 day"), *COUNTED_COLUMNS)
-    daily = indicators(by_day.dropDuplicates(["window", EVENT_ID]), ["window", STATE])
-    return daily.select(utc_date("window.start").alias(DAY), "*").drop("window")
+# A few events can move the clock this far. To move it further takes most of a large batch.
+MAX_JUMP_SECONDS = 3 * SECONDS_PER_DAY
+LARGE_BATCH_UPLOADS = 20
 
 
 def stream_close_windows_on_time(
@@ -52,49 +43,81 @@ def stream_close_windows_on_time(
 ) -> DataFrame:
     """Publish each day's state indicators once it has closed, and set later events aside.
 
-    Returns the closed days. Open days wait in the checkpoint for the next run, and events that came
-    too late, repeats among them, are in ``quarentena_streaming_atrasado``.
+    Returns the closed days. Open days wait for the next run. Events that came for a closed day,
+    repeats among them, are in ``quarentena_streaming_atrasado`` as ``late``, and those dated over a
+    day after the present as ``future``.
     """
     job = FeedJob(spark, source, target, DAILY_INDICATORS, options)
-    events = job.events.filter(is_assessed())
-    days = closed_days(events, lateness_hours)
-    both = stack([days.select(F.struct("*").alias(DAY)), events.select(F.struct("*").alias(EVENT))])
-
-    def store(batch: DataFrame, number: int) -> None:
-        _store_batch(job.lake, batch.withColumn(BATCH, F.lit(number)), number, lateness_hours)
-
-    job.for_each_batch(both, "append", store)
-    return job.stored(days).drop(BATCH)
-
-
-def _store_batch(lake: TableStore, batch: DataFrame, number: int, lateness_hours: int) -> None:
-    """Write the batch's partition of the three tables, which a replay simply writes again."""
-    event_time = F.col(EVENT)[EVENT_TIME]
-    is_late = utc_date(event_time) < _first_open_day(lake, number)
-    watermark = F.timestamp_seconds(F.unix_seconds(F.max(event_time)) - lateness_hours * 3600)
-    closed, late, first_open = batch.agg(
-        F.count(DAY), F.count_if(is_late), utc_date(watermark)
-    ).first()
-
-    if closed:
-        days = batch.filter(F.isnotnull(DAY)).select(f"{DAY}.*", BATCH)
-        lake.replace_partitions(DAILY_INDICATORS, days, [BATCH])
-    if late:
-        events = batch.filter(is_late).select(f"{EVENT}.*", BATCH)
-        lake.replace_partitions(LATE_EVENTS, events, [BATCH])
-    if first_open:
-        entry = [F.lit(first_open).alias(FIRST_OPEN_DAY), F.lit(number).alias(BATCH)]
-        lake.replace_partitions(CLOSING_LOG, lake.spark.range(0, 1, 1, 1).select(*entry), [BATCH])
-
-
-def _first_open_day(lake: TableStore, number: int) -> date:
-    """The earliest day whose events still count in the given batch.
-
-    The watermark that one batch reaches closes days at the end of the next, so only the batches
-    before the previous one have closed any by now. Spark's watermark starts at the epoch.
+    job.for_each_batch(
+        job.events.filter(is_assessed()),
+        lambda batch, number: _store_batch(job.lake, batch, number, lateness_hours),
+    )
+    return job.lake.read(DAILY_INDICATORS).drop(BATCH)
+
+
+def closing_account(lake: TableStore) -> DataFrame:
+    """Per day and state: the published indicators, and the events still open or set aside.
+
+    Every valid event of the feed is in exactly one of the three counts.
     """
-    epoch = date(1970, 1, 1)
-    if number < 2 or not lake.is_built(CLOSING_LOG):
-        return epoch
-    in_force = lake.read(CLOSING_LOG).filter(F.col(BATCH) <= number - 2)
-    return max(epoch, in_force.agg(F.max(FIRST_OPEN_DAY)).first()[0] or epoch)
+    timely, keys = lake.read(TIMELY_EVENTS), [DAY, STATE]
+    aside = lake.read(EVENTS_SET_ASIDE).select(*EVENT_KEY, STATE).distinct()
+    never_counted = aside.join(timely, EVENT_KEY, "left_anti").withColumns(
+        filled_codes(STATE) | {DAY: utc_date(EVENT_TIME), "is_aside": F.lit(True)}
+    )
+    counts = stack([timely, never_counted]).groupBy(*keys)
+    arrived = counts.agg(F.count("*").alias("arrived"), F.count("is_aside").alias("set_aside"))
+    published = lake.read(DAILY_INDICATORS).drop(BATCH)
+    still_open = (F.col("arrived") - F.col("set_aside") - F.col(TOTAL)).alias("still_open")
+    joined = arrived.join(published, keys, "left").fillna(0, [TOTAL])
+    return joined.select(*published.columns, still_open, "set_aside")
+
+
+def _store_batch(lake: TableStore, events: DataFrame, number: int, lateness_hours: int) -> None:
+    """Write the batch's partition of each table, which a replay simply writes again."""
+
+    def store(table: str, rows: DataFrame) -> None:
+        lake.replace_partitions(table, rows.withColumn(BATCH, F.lit(number)), [BATCH], [number])
+
+    before = _clock_before(lake, number)
+    first_open = _first_open_day(before, lateness_hours)
+    is_future = F.unix_seconds(EVENT_TIME) > time.time() + SECONDS_PER_DAY
+    reason = F.when(utc_date(EVENT_TIME) < first_open, "late").when(is_future, "future")
+    store(EVENTS_SET_ASIDE, events.withColumn(REASON, reason).filter(reason.isNotNull()))
+
+    timely = events.filter(reason.isNull()).withColumns(filled_codes(STATE))
+    EventLedger(lake, TIMELY_EVENTS).add(timely.select(*EVENT_KEY, STATE, SCORE, FLAG))
+    clock = _clock_after(timely, before)
+    closes = (F.col(DAY) >= first_open) & (F.col(DAY) < _first_open_day(clock, lateness_hours))
+    store(DAILY_INDICATORS, indicators(lake.read(TIMELY_EVENTS).filter(closes), [DAY, STATE]))
+    _note_clocks(lake, {number - 1: before, number: clock})
+
+
+def _clock_before(lake: TableStore, number: int) -> int | None:
+    if not lake.is_built(CLOSING_LOG):
+        return None
+    return lake.read(CLOSING_LOG).filter(F.col(BATCH) < number).agg(F.max(CLOCK)).first()[0]
+
+
+def _note_clocks(lake: TableStore, clocks: dict[int, int | None]) -> None:
+    """Only the last batch can be replayed, so the clocks before and after it are enough."""
+    values = {number: F.lit(clock).cast("long") for number, clock in clocks.items()}
+    lake.overwrite(CLOSING_LOG, lake.spark.range(0, 1, 1, 1).select(as_rows(values, BATCH, CLOCK)))
+
+
+def _clock_after(timely: DataFrame, before: int | None) -> int | None:
+    """The clock in seconds. Events far ahead of the rest wait in their day but do not move it."""
+    times = timely.select(F.unix_seconds(EVENT_TIME).alias(CLOCK)).distinct()
+    uploads, middle = times.agg(F.count("*"), F.percentile_approx(CLOCK, 0.5)).first()
+    if not uploads:
+        return before
+    trusted = middle if before is None else before
+    if uploads >= LARGE_BATCH_UPLOADS:
+        trusted = max(trusted, middle)
+    believable = times.filter(F.col(CLOCK) <= trusted + MAX_JUMP_SECONDS)
+    return believable.agg(F.greatest(F.max(CLOCK), F.lit(trusted))).first()[0]
+
+
+def _first_open_day(clock: int | None, lateness_hours: int) -> date:
+    """Before any event, the clock stands at the epoch."""
+    return date(1970, 1, 1) + timedelta(seconds=clock or 0, hours=-lateness_hours)

@@ -15,13 +15,13 @@ from cartilha.domain import (
     YEAR,
 )
 from cartilha.functions.labels import labels
-from cartilha.functions.rules import filled_codes, flag_from_score
+from cartilha.functions.rules import filled_codes, flag_from_score, is_assessed
 from cartilha.operators.cleaning import trim_text
 from cartilha.operators.places import name_rows
 from cartilha.plans.layers import Layers
 from cartilha.sources.stores import Location
-from cartilha.streaming.repeats import valid_events
-from cartilha.streaming.runner import FeedJob, ReadOptions
+from cartilha.streaming.repeats import EventLedger
+from cartilha.streaming.runner import DAY, FeedJob, ReadOptions
 
 CLASSIFIED_EVENTS = "silver_streaming_classificado"
 SILVER_EVENTS = "silver_streaming"
@@ -57,8 +57,10 @@ def stream_silver_events(
 ) -> DataFrame:
     """Store each event of a present, scored student once, trimmed, however late it arrives."""
     job = FeedJob(spark, source, target, SILVER_EVENTS, options)
-    events = valid_events(job.events, *job.events.drop(EVENT_ID).columns)
-    return job.append(trim_text(events, untouched=[EVENT_ID]))
+    ledger = EventLedger(job.lake, SILVER_EVENTS)
+    cleaned = trim_text(job.events.filter(is_assessed()), untouched=[EVENT_ID])
+    job.for_each_batch(cleaned, lambda batch, _: ledger.add(batch))
+    return job.lake.read(SILVER_EVENTS).drop(DAY)
 
 
 def stream_gold_events(

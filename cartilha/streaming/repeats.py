@@ -1,35 +1,42 @@
-"""Counting each event once, although senders deliver some of them again."""
+"""Counting each event once, although senders deliver some of them again.
 
-from collections.abc import Iterator
+A repeat has the time of its original. So events are stored by day, and a batch is checked against
+the stored ids of its own days only. No stream has to remember ids, however late a repeat comes.
+"""
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+from datetime import date
 
-from cartilha.domain import EVENT_ID
-from cartilha.functions.rules import is_assessed
+from pyspark.sql import DataFrame
 
+from cartilha.domain import EVENT_ID, EVENT_TIME
+from cartilha.functions.times import utc_date
+from cartilha.sources.stores import TableStore
+from cartilha.sources.upsert import is_among, partition_values
+from cartilha.streaming.runner import DAY
 
-def fold_repeats(events: DataFrame) -> DataFrame:
-    """Drop the repeats that lie close together in the feed, without a shuffle and without state.
+EVENT_KEY = [EVENT_ID, EVENT_TIME]
 
-    A streaming deduplication, unlike a batch one, combines nothing before its shuffle. A sender
-    stuck on one event would otherwise send all of its copies to a single task.
-    """
 
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch[EVENT_ID]
-            yield batch.take(pc.index_in(pc.unique(ids), ids))
+class EventLedger:
+    """A table that holds each event once, partitioned by the UTC ``day`` of its time."""
 
-    return events.mapInArrow(first_of_each, events.schema)
+    def __init__(self, lake: TableStore, table: str):
+        self._lake, self._table = lake, table
 
+    def add(self, events: DataFrame) -> list[date]:
+        """Append the events that are not stored yet, and return the days of all that were given.
 
-def valid_events(events: DataFrame, *columns: str) -> DataFrame:
-    """The id and the given columns of each event of a present, scored student, exactly once.
+        Repeats among ``events`` are equal rows; each task folds its own before the shuffle. Adding
+        the same events again, even after an append that stopped halfway, stores each of them once.
+        """
+        dated = events.withColumn(DAY, utc_date(EVENT_TIME))
+        days, unseen = partition_values(dated, DAY), dated.distinct()
+        if self._lake.is_built(self._table):
+            unseen = unseen.join(self.read(days), EVENT_KEY, "left_anti")
+        self._lake.append(self._table, unseen.select(*dated.columns), [DAY])
+        return days
 
-    A repeat may come at any time, so there is no watermark and the state keeps every id. Columns
-    are chosen here because Spark cannot prune them through either step.
-    """
-    valid = events.filter(is_assessed()).select(EVENT_ID, *columns)
-    return fold_repeats(valid).dropDuplicates([EVENT_ID])
+    def read(self, days: Collection[date]) -> DataFrame:
+        """The stored events of the given days."""
+        return self._lake.read(self._table).filter(is_among(DAY, days))

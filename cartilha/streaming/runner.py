@@ -1,42 +1,35 @@
 """Running a named streaming job over the feed until everything available is stored."""
 
+import os
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cartilha.operators.cleaning import empty_like
 from cartilha.session import default_settings, is_single_machine
 from cartilha.sources.feed import FEED
 from cartilha.sources.stores import Location, open_store
-from cartilha.sources.upsert import empty_like, upsert
+from cartilha.sources.upsert import upsert
 
 ReadOptions = Mapping[str, str]
 
 # A backlog is worked off in batches of this size, so that a stop loses little progress.
 DEFAULT_READ_OPTIONS = {"maxBytesPerTrigger": str(64 * 1024**3)}
 
-# Applied to each stream unless the session says otherwise.
-STREAM_SETTINGS = {
-    # The ids that a deduplicating stream remembers outgrow any heap, so state is kept on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Sessions are merged before the shuffle, so a busy municipality does not flood one task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
-# State keeps its first number of partitions for ever, so a cluster that starts small gets these.
-LEAST_CLUSTER_PARTITIONS = 200
+# Columns of tables that take in one batch after another: a UTC day, and a batch's number.
+DAY = "day"
+BATCH = "batch_id"
 
 
 def stream_settings(spark: SparkSession) -> AbstractContextManager:
-    """The block in which to start a stream, which keeps the settings that it was started with."""
-    cores = spark.sparkContext.defaultParallelism
-    tasks = cores if is_single_machine(spark) else max(cores, LEAST_CLUSTER_PARTITIONS)
-    return default_settings(spark, {**STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(tasks)})
+    """The block in which to start a stream, whose state keeps its first number of partitions.
+
+    Spark's default suits a cluster. A single machine gets one partition per core.
+    """
+    per_core = {"spark.sql.shuffle.partitions": str(os.cpu_count() or 1)}
+    return default_settings(spark, per_core if is_single_machine(spark) else {})
 
 
 class FeedJob:
@@ -53,10 +46,11 @@ class FeedJob:
         target: Location | None,
         table: str,
         options: ReadOptions | None = None,
+        feed: str = FEED,
     ):
         self.table = table
         self.lake = open_store(spark, target)
-        self.events = open_store(spark, source).read_stream(FEED, options or DEFAULT_READ_OPTIONS)
+        self.events = open_store(spark, source).read_stream(feed, options or DEFAULT_READ_OPTIONS)
 
     def start_appending(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Start appending the stream's rows to the table, each exactly once."""
@@ -70,11 +64,7 @@ class FeedJob:
         return self.lake.read(self.table)
 
     def upsert(
-        self,
-        groups: DataFrame,
-        keys: Sequence[str],
-        partition: str | None = None,
-        keep: Column | None = None,
+        self, groups: DataFrame, keys: Sequence[str], partition: str | None = None
     ) -> DataFrame:
         """Upsert the groups of a streaming aggregation that each batch changes; return the table.
 
@@ -82,40 +72,28 @@ class FeedJob:
         """
 
         def merge(changes: DataFrame, _: int) -> None:
-            upsert(self.lake, self.table, changes, keys, partition, keep)
-
-        self.for_each_batch(groups, "update", merge)
-        return self.stored(groups)
-
-    def replace(self, groups: DataFrame) -> DataFrame:
-        """Overwrite the table with the whole aggregation after each batch, and return it."""
-
-        def overwrite(current: DataFrame, _: int) -> None:
-            self.lake.overwrite(self.table, current)
+            # Without the cache, every action on the batch would run the stateful steps again.
+            changes.persist()
+            try:
+                upsert(self.lake, self.table, changes, keys, partition)
+            finally:
+                changes.unpersist()
 
-        self.for_each_batch(groups, "complete", overwrite)
-        return self.stored(groups)
+        self.for_each_batch(groups, merge, "update")
+        return self.lake.read(self.table)
 
     def for_each_batch(
-        self, rows: DataFrame, mode: str, store: Callable[[DataFrame, int], None]
+        self, rows: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
-        """Pass each available batch and its number to ``store``, which must tolerate a replay."""
-
-        def store_cached(batch: DataFrame, number: int) -> None:
-            # Without the cache, every action on the batch would run the stateful steps again.
-            batch.persist()
-            try:
-                store(batch, number)
-            finally:
-                batch.unpersist()
+        """Pass each available batch and its number to ``store``, which must tolerate a replay.
 
+        A job that has never had a batch is given an empty one, so that its tables exist.
+        """
         with stream_settings(self.lake.spark):
-            query = self._writer(rows, mode).foreachBatch(store_cached).start()
+            query = self._writer(rows, mode).foreachBatch(store).start()
         query.awaitTermination()
-
-    def stored(self, like: DataFrame) -> DataFrame:
-        """The job's table, or no rows of the given shape if no batch has written it yet."""
-        return self.lake.read(self.table) if self.lake.is_built(self.table) else empty_like(like)
+        if not self.lake.is_built(self.table):
+            store(empty_like(rows), -1)
 
     def _writer(self, rows: DataFrame, mode: str) -> DataStreamWriter:
         return (

@@ -49,6 +49,7 @@ EVENT_FIELDS = {
     "in_alfabetizado": INT,
     "vl_peso_aluno_lp": DOUBLE,
 }
+RECEIPT_FIELDS = {"id_recebimento": LONG, "nu_remessa": INT} | EVENT_FIELDS
 TABLE_FIELDS = {
     "df_aluno_24": STUDENT_FIELDS,
     "df_aluno_25": STUDENT_FIELDS | {"co_caderno_lp": LONG, "tx_resposta_lp": TEXT},
@@ -59,6 +60,7 @@ TABLE_FIELDS = {
     "df_item_24": ITEM_FIELDS | {"nu_posicao": pa.int16(), "tp_formato": INT},
     "df_item_25": ITEM_FIELDS | {"ds_habilidade": TEXT},
     "eventos_streaming_origem": EVENT_FIELDS,
+    "eventos_recebidos": RECEIPT_FIELDS,
 }
 
 MIDNIGHT = datetime(2025, 10, 27, tzinfo=timezone.utc)
@@ -91,7 +93,7 @@ def event(name: object, hours: float = 0, score: float | None = 750.0, **columns
 
 
 def write_sources(folder: Path, **rows: list[dict]) -> Path:
-    """Write all nine source tables; those that are not named are empty."""
+    """Write all source tables; those that are not named are empty."""
     folder.mkdir(exist_ok=True)
     for table, fields in TABLE_FIELDS.items():
         content = pa.Table.from_pylist(rows.pop(table, []), pa.schema(fields))
@@ -100,11 +102,13 @@ def write_sources(folder: Path, **rows: list[dict]) -> Path:
     return folder
 
 
-def deliver_events(folder: Path, events: list[dict]) -> Path:
+def deliver_events(
+    folder: Path, events: list[dict], table: str = "eventos_streaming_origem"
+) -> Path:
     """Add one file of events to a feed that is kept as a folder."""
-    feed = folder / "eventos_streaming_origem.parquet"
+    feed = folder / f"{table}.parquet"
     feed.mkdir(parents=True, exist_ok=True)
-    content = pa.Table.from_pylist(events, pa.schema(EVENT_FIELDS))
+    content = pa.Table.from_pylist(events, pa.schema(TABLE_FIELDS[table]))
     pq.write_table(content, feed / f"part-{len(list(feed.iterdir())):03}.parquet")
     return folder
 
@@ -175,4 +179,10 @@ def write_awkward_sources(folder: Path, seed: int = 7) -> Path:
         table: with_copies([item for item in content if item[first_column[table]] is not None])
         for table, content in tables.items()
     }
-    return write_sources(folder, **filled)
+    # Some events are received again with another score.
+    received = events[:300] + [sent | {"vl_proficiencia_lp": 800.0} for sent in events[:90]]
+    receipts = [
+        sent | {"id_recebimento": number, "nu_remessa": pick.choice([1, 2, 5])}
+        for number, sent in enumerate(pick.sample(received, len(received)))
+    ]
+    return write_sources(folder, **filled, eventos_recebidos=receipts)

@@ -47,6 +47,8 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def generated():
     """The generated tables, with some 34,000 student rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 

@@ -32,7 +32,11 @@ def test_a_stored_table_can_be_shown(awkward, tmp_path, capsys):
     [
         (["run", "no_such_job"], "no job named no_such_job"),
         (["run", "latest_events", "--target=elsewhere"], "latest_events has no target"),
-        (["run", "bronze_refresh", "--set", "deliveries=[23]"], "lacks the deliveries [23]"),
+        (["run", "stream_land_events"], "say where with --target"),
+        (
+            ["run", "bronze_refresh", "--target=catalog:default", "--set", "deliveries=[23]"],
+            "lacks the deliveries [23]",
+        ),
         (["show", "gold_aluno"], "has no table gold_aluno"),
     ],
 )

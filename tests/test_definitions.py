@@ -9,11 +9,22 @@ import cartilha
 from cartilha.cli import JOBS
 from cartilha.definitions import LAYERS_FILE, definition
 from cartilha.errors import MissingDataError
+from tests.building import write_sources
 from tests.comparing import assert_as_defined, plan_of
 
 DEFINED = [name for name, job in JOBS.items() if definition(job)]
-NEED_ROWS = ["distinct_territories", "event_publish", "gold_consistency_check"]
-ROWS_WITHOUT_INPUT = {"delivery_column_drift": 32, "stream_progress_report": 1}
+NEED_ROWS = [
+    "distinct_territories",
+    "event_publish",
+    "gold_consistency_check",
+    "compact_receipt_archive",
+]
+ROWS_WITHOUT_INPUT = {
+    "delivery_column_drift": 32,
+    "stream_progress_report": 1,
+    "stream_archive_receipts": 1,
+    "lakehouse_scheduled_run": 1,
+}
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 COMPARED = [
@@ -49,8 +60,9 @@ def test_job_matches_its_definition(comparisons, tables, name):
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINED + NEED_ROWS])
-def test_job_without_a_definition_copes_with_empty_tables(spark, empty, name):
-    assert len(JOBS[name](spark, empty).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_job_without_a_definition_copes_with_empty_tables(spark, tmp_path, name):
+    rows = JOBS[name](spark, write_sources(tmp_path)).collect()
+    assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 @pytest.mark.parametrize("name", NEED_ROWS)

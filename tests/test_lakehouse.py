@@ -9,6 +9,7 @@ from cartilha import plans, reports
 from cartilha.definitions import definition
 from cartilha.domain import STATE_PLACE
 from cartilha.errors import RowBalanceError
+from cartilha.operators.lookups import Lookup
 from cartilha.plans.gold import latest_year_by_school, store_students
 from cartilha.plans.layers import Layers
 from cartilha.sources.stores import FolderStore
@@ -111,18 +112,34 @@ def test_gold_tables_of_different_refreshes_are_told_apart(spark, tmp_path, lake
     plans.silver_student(spark, source, lake)
     plans.gold_indicator_nation(spark, lake, lake)
     assert rows_of(reports.gold_consistency_check(spark, lake)) == [
-        (2023, 1, 1, 1, 1, 1, True),
-        (2024, 2, 1, 1, 1, 2, False),
+        (2023, 1, 1, 1, 1, 1, 1, True, False, False),
+        (2024, 2, 1, 1, 1, 2, 1, False, False, False),
     ]
+    assert reports.dashboard_headline(spark, lake).first().total_alunos == 2
+    plans.gold_student(spark, lake, lake)
     assert reports.dashboard_headline(spark, lake).first().total_alunos == 3
 
 
+def test_stored_silver_answers_the_monitoring_reports_without_a_scan(spark, refreshed):
+    for report in (reports.silver_stage_counts, reports.silver_null_profile):
+        assert not report(spark, refreshed).inputFiles()
+
+
 def test_a_lookup_that_multiplies_students_is_caught(spark, awkward, lake):
     twice = spark.createDataFrame([(1, "AA"), (1, "AB")], "co_uf long, sg_uf string")
     with pytest.raises(RowBalanceError):
         store_students(lake, Layers(spark, awkward).assessed(), {STATE_PLACE: twice})
 
 
+def test_the_enrichment_balance_fails_if_the_join_multiplies_students(spark, awkward, monkeypatch):
+    def join_twice(lookup, rows, keys):
+        return rows.join(lookup.rows.union(lookup.rows), keys, "left")
+
+    monkeypatch.setattr(Lookup, "join_to", join_twice)
+    with pytest.raises(RowBalanceError):
+        reports.gold_enrichment_balance(spark, awkward)
+
+
 @pytest.mark.parametrize("job", [plans.gold_incremental_refresh, plans.student_upsert_deliveries])
 def test_a_delivery_is_taken_in_without_the_earlier_ones_and_counts_once(
     spark, awkward, store, tmp_path, job

@@ -13,6 +13,7 @@ from cartilha.sources.scratch import materialize, shared_folder
 from cartilha.sources.stores import CatalogStore, FolderStore, open_store
 from cartilha.sources.upsert import upsert
 from tests.comparing import rows_of
+from tests.stopping import stopping_between_renames
 
 RECORDS = "id int, value string, year int"
 
@@ -57,11 +58,30 @@ def test_an_append_takes_any_column_order_but_no_other_columns_or_types(spark, s
     assert rows_of(store.read("t")) == [(1, "a", 2025)] * 2
 
 
-def test_a_table_whose_overwrite_failed_does_not_count_as_built(spark, store):
+def test_a_failed_overwrite_leaves_the_last_good_table_and_can_be_retried(spark, store):
     store.overwrite("t", spark.range(3))
+    store.annotate("t", {"it's": "a \\ note"})
     with pytest.raises(PySparkException):
-        store.overwrite("t", spark.range(3).select((1 / F.col("id")).alias("id")))
-    assert not store.is_built("t")
+        store.overwrite("t", spark.range(3).select((1 / F.col("id")).alias("share")))
+    assert rows_of(store.read("t"), "id") == [(0,), (1,), (2,)]
+    assert store.notes("t") == {"it's": "a \\ note"}
+
+    for _ in range(3):
+        store.overwrite("t", store.read("t").select((2 * F.col("id")).alias("id")))
+    assert rows_of(store.read("t")) == [(0,), (8,), (16,)]
+    assert store.names() == ["t"] and store.notes("t") == {}
+
+
+def test_a_partition_can_be_replaced_by_nothing(spark, store):
+    for rows in ([(1, "a", 2023), (2, "b", 2024), (3, "c", 2025)], [(4, "d", 2025)]):
+        store.replace_partitions("t", spark.createDataFrame(rows, RECORDS), ["year"], [2024, 2025])
+    assert rows_of(store.read("t"), "id") == [(1,), (4,)]
+
+
+def test_the_last_partition_of_a_catalog_table_is_found_without_reading(spark, catalog):
+    catalog.overwrite("t", spark.createDataFrame([(1, "a", 99), (2, "b", 2024)], RECORDS), ["year"])
+    with mock.patch.object(catalog, "read", side_effect=AssertionError):
+        assert catalog.last_partition("t", "year") == 2024
 
 
 def test_a_location_is_a_folder_a_namespace_or_a_store(spark, lake):
@@ -103,22 +123,11 @@ def test_an_upsert_can_remove_keys_down_to_the_last(spark, store):
 
 @pytest.mark.parametrize("partition", [None, "year"])
 def test_an_upsert_that_stopped_while_publishing_is_repaired_by_the_next(spark, lake, partition):
-    class StoppingStore(FolderStore):
-        """Stops once the table's old files are gone and before the new ones are in place."""
-
-        def overwrite(self, name, rows, partition_by=()):
-            if name != "t":
-                return super().overwrite(name, rows, partition_by)
-            super().overwrite(name, spark.createDataFrame([], RECORDS), partition_by)
-            raise InterruptedError
-
-        replace_partitions = overwrite
-
     stored = spark.createDataFrame([(1, "old", 2025), (2, "old", 2025)], RECORDS)
     changes = spark.createDataFrame([(2, "new", 2025)], RECORDS)
     upsert(lake, "t", stored, ["id", "year"], partition)
-    with pytest.raises(InterruptedError):
-        upsert(StoppingStore(spark, lake.root), "t", changes, ["id", "year"], partition)
+    with stopping_between_renames():
+        upsert(lake, "t", changes, ["id", "year"], partition)
     upsert(lake, "t", changes, ["id", "year"], partition)
     assert rows_of(lake.read("t")) == [(1, "old", 2025), (2, "new", 2025)]
 

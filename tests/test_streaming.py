@@ -13,22 +13,24 @@ from cartilha.definitions import definition
 from cartilha.errors import SchemaError
 from cartilha.sources.feed import FEED, append_events
 from cartilha.sources.stores import open_store
+from cartilha.streaming.daily import closing_account
+from cartilha.streaming.landing import landed_copies
 from tests.building import deliver_events, event
 from tests.comparing import assert_as_defined, rows_of
+from tests.stopping import forget_last_commit
 
 DEFINED_STREAMS = [
     job
     for name in streaming.__all__
     if name.startswith("stream_") and definition(job := getattr(streaming, name))
+    if job is not streaming.stream_through_all_layers
 ]
 
 
-def forget_last_commit(lake) -> None:
-    """Leave the job's progress as it is after a stop between storing a batch and recording that."""
-    (commits,) = Path(lake.root).glob("_checkpoints/*/commits")
-    last = max(int(path.name) for path in commits.glob("[0-9]*"))
-    for name in (f"{last}", f".{last}.crc"):
-        (commits / name).unlink()
+def files_of(lake, partition: str) -> dict[Path, int]:
+    """The data files that any table has in a partition, with the time of their last change."""
+    files = Path(lake.root).glob(f"*.parquet/{partition}/part-*")
+    return {path: path.stat().st_mtime_ns for path in files}
 
 
 @pytest.mark.parametrize("job", DEFINED_STREAMS)
@@ -120,6 +122,51 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path, lake):
     assert sessions(event("d", 0.5)) == [(1,), (3,)]
 
 
+def test_a_late_event_joins_sessions_across_midnight_in_a_catalog(spark, tmp_path, catalog):
+    def sessions(*events: dict) -> list[tuple]:
+        stored = streaming.stream_upload_sessions(spark, deliver_events(tmp_path, events), catalog)
+        return rows_of(stored.select(F.day("session_start"), F.day("session_end"), "total_eventos"))
+
+    assert sessions(event("a", 23.5), event("b", 24.25)) == [(27, 27, 1), (28, 28, 1)]
+    assert sessions(event("c", 23.75)) == [(27, 28, 3)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        streaming.stream_silver_events,
+        streaming.stream_gold_indicators,
+        streaming.stream_low_literacy_alerts,
+        streaming.stream_upload_sessions,
+    ],
+)
+def test_a_batch_neither_reads_nor_rewrites_distant_days(spark, tmp_path, lake, job):
+    job(spark, deliver_events(tmp_path, [event(n, score=700.0) for n in range(30)]), lake)
+    # Made-up corruption: any read of these files would fail.
+    for path in files_of(lake, "day=2025-10-27"):
+        path.write_text("broken file")
+    before = files_of(lake, "day=2025-10-27")
+    job(spark, deliver_events(tmp_path, [event("next month", 24 * 30)]), lake)
+    assert before == files_of(lake, "day=2025-10-27") != {} != files_of(lake, "day=2025-11-26")
+
+
+def test_a_sender_stuck_on_one_event_counts_once_in_a_catalog(spark, tmp_path, catalog):
+    for name in ("a", "b"):
+        source = deliver_events(tmp_path, [event("stuck")] * 20_000 + [event(name, score=700.0)])
+        stored = streaming.stream_gold_indicators(spark, source, catalog)
+    assert rows_of(stored, "total_alunos", "percentual_alfabetizados") == [(3, 33.33)]
+    copies = landed_copies(open_store(spark, tmp_path).read(FEED))
+    assert rows_of(copies, "id_evento", "copies") == [("a", 1), ("b", 1), ("stuck", 40_000)]
+
+
+def test_events_from_a_wrong_clock_close_no_day(spark, tmp_path, lake):
+    ahead = [event("next month", 24 * 30), event("next century", 24 * 36_500)]
+    for events in ([event("a")], ahead, [event("b", 1), event("c", 49)]):
+        streaming.stream_close_windows_on_time(spark, deliver_events(tmp_path, events), lake)
+    account = closing_account(lake).orderBy("day").select("total_alunos", "still_open", "set_aside")
+    assert account.collect() == [(2, 0, 0), (0, 1, 0), (0, 1, 0), (0, 0, 1)]
+
+
 def test_a_day_is_published_once_and_later_events_are_set_aside(spark, tmp_path, lake):
     def days(*events: dict) -> list[tuple]:
         source = deliver_events(tmp_path, events)
