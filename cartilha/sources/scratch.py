@@ -66,6 +66,19 @@ class Steps:
         self._paths[table] = path
         return table
 
+    def store_bucketed(self, rows: DataFrame, buckets: int, key: str) -> DataFrame:
+        """Store ``rows`` so that a join on ``key`` need not shuffle them. Nor does the write.
+
+        Only the catalog can describe buckets, so the files are listed there until they are opened.
+        """
+        name = f"cartilha_{uuid.uuid4().hex}"
+        path = f"{self._folder}/{name}"
+        rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path)
+        table = self._spark.table(name)
+        self._spark.sql(f"DROP TABLE {name}")
+        self._paths[table] = path
+        return table
+
     def store_observing(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
         """Store ``rows``, and return aggregates of them that were taken during the write."""
         written = Observation()
