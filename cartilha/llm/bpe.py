@@ -3,7 +3,7 @@
 1. Texts are cut into words (pre-tokens). A block of documents keeps its distinct words, and for
    each position in a document the number of the word that stands there.
 2. The distinct words of all blocks are shuffled by their hash, and each is merged into ids once.
-3. The ids are joined back to the blocks and put in the order of the positions.
+3. The ids are joined back to the blocks, which stay where they lie, and put at their positions.
 
 A frequent word thus travels once per block instead of once per occurrence. What one block has for
 one task travels as a single compressed value, since a row per word is several times the text.
@@ -37,9 +37,14 @@ Batches = Iterator[pa.RecordBatch]
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES, packed: bool = False
+) -> DataFrame:
     """One row of ``doc_id`` and token ``ids`` for each row of ``docs``, without special tokens.
 
+    With ``packed``, the column ``packed_ids`` has the ids again as little-endian 32-bit integers,
+    the form that training jobs read.
+
     A null or empty text has no ids. Texts and words of any length are encoded whole, and of merges
     of equal rank the leftmost comes first. Null and repeated ids pass through, other columns are
     ignored, and an empty table gives no rows. A task holds one block of about ``block_bytes`` of
@@ -48,12 +53,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
     spark, id_type = docs.sparkSession, docs.select("doc_id").dtypes[0][1]
     steps, buckets = Steps(spark), shuffle_partitions(spark)
     # Blocks are stored because a task that is run again may cut them differently.
-    blocks = steps.store(
+    blocks = steps.store_bucketed(
         docs.select("doc_id", "text").mapInArrow(
             partial(_blocks, pattern=vocabulary.pattern, buckets=buckets, block_bytes=block_bytes),
             f"block string, doc_ids array<{id_type}>, positions binary, dealt binary, "
             "words array<binary>",
-        )
+        ),
+        buckets,
+        "block",
     )
     ranks = spark.sparkContext.broadcast(vocabulary.ranks)
     merged = (
@@ -65,7 +72,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
         .agg(F.sort_array(F.collect_list(F.struct("bucket", "ids")))["ids"].alias("ids"))
     )
     joined = blocks.drop("words").join(merged.hint("merge"), "block")
-    return joined.mapInArrow(_reassembled, f"doc_id {id_type}, ids array<int>")
+    columns = f"doc_id {id_type}, ids array<int>" + (", packed_ids binary" if packed else "")
+    return joined.mapInArrow(partial(_reassembled, packed=packed), columns)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -138,7 +146,7 @@ def _merged(batches: Batches, ranks: Broadcast) -> Batches:
             yield pa.record_batch({"block": [request["block"]], "bucket": [bucket], "ids": [ids]})
 
 
-def _reassembled(batches: Batches) -> Batches:
+def _reassembled(batches: Batches, packed: bool) -> Batches:
     """Put each word's ids at each of its positions, a few documents at a time."""
     for block in (block for batch in batches for block in batch.to_struct_array()):
         positions, dealt = (Ragged.unpack([block[name].as_py()]) for name in ("positions", "dealt"))
@@ -150,6 +158,9 @@ def _reassembled(batches: Batches) -> Batches:
             ids = word_ids.take(by_text[part].flatten())
             sizes = np.diff(ids.offsets.to_numpy()[bounds_of(positions.sizes[part])])
             columns = {"doc_id": block["doc_ids"].values[part], "ids": lists(ids.values, sizes)}
+            if packed:
+                content = np.split(ids.values.to_numpy().astype("<u4"), sizes.cumsum()[:-1])
+                columns["packed_ids"] = pa.array([own.tobytes() for own in content], pa.binary())
             yield pa.record_batch(columns)
 
 

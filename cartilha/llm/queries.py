@@ -5,10 +5,8 @@ The tables are ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text)
 that two runs can be compared row by row; the operators return the outputs themselves.
 """
 
-import hashlib
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,15 +132,12 @@ def token_round_trip(
     spark: SparkSession, source: Location, tokenizer_folder: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes they decode to."""
-
-    @F.arrow_udf("string")
-    def sha256_of_integers(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
     vocabulary = Vocabulary.read(RANKS_FILE, tokenizer_folder)
-    encoded = encode(open_store(spark, source).read("documents"), vocabulary).withColumns(
-        {"n_tokens": F.size("ids").cast("long"), "ids_sha256": sha256_of_integers("ids")}
+    encoded = encode(open_store(spark, source).read("documents"), vocabulary, packed=True).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
     )
     digest = F.sha2("decoded", 256).alias("decoded_sha256")
     return decode(encoded, vocabulary).select("doc_id", "n_tokens", "ids_sha256", digest)
