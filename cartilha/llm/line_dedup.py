@@ -4,7 +4,7 @@ Lines meet under the tokens of their prefixes. The filters of :mod:`cartilha.llm
 run inside that join, and the pairs that pass are verified on the tokens themselves. All of it is
 built-in column functions.
 
-Lines with the same tokens enter the join once. Where many lines may share a prefix token, they are
+Copies of a line are cut into tokens only once. Where many lines may share a prefix token, they are
 first tried against the earliest of them, and lines that this removes never meet each other.
 """
 
@@ -17,6 +17,7 @@ from cartilha.llm.line_signatures import (
     Threshold,
     is_common,
     rarity_levels,
+    token_hashes,
     token_set,
     with_signatures,
 )
@@ -63,7 +64,10 @@ def _kept_lines(docs: DataFrame, threshold: Threshold) -> DataFrame:
     """For each document that has any, the numbers of its lines that are unlike all earlier ones."""
     steps = Steps(docs.sparkSession)
     texts = docs.filter(F.isnotnull("doc_id")).select(*document_key(), "text")
-    lines = steps.store(_first_occurrences(texts, threshold))
+    hashed = steps.store(_first_occurrences(texts))
+    worded = hashed.filter(F.size("hashes") > 0)
+    lines = steps.store(with_signatures(worded, rarity_levels(hashed), threshold))
+    steps.free(hashed)
 
     tried = steps.store(_pairs_with_earliest(lines, threshold))
     settled = _later_of_similar(tried, texts, threshold, steps)
@@ -75,7 +79,7 @@ def _kept_lines(docs: DataFrame, threshold: Threshold) -> DataFrame:
     kept = lines.select(_PLACE).join(settled.union(further), _PLACE, "left_anti")
     by_document = steps.store(kept.groupBy(DOCUMENT).agg(F.collect_list("number").alias("kept")))
     steps.free(lines, tried, settled, further, *passes)
-    return by_document
+    return by_document.hint("shuffle_hash")
 
 
 def _lines(text: Column) -> Column:
@@ -86,13 +90,13 @@ def _has_tokens(text: Column) -> Column:
     return text.rlike(r"\S")
 
 
-def _first_occurrences(texts: DataFrame, threshold: Threshold) -> DataFrame:
-    """The place and the signature of the earliest line with each set of tokens."""
-    lines = texts.select(*DOCUMENT, F.posexplode(_lines(F.col("text"))).alias("number", "text"))
-    worded = lines.filter(_has_tokens(F.col("text")))
-    signed = with_signatures(worded, rarity_levels(texts), threshold)
-    firsts = signed.groupBy("digest", *SIGNATURE, "prefix").agg(F.min(F.struct(_PLACE)).alias("at"))
-    return firsts.select("at.*", *SIGNATURE, "prefix")
+def _first_occurrences(texts: DataFrame) -> DataFrame:
+    """The earliest place and the token ``hashes`` of each distinct line."""
+    lines = texts.select(*DOCUMENT, F.posexplode(_lines(F.col("text"))).alias("number", "line"))
+    # Spark sorts fastest on its first key alone, so a hash goes in front of the text.
+    copies = lines.groupBy(F.xxhash64("line"), "line")
+    firsts = copies.agg(F.min(F.struct(_PLACE)).alias("place"))
+    return firsts.select("place.*", token_hashes(F.col("line")).alias("hashes"))
 
 
 def _entries(lines: DataFrame, length: Column) -> DataFrame:
@@ -173,7 +177,8 @@ def _later_of_similar(
         return F.transform("numbers", lambda number: F.struct(number, token_set(lines[number])))
 
     line = F.inline(let(_lines(F.col("text")), token_sets)).alias("number", "tokens")
-    found = texts.join(wanted, DOCUMENT).dropDuplicates(DOCUMENT).select(*DOCUMENT, line)
+    holders = texts.join(wanted.hint("shuffle_hash"), DOCUMENT).dropDuplicates(DOCUMENT)
+    found = holders.select(*DOCUMENT, line)
     fetched = steps.store(found.select(F.struct(_PLACE).alias("place"), "tokens"))
     for end in ("later", "earlier"):
         pairs = pairs.join(fetched.toDF(end, f"{end}_tokens"), end)

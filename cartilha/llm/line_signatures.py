@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.llm.columns import number_array
+from cartilha.session import default_settings
 
-# Tokens are counted in this many slots of their hash, so the table of rarities has a fixed size.
-_SLOTS = 1 << 18
+# Tokens are counted in slots of their hash, so the table of rarities has a fixed size.
+_SLOT_BITS = 18
+_ROOM_FOR_ALL_SLOTS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_SLOT_BITS)}
 # A token's key is the level of its slot's count, two levels per doubling, and then its hash.
 _HASH_BITS = 56
-# Tokens below this level occur fewer than 256 times.
+# Tokens below this level are in fewer than 256 different lines.
 _COMMON_LEVEL = 16
 # Each word of a bitmap: the size above which a line has it, and the hash bits that its tokens have.
 _BITMAP_WORDS = {"all": (0, 0), "half": (64, 64), "cross": (160, 128), "quarter": (160, 192)}
@@ -81,29 +83,33 @@ def is_common(key: Column) -> Column:
     return key >= _COMMON_LEVEL << _HASH_BITS
 
 
-def rarity_levels(texts: DataFrame) -> Column:
-    """A constant array with the level of each slot, from the counts of all tokens of all texts."""
-    tokens = texts.select(F.explode(_pieces(F.col("text"), "\t\n")).alias("token"))
-    counted = tokens.groupBy(_slot(F.xxhash64("token"))).agg(F.floor(2 * F.log2(F.count("*"))))
-    levels = dict(zip(*counted.toArrow().to_pydict().values()))
-    return number_array([levels.get(slot, 0) for slot in range(_SLOTS)], "long")
+def token_hashes(line: Column) -> Column:
+    """The 64-bit hashes of a line's :func:`token_set`."""
+    hashes = F.transform(_pieces(line), lambda piece: F.xxhash64(piece))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+
+
+def rarity_levels(lines: DataFrame) -> Column:
+    """A constant array with the level of each slot, from the ``hashes`` of all lines."""
+    slots = lines.select(F.explode("hashes").alias("hash")).groupBy(_slot(F.col("hash")))
+    with default_settings(lines.sparkSession, _ROOM_FOR_ALL_SLOTS):
+        counted = slots.agg(F.floor(2 * F.log2(F.count("*")))).toArrow()
+    levels = dict(zip(*counted.to_pydict().values()))
+    return number_array([levels.get(slot, 0) for slot in range(1 << _SLOT_BITS)], "long")
 
 
 def with_signatures(lines: DataFrame, levels: Column, threshold: Threshold) -> DataFrame:
-    """Replace each line's ``text`` by ``SIGNATURE``, its ``prefix`` of keys and a ``digest``."""
+    """Replace each line's ``hashes`` by its ``SIGNATURE`` and its ``prefix`` of keys."""
 
     def key(token_hash: Column) -> Column:
         level = F.shiftleft(levels[_slot(token_hash)], _HASH_BITS)
         return level.bitwiseOR(token_hash.bitwiseAND((1 << _HASH_BITS) - 1))
 
-    hashes = F.transform(_pieces(F.col("text")), lambda piece: F.xxhash64(piece))
-    distinct = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
     # Spark sorts an array much faster if it knows that no element is null.
-    keys = F.sort_array(F.transform(distinct, lambda token_hash: F.zeroifnull(key(token_hash))))
+    keys = F.sort_array(F.transform("hashes", lambda token_hash: F.zeroifnull(key(token_hash))))
     size = F.size("keys").cast("long")
     return lines.withColumn("keys", F.explode(F.array(keys))).select(
-        *lines.drop("text").columns,
-        F.xxhash64("keys").alias("digest"),
+        *lines.drop("hashes").columns,
         F.slice("keys", 1, threshold.prefix_length(size)).alias("prefix"),
         size.alias("size"),
         *[
@@ -113,16 +119,16 @@ def with_signatures(lines: DataFrame, levels: Column, threshold: Threshold) -> D
     )
 
 
-def _pieces(text: Column, blanks: str = "\t\v\f\r") -> Column:
+def _pieces(line: Column) -> Column:
     """A line's tokens and some empty strings. A regular expression would be much slower."""
-    spaced = F.lower(text)
-    for blank in blanks:
+    spaced = F.lower(line)
+    for blank in "\t\v\f\r":
         spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
     return F.split(spaced, " ")
 
 
 def _slot(token_hash: Column) -> Column:
-    return token_hash.bitwiseAND(_SLOTS - 1)
+    return token_hash.bitwiseAND((1 << _SLOT_BITS) - 1)
 
 
 def _parities(keys: Column, bits: int) -> Column:
