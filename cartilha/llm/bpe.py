@@ -117,6 +117,8 @@ def _blocks(batches: Batches, pattern: str, buckets: int, block_bytes: int) -> B
                     "words": [[Ragged.of_buffers(share, np.uint8).pack() for share in dealt]],
                 }
             )
+        # A worker outlives its task, and would hold on to this memory while other workers run.
+        pa.default_memory_pool().release_unused()
 
 
 def _numbered_words(texts: pa.Array, split) -> tuple[list[bytes], Ragged]:
