@@ -1,8 +1,8 @@
 """Removing lines that are similar to an earlier line, by an exact set-similarity join.
 
 Lines meet under the tokens of their prefixes. The filters of :mod:`cartilha.llm.line_signatures`
-run inside that join, and the pairs that pass are verified on the tokens themselves. All of it is
-built-in column functions.
+run in the tasks of that join, and the pairs that pass are verified on the tokens themselves. All of
+it is built-in column functions.
 
 Copies of a line are cut into tokens only once. Where many lines may share a prefix token, they are
 first tried against the earliest of them, and lines that this removes never meet each other.
@@ -15,6 +15,7 @@ from cartilha.llm.columns import DOCUMENT, document_key, join_findings, let, wit
 from cartilha.llm.line_signatures import (
     SIGNATURE,
     Threshold,
+    has_tokens,
     is_common,
     rarity_levels,
     token_hashes,
@@ -23,6 +24,7 @@ from cartilha.llm.line_signatures import (
 )
 from cartilha.operators.cleaning import stack
 from cartilha.operators.lookups import Lookup, salted_join
+from cartilha.session import default_settings
 from cartilha.sources.scratch import Steps
 
 THRESHOLD = 0.8
@@ -30,6 +32,8 @@ THRESHOLD = 0.8
 _PLACE = [*DOCUMENT, "number"]
 # Tokens are joined in this many passes, which divides the shuffle files that exist at one time.
 _PASSES = 2
+# Lists of hashes are written fastest as plain repeated values, being too varied for a dictionary.
+_PLAIN_LISTS = {"spark.sql.parquet.writeLegacyFormat": "true", "parquet.enable.dictionary": "false"}
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -55,26 +59,38 @@ def drop_similar_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFra
     A document that had words and is left with none is dropped.
     """
     joined, kept = join_findings(docs, _kept_lines(docs, Threshold.of(threshold)))
-    took_part = F.isnotnull("doc_id") & F.isnotnull("text") & _has_tokens(F.col("text"))
+    took_part = F.isnotnull("doc_id") & F.isnotnull("text") & has_tokens(F.col("text"))
     kept_text = _keeping(F.col(kept))["kept_text"]
     return joined.filter(F.isnotnull(kept) | ~took_part).withColumn("text", kept_text).drop(kept)
 
 
 def _kept_lines(docs: DataFrame, threshold: Threshold) -> DataFrame:
     """For each document that has any, the numbers of its lines that are unlike all earlier ones."""
-    steps = Steps(docs.sparkSession)
     texts = docs.filter(F.isnotnull("doc_id")).select(*document_key(), "text")
+    with default_settings(docs.sparkSession, _PLAIN_LISTS):
+        steps = Steps(docs.sparkSession)
+        return _unlike_earlier(_signed_lines(texts, threshold, steps), texts, threshold, steps)
+
+
+def _signed_lines(texts: DataFrame, threshold: Threshold, steps: Steps) -> DataFrame:
+    """Store the earliest place, the prefix and the signature of each distinct line with tokens."""
     hashed = steps.store(_first_occurrences(texts))
     worded = hashed.filter(F.size("hashes") > 0)
     lines = steps.store(with_signatures(worded, rarity_levels(hashed), threshold))
     steps.free(hashed)
+    return lines
 
+
+def _unlike_earlier(
+    lines: DataFrame, texts: DataFrame, threshold: Threshold, steps: Steps
+) -> DataFrame:
+    """Join the signed lines with each other, and store by document those that stay."""
     tried = steps.store(_pairs_with_earliest(lines, threshold))
     settled = _later_of_similar(tried, texts, threshold, steps)
     marked = Lookup.measured(settled.withColumn("settled", F.lit(True))).join_to(lines, _PLACE)
     marked = marked.fillna({"settled": False})
     passes = [steps.store(_open_pairs(marked, threshold, number)) for number in range(_PASSES)]
-    further = _later_of_similar(stack(passes), texts, threshold, steps)
+    further = _later_of_similar(stack(passes).distinct(), texts, threshold, steps)
 
     kept = lines.select(_PLACE).join(settled.union(further), _PLACE, "left_anti")
     by_document = steps.store(kept.groupBy(DOCUMENT).agg(F.collect_list("number").alias("kept")))
@@ -86,10 +102,6 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _has_tokens(text: Column) -> Column:
-    return text.rlike(r"\S")
-
-
 def _first_occurrences(texts: DataFrame) -> DataFrame:
     """The earliest place and the token ``hashes`` of each distinct line."""
     lines = texts.select(*DOCUMENT, F.posexplode(_lines(F.col("text"))).alias("number", "line"))
@@ -104,11 +116,16 @@ def _entries(lines: DataFrame, length: Column) -> DataFrame:
     return lines.select("*", F.posexplode(F.slice("prefix", 1, length)).alias("position", "key"))
 
 
-def _pairs(paired: DataFrame) -> DataFrame:
+def _pairs(paired: DataFrame, is_candidate: Column) -> DataFrame:
+    """The distinct candidates among joined lines, as a ``later`` and an ``earlier`` place.
+
+    A generator selects them. A filter would become part of the join, which would then read every
+    column of every pair, even of the many that its own condition turns away.
+    """
     one = F.struct(_PLACE)
     other = F.struct([F.col(f"other_{name}").alias(name) for name in _PLACE])
-    ends = [F.greatest(one, other).alias("later"), F.least(one, other).alias("earlier")]
-    return paired.select(ends).distinct()
+    ends = F.struct(F.greatest(one, other).alias("later"), F.least(one, other).alias("earlier"))
+    return paired.select(F.inline(F.when(is_candidate, F.array(ends)))).distinct()
 
 
 def _is_later() -> Column:
@@ -132,7 +149,7 @@ def _pairs_with_earliest(lines: DataFrame, threshold: Threshold) -> DataFrame:
     holders = entries.groupBy("tokens").agg(F.min(other).alias("first"), F.count("*").alias("n"))
     earliest = holders.filter(F.col("n") > 1).select("tokens", "first.*")
     paired = salted_join(entries, earliest, ["tokens"], "inner")
-    return _pairs(paired.filter(_is_later() & threshold.may_be_reached()))
+    return _pairs(paired, _is_later() & threshold.may_be_reached())
 
 
 def _open_pairs(lines: DataFrame, threshold: Threshold, pass_number: int) -> DataFrame:
@@ -150,7 +167,8 @@ def _open_pairs(lines: DataFrame, threshold: Threshold, pass_number: int) -> Dat
         return own.withColumn("aside", is_aside).select(
             (2 * token.cast("long") + F.col("aside").cast("long")).alias("lane"),
             F.when(F.col("position") > 0, before).alias("before"),
-            *("position", "settled", *_PLACE, *SIGNATURE),
+            threshold.largest_partner(size, F.col("position")).alias("largest"),
+            *("settled", *_PLACE, *SIGNATURE),
         )
 
     common = is_common(F.col("key"))
@@ -159,11 +177,12 @@ def _open_pairs(lines: DataFrame, threshold: Threshold, pass_number: int) -> Dat
     smaller = entries(threshold.short_prefix_length(size), F.explode(lanes))
     smaller = smaller.toDF("lane", *[f"other_{name}" for name in smaller.columns[1:]])
 
-    is_larger = (size > other_size) | ((size == other_size) & _is_later())
+    sizes_fit = size.between(other_size, F.col("other_largest")) & (other_size <= F.col("largest"))
+    is_larger = (size > other_size) | _is_later()
     is_open = ~F.when(_is_later(), is_settled).otherwise(F.col("other_settled"))
     is_new = F.coalesce(F.col("before") != F.col("other_before"), F.lit(True))
-    fits = is_larger & threshold.has_enough_left() & threshold.may_be_reached()
-    return _pairs(larger.join(smaller, "lane").filter(fits & is_open & is_new))
+    paired = larger.join(smaller, "lane").filter(sizes_fit)
+    return _pairs(paired, threshold.may_be_reached() & is_larger & is_open & is_new)
 
 
 def _later_of_similar(
@@ -173,13 +192,14 @@ def _later_of_similar(
     ends = pairs.select(F.inline(F.array("later", "earlier")))
     wanted = ends.groupBy(DOCUMENT).agg(F.collect_set("number").alias("numbers"))
 
-    def token_sets(lines: Column) -> Column:
-        return F.transform("numbers", lambda number: F.struct(number, token_set(lines[number])))
+    def chosen(lines: Column) -> Column:
+        return F.transform("numbers", lambda number: F.struct(number, lines[number]))
 
-    line = F.inline(let(_lines(F.col("text")), token_sets)).alias("number", "tokens")
+    line = F.inline(let(_lines(F.col("text")), chosen)).alias("number", "line")
+    tokens = token_set(F.col("line")).alias("tokens")
     holders = texts.join(wanted.hint("shuffle_hash"), DOCUMENT).dropDuplicates(DOCUMENT)
     found = holders.select(*DOCUMENT, line)
-    fetched = steps.store(found.select(F.struct(_PLACE).alias("place"), "tokens"))
+    fetched = steps.store(found.select(F.struct(_PLACE).alias("place"), tokens))
     for end in ("later", "earlier"):
         pairs = pairs.join(fetched.toDF(end, f"{end}_tokens"), end)
     shared = F.size(F.array_intersect("later_tokens", "earlier_tokens"))
@@ -195,7 +215,7 @@ def _keeping(kept: Column) -> Column:
 
     def fields(lines: Column) -> Column:
         n_lines = F.coalesce(F.array_size(lines), F.lit(0))
-        worded = F.array_compact(F.transform(lines, lambda line, at: F.when(_has_tokens(line), at)))
+        worded = F.array_compact(F.transform(lines, lambda line, at: F.when(has_tokens(line), at)))
         lost = F.when(F.isnotnull("doc_id"), F.array_except(worded, F.coalesce(kept, no_numbers)))
 
         def without(removed: Column) -> Column:

@@ -8,6 +8,8 @@ filter). A bitmap of each line rules out most other pairs. No filter can lose a
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ _HASH_BITS = 56
 _COMMON_LEVEL = 16
 # Each word of a bitmap: the size above which a line has it, and the hash bits that its tokens have.
 _BITMAP_WORDS = {"all": (0, 0), "half": (64, 64), "cross": (160, 128), "quarter": (160, 192)}
+# The white space within a line, apart from the space itself.
+_RARE_BLANKS = "\t\v\f\r"
 
 SIGNATURE = ("size", *_BITMAP_WORDS)
 
@@ -66,11 +70,13 @@ class Threshold:
         bits_fit = unshared * (self.part + self.whole) <= (size + other) * (self.whole - self.part)
         return lengths_fit & bits_fit
 
-    def has_enough_left(self) -> Column:
-        """The positional filter, on lines whose first shared token is at their ``position``."""
-        size, other = F.col("size"), F.col("other_size")
-        tokens_left = F.least(size - F.col("position"), other - F.col("other_position"))
-        return tokens_left * (self.part + self.whole) >= (size + other) * self.part
+    def largest_partner(self, size: Column, position: Column) -> Column:
+        """The largest size of a similar line, if the first token shared with it is at ``position``.
+
+        This is the positional filter. At position 0 it is the length filter.
+        """
+        room = (size - position) * (self.part + self.whole) - size * self.part
+        return F.call_function("div", room, F.lit(self.part))
 
 
 def token_set(line: Column) -> Column:
@@ -78,6 +84,11 @@ def token_set(line: Column) -> Column:
     return F.array_remove(F.array_distinct(_pieces(line)), "")
 
 
+def has_tokens(text: Column) -> Column:
+    """Whether a line or a text holds more than white space."""
+    return F.ltrim(text, F.lit(f" \n{_RARE_BLANKS}")) != ""
+
+
 def is_common(key: Column) -> Column:
     """True for the key of every token that very many lines could have."""
     return key >= _COMMON_LEVEL << _HASH_BITS
@@ -107,13 +118,13 @@ def with_signatures(lines: DataFrame, levels: Column, threshold: Threshold) -> D
 
     # Spark sorts an array much faster if it knows that no element is null.
     keys = F.sort_array(F.transform("hashes", lambda token_hash: F.zeroifnull(key(token_hash))))
-    size = F.size("keys").cast("long")
-    return lines.withColumn("keys", F.explode(F.array(keys))).select(
+    size = F.size("hashes").cast("long")
+    return lines.select(
         *lines.drop("hashes").columns,
-        F.slice("keys", 1, threshold.prefix_length(size)).alias("prefix"),
+        F.slice(keys, 1, threshold.prefix_length(size)).alias("prefix"),
         size.alias("size"),
         *[
-            F.when(size > least, _parities(F.col("keys"), bits)).alias(word)
+            F.when(size > least, _parities(F.col("hashes"), bits)).alias(word)
             for word, (least, bits) in _BITMAP_WORDS.items()
         ],
     )
@@ -121,25 +132,23 @@ def with_signatures(lines: DataFrame, levels: Column, threshold: Threshold) -> D
 
 def _pieces(line: Column) -> Column:
     """A line's tokens and some empty strings. A regular expression would be much slower."""
-    spaced = F.lower(line)
-    for blank in "\t\v\f\r":
-        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
-    return F.split(spaced, " ")
+    has_rare_blank = reduce(or_, map(line.contains, _RARE_BLANKS))
+    spaced = F.translate(line, _RARE_BLANKS, " " * len(_RARE_BLANKS))
+    return F.split(F.lower(F.when(has_rare_blank, spaced).otherwise(line)), " ")
 
 
 def _slot(token_hash: Column) -> Column:
     return token_hash.bitwiseAND((1 << _SLOT_BITS) - 1)
 
 
-def _parities(keys: Column, bits: int) -> Column:
-    """A word in which each key that has all of ``bits`` flips one bit."""
-
-    def flip(word: Column, key: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63).cast("int"))
-        flipped = word.bitwiseXOR(bit)
-        return F.when(key.bitwiseAND(bits) == bits, flipped).otherwise(word) if bits else flipped
-
-    return F.aggregate(keys, F.lit(0).cast("long"), flip)
+def _parities(hashes: Column, bits: int) -> Column:
+    """A word in which each hash that has all of ``bits`` flips one bit, chosen by its last byte."""
+    single_bits = [*(1 << place for place in range(63)), -1 << 63]
+    flips = [single_bits[byte % 64] if byte & bits == bits else 0 for byte in range(256)]
+    by_byte, no_bits = number_array(flips, "long"), F.lit(0).cast("long")
+    return F.aggregate(
+        hashes, no_bits, lambda word, token: word.bitwiseXOR(by_byte[token.bitwiseAND(255)])
+    )
 
 
 def _divide_up(dividend: Column, divisor: int) -> Column:

@@ -45,6 +45,19 @@ def test_exactly_the_later_similar_lines_go(spark, threshold):
         assert (found[doc_id].n_lines, found[doc_id].kept_text) == (len(lines), text and kept)
 
 
+def test_every_kind_of_blank_parts_tokens_and_pairs_at_the_threshold_are_found(spark):
+    texts = ["p q r s t", "P\tq\vr\fs  t\r", "\t\v\f\r \n\t\v\f\r ", "p\xa0q r s t"]
+    for size in (5, 10, 65, 80, 165, 200, 1000):
+        for shared in (size * 4 // 5, size * 4 // 5 - 1):
+            words = [f"{size}-{shared}-{number}" for number in range(size)]
+            texts += [" ".join(words), " ".join(words[:shared])][:: 1 if size % 2 else -1]
+    found = by_id(remove_similar_lines(documents(spark, texts)))
+
+    expected = removed_lines(texts, 0.8)
+    assert expected == [[], [0], [], []] * 8
+    assert [found[doc_id].removed_lines for doc_id in range(len(texts))] == expected
+
+
 def test_odd_rows_have_their_stated_results(spark):
     rows = [(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (2, "d c b a e\n\nz"), (3, "Z\n")]
     docs = with_clashing(rows_of(spark, [*rows, (4, None)]), "line", "number", "kept_text")
