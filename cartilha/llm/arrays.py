@@ -66,4 +66,12 @@ def piece_slices(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[sl
 
 def pieces(batches: Iterator[pa.Array], piece_bytes: int = PIECE_BYTES) -> Iterator[pa.Array]:
     """The texts of all batches, in runs of whole texts that hold about ``piece_bytes`` each."""
-    return (texts[part] for texts in batches for part in piece_slices(texts, piece_bytes))
+    for texts in batches:
+        yield from (texts[part] for part in piece_slices(texts, piece_bytes))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. A worker outlives its task, and would hold on to it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.llm.arrays import bounds_of, lists, piece_slices, pieces, size_slices
+from cartilha.llm.arrays import bounds_of, lists, piece_slices, pieces, release_memory, size_slices
 from cartilha.llm.ragged import Ragged
 from cartilha.llm.vocabulary import Vocabulary, merge_word
 from cartilha.session import shuffle_partitions
@@ -117,8 +117,8 @@ def _blocks(batches: Batches, pattern: str, buckets: int, block_bytes: int) -> B
                     "words": [[Ragged.of_buffers(share, np.uint8).pack() for share in dealt]],
                 }
             )
-        # A worker outlives its task, and would hold on to this memory while other workers run.
-        pa.default_memory_pool().release_unused()
+            del words, positions, dealt
+            release_memory()
 
 
 def _numbered_words(texts: pa.Array, split) -> tuple[list[bytes], Ragged]:

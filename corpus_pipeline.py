@@ -14,7 +14,7 @@ from cartilha.llm.line_dedup import drop_similar_lines
 from cartilha.llm.near_duplicates import drop_near_duplicates
 from cartilha.llm.queries import RANKS_FILE, is_held_out
 from cartilha.llm.vocabulary import Vocabulary
-from cartilha.sources.scratch import Steps
+from cartilha.sources.scratch import Steps, materialize
 from cartilha.sources.stores import open_store
 
 
@@ -50,7 +50,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text has no tokens.
     """
     vocabulary = Vocabulary.read(RANKS_FILE)
-    encoded = encode(docs, vocabulary).withColumn("token_ids", F.col("ids"))
+    # Storing the ids keeps each task to one Python worker; encoding and decoding at once takes two.
+    encoded = materialize(encode(docs, vocabulary)).withColumn("token_ids", F.col("ids"))
     return decode(encoded, vocabulary).select(
         "doc_id",
         "token_ids",
