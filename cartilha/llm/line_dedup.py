@@ -30,10 +30,15 @@ from cartilha.sources.scratch import Steps
 THRESHOLD = 0.8
 
 _PLACE = [*DOCUMENT, "number"]
-# Tokens are joined in this many passes, which divides the shuffle files that exist at one time.
-_PASSES = 2
-# Lists of hashes are written fastest as plain repeated values, being too varied for a dictionary.
-_PLAIN_LISTS = {"spark.sql.parquet.writeLegacyFormat": "true", "parquet.enable.dictionary": "false"}
+# Hashes are too varied to gain from a dictionary, compression or statistics, and lists of them are
+# written fastest as plain repeated values.
+_PLAIN_LISTS = {
+    "spark.sql.parquet.writeLegacyFormat": "true",
+    "spark.sql.parquet.compression.codec": "uncompressed",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -89,7 +94,7 @@ def _unlike_earlier(
     settled = _later_of_similar(tried, texts, threshold, steps)
     marked = Lookup.measured(settled.withColumn("settled", F.lit(True))).join_to(lines, _PLACE)
     marked = marked.fillna({"settled": False})
-    passes = [steps.store(_open_pairs(marked, threshold, number)) for number in range(_PASSES)]
+    passes = [steps.store(pairs(marked, threshold)) for pairs in (_rare_pairs, _common_pairs)]
     further = _later_of_similar(stack(passes).distinct(), texts, threshold, steps)
 
     kept = lines.select(_PLACE).join(settled.union(further), _PLACE, "left_anti")
@@ -152,34 +157,56 @@ def _pairs_with_earliest(lines: DataFrame, threshold: Threshold) -> DataFrame:
     return _pairs(paired, _is_later() & threshold.may_be_reached())
 
 
-def _open_pairs(lines: DataFrame, threshold: Threshold, pass_number: int) -> DataFrame:
-    """The pairs that pass the filters under this pass's tokens, unless the later line is settled.
+def _rare_pairs(lines: DataFrame, threshold: Threshold) -> DataFrame:
+    """The open pairs under tokens that few lines have. Both sides read the same shuffle.
 
-    The larger line of a pair looks for the smaller. Under a common token, settled lines look in a
-    lane of their own, which holds only the open lines. Lines that also agree in the token before
-    have already met under that one.
+    A generator picks the short prefixes from it; a filter would be moved before the shuffle, and
+    so make a second one.
     """
-    size, other_size, is_settled = F.col("size"), F.col("other_size"), F.col("settled")
-    token, before = F.hash("key"), F.hash(F.get("prefix", F.col("position") - 1))
-
-    def entries(length: Column, is_aside: Column) -> DataFrame:
-        own = _entries(lines, length).filter(F.pmod(token, F.lit(_PASSES)) == pass_number)
-        return own.withColumn("aside", is_aside).select(
-            (2 * token.cast("long") + F.col("aside").cast("long")).alias("lane"),
-            F.when(F.col("position") > 0, before).alias("before"),
-            threshold.largest_partner(size, F.col("position")).alias("largest"),
-            *("settled", *_PLACE, *SIGNATURE),
-        )
-
-    common = is_common(F.col("key"))
-    lanes = F.when(~is_settled & common, F.lit([False, True])).otherwise(F.lit([False]))
-    larger = entries(threshold.prefix_length(size), is_settled & common)
-    smaller = entries(threshold.short_prefix_length(size), F.explode(lanes))
-    smaller = smaller.toDF("lane", *[f"other_{name}" for name in smaller.columns[1:]])
+    entries = _entries(lines, threshold.prefix_length(F.col("size")))
+    rare = entries.filter(~is_common(F.col("key")))
+    larger = _in_lanes(rare, F.lit(False), threshold).repartition("lane")
+    in_short_prefix = F.when(F.col("largest") >= F.col("size"), F.lit([True]))
+    smaller = larger.withColumn("picked", F.explode(in_short_prefix)).drop("picked")
+    return _open_pairs(larger, smaller, threshold)
+
+
+def _common_pairs(lines: DataFrame, threshold: Threshold) -> DataFrame:
+    """The open pairs under the other tokens, by a join whose skewed partitions Spark can split.
 
+    Settled lines look in a lane of their own, which holds only the open lines.
+    """
+    size, is_settled, common = F.col("size"), F.col("settled"), is_common(F.col("key"))
+    larger = _entries(lines, threshold.prefix_length(size)).filter(common)
+    smaller = _entries(lines, threshold.short_prefix_length(size)).filter(common)
+    lanes = F.explode(F.when(is_settled, F.lit([False])).otherwise(F.lit([False, True])))
+    return _open_pairs(
+        _in_lanes(larger, is_settled, threshold), _in_lanes(smaller, lanes, threshold), threshold
+    )
+
+
+def _in_lanes(entries: DataFrame, is_aside: Column, threshold: Threshold) -> DataFrame:
+    """What the filters need of each entry, under one of the two lanes of its token."""
+    position = F.col("position")
+    return entries.withColumn("aside", is_aside).select(
+        (2 * F.hash("key").cast("long") + F.col("aside").cast("long")).alias("lane"),
+        F.get("prefix", position - 1).alias("before"),
+        threshold.largest_partner(F.col("size"), position).alias("largest"),
+        *("settled", *_PLACE, *SIGNATURE),
+    )
+
+
+def _open_pairs(larger: DataFrame, smaller: DataFrame, threshold: Threshold) -> DataFrame:
+    """The pairs of one lane that pass the filters, unless the later line is settled.
+
+    The larger line of a pair looks for the smaller. Lines that also agree in the token before have
+    already met under that one.
+    """
+    size, other_size = F.col("size"), F.col("other_size")
+    smaller = smaller.toDF("lane", *[f"other_{name}" for name in smaller.columns[1:]])
     sizes_fit = size.between(other_size, F.col("other_largest")) & (other_size <= F.col("largest"))
     is_larger = (size > other_size) | _is_later()
-    is_open = ~F.when(_is_later(), is_settled).otherwise(F.col("other_settled"))
+    is_open = ~F.when(_is_later(), F.col("settled")).otherwise(F.col("other_settled"))
     is_new = F.coalesce(F.col("before") != F.col("other_before"), F.lit(True))
     paired = larger.join(smaller, "lane").filter(sizes_fit)
     return _pairs(paired, threshold.may_be_reached() & is_larger & is_open & is_new)
