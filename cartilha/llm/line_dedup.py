@@ -160,13 +160,13 @@ def _open_pairs(lines: DataFrame, threshold: Threshold, pass_number: int) -> Dat
     have already met under that one.
     """
     size, other_size, is_settled = F.col("size"), F.col("other_size"), F.col("settled")
-    token, before = F.hash("key"), F.hash(F.get("prefix", F.col("position") - 1))
+    token, before = F.hash("key"), F.get("prefix", F.col("position") - 1)
 
     def entries(length: Column, is_aside: Column) -> DataFrame:
         own = _entries(lines, length).filter(F.pmod(token, F.lit(_PASSES)) == pass_number)
         return own.withColumn("aside", is_aside).select(
             (2 * token.cast("long") + F.col("aside").cast("long")).alias("lane"),
-            F.when(F.col("position") > 0, before).alias("before"),
+            before.alias("before"),
             threshold.largest_partner(size, F.col("position")).alias("largest"),
             *("settled", *_PLACE, *SIGNATURE),
         )
