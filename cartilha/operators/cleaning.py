@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cartilha.errors import SchemaError
+from cartilha.operators.sieve import sift_repeats
 from cartilha.session import shuffle_partitions
 
 REPEATS_PER_RUN = 100_000
@@ -41,9 +42,18 @@ def empty_like(rows: DataFrame) -> DataFrame:
 def count_copies(rows: DataFrame, copies: str) -> DataFrame:
     """The distinct rows, with how often each one occurs in a further column named ``copies``.
 
-    Copies are folded inside each task before the shuffle, however many there are of one row.
+    Most rows have no copy, and only their hash is shuffled. Those whose hash may repeat are
+    compared whole, and folded inside each task before the shuffle, however many there are of one
+    row. ``rows`` are read three times and must be the same each time.
     """
-    return rows.groupBy(*map(column_named, rows.columns)).agg(F.count("*").alias(copies))
+    # Equal maps, and texts that are equal under a collation, need not have equal hashes.
+    hashed = [name for name, kind in rows.dtypes if "map<" not in kind and " collate " not in kind]
+    alike, alone = sift_repeats(rows, F.xxhash64(F.lit(0), *map(column_named, hashed)))
+    counted = alike.groupBy(*map(column_named, rows.columns)).agg(F.count("*").alias(copies))
+    # Grouping turns a negative zero into zero, and so does adding zero.
+    floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
+    unsigned = {name: column_named(name) + F.lit(0).cast("float") for name in floats}
+    return counted.union(alone.withColumns(unsigned).select("*", F.lit(1).cast("long")))
 
 
 def repeat_rows(rows: DataFrame, copies: str, run_length: int = REPEATS_PER_RUN) -> DataFrame:

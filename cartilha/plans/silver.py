@@ -74,7 +74,7 @@ def clean(bronze: DataFrame, entity: str) -> DataFrame:
 def store_silver(source: TableStore, lake: TableStore, entity: str) -> CleaningReport:
     """Clean the source's Bronze table into Silver, and report on it. The report stays with it.
 
-    The counts are observed while the table is written, so Bronze is read and shuffled just once.
+    The counts are observed while the table is written, so they cost no pass of their own.
     """
     bronze, stamps = source.read(bronze_table(entity)), stamps_of(source, bronze_table(entity))
     stages, filled = Observation(), Observation()

@@ -1,14 +1,17 @@
 """Consolidating deliveries and cleaning them."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from cartilha.errors import MissingDataError, SchemaError
+from cartilha.operators import sieve
 from cartilha.operators.cleaning import count_copies, lowercase_columns, repeat_rows, trim_text
 from cartilha.operators.profiling import null_profile
 from cartilha.plans.silver import clean
 from cartilha.sources.deliveries import consolidate, find_deliveries, read_deliveries
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 
 def test_deliveries_are_matched_by_name_whatever_the_case_order_or_width(spark):
@@ -59,6 +62,38 @@ def test_repeating_counted_rows_restores_them_and_spreads_a_frequent_one(spark):
     assert largest_task < 70
 
 
+def test_rows_without_a_copy_are_not_shuffled_whole(spark, tmp_path):
+    number = F.col("id") % 2000
+    spark.range(2010).select(number, F.lpad(number, 2000, "x")).write.parquet(f"{tmp_path}/rows")
+    counted = count_copies(spark.read.parquet(f"{tmp_path}/rows"), "copies")
+    assert sorted(row.copies for row in counted.collect()) == [1] * 1990 + [2] * 10
+
+    stage = r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=([\d.]+) (\w+)"
+    units = {"B": 1, "KiB": 2**10, "MiB": 2**20}
+    sizes = re.findall(stage, plan_of(counted))
+    assert 0 < sum(float(size) * units[unit] for size, unit in sizes) < 2010 * 2000 / 10
+
+
+@pytest.mark.parametrize("words", [sieve.WORDS, 1])
+def test_copies_are_counted_exactly_however_crowded_the_sieve(spark, monkeypatch, words):
+    monkeypatch.setattr(sieve, "WORDS", words)
+    same_hash = [(1, None, 1.0), (None, 1, 1.0)]
+    zeros = [(2, 2, 0.0), (2, 2, -0.0), (3, 3, -0.0)]
+    twice = [(None, None, None), (4, 4, float("nan"))] * 2
+    many = [(number % 300, 0, 0.5) for number in range(500)]
+    rows = spark.createDataFrame(same_hash + zeros + twice + many, "hash int, word int, x double")
+    expected = rows.groupBy(rows.columns).count()
+    counted = count_copies(rows, "count")
+    assert counted.schema == expected.schema
+    assert sorted(map(repr, counted.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_copies_may_hold_maps_and_collated_text(spark):
+    rows = spark.createDataFrame([("a", {1: 2}), ("A", {1: 2}), ("a", {1: 3})], ["text", "marks"])
+    rows = rows.withColumn("text", F.collate("text", "UTF8_LCASE"))
+    assert rows_of(count_copies(rows, "copies"), "copies") == [(1,), (2,)]
+
+
 def test_deliveries_are_found_in_numeric_order_and_other_tables_are_ignored(spark, store):
     for name in ("df_item_100", "df_item_99", "df_item_99_backup", "df_items_1"):
         store.overwrite(name, spark.range(1))
