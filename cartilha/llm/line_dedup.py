@@ -24,6 +24,7 @@ from cartilha.llm.line_signatures import (
 )
 from cartilha.operators.cleaning import stack
 from cartilha.operators.lookups import Lookup, salted_join
+from cartilha.operators.sieve import sift, sift_repeats
 from cartilha.session import default_settings
 from cartilha.sources.scratch import Steps
 
@@ -85,7 +86,7 @@ def _unlike_earlier(
     lines: DataFrame, texts: DataFrame, threshold: Threshold, steps: Steps
 ) -> DataFrame:
     """Join the signed lines with each other, and store by document those that stay."""
-    tried = steps.store(_pairs_with_earliest(lines, threshold))
+    tried = _pairs_with_earliest(lines, threshold, steps)
     settled = _later_of_similar(tried, texts, threshold, steps)
     marked = Lookup.measured(settled.withColumn("settled", F.lit(True))).join_to(lines, _PLACE)
     marked = marked.fillna({"settled": False})
@@ -137,19 +138,22 @@ def _is_later() -> Column:
     return is_later
 
 
-def _pairs_with_earliest(lines: DataFrame, threshold: Threshold) -> DataFrame:
+def _pairs_with_earliest(lines: DataFrame, threshold: Threshold, steps: Steps) -> DataFrame:
     """Pair each line with the earliest that has the same common token and the same one after it.
 
-    One token alone would mostly lead to an unrelated line.
+    One token alone would mostly lead to an unrelated line. The pairs are stored.
     """
     entries = _entries(lines, threshold.short_prefix_length(F.col("size")))
     tokens = F.xxhash64("key", F.get("prefix", F.col("position") + 1)).alias("tokens")
     entries = entries.filter(is_common(F.col("key"))).select(tokens, *_PLACE, *SIGNATURE)
+    entries = steps.store(sift_repeats(entries, F.col("tokens"))[0])
     other = F.struct(*[F.col(name).alias(f"other_{name}") for name in (*_PLACE, *SIGNATURE)])
     holders = entries.groupBy("tokens").agg(F.min(other).alias("first"), F.count("*").alias("n"))
     earliest = holders.filter(F.col("n") > 1).select("tokens", "first.*")
     paired = salted_join(entries, earliest, ["tokens"], "inner")
-    return _pairs(paired, _is_later() & threshold.may_be_reached())
+    pairs = steps.store(_pairs(paired, _is_later() & threshold.may_be_reached()))
+    steps.free(entries)
+    return pairs
 
 
 def _open_pairs(lines: DataFrame, threshold: Threshold, pass_number: int) -> DataFrame:
@@ -188,7 +192,10 @@ def _open_pairs(lines: DataFrame, threshold: Threshold, pass_number: int) -> Dat
 def _later_of_similar(
     pairs: DataFrame, texts: DataFrame, threshold: Threshold, steps: Steps
 ) -> DataFrame:
-    """Verify pairs on their tokens, and store the place of each later line that is similar."""
+    """Verify pairs on their tokens, and store the place of each later line that is similar.
+
+    Most documents are in no pair, and a sieve keeps their texts out of the shuffle.
+    """
     ends = pairs.select(F.inline(F.array("later", "earlier")))
     wanted = ends.groupBy(DOCUMENT).agg(F.collect_set("number").alias("numbers"))
 
@@ -197,7 +204,8 @@ def _later_of_similar(
 
     line = F.inline(let(_lines(F.col("text")), chosen)).alias("number", "line")
     tokens = token_set(F.col("line")).alias("tokens")
-    holders = texts.join(wanted.hint("shuffle_hash"), DOCUMENT).dropDuplicates(DOCUMENT)
+    likely, _ = sift(texts, F.xxhash64("doc_id"), ends.select(F.xxhash64("doc_id")))
+    holders = likely.join(wanted.hint("shuffle_hash"), DOCUMENT).dropDuplicates(DOCUMENT)
     found = holders.select(*DOCUMENT, line)
     fetched = steps.store(found.select(F.struct(_PLACE).alias("place"), tokens))
     for end in ("later", "earlier"):

@@ -1,6 +1,7 @@
 """Comparing Spark results with SQL that DuckDB runs over the same tables."""
 
 import io
+import re
 from collections.abc import Callable
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -71,6 +72,14 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_bytes(result: DataFrame) -> float:
+    """Compute the result, and add up the uncompressed sizes that its plan shows for shuffles."""
+    result.collect()
+    stage = r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=([\d.]+) (\w+)"
+    units = {"B": 1, "KiB": 2**10, "MiB": 2**20}
+    return sum(float(size) * units[unit] for size, unit in re.findall(stage, plan_of(result)))
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     rows = map(tuple, result.select(*columns or "*").collect())

@@ -7,6 +7,8 @@ from fractions import Fraction
 import pytest
 
 from cartilha.llm.line_dedup import drop_similar_lines, remove_similar_lines
+from cartilha.sources.scratch import Steps
+from tests.comparing import shuffled_bytes
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, rows_of, some_words, with_clashing
 
 
@@ -58,6 +60,20 @@ def test_every_kind_of_blank_parts_tokens_and_pairs_at_the_threshold_are_found(s
     assert [found[doc_id].removed_lines for doc_id in range(len(texts))] == expected
 
 
+def test_verifying_pairs_shuffles_no_text_that_is_in_none(spark, monkeypatch):
+    store, shuffled = Steps.store, []
+
+    def store_measured(steps, rows):
+        shuffled.append(shuffled_bytes(rows))
+        return store(steps, rows)
+
+    monkeypatch.setattr(Steps, "store", store_measured)
+    texts = ["a b c d e", "a b c d", *(f"{number:020000}" for number in range(100))]
+    found = by_id(remove_similar_lines(documents(spark, texts)))
+    assert [doc_id for doc_id, row in found.items() if row.removed_lines] == [1]
+    assert 1 < sum(shuffled) / sum(map(len, texts)) < 1.5
+
+
 def test_odd_rows_have_their_stated_results(spark):
     rows = [(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (2, "d c b a e\n\nz"), (3, "Z\n")]
     docs = with_clashing(rows_of(spark, [*rows, (4, None)]), "line", "number", "kept_text")

@@ -1,7 +1,5 @@
 """Consolidating deliveries and cleaning them."""
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from cartilha.operators.cleaning import count_copies, lowercase_columns, repeat_
 from cartilha.operators.profiling import null_profile
 from cartilha.plans.silver import clean
 from cartilha.sources.deliveries import consolidate, find_deliveries, read_deliveries
-from tests.comparing import plan_of, rows_of
+from tests.comparing import rows_of, shuffled_bytes
 
 
 def test_deliveries_are_matched_by_name_whatever_the_case_order_or_width(spark):
@@ -67,11 +65,7 @@ def test_rows_without_a_copy_are_not_shuffled_whole(spark, tmp_path):
     spark.range(2010).select(number, F.lpad(number, 2000, "x")).write.parquet(f"{tmp_path}/rows")
     counted = count_copies(spark.read.parquet(f"{tmp_path}/rows"), "copies")
     assert sorted(row.copies for row in counted.collect()) == [1] * 1990 + [2] * 10
-
-    stage = r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=([\d.]+) (\w+)"
-    units = {"B": 1, "KiB": 2**10, "MiB": 2**20}
-    sizes = re.findall(stage, plan_of(counted))
-    assert 0 < sum(float(size) * units[unit] for size, unit in sizes) < 2010 * 2000 / 10
+    assert 0 < shuffled_bytes(counted) < 2010 * 2000 / 10
 
 
 @pytest.mark.parametrize("words", [sieve.WORDS, 1])
