@@ -4,7 +4,7 @@ Lines meet under the tokens of their prefixes. The filters of :mod:`cartilha.llm
 run in the tasks of that join, and the pairs that pass are verified on the tokens themselves. All of
 it is built-in column functions.
 
-Copies of a line are cut into tokens only once. Where many lines may share a prefix token, they are
+Copies of a line are cut into tokens only once. Where many lines share a prefix token, they are
 first tried against the earliest of them, and lines that this removes never meet each other.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cartilha.llm.columns import DOCUMENT, document_key, join_findings, let, with_fields
 from cartilha.llm.line_signatures import (
+    CROWD,
     SIGNATURE,
     Threshold,
     has_tokens,
@@ -86,7 +87,9 @@ def _unlike_earlier(
     lines: DataFrame, texts: DataFrame, threshold: Threshold, steps: Steps
 ) -> DataFrame:
     """Join the signed lines with each other, and store by document those that stay."""
-    tried = _pairs_with_earliest(lines, threshold, steps)
+    keys = steps.store(_crowded_keys(lines, threshold))
+    crowded = Lookup.measured(keys)
+    tried = _pairs_with_earliest(lines, crowded, threshold, steps)
     settled = _later_of_similar(tried, texts, threshold, steps)
     marked = Lookup.measured(settled.withColumn("settled", F.lit(True))).join_to(lines, _PLACE)
     marked = marked.fillna({"settled": False})
@@ -95,7 +98,7 @@ def _unlike_earlier(
 
     kept = lines.select(_PLACE).join(settled.union(further), _PLACE, "left_anti")
     by_document = steps.store(kept.groupBy(DOCUMENT).agg(F.collect_list("number").alias("kept")))
-    steps.free(lines, tried, settled, further, *passes)
+    steps.free(lines, keys, tried, settled, further, *passes)
     return by_document.hint("shuffle_hash")
 
 
@@ -117,6 +120,17 @@ def _entries(lines: DataFrame, length: Column) -> DataFrame:
     return lines.select("*", F.posexplode(F.slice("prefix", 1, length)).alias("position", "key"))
 
 
+def _crowded_keys(lines: DataFrame, threshold: Threshold) -> DataFrame:
+    """Each ``key`` under which a crowd of lines would meet.
+
+    A key's level only rules a crowd out. The slots fill up as the corpus grows, until every token
+    looks common, so the keys that might be crowded are counted one by one.
+    """
+    entries = _entries(lines, threshold.short_prefix_length(F.col("size")))
+    counted = entries.filter(is_common(F.col("key"))).groupBy("key").count()
+    return counted.filter(F.col("count") >= CROWD).select("key")
+
+
 def _pairs(paired: DataFrame, is_candidate: Column) -> DataFrame:
     """The distinct candidates among joined lines, as a ``later`` and an ``earlier`` place.
 
@@ -138,14 +152,17 @@ def _is_later() -> Column:
     return is_later
 
 
-def _pairs_with_earliest(lines: DataFrame, threshold: Threshold, steps: Steps) -> DataFrame:
-    """Pair each line with the earliest that has the same common token and the same one after it.
+def _pairs_with_earliest(
+    lines: DataFrame, crowded: Lookup, threshold: Threshold, steps: Steps
+) -> DataFrame:
+    """Pair each line with the earliest that has the same crowded token and the same one after it.
 
     One token alone would mostly lead to an unrelated line. The pairs are stored.
     """
     entries = _entries(lines, threshold.short_prefix_length(F.col("size")))
     tokens = F.xxhash64("key", F.get("prefix", F.col("position") + 1)).alias("tokens")
-    entries = entries.filter(is_common(F.col("key"))).select(tokens, *_PLACE, *SIGNATURE)
+    entries = entries.filter(is_common(F.col("key"))).select("key", tokens, *_PLACE, *SIGNATURE)
+    entries = crowded.join_to(entries, ["key"], "inner").drop("key")
     entries = steps.store(sift_repeats(entries, F.col("tokens"))[0])
     other = F.struct(*[F.col(name).alias(f"other_{name}") for name in (*_PLACE, *SIGNATURE)])
     holders = entries.groupBy("tokens").agg(F.min(other).alias("first"), F.count("*").alias("n"))

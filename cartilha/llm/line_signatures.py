@@ -30,6 +30,8 @@ _BITMAP_WORDS = {"all": (0, 0), "half": (64, 64), "cross": (160, 128), "quarter"
 _RARE_BLANKS = "\t\v\f\r"
 
 SIGNATURE = ("size", *_BITMAP_WORDS)
+# This many lines under one token are too many to pair each with each.
+CROWD = 1 << _COMMON_LEVEL // 2
 
 
 @dataclass(frozen=True)

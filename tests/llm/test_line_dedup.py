@@ -6,6 +6,7 @@ from fractions import Fraction
 
 import pytest
 
+from cartilha.llm import line_dedup, line_signatures
 from cartilha.llm.line_dedup import drop_similar_lines, remove_similar_lines
 from cartilha.sources.scratch import Steps
 from tests.comparing import shuffled_bytes
@@ -74,6 +75,22 @@ def test_verifying_pairs_shuffles_no_text_that_is_in_none(spark, monkeypatch):
     assert 1 < sum(shuffled) / sum(map(len, texts)) < 1.5
 
 
+def test_only_real_crowds_are_tried_first_however_full_the_slots(spark, monkeypatch):
+    sift_repeats, tried = line_dedup.sift_repeats, set()
+
+    def sift_watched(rows, key_hash):
+        tried.update(row.doc_id for row in rows.collect())
+        return sift_repeats(rows, key_hash)
+
+    monkeypatch.setattr(line_signatures, "_SLOT_BITS", 1)
+    monkeypatch.setattr(line_dedup, "sift_repeats", sift_watched)
+    crowd = [f"a b c d e f g h i own{number}" for number in range(300)]
+    unrelated = [f"x{number} y{number} z{number}" for number in range(300)]
+    found = by_id(remove_similar_lines(documents(spark, crowd + unrelated)))
+    assert {doc_id for doc_id, row in found.items() if row.removed_lines} == set(range(1, 300))
+    assert tried == set(range(300))
+
+
 def test_odd_rows_have_their_stated_results(spark):
     rows = [(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (2, "d c b a e\n\nz"), (3, "Z\n")]
     docs = with_clashing(rows_of(spark, [*rows, (4, None)]), "line", "number", "kept_text")
