@@ -36,6 +36,7 @@ _PLACE = [*DOCUMENT, "number"]
 _PASSES = 2
 # Lists of hashes are written fastest as plain repeated values, being too varied for a dictionary.
 _PLAIN_LISTS = {"spark.sql.parquet.writeLegacyFormat": "true", "parquet.enable.dictionary": "false"}
+_LARGEST_SIZE = (1 << 31) - 1
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -96,12 +97,19 @@ def _unlike_earlier(
     passes = [steps.store(_open_pairs(marked, threshold, number)) for number in range(_PASSES)]
     further = _later_of_similar(stack(passes).distinct(), texts, threshold, steps)
 
-    kept = lines.select(_PLACE).join(settled.union(further), _PLACE, "left_anti")
-    by_document = steps.store(kept.groupBy(DOCUMENT).agg(F.collect_list("number").alias("kept")))
+    by_document = steps.store(_numbers_left(lines.select(_PLACE), settled.union(further)))
     steps.free(lines, keys, tried, settled, further, *passes)
     return by_document.hint("shuffle_hash")
 
 
+def _numbers_left(places: DataFrame, removed: DataFrame) -> DataFrame:
+    """For each document that has any, the numbers of its places that are not removed."""
+    both = stack([places, removed.withColumnRenamed("number", "removed")])
+    kept = F.array_except(F.collect_list("number"), F.collect_list("removed")).alias("kept")
+    # A document's lines lie all over the tasks, so lists made before the shuffle save nothing.
+    return both.repartition(*DOCUMENT).groupBy(DOCUMENT).agg(kept).filter(F.size("kept") > 0)
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
@@ -117,7 +125,27 @@ def _first_occurrences(texts: DataFrame) -> DataFrame:
 
 def _entries(lines: DataFrame, length: Column) -> DataFrame:
     """One row per line and ``key`` among the first of its prefix."""
-    return lines.select("*", F.posexplode(F.slice("prefix", 1, length)).alias("position", "key"))
+    keys = F.posexplode("prefix").alias("position", "key")
+    entries = lines.withColumn("length", length).select("*", keys)
+    return entries.filter(F.col("position") < F.col("length"))
+
+
+def _token(key: Column) -> Column:
+    """The 31 bits under which lines meet: whether a key is common, and 30 bits of its hash.
+
+    They alone decide the pass and the lanes, so keys that agree in them cannot lose a pair.
+    """
+    hash_bits = F.shiftright(key, 24).bitwiseAND((1 << 30) - 1)
+    return F.shiftleft(is_common(key).cast("long"), 30).bitwiseOR(hash_bits)
+
+
+def _packed(high: Column, low: Column) -> Column:
+    """Two numbers of 32 bits in one column, ordered as the pair is. ``low`` is not negative."""
+    return F.shiftleft(high.cast("long"), 32).bitwiseOR(low.cast("long"))
+
+
+def _unpacked(name: str) -> tuple[Column, Column]:
+    return F.shiftright(name, 32), F.col(name).bitwiseAND((1 << 32) - 1)
 
 
 def _crowded_keys(lines: DataFrame, threshold: Threshold) -> DataFrame:
@@ -181,29 +209,60 @@ def _open_pairs(lines: DataFrame, threshold: Threshold, pass_number: int) -> Dat
     have already met under that one.
     """
     size, other_size, is_settled = F.col("size"), F.col("other_size"), F.col("settled")
-    token, before = F.hash("key"), F.get("prefix", F.col("position") - 1)
 
     def entries(length: Column, is_aside: Column) -> DataFrame:
-        own = _entries(lines, length).filter(F.pmod(token, F.lit(_PASSES)) == pass_number)
-        return own.withColumn("aside", is_aside).select(
-            (2 * token.cast("long") + F.col("aside").cast("long")).alias("lane"),
-            before.alias("before"),
-            threshold.largest_partner(size, F.col("position")).alias("largest"),
-            *("settled", *_PLACE, *SIGNATURE),
-        )
+        own = _entries(lines, length).filter(_token(F.col("key")) % _PASSES == pass_number)
+        return _narrow(own.withColumn("aside", is_aside), threshold)
 
     common = is_common(F.col("key"))
     lanes = F.when(~is_settled & common, F.lit([False, True])).otherwise(F.lit([False]))
     larger = entries(threshold.prefix_length(size), is_settled & common)
     smaller = entries(threshold.short_prefix_length(size), F.explode(lanes))
-    smaller = smaller.toDF("lane", *[f"other_{name}" for name in smaller.columns[1:]])
+    smaller = smaller.toDF(*[f"other_{name}" for name in smaller.columns])
 
+    same_lane = F.shiftrightunsigned("tokens", 32) == F.shiftrightunsigned("other_tokens", 32)
     sizes_fit = size.between(other_size, F.col("other_largest")) & (other_size <= F.col("largest"))
     is_larger = (size > other_size) | _is_later()
     is_open = ~F.when(_is_later(), is_settled).otherwise(F.col("other_settled"))
-    is_new = F.coalesce(F.col("before") != F.col("other_before"), F.lit(True))
-    paired = larger.join(smaller, "lane").filter(sizes_fit)
-    return _pairs(paired, threshold.may_be_reached() & is_larger & is_open & is_new)
+    is_new = (F.col("before") == 0) | (F.col("before") != F.col("other_before"))
+    paired = larger.join(smaller, same_lane).withColumns(_widened("") | _widened("other_"))
+    is_candidate = threshold.may_be_reached() & is_larger & is_open & is_new
+    return _pairs(paired.filter(sizes_fit), is_candidate)
+
+
+def _narrow(entries: DataFrame, threshold: Threshold) -> DataFrame:
+    """The entries in few columns, since a shuffle spends eight bytes on each, even on a null.
+
+    ``before`` is 0 for the first token of a prefix.
+    """
+    size, position = F.col("size"), F.col("position")
+    lane = 2 * _token(F.col("key")) + F.col("aside").cast("long")
+    before = F.zeroifnull(_token(F.get("prefix", position - 1)) + 1)
+    largest = F.least(threshold.largest_partner(size, position), F.lit(_LARGEST_SIZE))
+    return entries.select(
+        _packed(lane, before).alias("tokens"),
+        _packed(size, 2 * largest + F.col("settled").cast("long")).alias("sizes"),
+        _packed(F.col("text_hash"), F.col("number")).alias("line"),
+        *("doc_id", "all", "half"),
+        F.when(F.isnotnull("cross"), F.struct("cross", "quarter")).alias("more"),
+    )
+
+
+def _widened(side: str) -> dict[str, Column]:
+    """The columns that :func:`_narrow` packed, for the entry whose names begin with ``side``."""
+    size, rest = _unpacked(f"{side}sizes")
+    text_hash, number = _unpacked(f"{side}line")
+    columns = {
+        "before": _unpacked(f"{side}tokens")[1],
+        "size": size,
+        "largest": F.shiftright(rest, 1),
+        "settled": rest.bitwiseAND(1) == 1,
+        "text_hash": text_hash.cast("int"),
+        "number": number.cast("int"),
+        "cross": F.col(f"{side}more.cross"),
+        "quarter": F.col(f"{side}more.quarter"),
+    }
+    return {side + name: column for name, column in columns.items()}
 
 
 def _later_of_similar(

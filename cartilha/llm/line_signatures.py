@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.llm.columns import number_array
-from cartilha.session import default_settings
+from cartilha.session import default_settings, shuffle_partitions
 
 # Tokens are counted in slots of their hash, so the table of rarities has a fixed size.
 _SLOT_BITS = 18
@@ -104,8 +104,12 @@ def token_hashes(line: Column) -> Column:
 
 def rarity_levels(lines: DataFrame) -> Column:
     """A constant array with the level of each slot, from the ``hashes`` of all lines."""
-    slots = lines.select(F.explode("hashes").alias("hash")).groupBy(_slot(F.col("hash")))
-    with default_settings(lines.sparkSession, _ROOM_FOR_ALL_SLOTS):
+    spark = lines.sparkSession
+    # Each task shuffles a count for nearly every slot, however little it reads, so few do better.
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // 8)
+    hashes = lines.coalesce(tasks).select(F.explode("hashes").alias("hash"))
+    slots = hashes.groupBy(_slot(F.col("hash")))
+    with default_settings(spark, _ROOM_FOR_ALL_SLOTS):
         counted = slots.agg(F.floor(2 * F.log2(F.count("*")))).toArrow()
     levels = dict(zip(*counted.to_pydict().values()))
     return number_array([levels.get(slot, 0) for slot in range(1 << _SLOT_BITS)], "long")

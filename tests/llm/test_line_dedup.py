@@ -91,6 +91,22 @@ def test_only_real_crowds_are_tried_first_however_full_the_slots(spark, monkeypa
     assert tried == set(range(300))
 
 
+def test_a_prefix_token_is_shuffled_in_few_bytes(spark, configure, monkeypatch):
+    store, shuffled = Steps.store, []
+
+    def store_measured(steps, rows):
+        shuffled.append(shuffled_bytes(rows))
+        return store(steps, rows)
+
+    monkeypatch.setattr(Steps, "store", store_measured)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    texts = [" ".join(f"{line}-{word}" for word in range(100)) for line in range(100)]
+    found = by_id(remove_similar_lines(documents(spark, texts)))
+    assert [found[doc_id].kept_text for doc_id in range(len(texts))] == texts
+    prefix_tokens = len(texts) * (21 + 12)
+    assert 0 < (sum(shuffled) - sum(map(len, texts))) / prefix_tokens < 80
+
+
 def test_odd_rows_have_their_stated_results(spark):
     rows = [(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (2, "d c b a e\n\nz"), (3, "Z\n")]
     docs = with_clashing(rows_of(spark, [*rows, (4, None)]), "line", "number", "kept_text")
