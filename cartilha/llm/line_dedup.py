@@ -5,9 +5,12 @@ run in the tasks of that join, and the pairs that pass are verified on the token
 it is built-in column functions.
 
 Copies of a line are cut into tokens only once. Where many lines share a prefix token, they are
-first tried against the earliest of them, and lines that this removes never meet each other.
+first tried against the earliest of them, and lines that this removes never meet each other. All
+other prefix tokens are shuffled once, for both sides of the join.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,16 +29,20 @@ from cartilha.llm.line_signatures import (
 from cartilha.operators.cleaning import stack
 from cartilha.operators.lookups import Lookup, salted_join
 from cartilha.operators.sieve import sift, sift_repeats
-from cartilha.session import default_settings
+from cartilha.session import default_settings, shuffle_partitions
 from cartilha.sources.scratch import Steps
 
 THRESHOLD = 0.8
 
 _PLACE = [*DOCUMENT, "number"]
-# Tokens are joined in this many passes, which divides the shuffle files that exist at one time.
-_PASSES = 2
-# Lists of hashes are written fastest as plain repeated values, being too varied for a dictionary.
-_PLAIN_LISTS = {"spark.sql.parquet.writeLegacyFormat": "true", "parquet.enable.dictionary": "false"}
+# Lists of hashes are written fastest as plain repeated values. They are too varied for a
+# dictionary, and no step skips rows by their statistics.
+_PLAIN_LISTS = {
+    "spark.sql.parquet.writeLegacyFormat": "true",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
 _LARGEST_SIZE = (1 << 31) - 1
 
 
@@ -88,17 +95,24 @@ def _unlike_earlier(
     lines: DataFrame, texts: DataFrame, threshold: Threshold, steps: Steps
 ) -> DataFrame:
     """Join the signed lines with each other, and store by document those that stay."""
-    keys = steps.store(_crowded_keys(lines, threshold))
-    crowded = Lookup.measured(keys)
-    tried = _pairs_with_earliest(lines, crowded, threshold, steps)
+    common = _entries(lines, threshold).filter("common")
+    tokens = steps.store(_crowded_tokens(common))
+    crowded = Lookup.measured(tokens)
+    crowds = steps.store(crowded.join_to(common, ["token"], "left_semi"))
+    tried = _pairs_with_earliest(crowds, threshold, steps)
     settled = _later_of_similar(tried, texts, threshold, steps)
-    marked = Lookup.measured(settled.withColumn("settled", F.lit(True))).join_to(lines, _PLACE)
-    marked = marked.fillna({"settled": False})
-    passes = [steps.store(_open_pairs(marked, threshold, number)) for number in range(_PASSES)]
-    further = _later_of_similar(stack(passes).distinct(), texts, threshold, steps)
+    marks = Lookup.measured(settled.withColumn("settled", F.lit(True)))
+
+    def marked(rows: DataFrame) -> DataFrame:
+        return marks.join_to(rows, _PLACE).fillna({"settled": False})
+
+    others = crowded.join_to(_entries(marked(lines), threshold), ["token"], "left_anti")
+    found = [_pairs_in_crowds(marked(crowds), threshold), _pairs_outside_crowds(others, threshold)]
+    pairs = steps.store(stack(found).distinct())
+    further = _later_of_similar(pairs, texts, threshold, steps)
 
     by_document = steps.store(_numbers_left(lines.select(_PLACE), settled.union(further)))
-    steps.free(lines, keys, tried, settled, further, *passes)
+    steps.free(lines, tokens, crowds, tried, settled, pairs, further)
     return by_document.hint("shuffle_hash")
 
 
@@ -117,23 +131,60 @@ def _lines(text: Column) -> Column:
 def _first_occurrences(texts: DataFrame) -> DataFrame:
     """The earliest place and the token ``hashes`` of each distinct line."""
     lines = texts.select(*DOCUMENT, F.posexplode(_lines(F.col("text"))).alias("number", "line"))
-    # Spark sorts fastest on its first key alone, so a hash goes in front of the text.
-    copies = lines.groupBy(F.xxhash64("line"), "line")
-    firsts = copies.agg(F.min(F.struct(_PLACE)).alias("place"))
-    return firsts.select("place.*", token_hashes(F.col("line")).alias("hashes"))
+    # The least of a struct would make Spark sort all lines, before and after the shuffle.
+    copies = lines.withColumn("order", _order_of_place()).groupBy("line")
+    firsts = copies.agg(
+        F.min_by("doc_id", "order").alias("doc_id"),
+        F.min_by(_packed(F.col("text_hash"), F.col("number")), "order").alias("within"),
+    )
+    text_hash, number = (part.cast("int") for part in _unpacked("within"))
+    hashes = token_hashes(F.col("line"))
+    return firsts.select("doc_id", text_hash, number, hashes).toDF(*_PLACE, "hashes")
+
 
+def _order_of_place() -> Column:
+    """One number that is ordered as the places are. Their 127 bits fit into 38 digits."""
+    within = F.shiftleft(F.col("text_hash").cast("long"), 31) + F.col("number")
+    return F.col("doc_id").cast("decimal(19,0)") * Decimal(1 << 63) + within
 
-def _entries(lines: DataFrame, length: Column) -> DataFrame:
-    """One row per line and ``key`` among the first of its prefix."""
-    keys = F.posexplode("prefix").alias("position", "key")
-    entries = lines.withColumn("length", length).select("*", keys)
-    return entries.filter(F.col("position") < F.col("length"))
+
+def _entries(lines: DataFrame, threshold: Threshold) -> DataFrame:
+    """One row per line and ``token`` of its prefix, with the tokens ``before`` and ``after`` it.
+
+    Sizes fall into bands between powers of two, and a pair meets in the band of its larger line.
+    Each band has its own version of a ``token``, so lines of very different sizes never meet. A
+    line visits a higher band with only the tokens that can lead to a partner there.
+    """
+    key, position, size = F.col("key"), F.col("position"), F.col("size")
+    largest = F.greatest(size, threshold.largest_partner(size, F.lit(0)))
+    bands = F.sequence(_band(size), _band(largest))
+    smallest = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("band"))
+    reach = F.when(size < smallest, size - threshold.overlap(size, smallest)).otherwise(size)
+    banded = lines.withColumn("band", F.explode(bands)).withColumn("reach", reach)
+    entries = banded.select("*", F.posexplode("prefix").alias("position", "key"))
+    return entries.filter(position <= F.col("reach")).select(
+        *lines.drop("prefix").columns,
+        position,
+        is_common(key).alias("common"),
+        _token(key).bitwiseXOR(F.col("band")).alias("token"),
+        _token(F.get("prefix", position - 1)).alias("before"),
+        _token(F.get("prefix", position + 1)).alias("after"),
+    )
+
+
+def _band(size: Column) -> Column:
+    """The exponent of the largest power of two that is not above a size."""
+    return F.octet_length(F.bin(size)) - 1
+
+
+def _in_short_prefix(threshold: Threshold) -> Column:
+    return F.col("position") < threshold.short_prefix_length(F.col("size"))
 
 
 def _token(key: Column) -> Column:
     """The 31 bits under which lines meet: whether a key is common, and 30 bits of its hash.
 
-    They alone decide the pass and the lanes, so keys that agree in them cannot lose a pair.
+    They alone decide the join and the lanes, so keys that agree in them cannot lose a pair.
     """
     hash_bits = F.shiftright(key, 24).bitwiseAND((1 << 30) - 1)
     return F.shiftleft(is_common(key).cast("long"), 30).bitwiseOR(hash_bits)
@@ -148,19 +199,18 @@ def _unpacked(name: str) -> tuple[Column, Column]:
     return F.shiftright(name, 32), F.col(name).bitwiseAND((1 << 32) - 1)
 
 
-def _crowded_keys(lines: DataFrame, threshold: Threshold) -> DataFrame:
-    """Each ``key`` under which a crowd of lines would meet.
+def _crowded_tokens(common: DataFrame) -> DataFrame:
+    """Each ``token`` under which a crowd of lines would meet.
 
-    A key's level only rules a crowd out. The slots fill up as the corpus grows, until every token
-    looks common, so the keys that might be crowded are counted one by one.
+    A token's level only rules a crowd out. The slots fill up as the corpus grows, until every token
+    looks common, so the tokens that might be crowded are counted one by one.
     """
-    entries = _entries(lines, threshold.short_prefix_length(F.col("size")))
-    counted = entries.filter(is_common(F.col("key"))).groupBy("key").count()
-    return counted.filter(F.col("count") >= CROWD).select("key")
+    counted = common.groupBy("token").count()
+    return counted.filter(F.col("count") >= CROWD).select("token")
 
 
 def _pairs(paired: DataFrame, is_candidate: Column) -> DataFrame:
-    """The distinct candidates among joined lines, as a ``later`` and an ``earlier`` place.
+    """The candidates among joined lines, as a ``later`` and an ``earlier`` place.
 
     A generator selects them. A filter would become part of the join, which would then read every
     column of every pair, even of the many that its own condition turns away.
@@ -168,7 +218,7 @@ def _pairs(paired: DataFrame, is_candidate: Column) -> DataFrame:
     one = F.struct(_PLACE)
     other = F.struct([F.col(f"other_{name}").alias(name) for name in _PLACE])
     ends = F.struct(F.greatest(one, other).alias("later"), F.least(one, other).alias("earlier"))
-    return paired.select(F.inline(F.when(is_candidate, F.array(ends)))).distinct()
+    return paired.select(F.inline(F.when(is_candidate, F.array(ends))))
 
 
 def _is_later() -> Column:
@@ -180,51 +230,67 @@ def _is_later() -> Column:
     return is_later
 
 
-def _pairs_with_earliest(
-    lines: DataFrame, crowded: Lookup, threshold: Threshold, steps: Steps
-) -> DataFrame:
+def _pairs_with_earliest(crowds: DataFrame, threshold: Threshold, steps: Steps) -> DataFrame:
     """Pair each line with the earliest that has the same crowded token and the same one after it.
 
     One token alone would mostly lead to an unrelated line. The pairs are stored.
     """
-    entries = _entries(lines, threshold.short_prefix_length(F.col("size")))
-    tokens = F.xxhash64("key", F.get("prefix", F.col("position") + 1)).alias("tokens")
-    entries = entries.filter(is_common(F.col("key"))).select("key", tokens, *_PLACE, *SIGNATURE)
-    entries = crowded.join_to(entries, ["key"], "inner").drop("key")
+    tokens = F.xxhash64("token", "after").alias("tokens")
+    entries = crowds.filter(_in_short_prefix(threshold)).select(tokens, *_PLACE, *SIGNATURE)
     entries = steps.store(sift_repeats(entries, F.col("tokens"))[0])
     other = F.struct(*[F.col(name).alias(f"other_{name}") for name in (*_PLACE, *SIGNATURE)])
     holders = entries.groupBy("tokens").agg(F.min(other).alias("first"), F.count("*").alias("n"))
     earliest = holders.filter(F.col("n") > 1).select("tokens", "first.*")
     paired = salted_join(entries, earliest, ["tokens"], "inner")
-    pairs = steps.store(_pairs(paired, _is_later() & threshold.may_be_reached()))
+    pairs = steps.store(_pairs(paired, _is_later() & threshold.may_be_reached()).distinct())
     steps.free(entries)
     return pairs
 
 
-def _open_pairs(lines: DataFrame, threshold: Threshold, pass_number: int) -> DataFrame:
-    """The pairs that pass the filters under this pass's tokens, unless the later line is settled.
+def _pairs_in_crowds(entries: DataFrame, threshold: Threshold) -> DataFrame:
+    """The open pairs under crowded tokens, by a join that Spark can split where it is skewed.
 
-    The larger line of a pair looks for the smaller. Under a common token, settled lines look in a
-    lane of their own, which holds only the open lines. Lines that also agree in the token before
-    have already met under that one.
+    Settled lines look in a lane of their own, which holds only the open lines.
     """
-    size, other_size, is_settled = F.col("size"), F.col("other_size"), F.col("settled")
+    is_settled = F.col("settled")
+    lanes = F.when(is_settled, F.lit([False])).otherwise(F.lit([False, True]))
+    larger = entries.withColumn("aside", is_settled)
+    smaller = entries.filter(_in_short_prefix(threshold)).withColumn("aside", F.explode(lanes))
+    return _open_pairs(_narrow(larger, threshold), _narrow(smaller, threshold), threshold)
 
-    def entries(length: Column, is_aside: Column) -> DataFrame:
-        own = _entries(lines, length).filter(_token(F.col("key")) % _PASSES == pass_number)
-        return _narrow(own.withColumn("aside", is_aside), threshold)
 
-    common = is_common(F.col("key"))
-    lanes = F.when(~is_settled & common, F.lit([False, True])).otherwise(F.lit([False]))
-    larger = entries(threshold.prefix_length(size), is_settled & common)
-    smaller = entries(threshold.short_prefix_length(size), F.explode(lanes))
-    smaller = smaller.toDF(*[f"other_{name}" for name in smaller.columns])
+def _pairs_outside_crowds(entries: DataFrame, threshold: Threshold) -> DataFrame:
+    """The open pairs under tokens that few lines have.
+
+    Both sides read the short prefixes from one shuffle. The larger side adds the other tokens,
+    which are dealt out in the same way, so that the join needs no shuffle of its own.
+    """
+    tasks, is_short = shuffle_partitions(entries.sparkSession), _in_short_prefix(threshold)
+    in_one_lane = entries.withColumn("aside", F.lit(False))
+    short, rest = (
+        _narrow(in_one_lane.filter(part), threshold).repartition(tasks, _lane(""))
+        for part in (is_short, ~is_short)
+    )
+    return _open_pairs(short.union(rest).hint("merge"), short, threshold)
+
+
+def _lane(side: str) -> Column:
+    return F.shiftrightunsigned(f"{side}tokens", 32)
+
 
-    same_lane = F.shiftrightunsigned("tokens", 32) == F.shiftrightunsigned("other_tokens", 32)
+def _open_pairs(larger: DataFrame, smaller: DataFrame, threshold: Threshold) -> DataFrame:
+    """The pairs of narrow entries that pass the filters, unless the later line is settled.
+
+    The larger line of a pair looks for the smaller. Lines that also agree in the token before have
+    already met under that one.
+    """
+    size, other_size, is_settled = F.col("size"), F.col("other_size"), F.col("settled")
+    smaller = smaller.toDF(*[f"other_{name}" for name in smaller.columns])
     sizes_fit = size.between(other_size, F.col("other_largest")) & (other_size <= F.col("largest"))
     is_larger = (size > other_size) | _is_later()
     is_open = ~F.when(_is_later(), is_settled).otherwise(F.col("other_settled"))
     is_new = (F.col("before") == 0) | (F.col("before") != F.col("other_before"))
+    same_lane = _lane("") == _lane("other_")
     paired = larger.join(smaller, same_lane).withColumns(_widened("") | _widened("other_"))
     is_candidate = threshold.may_be_reached() & is_larger & is_open & is_new
     return _pairs(paired.filter(sizes_fit), is_candidate)
@@ -236,8 +302,8 @@ def _narrow(entries: DataFrame, threshold: Threshold) -> DataFrame:
     ``before`` is 0 for the first token of a prefix.
     """
     size, position = F.col("size"), F.col("position")
-    lane = 2 * _token(F.col("key")) + F.col("aside").cast("long")
-    before = F.zeroifnull(_token(F.get("prefix", position - 1)) + 1)
+    lane = 2 * F.col("token") + F.col("aside").cast("long")
+    before = F.zeroifnull(F.col("before") + 1)
     largest = F.least(threshold.largest_partner(size, position), F.lit(_LARGEST_SIZE))
     return entries.select(
         _packed(lane, before).alias("tokens"),
@@ -270,27 +336,47 @@ def _later_of_similar(
 ) -> DataFrame:
     """Verify pairs on their tokens, and store the place of each later line that is similar.
 
-    Most documents are in no pair, and a sieve keeps their texts out of the shuffle.
+    One similar partner removes a line, so its others are verified only if the earliest is not.
+    """
+    fetched = steps.store(_tokens_of_ends(pairs, texts))
+    earliest = pairs.groupBy("later").agg(F.min("earlier").alias("earlier"))
+    verdicts = steps.store(_verified(earliest, fetched, threshold))
+    failed = verdicts.filter(~F.col("similar")).select("later", F.col("earlier").alias("tried"))
+    untried = pairs.join(failed, "later").filter(F.col("earlier") != F.col("tried"))
+    similar = verdicts.union(_verified(untried, fetched, threshold)).filter("similar")
+    later = steps.store(similar.select("later.*").distinct())
+    steps.free(fetched, verdicts)
+    return later
+
+
+def _tokens_of_ends(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The place of each line that is in a pair, and its tokens with a space between them.
+
+    Most documents are in no pair, and a sieve keeps their texts out of the shuffle. As one string,
+    the tokens are spared the 16 bytes or more that each would take in a shuffled array.
     """
     ends = pairs.select(F.inline(F.array("later", "earlier")))
-    wanted = ends.groupBy(DOCUMENT).agg(F.collect_set("number").alias("numbers"))
+    wanted = ends.distinct().groupBy(DOCUMENT).agg(F.collect_list("number").alias("numbers"))
 
     def chosen(lines: Column) -> Column:
         return F.transform("numbers", lambda number: F.struct(number, lines[number]))
 
     line = F.inline(let(_lines(F.col("text")), chosen)).alias("number", "line")
-    tokens = token_set(F.col("line")).alias("tokens")
+    tokens = F.concat_ws(" ", token_set(F.col("line"))).alias("tokens")
     likely, _ = sift(texts, F.xxhash64("doc_id"), ends.select(F.xxhash64("doc_id")))
     holders = likely.join(wanted.hint("shuffle_hash"), DOCUMENT).dropDuplicates(DOCUMENT)
-    found = holders.select(*DOCUMENT, line)
-    fetched = steps.store(found.select(F.struct(_PLACE).alias("place"), tokens))
+    return holders.select(*DOCUMENT, line).select(F.struct(_PLACE).alias("place"), tokens)
+
+
+def _verified(pairs: DataFrame, tokens: DataFrame, threshold: Threshold) -> DataFrame:
+    """Each pair, and whether the tokens of its lines are ``similar``."""
     for end in ("later", "earlier"):
-        pairs = pairs.join(fetched.toDF(end, f"{end}_tokens"), end)
-    shared = F.size(F.array_intersect("later_tokens", "earlier_tokens"))
+        pairs = pairs.join(tokens.toDF(end, f"{end}_tokens"), end)
+    sets = {name: F.split(name, " ") for name in ("later_tokens", "earlier_tokens")}
+    shared = F.size(F.array_intersect(*sets))
     needed = threshold.overlap(F.size("later_tokens").cast("long"), F.size("earlier_tokens"))
-    later = steps.store(pairs.filter(shared >= needed).select("later.*").distinct())
-    steps.free(fetched)
-    return later
+    verdict = F.struct((shared >= needed).alias("similar"))
+    return with_fields(pairs.withColumns(sets), verdict).select("later", "earlier", "similar")
 
 
 def _keeping(kept: Column) -> Column:

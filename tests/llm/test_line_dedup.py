@@ -9,7 +9,7 @@ import pytest
 from cartilha.llm import line_dedup, line_signatures
 from cartilha.llm.line_dedup import drop_similar_lines, remove_similar_lines
 from cartilha.sources.scratch import Steps
-from tests.comparing import shuffled_bytes
+from tests.comparing import plan_of, shuffled_bytes
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, rows_of, some_words, with_clashing
 
 
@@ -107,6 +107,38 @@ def test_a_prefix_token_is_shuffled_in_few_bytes(spark, configure, monkeypatch):
     assert 0 < (sum(shuffled) - sum(map(len, texts))) / prefix_tokens < 80
 
 
+def test_each_prefix_token_is_written_to_one_shuffle_only(spark, configure, monkeypatch):
+    store, written = Steps.store, []
+
+    def store_measured(steps, rows):
+        if rows.columns == ["later", "earlier"]:
+            rows.collect()
+            stage = r"ShuffleQueryStage .*rowCount=([\d.E+]+).*\n[ :]*\+- Exchange"
+            written.extend(map(float, re.findall(stage, plan_of(rows))))
+        return store(steps, rows)
+
+    monkeypatch.setattr(Steps, "store", store_measured)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    texts = [" ".join(f"{line}-{word}" for word in range(100)) for line in range(10)]
+    found = by_id(remove_similar_lines(documents(spark, [*texts, texts[0] + " more"])))
+    assert [found[doc_id].kept_text for doc_id in range(11)] == [*texts, ""]
+    prefix_tokens, pairs = 11 * 21, 1
+    assert sum(written) == prefix_tokens + pairs
+
+
+def test_a_line_goes_even_if_its_earliest_candidate_is_not_similar(spark):
+    texts = [" ".join(f"w{at}" for at in range(start, start + 2000)) for start in (0, 460, 240)]
+    found = by_id(remove_similar_lines(documents(spark, texts)))
+    assert [found[doc_id].removed_lines for doc_id in range(3)] == [[], [], [0]]
+
+
+def test_the_first_copy_stays_over_the_whole_range_of_ids(spark):
+    ids = [-(1 << 63), 1 - (1 << 63), -1, 0, (1 << 63) - 2, (1 << 63) - 1]
+    rows = [(doc_id, f"w{at}\nw{at + 1}\nw{at + 1}") for at, doc_id in enumerate(ids)]
+    found = by_id(remove_similar_lines(rows_of(spark, rows[::-1])))
+    assert [found[doc_id].removed_lines for doc_id in ids] == [[2]] + [[0, 2]] * 5
+
+
 def test_odd_rows_have_their_stated_results(spark):
     rows = [(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (2, "d c b a e\n\nz"), (3, "Z\n")]
     docs = with_clashing(rows_of(spark, [*rows, (4, None)]), "line", "number", "kept_text")
