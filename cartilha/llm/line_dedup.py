@@ -131,10 +131,11 @@ def _lines(text: Column) -> Column:
 def _first_occurrences(texts: DataFrame) -> DataFrame:
     """The earliest place and the token ``hashes`` of each distinct line."""
     lines = texts.select(*DOCUMENT, F.posexplode(_lines(F.col("text"))).alias("number", "line"))
-    # The least of a struct would make Spark sort all lines, before and after the shuffle.
+    # The least of a struct would make Spark sort all lines, before and after the shuffle. Each
+    # min_by keeps its own copy of the wide order. The id leads that order, and so needs none.
     copies = lines.withColumn("order", _order_of_place()).groupBy("line")
     firsts = copies.agg(
-        F.min_by("doc_id", "order").alias("doc_id"),
+        F.min("doc_id").alias("doc_id"),
         F.min_by(_packed(F.col("text_hash"), F.col("number")), "order").alias("within"),
     )
     text_hash, number = (part.cast("int") for part in _unpacked("within"))

@@ -99,7 +99,7 @@ def is_common(key: Column) -> Column:
 def token_hashes(line: Column) -> Column:
     """The 64-bit hashes of a line's :func:`token_set`."""
     hashes = F.transform(_pieces(line), lambda piece: F.xxhash64(piece))
-    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
 def rarity_levels(lines: DataFrame) -> Column:
@@ -138,7 +138,9 @@ def with_signatures(lines: DataFrame, levels: Column, threshold: Threshold) -> D
 
 def _pieces(line: Column) -> Column:
     """A line's tokens and some empty strings. A regular expression would be much slower."""
-    has_rare_blank = reduce(or_, map(line.contains, _RARE_BLANKS))
+    # Bytes are searched faster than text, and in UTF-8 no other character holds a blank's byte.
+    encoded = line.cast("binary")
+    has_rare_blank = reduce(or_, (F.contains(encoded, F.lit(x.encode())) for x in _RARE_BLANKS))
     spaced = F.translate(line, _RARE_BLANKS, " " * len(_RARE_BLANKS))
     return F.split(F.lower(F.when(has_rare_blank, spaced).otherwise(line)), " ")
 

@@ -5,8 +5,10 @@ import re
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartilha.llm import line_dedup, line_signatures
+from cartilha.llm.columns import document_key
 from cartilha.llm.line_dedup import drop_similar_lines, remove_similar_lines
 from cartilha.sources.scratch import Steps
 from tests.comparing import plan_of, shuffled_bytes
@@ -139,6 +141,22 @@ def test_the_first_copy_stays_over_the_whole_range_of_ids(spark):
     assert [found[doc_id].removed_lines for doc_id in ids] == [[2]] + [[0, 2]] * 5
 
 
+def test_grouping_copies_shuffles_few_bytes_beside_each_line(spark):
+    lines = [f"{number:08}" for number in range(1000)]
+    texts = documents(spark, ["\n".join(lines)]).select(*document_key(), "text")
+    shuffled = shuffled_bytes(line_dedup._first_occurrences(texts))
+    assert 0 < (shuffled - sum(map(len, lines))) / len(lines) < 64
+
+
+def test_the_first_copy_stays_among_different_texts_under_one_id(spark):
+    rows = [(doc_id, "\n" * blanks + "a b\na b") for doc_id in (2, 1) for blanks in range(6)]
+    found = remove_similar_lines(rows_of(spark, rows)).orderBy("doc_id", F.hash("text"))
+    first, *others = found.collect()
+    assert first.removed_lines == [first.n_lines - 1]
+    assert [row.removed_lines for row in others] == [[x.n_lines - 2, x.n_lines - 1] for x in others]
+    assert len(others) == 11
+
+
 def test_odd_rows_have_their_stated_results(spark):
     rows = [(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (2, "d c b a e\n\nz"), (3, "Z\n")]
     docs = with_clashing(rows_of(spark, [*rows, (4, None)]), "line", "number", "kept_text")
