@@ -381,8 +381,16 @@ def _verified(pairs: DataFrame, tokens: DataFrame, threshold: Threshold) -> Data
 
 
 def _keeping(kept: Column) -> Column:
-    """The added columns of a document that keeps these lines and those without tokens."""
-    no_numbers = F.array().cast("array<int>")
+    """The added columns of a document that keeps these lines and those without tokens.
+
+    A text that ends within as many lines as it keeps loses none, and is not cut apart.
+    """
+    text, no_numbers = F.col("text"), F.array().cast("array<int>")
+
+    def added(n_lines: Column, removed: Column, kept_text: Column) -> Column:
+        return F.struct(
+            n_lines.alias("n_lines"), removed.alias("removed_lines"), kept_text.alias("kept_text")
+        )
 
     def fields(lines: Column) -> Column:
         n_lines = F.coalesce(F.array_size(lines), F.lit(0))
@@ -395,9 +403,11 @@ def _keeping(kept: Column) -> Column:
                 F.array_append(removed, n_lines),
                 lambda before, after: F.slice(lines, before + 2, after - before - 1),
             )
-            kept_text = F.array_join(F.flatten(between), "\n").alias("kept_text")
-            return F.struct(n_lines.alias("n_lines"), removed.alias("removed_lines"), kept_text)
+            return added(n_lines, removed, F.array_join(F.flatten(between), "\n"))
 
         return let(F.coalesce(lost, no_numbers), without)
 
-    return let(_lines(F.col("text")), fields)
+    n_kept = F.array_size(kept)
+    first_lines = F.call_function("substring_index", text, F.lit("\n"), n_kept)
+    is_whole = F.octet_length(first_lines) == F.octet_length(text)
+    return F.when(is_whole, added(n_kept, no_numbers, text)).otherwise(let(_lines(text), fields))

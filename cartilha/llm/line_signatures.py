@@ -19,7 +19,11 @@ from cartilha.session import default_settings, shuffle_partitions
 
 # Tokens are counted in slots of their hash, so the table of rarities has a fixed size.
 _SLOT_BITS = 18
-_ROOM_FOR_ALL_SLOTS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_SLOT_BITS)}
+# Kept as columns rather than as rows, a task's counts miss the processor's cache less often.
+_ROOM_FOR_ALL_SLOTS = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_SLOT_BITS),
+    "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
+}
 # A token's key is the level of its slot's count, two levels per doubling, and then its hash.
 _HASH_BITS = 56
 # Tokens below this level are in fewer than 256 different lines.
@@ -108,7 +112,7 @@ def rarity_levels(lines: DataFrame) -> Column:
     # Each task shuffles a count for nearly every slot, however little it reads, so few do better.
     tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // 8)
     hashes = lines.coalesce(tasks).select(F.explode("hashes").alias("hash"))
-    slots = hashes.groupBy(_slot(F.col("hash")))
+    slots = hashes.groupBy(_slot(F.col("hash")).cast("int"))
     with default_settings(spark, _ROOM_FOR_ALL_SLOTS):
         counted = slots.agg(F.floor(2 * F.log2(F.count("*")))).toArrow()
     levels = dict(zip(*counted.to_pydict().values()))

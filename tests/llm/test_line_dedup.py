@@ -157,6 +157,33 @@ def test_the_first_copy_stays_among_different_texts_under_one_id(spark):
     assert len(others) == 11
 
 
+def test_a_text_that_keeps_all_its_lines_is_not_searched_for_lost_ones(spark, monkeypatch):
+    searched = F.raise_error(F.lit("the text was cut apart again")).cast("boolean")
+    monkeypatch.setattr(line_dedup, "has_tokens", lambda line: searched)
+    texts = ["a b c", "d e\r\nñandú 東京\nf"]
+    found = by_id(remove_similar_lines(documents(spark, texts)))
+    assert [found[doc_id][2:] for doc_id in (0, 1)] == [(1, [], texts[0]), (3, [], texts[1])]
+
+
+def test_blank_and_lost_lines_are_counted_at_either_end_of_a_text(spark):
+    texts = ["a\n", "\nb", "c\n \nd", "e\na", "b\nf"]
+    found = by_id(remove_similar_lines(documents(spark, texts)))
+    assert [found[doc_id][2:] for doc_id in range(5)] == [
+        (2, [], "a\n"),
+        (2, [], "\nb"),
+        (3, [], "c\n \nd"),
+        (2, [1], "e"),
+        (2, [0], "f"),
+    ]
+
+
+def test_every_slot_has_the_level_of_its_count(spark):
+    slots, number = 1 << line_signatures._SLOT_BITS, F.col("id")
+    hashes = F.array_repeat(number - slots, (number % 4 + 1).cast("int")).alias("hashes")
+    levels = line_signatures.rarity_levels(spark.range(slots, numPartitions=1).select(hashes))
+    assert spark.range(1).select(levels).first()[0] == [0, 2, 3, 4] * (slots // 4)
+
+
 def test_odd_rows_have_their_stated_results(spark):
     rows = [(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (2, "d c b a e\n\nz"), (3, "Z\n")]
     docs = with_clashing(rows_of(spark, [*rows, (4, None)]), "line", "number", "kept_text")
